@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from opslake.entities import LINEAGE, Entity, Field
 from opslake.functions.readings import FLAG
 from opslake.functions.sql import joined_labels, one_of
+from opslake.operators.frames import where_computed
 
 
 class ContractError(ValueError):
@@ -41,6 +42,10 @@ def to_canonical(stored: DataFrame, entity: Entity, keep: Iterable[str] = LINEAG
     return stored.selectExpr(*values, *keep).selectExpr("*", f"{is_valid(entity)} AS is_valid")
 
 
+def only_valid(canonical: DataFrame) -> DataFrame:
+    return where_computed(canonical, "is_valid").drop("is_valid")
+
+
 def rename_from_wire(records: DataFrame, entity: Entity) -> DataFrame:
     """Give an extract's columns their canonical names. Values, lineage and extras stay as they are."""
     return records.withColumnsRenamed({field.wire: field.name for field in entity.fields})

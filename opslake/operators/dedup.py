@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from opslake.entities import RECENCY
+from opslake.operators.canonical import only_valid
 from opslake.operators.frames import summarize
 
 
@@ -20,18 +21,9 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = RECENCY)
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def newest_preferring_valid(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the newest row marked ``is_valid``, or else the newest of the others."""
-    return newest(rows, key, ("is_valid", *RECENCY))
-
-
 def newest_valid(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the newest of the rows marked ``is_valid``.
-
-    Validity leads the ranking instead of being a filter before it. Spark would push such a filter below the
-    canonical projection and parse every value twice.
-    """
-    return newest_preferring_valid(rows, key).where("is_valid").drop("is_valid")
+    """Per key, the newest of the valid canonical rows."""
+    return newest(only_valid(rows), key)
 
 
 def shared_values(rows: DataFrame, columns: Sequence[str], holder: str) -> DataFrame:

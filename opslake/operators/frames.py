@@ -46,6 +46,15 @@ def per_cell(rows: DataFrame, keep: Sequence[str], cells: Iterable[Mapping[str,
     return rows.selectExpr(*keep, f"inline(array({', '.join(f'named_struct({struct})' for struct in structs)}))")
 
 
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that are costly to compute, such as parsed ones.
+
+    Spark pushes a plain filter below the projection by copying the columns' expressions into it, so each value
+    would be parsed several times. Exploding one element or none has the same effect and stays in its place.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
 def where_or_all(rows: DataFrame, condition: str) -> DataFrame:
     """The rows that meet the condition, or all rows if none does."""
     none_meets = rows.selectExpr(f"count_if({condition}) = 0").scalar()

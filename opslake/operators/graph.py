@@ -1,10 +1,10 @@
-"""Graph algorithms as repeated joins. Every step is checkpointed, so a lost executor costs one step at most."""
+"""Graph algorithms as repeated joins. Every step is stored, so a lost executor costs one step at most."""
 
 from pyspark.sql import DataFrame
 
 from opslake.operators.frames import summarize, union_all
 from opslake.operators.joins import lookup
-from opslake.runtime import materialize, materialize_counted, measured
+from opslake.runtime import measured, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     longest chain, the number of edges never grows, and no node's neighbours are gathered in one place.
     """
     pairs = links.toDF("a", "b").where("a != b")
-    edges = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    edges = stage(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while True:
         edges, shortened = _rewire(edges, via="root", node="node", root="coalesce(least_neighbour, root)")
         edges, merged = _rewire(edges, via="node", node="if(root = least_neighbour, node, root)", root="least_neighbour")
@@ -28,7 +28,7 @@ def _rewire(edges: DataFrame, via: str, node: str, root: str) -> tuple[DataFrame
     neighbours = summarize(edges, ["node"], least_neighbour="min(root)").toDF(via, "least_neighbour")
     redrawn = lookup(edges, neighbours, via).selectExpr(f"{node} AS node", f"{root} AS root", f"{root} != root AS moved")
     distinct, observation = measured(summarize(redrawn, ["node", "root"], moved="any(moved)"), moved="count_if(moved)")
-    return materialize(distinct.drop("moved")), observation.get["moved"]
+    return stage(distinct.drop("moved")), observation.get["moved"]
 
 
 def fewest_legs(legs: DataFrame) -> DataFrame:
@@ -42,12 +42,11 @@ def fewest_legs(legs: DataFrame) -> DataFrame:
     def shortest(paths: DataFrame) -> DataFrame:
         return summarize(paths.where("origin != destination"), pair, length="min(length)")
 
-    direct, found = materialize_counted(shortest(legs.toDF(*pair, "length")))
+    direct = stage(shortest(legs.toDF(*pair, "length")))
     onward = direct.toDF("destination", "next_stop", "leg_length")
     levels = [direct]
-    while found:
+    while not levels[-1].isEmpty():
         extended = levels[-1].join(onward, "destination")
-        candidates = shortest(extended.selectExpr("origin", "next_stop AS destination", "length + leg_length AS length"))
-        level, found = materialize_counted(candidates.join(union_all(levels), pair, "left_anti"))
-        levels.append(level)
+        paths = extended.selectExpr("origin", "next_stop AS destination", "length + leg_length AS length")
+        levels.append(stage(shortest(paths).join(union_all(levels), pair, "left_anti")))
     return union_all(level.selectExpr(*pair, f"{count} AS legs", "length") for count, level in enumerate(levels, start=1))

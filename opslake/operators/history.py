@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from opslake.entities import RECENCY
 from opslake.functions.sql import literal
 from opslake.operators.dedup import newest_valid
-from opslake.operators.frames import derive, per_cell
+from opslake.operators.frames import derive, per_cell, summarize
 from opslake.operators.ordering import OrderedGroups
 
 
@@ -22,6 +22,13 @@ def against_stored(offers: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return derive(paired, is_newer=f"stored IS NULL OR struct({offered}) > struct({kept})")
 
 
+def revised_keys(versions: DataFrame, key: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The keys for which the versions marked ``is_later`` change the ``values`` of the last version."""
+    last = f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))"
+    states = summarize(versions, key, new=last, old=f"{last} FILTER (WHERE NOT is_later)")
+    return states.where("new IS DISTINCT FROM old").selectExpr(*key)
+
+
 def versions_in_source_time(rows: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Type 2 versions from canonical rows, ordered by ``updated_at`` however late each row was delivered.
 

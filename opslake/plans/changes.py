@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import BAGGAGE, BOOKINGS, RECENCY, SNAPSHOTS, Entity
 from opslake.functions.sql import first_label, joined_labels, literal
+from opslake.operators.canonical import only_valid
 from opslake.operators.frames import derive, summarize, union_all
 from opslake.operators.joins import lookup
 from opslake.sources.raw import RawZone
@@ -14,7 +15,7 @@ from opslake.sources.raw import RawZone
 
 def replay(rows: DataFrame, entity: Entity, as_of: date) -> DataFrame:
     """Each id's newest valid row among those extracted by ``as_of``, with when and how often it was sent."""
-    known = rows.where(f"extract_date <= {literal(as_of)} AND is_valid")
+    known = only_valid(rows.where(f"extract_date <= {literal(as_of)}"))
     ids = summarize(
         known,
         [entity.key],

@@ -2,10 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from opslake.functions.aviation import IS_LATE, IS_RELEASED, MAX_FELT_DELAY, MIN
 from opslake.functions.dates import utc_date, utc_hour
 from opslake.functions.sql import literal
 from opslake.operators.frames import derive, summarize
+from opslake.operators.joins import lookup
 from opslake.plans.views import bookings_on_flights, flown_bookings, operated_flights, rated_flights
 from opslake.runtime import materialize, measured
 from opslake.sources.raw import RawZone
@@ -28,6 +28,7 @@ PERCENTILE_ACCURACY = 5_000
 WEIGHT_PENALTY = 0.005
 NEGLIGIBLE = 1e-6
 
+_RISK_IDS = ["airline_id", "origin_airport_id"]
 _DEPARTURE_DATE = utc_date("scheduled_departure_ts")
 
 
@@ -111,38 +112,48 @@ def delay_risk_model(spark: SparkSession, data_dir: str, scoring_start: date = S
     flights = materialize(
         operated_flights(
             RawZone(spark, data_dir),
-            "airline_id",
-            "origin_airport_id",
+            *_RISK_IDS,
             f"({utc_hour('scheduled_departure_ts')} - 12) / 6 AS time_of_day",
             f"{IS_LATE} AS was_delayed",
             f"{_DEPARTURE_DATE} < {literal(scoring_start)} AS trains",
         )
     )
     # Flights that look alike become one weighted example, so the optimiser's passes do not grow with traffic.
-    alike = ["airline_id", "origin_airport_id", "time_of_day", "label"]
-    examples = summarize(derive(flights.where("trains"), label="double(was_delayed)"), alike, weight="count(*)")
+    labelled = derive(flights.where("trains"), label="double(was_delayed)")
+    examples = summarize(labelled, [*_RISK_IDS, "time_of_day", "label"], weight="count(*)")
     examples, labels = measured(examples, least="min(label)", greatest="max(label)")
     examples = materialize(examples)
 
     scored = flights.where("NOT trains")
     if labels.get["least"] == labels.get["greatest"]:
-        probability = F.lit(labels.get["least"]).cast("double")
+        scored = derive(scored, delay_probability=f"double({literal(labels.get['least'])})")
     else:
-        scored = _delay_classifier().fit(examples).transform(scored)
-        probability = vector_to_array("probability")[1]
-    return scored.select("flight_id", "was_delayed", probability.alias("delay_probability"))
+        scored = _with_delay_probability(scored, _delay_classifier().fit(examples))
+    return scored.select("flight_id", "was_delayed", "delay_probability")
 
 
 def _delay_classifier() -> Pipeline:
-    ids = ["airline_id", "origin_airport_id"]
-    indexes, indicators = [f"{column}_index" for column in ids], [f"{column}_indicator" for column in ids]
+    indexes, indicators = [f"{column}_index" for column in _RISK_IDS], [f"{column}_flags" for column in _RISK_IDS]
     return Pipeline(
         stages=[
-            # Unseen ids get the last index, which the encoder drops: they contribute nothing.
-            StringIndexer(inputCols=ids, outputCols=indexes, handleInvalid="keep"),
+            # The spare index that "keep" adds is the one the encoder drops, so every seen id has an indicator.
+            StringIndexer(inputCols=_RISK_IDS, outputCols=indexes, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True),
-            VectorAssembler(inputCols=[*indicators, "time_of_day"], outputCol="features"),
+            VectorAssembler(inputCols=["time_of_day", *indicators], outputCol="features"),
             # Spark halves its regularisation parameter.
-            LogisticRegression(weightCol="weight", regParam=2 * WEIGHT_PENALTY, standardization=False, maxIter=500, tol=1e-12),
+            LogisticRegression(
+                weightCol="weight", regParam=2 * WEIGHT_PENALTY, standardization=False, maxIter=500, tol=1e-12
+            ),
         ]
     )
+
+
+def _with_delay_probability(flights: DataFrame, model: PipelineModel) -> DataFrame:
+    """Score by joining each id to its weight, which needs no feature vectors. An unseen id weighs nothing."""
+    indexer, *_encoders, regression = model.stages
+    weights = iter(regression.coefficients.toArray().tolist())
+    scored = derive(flights, log_odds=f"{regression.intercept!r}D + {next(weights)!r}D * time_of_day")
+    for column, ids in zip(_RISK_IDS, indexer.labelsArray):
+        table = flights.sparkSession.createDataFrame(zip(map(int, ids), weights), f"{column} bigint, weight double")
+        scored = derive(lookup(scored, table, column), log_odds="log_odds + coalesce(weight, 0)").drop("weight")
+    return derive(scored, delay_probability="1 / (1 + exp(-log_odds))")

@@ -125,7 +125,7 @@ def _deliveries(raw: RawZone, entity: Entity) -> DataFrame:
         AND {name.system} = '{entity.system.code.upper()}'
         AND {name.token} = '{entity.token}'
         AND {name.extension} = '{entity.extension}'
-        AND {name.date} = extract_date
+        AND {name.extract_date} = extract_date
         AND endswith(batch_id, concat({name.date_digits}, '-', {name.batch_token}))"""
     return files.selectExpr(f"'{entity.name}' AS entity", "*", f"({consistent}) IS TRUE AS lineage_ok")
 

@@ -6,7 +6,7 @@ from opslake.entities import BAGGAGE, BY_NAME, CUSTOMERS, ENTITIES, FEEDBACK, PA
 from opslake.functions.sql import literals
 from opslake.functions.text_formats import is_json_string
 from opslake.operators.dedup import newest
-from opslake.operators.frames import derive, no_rows, per_cell, summarize, union_all
+from opslake.operators.frames import derive, no_rows, per_cell, summarize, union_all, where_computed
 from opslake.operators.joins import among
 from opslake.operators.ordering import with_position
 from opslake.runtime import for_each, materialize, together
@@ -225,7 +225,7 @@ def _load_records(lake: Lake, entity: Entity, records: DataFrame, files: DataFra
 
 
 def _store_misfiled(listing: DataFrame, lake: Lake) -> DataFrame:
-    misfiled = classify_files(listing).where("reason IS NOT NULL")
+    misfiled = where_computed(classify_files(listing), "reason IS NOT NULL")
     return lake.replace_table("rejected/misfiled", misfiled.selectExpr("file_path", "reason", "landed_at", "size_bytes"))
 
 

@@ -20,7 +20,7 @@ from opslake.functions.readings import DAY, LOWER, PHONE, TRIM, UPPER, is_blank
 from opslake.functions.sql import first_label, literal
 from opslake.operators.canonical import is_missing, is_out_of_domain, to_canonical
 from opslake.operators.dedup import newest, shared_values
-from opslake.operators.frames import derive, per_cell, per_true_condition, summarize, union_all
+from opslake.operators.frames import derive, per_cell, per_true_condition, summarize, union_all, where_computed
 from opslake.operators.joins import lookup, with_membership
 from opslake.runtime import materialize
 from opslake.sources.raw import RawZone
@@ -112,7 +112,7 @@ def _offending_cells(stored: DataFrame, entity: Entity) -> DataFrame:
     # The stored rows are ranked first, so that only one form of each value is shuffled.
     current = newest(stored, [entity.stored_key], [entity.field("updated_at").from_stored, *RECENCY[1:]])
     sent = [f"string({field.stored}) AS sent_{field.name}" for field in entity.fields]
-    invalid = to_canonical(current, entity, keep=sent).where("NOT is_valid")
+    invalid = where_computed(to_canonical(current, entity, keep=sent), "NOT is_valid")
     cells = [
         {"column_name": literal(field.name), "problem": _problem(field), "raw_value": f"sent_{field.name}"}
         for field in entity.fields

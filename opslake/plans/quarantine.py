@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslake.entities import BOOKINGS, BY_NAME, CUSTOMERS, ENTITIES, FLIGHTS, LINEAGE, Entity, generations
+from opslake.entities import BOOKINGS, BY_NAME, CUSTOMERS, ENTITIES, FLIGHTS, LINEAGE, RECENCY, Entity, generations
 from opslake.functions.sql import first_label, joined_labels, literal, one_of
 from opslake.operators.canonical import is_missing, is_out_of_domain, to_canonical
-from opslake.operators.dedup import newest, newest_preferring_valid, shared_values
+from opslake.operators.dedup import newest, shared_values
 from opslake.operators.frames import derive, per_cell, summarize, union_all
 from opslake.operators.joins import lookup, with_membership
 from opslake.operators.ordering import with_position
@@ -144,7 +144,8 @@ def quarantine_cascade(spark: SparkSession, data_dir: str, output_root: str | No
     fates: dict[str, DataFrame] = {}
 
     def decide(entity: Entity) -> DataFrame:
-        judged = materialize(_with_fate(newest_preferring_valid(raw.canonical(entity), [entity.key]), entity, fates))
+        best_rows = newest(raw.canonical(entity), [entity.key], ["is_valid", *RECENCY])
+        judged = materialize(_with_fate(best_rows, entity, fates))
         causes = judged.where("depth IS NOT NULL").selectExpr(f"{entity.key} AS record_id", "depth", "cause", "via_column")
         survivors, rejected = together(
             spark,

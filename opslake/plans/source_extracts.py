@@ -17,14 +17,13 @@ from opslake.runtime import for_each
 from opslake.sinks.extracts import RECORDS_PER_DOCUMENT, Batch, pack_documents, write_documents, write_extract
 from opslake.sinks.lake import Lake
 from opslake.sources.extracts import envelope_schema, read_extract
-from opslake.sources.landing import due_at
+from opslake.sources.landing import SYSTEM_MANIFEST, due_at
 from opslake.sources.raw import RawZone
 
 MODES = ("full", "incremental", "window")
 DEFAULT_SITE = "PROD"
 GO_LIVE = date(2026, 8, 23)
 
-SYSTEM_MANIFEST = "_extract_manifest.json"
 RUN_MANIFEST = "_run_manifest.json"
 STATE = "_cdc_state.json"
 

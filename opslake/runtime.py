@@ -51,6 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size the optimizer knows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of joins, that is squared at every step.
+    """
+    folder = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that the next action on the returned rows computes on the way."""
     observation = Observation()

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default INT96, these timestamps carry statistics, so watermark filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A day-by-day load runs the same few hundred generated classes again for every date.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

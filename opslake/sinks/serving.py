@@ -11,7 +11,7 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslake.runtime import runs_in_one_process
+from opslake.runtime import runs_in_one_process, shared_folder
 from opslake.sinks.lake import Lake
 
 URL_SETTING = "spark.opslake.serving.url"
@@ -74,8 +74,8 @@ class ServingDatabase:
             return cls(spark, url)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to the JDBC URL of a database that all executors can reach")
-        folder = lake.path("serving").removeprefix("file:")
-        spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+        log, folder = (path.removeprefix("file:") for path in (f"{shared_folder(spark)}/derby.log", lake.path("serving")))
+        spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", log)
         return cls(spark, f"jdbc:derby:{folder};create=true")
 
     def published_loads(self) -> dict[str, str]:

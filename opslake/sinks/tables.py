@@ -113,6 +113,11 @@ class UpsertTable(LoadedTable):
         """The present rows of the keys that loads later than ``after`` have written."""
         return self.read() if after is None else self._latest([name for name in self.loads() if name > after])
 
+    def versions_since(self, load: str) -> DataFrame:
+        """The rows behind the table as of ``load`` and all later ones, with their ``load`` and ``is_later``."""
+        folders = [*self._live_folders(load), *(name for name in self.loads() if name > load)]
+        return self._scan(folders).selectExpr("*", f"load > '{load}{_SNAPSHOT}' AS is_later")
+
     def all_versions(self) -> DataFrame:
         """The present rows along with some that they replaced. It needs no shuffle, so it suits a ``max``."""
         return self._scan(self._live_folders()).drop("load")

@@ -37,9 +37,7 @@ def read_extract(spark: SparkSession, *paths: str) -> DataFrame:
     entity = entities.pop()
 
     if entity.wire_form == "parquet":
-        types = {**{field.wire: field.reading.sql_type for field in entity.fields}, **WIRE_LINEAGE}
-        types["ingestion_timestamp"] = "string"
-        records = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items())).parquet(*paths)
+        records = spark.read.schema(parquet_schema(entity)).parquet(*paths)
     elif entity.wire_form == "envelope":
         envelopes = spark.read.schema(envelope_schema(entity)).json(list(paths), multiLine=True, mode="FAILFAST")
         records = envelopes.selectExpr("inline(transactions)")
@@ -52,6 +50,12 @@ def read_extract(spark: SparkSession, *paths: str) -> DataFrame:
     return derive(records.selectExpr(*entity.wire_names), ingestion_timestamp=TIME.from_text("ingestion_timestamp"))
 
 
+def parquet_schema(entity: Entity) -> str:
+    """A Parquet extract as DDL: typed fields under their wire names, and the lineage as text."""
+    fields = ", ".join(f"{field.wire} {field.reading.sql_type}" for field in entity.fields)
+    return f"{fields}, {_text_schema(list(WIRE_LINEAGE))}"
+
+
 def envelope_schema(entity: Entity) -> str:
     """An envelope document as DDL: its lineage header, ``record_count`` and the array of ``transactions``."""
     transactions = f"transactions array<struct<{_text_schema(entity.wire_names)}>>"

@@ -3,7 +3,9 @@
 An extract lies at ``<system code>/extract_date=<YYYY-MM-DD>/SITE_SYS_TOKEN_YYYYMMDD_BATCH.ext``.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +13,13 @@ from opslake.entities import ENTITIES, Entity
 from opslake.functions.dates import utc_moment
 from opslake.functions.readings import DAY
 from opslake.functions.sql import first_label, mapped
-from opslake.operators.frames import derive
-from opslake.sources.raw import LISTING_SCHEMA
+from opslake.operators.frames import derive, no_rows, where_computed
+from opslake.sources.raw import LISTING_SCHEMA, MANIFEST_SCHEMA
 from opslake.storage import Storage
 
 # The naming convention: site, system, data set token, date, batch token and extension.
 NAME_PATTERN = r"[A-Z0-9]+_[A-Z]+_[A-Z]+_[0-9]{8}_[A-Z0-9]+\.(?:csv|json|jsonl|parquet)"
+SYSTEM_MANIFEST = "_extract_manifest.json"
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class FileName:
         return self._part(4)
 
     @property
-    def date(self) -> str:
+    def extract_date(self) -> str:
         return DAY.from_text(f"regexp_replace({self.date_digits}, '^(....)(..)', '$1-$2-')")
 
     @property
@@ -67,6 +70,11 @@ def due_at(day: str, system_code: str) -> str:
     return utc_moment(day, mapped(system_code, seconds))
 
 
+def extract_path(path: str) -> str:
+    """SQL for the path of the extract that a file belongs to: its folder if it is a part file, else its own."""
+    return f"regexp_replace({path}, r'(/{NAME_PATTERN})/part-[^/]*$', '$1')"
+
+
 def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     """List a real landing folder in the shape of the ``landing_files`` table.
 
@@ -74,10 +82,10 @@ def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     one row per part, each under the extract's own path. Spark's scan leaves out files of zero bytes.
     """
     if not Storage(spark).exists(root):
-        return spark.createDataFrame([], LISTING_SCHEMA)
+        return no_rows(spark, LISTING_SCHEMA)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listed = [
-        f"regexp_replace(path, r'(/{NAME_PATTERN})/part-[^/]*$', '$1') AS file_path",
+        f"{extract_path('path')} AS file_path",
         "modificationTime AS landed_at",
         "length AS size_bytes",
     ]
@@ -87,6 +95,25 @@ def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     return texts.unionByName(files.where(f"NOT {is_text}").selectExpr(*listed, "string(NULL) AS file_text"))
 
 
+def read_manifests(spark: SparkSession, site_folders: Iterable[str]) -> DataFrame:
+    """The system manifests below the given folders or patterns, in the shape of ``extract_manifests``.
+
+    Spark's readers skip names that begin with an underscore, so these small documents are fetched directly.
+    """
+    storage, rows = Storage(spark), []
+    for folder in site_folders:
+        for path in storage.glob(f"{folder}/*/extract_date=*/{SYSTEM_MANIFEST}"):
+            manifest = storage.read_json(path)
+            typed = {
+                "manifest_path": path,
+                "extract_date": date.fromisoformat(manifest["extract_date"]),
+                "ingestion_timestamp": datetime.fromisoformat(manifest["ingestion_timestamp"]),
+                "declared_files": [{**file, "file_format": file.get("format")} for file in manifest["files"]],
+            }
+            rows.append(manifest | typed)
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+
+
 def classify_files(listing: DataFrame) -> DataFrame:
     """Add what each path says about its file, and the ``reason`` why it is no extract (null if it is one).
 
@@ -99,7 +126,7 @@ def classify_files(listing: DataFrame) -> DataFrame:
         site=name.site,
         system_code=mapped(name.token, {entity.token: entity.system.code for entity in ENTITIES}),
         entity=mapped(name.token, {entity.token: entity.name for entity in ENTITIES}),
-        extract_date=name.date,
+        extract_date=name.extract_date,
         batch_token=name.batch_token,
         file_format=mapped(name.token, {entity.token: entity.extension for entity in ENTITIES}),
         wire_form=mapped(name.token, {entity.token: entity.wire_form for entity in ENTITIES}),
@@ -118,7 +145,7 @@ def classify_files(listing: DataFrame) -> DataFrame:
 
 def extract_files(listing: DataFrame) -> DataFrame:
     """The files whose name, format and folder follow the convention."""
-    return classify_files(listing).where("reason IS NULL").drop("reason")
+    return where_computed(classify_files(listing), "reason IS NULL").drop("reason")
 
 
 def extract_texts(listing: DataFrame, entity: Entity | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslake.entities import LINEAGE, Entity
+from opslake.entities import BAGGAGE, LINEAGE, Entity, Field
+from opslake.functions.readings import TEXT
 from opslake.operators.canonical import to_canonical
 from opslake.operators.dedup import newest, newest_valid
 from opslake.operators.frames import union_all
@@ -17,17 +18,18 @@ LISTING_SCHEMA = "file_path string, landed_at timestamp, size_bytes bigint, file
 MANIFEST_SCHEMA = """
     manifest_path string, source_system string, source_system_code string, extract_date date,
     extract_mode string, batch_id string, ingestion_timestamp timestamp,
-    declared_files array<struct<entity: string, file_format: string, file_name: string, row_count: bigint>>
-"""
+    declared_files array<struct<entity: string, file_format: string, file_name: string, row_count: bigint>>"""
 
-# Fields outside the contracts that the raw tables keep all the same.
-_UNDECLARED_COLUMNS = {"baggage": {"station_code": "string"}}
+
+def undeclared_fields(entity: Entity) -> tuple[Field, ...]:
+    """The fields outside the entity's contract that its raw table keeps all the same."""
+    return (Field("station_code", "station_code", "stationCode", TEXT),) if entity is BAGGAGE else ()
 
 
 def stored_schema(entity: Entity) -> str:
     """The columns of an entity's raw table as DDL."""
-    declared = {field.stored: field.reading.stored_type for field in entity.fields}
-    columns = {**declared, **_UNDECLARED_COLUMNS.get(entity.name, {}), **LINEAGE}
+    fields = (*entity.fields, *undeclared_fields(entity))
+    columns = {field.stored: field.reading.stored_type for field in fields} | LINEAGE
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
 
 

@@ -85,15 +85,48 @@ landed_records AS (
         SELECT file_path, unnest(objects) FROM opened_files)
     JOIN extract_files USING (file_path)
 ),
-landed_bookings AS (
-    SELECT file_path, extract_date, record IS NULL AS malformed, read_fare(record ->> 'FARE_USD') AS fare_amount,
-        (read_whole(record ->> 'BOOKING_ID') IS NOT NULL AND read_trim(record ->> 'PNR') IS NOT NULL
-            AND read_whole(record ->> 'PAX_ID') IS NOT NULL AND read_whole(record ->> 'FLT_ID') IS NOT NULL
-            AND read_time(record ->> 'BOOKED_AT') IS NOT NULL
+judged_records AS (
+    SELECT *, id IS NOT NULL AND created_at IS NOT NULL AND updated_at IS NOT NULL AND CASE entity
+        WHEN 'airlines' THEN
+            read_trim(record ->> 'iata') || read_trim(record ->> 'icao') || read_trim(record ->> 'name')
+            || read_text(record ->> 'country') || read_text(record ->> 'alliance') || read_text(record ->> 'hq_city')
+            || read_whole(record ->> 'founded_year') IS NOT NULL
+            AND lower(record ->> 'status') IN ('active', 'inactive')
+        WHEN 'airports' THEN
+            read_trim(record ->> 'iata') || read_trim(record ->> 'icao') || read_text(record ->> 'name')
+            || read_text(record ->> 'city') || read_text(record ->> 'country') || read_text(record ->> 'region')
+            || read_text(record ->> 'tz') || read_number(record ->> 'lat') || read_number(record ->> 'lon') IS NOT NULL
+        WHEN 'routes' THEN
+            read_whole(record ->> 'AL_ID') || read_whole(record ->> 'ORIG_ID') || read_whole(record ->> 'DEST_ID')
+            || read_number(record ->> 'DIST_KM') || read_whole(record ->> 'BLOCK_MIN')
+            || read_flag(record ->> 'INTL_FLAG') IS NOT NULL
+        WHEN 'customers' THEN
+            read_trim(record ->> 'FirstName') || read_trim(record ->> 'LastName') || read_text(record ->> 'Email')
+            || read_phone(record ->> 'Phone') || read_day(record ->> 'DOB')
+            || read_text(record ->> 'Nationality') IS NOT NULL
+            AND lower(record ->> 'LoyaltyTier') IN ('standard', 'silver', 'gold', 'platinum')
+        WHEN 'bookings' THEN
+            read_trim(record ->> 'PNR') || read_whole(record ->> 'PAX_ID') || read_whole(record ->> 'FLT_ID')
+            || read_time(record ->> 'BOOKED_AT') || read_text(record ->> 'SEAT')
+            || read_fare(record ->> 'FARE_USD') IS NOT NULL
             AND lower(record ->> 'CABIN') IN ('economy', 'premium_economy', 'business', 'first')
-            AND read_text(record ->> 'SEAT') IS NOT NULL AND fare_amount IS NOT NULL
             AND lower(record ->> 'PNR_STATUS') IN ('confirmed', 'checked_in', 'no_show', 'cancelled', 'refunded')
-            AND read_time(record ->> 'CREATED_AT') IS NOT NULL AND read_time(record ->> 'UPDATED_AT') IS NOT NULL
-        ) IS TRUE AS is_valid
-    FROM landed_records WHERE entity = 'bookings'
+        WHEN 'payments' THEN
+            read_whole(record ->> 'bookingId') || read_time(record ->> 'paidAt') || read_number(record ->> 'amount')
+            || read_text(record ->> 'currency') || read_text(record ->> 'txnRef') IS NOT NULL
+            AND lower(record ->> 'method') IN ('card', 'wallet', 'miles', 'bank_transfer')
+            AND lower(record ->> 'status') IN ('captured', 'failed', 'refunded', 'pending')
+        WHEN 'baggage' THEN
+            read_whole(record ->> 'pnrBookingId') || read_text(record ->> 'bagTag') || read_whole(record ->> 'pieces')
+            || read_number(record ->> 'weightKg') IS NOT NULL
+            AND lower(record ->> 'bagStatus') IN ('checked', 'loaded', 'claimed', 'delayed', 'lost')
+        WHEN 'customer_feedback' THEN
+            read_whole(record ->> 'customerId') || read_whole(record ->> 'flightId')
+            || read_whole(record ->> 'bookingId') || read_time(record ->> 'submittedAt') IS NOT NULL
+            AND read_whole(record ->> 'rating') BETWEEN 1 AND 5 AND read_whole(record ->> 'nps') BETWEEN 0 AND 10
+    END IS TRUE AS is_valid
+    FROM (
+        SELECT *, string_split(wire_names, ' ') AS names, read_whole(record ->> names[1]) AS id,
+            read_time(record ->> names[-2]) AS created_at, read_time(record ->> names[-1]) AS updated_at
+        FROM landed_records)
 )

@@ -10,11 +10,10 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opslake.entities import BOOKINGS, LINEAGE, PAYMENTS, Entity
-from opslake.operators.canonical import reject_reasons, to_canonical
+from opslake.entities import BOOKINGS, LINEAGE, PAYMENTS, RECENCY, Entity
+from opslake.operators.canonical import only_valid, reject_reasons, to_canonical
 from opslake.operators.dedup import newest, newest_valid
 from opslake.operators.frames import derive, summarize, union_all
 from opslake.operators.history import against_stored
@@ -44,7 +43,9 @@ class Flow(ABC):
     def start(self, *streams: DataFrame) -> StreamingQuery:
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.option("checkpointLocation", self.lake.path("checkpoint")).trigger(availableNow=True)
-        with _defaults(self.lake.spark, _STATE_DEFAULTS):
+        # Nothing adapts the number of state partitions later, so it follows the cluster's size unless it is set.
+        partitions = {"spark.sql.shuffle.partitions": str(self.lake.spark.sparkContext.defaultParallelism)}
+        with _defaults(self.lake.spark, {**_STATE_DEFAULTS, **partitions}):
             return writer.start()
 
     @abstractmethod
@@ -100,7 +101,7 @@ class DistinctVersions(Flow):
 
     def transform(self, stored: DataFrame) -> DataFrame:
         # In a stream, current_timestamp() is the micro-batch's own time, and the same again on a replay.
-        valid = derive(to_canonical(stored, self.entity).where("is_valid"), batch_time="current_timestamp()")
+        valid = derive(only_valid(to_canonical(stored, self.entity)), batch_time="current_timestamp()")
         return summarize(
             valid, self.entity.columns, first_extract_date="min(extract_date)", is_new="min(batch_time) = max(batch_time)"
         )
@@ -128,7 +129,8 @@ class CurrentRows(Flow):
         invalid = rows.where("NOT is_valid").selectExpr("sent.*", f"{reject_reasons(self.entity)} AS reject_reasons")
         unreported = invalid.distinct().join(self.rejected.read(), [self.entity.stored_key, "batch_id"], "left_anti")
         valid = rows.where("is_valid")
-        winners = against_stored(newest(valid, [key]), self.current.read(valid.select(key)), key).where("is_newer")
+        stored = self.current.read(valid.select(key)).select(key, *RECENCY)
+        winners = against_stored(newest(valid, [key]), stored, key).where("is_newer")
         together(
             self.lake.spark, lambda: self.rejected.write(batch_no, unreported), lambda: self.current.write(batch_no, winners)
         )
@@ -198,38 +200,54 @@ class LateRows(Flow):
 
 
 class PaymentMatches(Flow):
-    """Joins the booking stream with the payment stream: a capture that promptly follows its booking confirms it.
+    """Matches the booking stream with the payment stream: a capture soon after its booking confirms it.
 
-    Either side may come days before the other, so both stay in state. The join key includes a time slot as
-    long as the allowed wait. That spreads a booking with very many attempts, and compares each attempt only
-    with the versions of the booking that are close in time.
+    Either side may come days before the other, so no event can ever be forgotten. The distinct events are
+    therefore kept in a table instead of the state of a stream-stream join, which could neither merge copies
+    before its shuffle nor split a booking with very many attempts.
     """
 
+    _EVENT = ["is_payment", "event_id", "booking_id", "event_ts"]
+
     def __init__(self, lake: Lake, max_wait: timedelta):
         super().__init__(lake, "payment_matches")
         self.max_wait = max_wait
-        schema = "booking_id bigint, payment_id bigint, booking_ts timestamp, payment_ts timestamp, matched_on date"
-        self.matches = AppendTable(self.lake, "matches", schema)
+        event = "is_payment boolean, event_id bigint, booking_id bigint, event_ts timestamp, seen_on date"
+        match = "booking_id bigint, payment_id bigint, booking_ts timestamp, payment_ts timestamp, matched_on date"
+        self.events = AppendTable(self.lake, "events", event)
+        self.matches = AppendTable(self.lake, "matches", match)
 
     def transform(self, bookings: DataFrame, payments: DataFrame) -> DataFrame:
-        wait = _micros(self.max_wait)
-        booked = _first_sightings(to_canonical(bookings, BOOKINGS).where("is_valid"), "booking_id", "booking_ts")
-        captures = to_canonical(payments, PAYMENTS).where("is_valid AND status = 'captured'")
-        paid = _first_sightings(captures, "booking_id", "payment_id", "payment_ts")
-        slots = f"sequence(unix_micros(booking_ts) DIV {wait}, (unix_micros(booking_ts) + {wait}) DIV {wait})"
-        left = booked.selectExpr("booking_id", f"explode({slots}) AS slot", "booking_ts", "extract_date AS booked_on")
-        right = derive(paid, slot=f"unix_micros(payment_ts) DIV {wait}")
-        matches = left.join(right, ["booking_id", "slot"]).where(
-            F.expr("unix_micros(payment_ts) - unix_micros(booking_ts)").between(1, wait)
-        )
-        return derive(matches, matched_on="greatest(booked_on, extract_date)")
+        booked = only_valid(to_canonical(bookings, BOOKINGS))
+        captured = only_valid(to_canonical(payments, PAYMENTS)).where("status = 'captured'")
+        sides = [
+            booked.selectExpr("false", "booking_id", "booking_id", "booking_ts", "extract_date"),
+            captured.selectExpr("true", "payment_id", "booking_id", "payment_ts", "extract_date"),
+        ]
+        return union_all(side.toDF(*self._EVENT, "seen_on") for side in sides)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.matches.rewrite(batch_no, batch)
-
-
-def _first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.selectExpr(*columns, "extract_date").dropDuplicates(list(columns))
+        old = self.events.read(before=batch_no)
+        distinct = summarize(batch, self._EVENT, seen_on="min(seen_on)")
+        self.events.write(batch_no, distinct.join(old, self._EVENT, "left_anti"))
+        new = self.events.read_last()
+        self.matches.write(batch_no, self._pairs(new, new.union(old)).union(self._pairs(old, new)))
+
+    def _pairs(self, booking_events: DataFrame, payment_events: DataFrame) -> DataFrame:
+        """Join on the booking and a time slot, so that a payment meets only versions that are close in time."""
+        wait, moment = _micros(self.max_wait), "unix_micros(event_ts)"
+        bookings = booking_events.where("NOT is_payment").selectExpr(
+            "booking_id",
+            f"explode(sequence({moment} DIV {wait}, ({moment} + {wait}) DIV {wait})) AS slot",
+            "event_ts AS booking_ts",
+            "seen_on AS booked_on",
+        )
+        payments = payment_events.where("is_payment").selectExpr(
+            "booking_id", f"{moment} DIV {wait} AS slot", "event_id AS payment_id", "event_ts AS payment_ts", "seen_on"
+        )
+        near = bookings.join(payments, ["booking_id", "slot"])
+        prompt = near.where(f"unix_micros(payment_ts) - unix_micros(booking_ts) BETWEEN 1 AND {wait}")
+        return derive(prompt, matched_on="greatest(booked_on, seen_on)")
 
 
 def _micros(duration: timedelta) -> int:

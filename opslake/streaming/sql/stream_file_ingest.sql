@@ -1,4 +1,3 @@
-SELECT file_path, extract_date, count(*) FILTER (is_valid) AS loaded,
-    count(*) FILTER (NOT is_valid AND NOT malformed) AS invalid, count(*) FILTER (malformed) AS malformed,
-    sum(if(is_valid, fare_amount, 0)) AS fare_total
-FROM landed_bookings GROUP BY ALL
+SELECT file_path, extract_date, count(*) FILTER (is_valid) AS loaded, count(record) FILTER (NOT is_valid) AS invalid,
+    count(*) - count(record) AS malformed, sum(if(is_valid, read_fare(record ->> 'FARE_USD'), 0)) AS fare_total
+FROM judged_records WHERE entity = 'bookings' GROUP BY ALL

@@ -11,11 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from opslake.entities import Entity
+from opslake.entities import RECENCY, Entity
 from opslake.functions.sql import literal
+from opslake.operators.canonical import only_valid
 from opslake.operators.dedup import newest_valid
-from opslake.operators.frames import per_cell, union_all
-from opslake.operators.joins import among
+from opslake.operators.frames import derive, per_cell, union_all
+from opslake.operators.history import revised_keys
+from opslake.operators.joins import among, lookup
 from opslake.operators.keys import EXCLUDED, assign_keys, dimension_changes
 from opslake.runtime import for_each, materialize
 from opslake.sinks.lake import Lake
@@ -124,7 +126,7 @@ class Increment:
         causes = {column: self._revised_ids(parent) for column, parent in parents.items()}
         revised = union_all(ids.toDF("id").selectExpr(f"'{column}' AS link", "id") for column, ids in causes.items())
         links = per_cell(self.known(entity), [entity.key], [{"link": literal(column), "id": column} for column in causes])
-        ids = among(links, revised).select(entity.key).union(self.delivered(entity).select(entity.key))
+        ids = lookup(links, revised, ["link", "id"], "left_semi").select(entity.key).union(self.delivered(entity).select(entity.key))
         return materialize(self.clean(entity, ids).selectExpr(*entity.columns))
 
     def merged(self, wanted: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -135,13 +137,10 @@ class Increment:
 
     def _revised_ids(self, parent: Parent) -> DataFrame:
         """The ids of a parent whose used columns are not what they were before this load."""
-        key = parent.columns[0]
-        if isinstance(parent.source, Entity):
-            touched = self.known(parent.source, self.delivered(parent.source).select(key))
-            now = newest_valid(touched, [key]).selectExpr(*parent.columns)
-            before = newest_valid(touched.where(f"extract_date <= DATE'{self.since}'"), [key]).selectExpr(*parent.columns)
-        else:
-            stored = self.warehouse.stored(parent.source)
-            now = stored.changes(after=self.since).selectExpr(*parent.columns, EXCLUDED)
-            before = stored.read(now.select(key), as_of=self.since).selectExpr(*parent.columns, EXCLUDED)
-        return now.subtract(before).select(key)
+        source, id_column = parent.source, parent.columns[0]
+        if isinstance(source, Entity):
+            touched = self.known(source, self.delivered(source).select(id_column))
+            versions = derive(only_valid(touched), is_later=f"extract_date > DATE'{self.since}'")
+            return revised_keys(versions, [id_column], parent.columns, RECENCY)
+        versions = self.warehouse.stored(source).versions_since(self.since)
+        return revised_keys(versions, source.key, [*parent.columns, EXCLUDED], ["load"]).select(id_column)

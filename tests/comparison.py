@@ -41,7 +41,7 @@ def duck(data_dir: str, statement: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def duck_rows(data_dir: str, query: str) -> list[tuple]:
@@ -49,11 +49,12 @@ def duck_rows(data_dir: str, query: str) -> list[tuple]:
     return rows_of(duck(data_dir, crosscheck.with_views(query)))
 
 
-def assert_matches_statement(result: DataFrame, job, data_dir: str) -> None:
-    """The job's result has the columns, types and rows of its SQL statement."""
+def assert_matches_statement(result: DataFrame, job, data_dir: str) -> int:
+    """The job's result has the columns, types and rows of its SQL statement. Returns the number of rows."""
     expected, actual = duck(data_dir, crosscheck.statement_for(job)), result.toArrow()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, expected)
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
