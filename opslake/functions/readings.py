@@ -14,6 +14,7 @@ _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _US_DAY = r"(\d\d)/(\d\d)/(?!0000)(\d{4})"
 _LOCAL_TIME = _ISO_DAY + r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONED_TIME = _LOCAL_TIME + r"(?:Z|[+-]\d\d:\d\d)"
+_USUAL_TIME = r"^[12]\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d\+00:00\z"
 
 
 def trimmed(text: str) -> str:
@@ -69,10 +70,14 @@ def _day(text: str) -> str:
 
 
 def _time(text: str) -> str:
-    return f"""try_cast(CASE
+    # Nearly all times are whole seconds in UTC. They skip the parsing of zones, which is most of a cast's cost.
+    clock = f"try_cast(substring_index({text}, '+', 1) AS timestamp_ntz)"
+    usual = f"timestamp_seconds(bigint({clock} - TIMESTAMP_NTZ'1970-01-01'))"
+    general = f"""try_cast(CASE
         WHEN {_looks_like(text, _ZONED_TIME)} THEN {text}
         WHEN {_looks_like(text, _LOCAL_TIME)} THEN concat({trimmed(text)}, 'Z')
     END AS timestamp)"""
+    return f"if({text} RLIKE r'{_USUAL_TIME}', {usual}, {general})"
 
 
 @dataclass(frozen=True)

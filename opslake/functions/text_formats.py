@@ -1,4 +1,4 @@
-"""Lines, CSV fields and JSON values of file texts that are held in a column."""
+"""Numbers, lines, CSV fields and JSON values as they stand in the texts of files."""
 
 from opslake.functions.readings import is_blank
 
@@ -10,6 +10,19 @@ def without_byte_order_mark(text: str) -> str:
     return f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
 
 
+def plain_digits(number: str) -> str:
+    """A double as text without an exponent, which the sources never use and the readings refuse."""
+    spelled_out = rf"regexp_replace(format_string('%.340f', {number}), r'\.?0+\z', '')"
+    return f"if({_prints_plainly(number)}, string({number}), {spelled_out})"
+
+
+def json_number(number: str) -> str:
+    """A double as a variant that prints without an exponent; quoted if it has more digits than a decimal."""
+    text = plain_digits(number)
+    spelled_out = f"if(length({text}) <= 38, parse_json({text}), cast({text} AS variant))"
+    return f"if({_prints_plainly(number)}, cast({number} AS variant), {spelled_out})"
+
+
 def text_lines(text: str) -> str:
     """The lines of ``text`` that are not blank, without their LF or CRLF."""
     return rf"filter(split({text}, r'\r?\n|\r\z'), line -> NOT {is_blank('line')})"
@@ -53,3 +66,7 @@ def json_objects(value: str, path: str) -> str:
 
 def is_json_string(value: str, path: str) -> str:
     return f"""startswith(to_json(try_variant_get({value}, '{path}')), '"')"""
+
+
+def _prints_plainly(number: str) -> str:
+    return f"({number} = 0 OR (abs({number}) >= 1e-3 AND abs({number}) < 1e7)) IS NOT FALSE"

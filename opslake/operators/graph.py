@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from opslake.operators.frames import summarize, union_all
+from opslake.operators.frames import derive, summarize, union_all
 from opslake.operators.joins import lookup
 from opslake.runtime import measured, stage
 
@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.toDF("a", "b").where("a != b")
     edges = stage(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while True:
-        edges, shortened = _rewire(edges, via="root", node="node", root="coalesce(least_neighbour, root)")
-        edges, merged = _rewire(edges, via="node", node="if(root = least_neighbour, node, root)", root="least_neighbour")
+        edges, shortened = _rewire(edges, "root", node="node", root="coalesce(least_neighbour, root)")
+        edges, merged = _rewire(edges, "node", node="if(root = least_neighbour, node, root)", root="least_neighbour")
         if not shortened and not merged:
             return edges
 
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _rewire(edges: DataFrame, via: str, node: str, root: str) -> tuple[DataFrame, int]:
     """Redraw each edge, given the ``least_neighbour`` below its end ``via``. Also counts the edges that moved."""
     neighbours = summarize(edges, ["node"], least_neighbour="min(root)").toDF(via, "least_neighbour")
-    redrawn = lookup(edges, neighbours, via).selectExpr(f"{node} AS node", f"{root} AS root", f"{root} != root AS moved")
+    redrawn = derive(lookup(edges, neighbours, via), node=node, root=root, moved=f"{root} != root")
     distinct, observation = measured(summarize(redrawn, ["node", "root"], moved="any(moved)"), moved="count_if(moved)")
     return stage(distinct.drop("moved")), observation.get["moved"]
 
@@ -49,4 +49,4 @@ def fewest_legs(legs: DataFrame) -> DataFrame:
         extended = levels[-1].join(onward, "destination")
         paths = extended.selectExpr("origin", "next_stop AS destination", "length + leg_length AS length")
         levels.append(stage(shortest(paths).join(union_all(levels), pair, "left_anti")))
-    return union_all(level.selectExpr(*pair, f"{count} AS legs", "length") for count, level in enumerate(levels, start=1))
+    return union_all(level.selectExpr(*pair, f"{count} AS legs", "length") for count, level in enumerate(levels, 1))

@@ -35,7 +35,8 @@ def versions_in_source_time(rows: DataFrame, key: str, tracked: Sequence[str]) -
     A valid row opens a version if it differs from its predecessor in a tracked column. Returns the key,
     ``version_no``, the tracked columns, ``valid_from``, the exclusive ``valid_to`` and ``is_current``.
     """
-    states = newest_valid(rows, [key, "updated_at"]).selectExpr(key, "updated_at", f"struct({', '.join(tracked)}) AS state")
+    moments = newest_valid(rows, [key, "updated_at"])
+    states = moments.selectExpr(key, "updated_at", f"struct({', '.join(tracked)}) AS state")
     versions = (
         OrderedGroups.of(states, [key], ["updated_at"])
         .with_previous("previous_state", "state")
@@ -44,11 +45,18 @@ def versions_in_source_time(rows: DataFrame, key: str, tracked: Sequence[str]) -
         .with_next("valid_to", "updated_at")
     )
     return versions.rows().selectExpr(
-        key, "int(position) AS version_no", "state.*", "updated_at AS valid_from", "valid_to", "valid_to IS NULL AS is_current"
+        key,
+        "int(position) AS version_no",
+        "state.*",
+        "updated_at AS valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
 
 
-def version_changes(open_versions: DataFrame, offers: DataFrame, key: str, tracked: Sequence[str], day: date) -> DataFrame:
+def version_changes(
+    open_versions: DataFrame, offers: DataFrame, key: str, tracked: Sequence[str], day: date
+) -> DataFrame:
     """The type 2 rows to upsert for one load date: the versions it closes and the ones it opens.
 
     An open version also remembers how recent its last offer was, even if that offer changed nothing tracked.

@@ -56,7 +56,7 @@ class OrderedGroups:
         slices = math.ceil(sum(crowded.values()) / slice_rows)
         ranged = rows.where(is_crowded).repartitionByRange(slices, *group, *order)
         # Range bounds differ from one evaluation to the next, so the slice numbers are stored before use.
-        sliced = materialize(derive(ranged, _slice="spark_partition_id()"))
+        sliced = materialize(derive(ranged, _slice="spark_partition_id()")).repartitionById(slices, "_slice")
         return replace(groups, whole=rows.where(f"NOT {is_crowded}"), sliced=sliced)
 
     def with_position(self, name: str) -> Self:

@@ -65,20 +65,25 @@ def change_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a change feed of added, removed and changed records from the daily master data snapshots."""
     raw = RawZone(spark, data_dir)
-    days = union_all(raw.stored(entity).selectExpr(f"'{entity.name}' AS entity", "extract_date") for entity in SNAPSHOTS)
+    days = raw.deliveries(SNAPSHOTS).select("entity", "extract_date").distinct()
     by_day = "OVER (PARTITION BY entity ORDER BY extract_date)"
-    calendar = derive(days.distinct(), day_before=f"lag(extract_date) {by_day}", day_after=f"lead(extract_date) {by_day}")
+    calendar = derive(days, day_before=f"lag(extract_date) {by_day}", day_after=f"lead(extract_date) {by_day}")
     sightings = lookup(
         union_all(_sightings(raw.daily(entity), entity) for entity in SNAPSHOTS), calendar, ["entity", "extract_date"]
     )
     # A record's neighbours in its own history show a gap wherever they are not its snapshot's neighbours.
     events = """array(
         if(seen_before <=> day_before, NULL, struct(extract_date AS day, 'added' AS kind, string(NULL) AS columns)),
-        if(seen_before = day_before AND columns IS NOT NULL, struct(extract_date AS day, 'changed' AS kind, columns), NULL),
+        if(seen_before = day_before AND columns IS NOT NULL,
+            struct(extract_date AS day, 'changed' AS kind, columns), NULL),
         if(seen_after <=> day_after, NULL, struct(day_after AS day, 'removed' AS kind, string(NULL) AS columns)))"""
     changes = sightings.selectExpr("entity", "record_id", f"explode({events}) AS event").where("event IS NOT NULL")
     return changes.selectExpr(
-        "entity", "event.day AS extract_date", "record_id", "event.kind AS change_type", "event.columns AS changed_columns"
+        "entity",
+        "event.day AS extract_date",
+        "record_id",
+        "event.kind AS change_type",
+        "event.columns AS changed_columns",
     )
 
 

@@ -54,7 +54,10 @@ def revenue_by_loyalty_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = newest_valid(raw.canonical(CUSTOMERS), ["customer_id", "updated_at"])
     tiers = materialize(moments.select("customer_id", "updated_at", "loyalty_tier"))
     ends = summarize(
-        tiers, ["customer_id"], first_tier="min_by(loyalty_tier, updated_at)", last_tier="max_by(loyalty_tier, updated_at)"
+        tiers,
+        ["customer_id"],
+        first_tier="min_by(loyalty_tier, updated_at)",
+        last_tier="max_by(loyalty_tier, updated_at)",
     )
     bookings = raw.clean(BOOKINGS).select("booking_id", "customer_id", "booking_ts")
     payments = lookup(raw.clean(PAYMENTS).where(IS_USD_REVENUE), bookings, "booking_id", "inner").selectExpr(

@@ -34,7 +34,8 @@ _DEPARTURE_DATE = utc_date("scheduled_departure_ts")
 
 def approx_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each airline's distinct passengers per month and overall. The totals merge the monthly sketches."""
-    flown = flown_bookings(RawZone(spark, data_dir), "airline_id", f"substring_index({_DEPARTURE_DATE}, '-', 2) AS month")
+    month = f"substring_index({_DEPARTURE_DATE}, '-', 2) AS month"
+    flown = flown_bookings(RawZone(spark, data_dir), "airline_id", month)
     months = summarize(
         flown, ["airline_id", "month"], bookings="count(*)", sketch=f"hll_sketch_agg(customer_id, {SKETCH_PRECISION})"
     )
@@ -104,7 +105,8 @@ def fare_model(spark: SparkSession, data_dir: str, scoring_start: date = SCORING
     # Clean bookings have one of four cabins, so there are four lines at most.
     lines = F.broadcast(fit_lines(examples.where("trains"), "cabin_class", "distance_km", "fare_amount"))
     price = f"if(slope IS NULL, NULL, greatest({MIN_FARE}, intercept + slope * distance_km))"
-    return examples.where("NOT trains").join(lines, "cabin_class", "left").selectExpr(*shown, f"{price} AS predicted_fare")
+    scored = examples.where("NOT trains").join(lines, "cabin_class", "left")
+    return scored.selectExpr(*shown, f"{price} AS predicted_fare")
 
 
 def delay_risk_model(spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START) -> DataFrame:

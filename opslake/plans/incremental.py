@@ -139,7 +139,8 @@ def late_parent_retry(spark: SparkSession, data_dir: str, output_root: str | Non
             arrivals = offers[day].join(met, BOOKINGS.key, "left_anti")
             arrivals = arrivals.selectExpr(*BOOKINGS.columns, "extract_date AS arrived_on")
             candidates = candidates.unionByName(arrivals, allowMissingColumns=True)
-        tried = materialize(_try_release(lookup(lookup(candidates, customers, "customer_id"), flights, "flight_id"), day))
+        with_parents = lookup(lookup(candidates, customers, "customer_id"), flights, "flight_id")
+        tried = materialize(_try_release(with_parents, day))
         # The pending table marks the date as finished, so it is written last.
         released.rewrite(day, tried.where("released_on IS NOT NULL"))
         pending.write(day, tried.where("released_on IS NULL"))
@@ -157,10 +158,12 @@ def late_parent_retry(spark: SparkSession, data_dir: str, output_root: str | Non
 
 
 def _try_release(candidates: DataFrame, day: date) -> DataFrame:
-    lacks_customer, lacks_flight = (f"({since} <= {literal(day)}) IS NOT TRUE" for since in ("customer_since", "flight_since"))
-    lacking = first_label({"both": f"{lacks_customer} AND {lacks_flight}", "customer": lacks_customer, "flight": lacks_flight})
+    lacks = {parent: f"({parent}_since <= {literal(day)}) IS NOT TRUE" for parent in ("customer", "flight")}
+    lacking = first_label({"both": " AND ".join(lacks.values()), **lacks})
     return derive(
-        candidates, waiting_for=f"coalesce(waiting_for, {lacking})", released_on=f"if({lacking} IS NULL, {literal(day)}, NULL)"
+        candidates,
+        waiting_for=f"coalesce(waiting_for, {lacking})",
+        released_on=f"if({lacking} IS NULL, {literal(day)}, NULL)",
     )
 
 
@@ -178,7 +181,10 @@ def surrogate_keys(spark: SparkSession, data_dir: str, output_root: str | None =
 
 
 def scd2_apply(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, tracked: Sequence[str] = TRACKED_CUSTOMER_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    tracked: Sequence[str] = TRACKED_CUSTOMER_COLUMNS,
 ) -> DataFrame:
     """Apply each day's customer changes to a stored type 2 dimension whose versions run in load dates.
 

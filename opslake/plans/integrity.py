@@ -23,9 +23,9 @@ from opslake.entities import (
     Entity,
 )
 from opslake.functions.aviation import IS_LATE, IS_RELEASED, IS_TRAVELLING, MAY_CHECK_BAGS
-from opslake.functions.sql import literal, literals
+from opslake.functions.sql import literal, literals, mapped
 from opslake.operators.dedup import shared_values
-from opslake.operators.frames import per_cell, per_true_condition, summarize, union_all
+from opslake.operators.frames import derive, per_cell, per_true_condition, summarize, union_all
 from opslake.operators.joins import lookup
 from opslake.runtime import for_each, materialize
 from opslake.sources.raw import RawZone
@@ -72,15 +72,13 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     unique = {entity: [field.name for field in entity.fields if field.unique] for entity in ENTITIES}
     shared = _shared_keys((raw.current(entity), entity, columns) for entity, columns in unique.items() if columns)
 
-    deliveries = union_all(
-        raw.stored(entity).selectExpr(
-            f"'{entity.name}' AS entity", f"'{entity.key}' AS column_name", f"{entity.stored_key} AS first_id", "batch_id"
-        )
-        for entity in ENTITIES
+    deliveries = summarize(raw.deliveries(ENTITIES), ["entity", "record_id", "batch_id"], copies="count(*)")
+    repeated = derive(
+        summarize(deliveries.where("copies > 1"), ["entity", "record_id"], row_count="max(copies)"),
+        column_name=mapped("entity", {entity.name: entity.key for entity in ENTITIES}),
+        value_text="string(record_id)",
     )
-    repeats = summarize(deliveries, deliveries.columns, copies="count(*)").where("copies > 1")
-    repeated = summarize(repeats, ["entity", "column_name", "first_id"], row_count="max(copies)")
-    return shared.unionByName(repeated.selectExpr("*", "string(first_id) AS value_text"))
+    return shared.unionByName(repeated.withColumnRenamed("record_id", "first_id"))
 
 
 def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +140,8 @@ def temporal_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records whose timestamps are out of order, within the row or against its parent."""
     raw = RawZone(spark, data_dir)
     tables = {entity: raw.current(entity) for entity in ENTITIES}
-    arrivals = tables[FLIGHTS].selectExpr("flight_id", "coalesce(actual_arrival_ts, scheduled_arrival_ts) AS arrival_ts")
+    arrival = "coalesce(actual_arrival_ts, scheduled_arrival_ts) AS arrival_ts"
+    arrivals = tables[FLIGHTS].selectExpr("flight_id", arrival)
     with_parent = {
         BOOKINGS: _with_departure(tables),
         PAYMENTS: lookup(tables[PAYMENTS], tables[BOOKINGS].select("booking_id", "booking_ts"), "booking_id"),

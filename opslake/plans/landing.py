@@ -226,7 +226,7 @@ def _load_records(lake: Lake, entity: Entity, records: DataFrame, files: DataFra
 
 def _store_misfiled(listing: DataFrame, lake: Lake) -> DataFrame:
     misfiled = where_computed(classify_files(listing), "reason IS NOT NULL")
-    return lake.replace_table("rejected/misfiled", misfiled.selectExpr("file_path", "reason", "landed_at", "size_bytes"))
+    return lake.replace_table("rejected/misfiled", misfiled.select("file_path", "reason", "landed_at", "size_bytes"))
 
 
 def _readable_records(raw: RawZone, lake: Lake, entity: Entity) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import ENTITIES, SNAPSHOTS
 from opslake.functions.sql import literals, one_of
-from opslake.operators.frames import derive, per_true_condition, summarize, union_all
+from opslake.operators.frames import derive, per_true_condition, summarize
 from opslake.runtime import materialize
 from opslake.sinks.lake import Lake, overwriting
 from opslake.sources.landing import due_at, extract_files
@@ -47,7 +47,11 @@ def missing_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         gap_end="coalesce(lead(day) OVER (PARTITION BY site, entity ORDER BY day) - 1, calendar.last_day)",
     )
     return gaps.where("gap_start <= gap_end").selectExpr(
-        "site", "entity", "explode(sequence(gap_start, gap_end)) AS extract_date", "system_code", "day AS last_delivered"
+        "site",
+        "entity",
+        "explode(sequence(gap_start, gap_end)) AS extract_date",
+        "system_code",
+        "day AS last_delivered",
     )
 
 
@@ -56,8 +60,7 @@ def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawZone(spark, data_dir)
     entries = raw.manifests().selectExpr("inline(declared_files)").dropna(subset=["file_name", "row_count"])
     declared = summarize(entries, ["file_name"], declared_rows="max(row_count)")
-    rows = union_all(raw.stored(entity).selectExpr("file_name") for entity in ENTITIES)
-    loaded = summarize(rows, ["file_name"], loaded_rows="count(*)")
+    loaded = summarize(raw.deliveries(ENTITIES), ["file_name"], loaded_rows="count(*)")
     return derive(
         declared.join(loaded, "file_name", "full").fillna(0, ["loaded_rows"]),
         verdict="""CASE
@@ -86,7 +89,9 @@ def run_manifest(spark: SparkSession, data_dir: str, output_root: str | None = N
         entities, run, file_count="sum(files)", row_counts="map_from_entries(collect_list(struct(entity, total)))"
     )
     summary = derive(
-        senders.join(contents, run, "left"), file_count="coalesce(file_count, 0)", row_counts="coalesce(row_counts, map())"
+        senders.join(contents, run, "left"),
+        file_count="coalesce(file_count, 0)",
+        row_counts="coalesce(row_counts, map())",
     )
 
     folder = Lake.open(spark, output_root).path("audit", "runs")
@@ -97,12 +102,8 @@ def run_manifest(spark: SparkSession, data_dir: str, output_root: str | None = N
 
 def snapshot_growth_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch daily volumes: snapshots must not shrink; increments must be smaller than the full load, not empty."""
-    raw = RawZone(spark, data_dir)
-    ids = union_all(
-        raw.stored(entity).selectExpr(f"'{entity.name}' AS entity", "extract_date", f"{entity.stored_key} AS id")
-        for entity in ENTITIES
-    )
-    counts = summarize(ids, ["extract_date", "entity"], ids="count(DISTINCT id)")
+    deliveries = RawZone(spark, data_dir).deliveries(ENTITIES)
+    counts = summarize(deliveries, ["extract_date", "entity"], ids="count(DISTINCT record_id)")
     days = summarize(counts, ["extract_date"], counts="map_from_entries(collect_list(struct(entity, ids)))")
     every_entity = f"explode(array({literals(entity.name for entity in ENTITIES)})) AS entity"
     grid = days.selectExpr("*", every_entity).selectExpr(

@@ -15,7 +15,9 @@ from opslake.sources.raw import RawZone
 def load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each flight's load factor, and flag the flights booked beyond their aircraft's capacity."""
     raw = RawZone(spark, data_dir)
-    booked = summarize(raw.clean(BOOKINGS), ["flight_id"], bookings="count(*)", seats_held=f"count_if(NOT {IS_RELEASED})")
+    booked = summarize(
+        raw.clean(BOOKINGS), ["flight_id"], bookings="count(*)", seats_held=f"count_if(NOT {IS_RELEASED})"
+    )
     flights = raw.clean(FLIGHTS).select("flight_id", "aircraft_id").join(booked, "flight_id", "left").fillna(0)
     return lookup(flights, raw.clean(AIRCRAFT).select("aircraft_id", "capacity"), "aircraft_id").selectExpr(
         "flight_id",
@@ -35,10 +37,13 @@ def seat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = lookup(operated_flights(raw, "aircraft_id"), aircraft, "aircraft_id", "inner")
     ordinals = flights.selectExpr("flight_id", "explode(sequence(0L, capacity - 1)) AS seat_ordinal")
     claims = summarize(
-        raw.clean(BOOKINGS).where(f"NOT {IS_RELEASED}"), seat, claims="count(*)", earliest="min(struct(booking_ts, booking_id))"
+        raw.clean(BOOKINGS).where(f"NOT {IS_RELEASED}"),
+        seat,
+        claims="count(*)",
+        earliest="min(struct(booking_ts, booking_id))",
     )
     seats = derive(ordinals, seat_number=seat_label("seat_ordinal")).join(claims, seat, "left")
-    return seats.selectExpr("flight_id", "seat_ordinal", "seat_number", "coalesce(claims, 0) AS claims", "earliest.booking_id")
+    return seats.selectExpr(*ordinals.columns, "seat_number", "coalesce(claims, 0) AS claims", "earliest.booking_id")
 
 
 def route_reachability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,10 +146,11 @@ def quarantine_cascade(spark: SparkSession, data_dir: str, output_root: str | No
     def decide(entity: Entity) -> DataFrame:
         best_rows = newest(raw.canonical(entity), [entity.key], ["is_valid", *RECENCY])
         judged = materialize(_with_fate(best_rows, entity, fates))
-        causes = judged.where("depth IS NOT NULL").selectExpr(f"{entity.key} AS record_id", "depth", "cause", "via_column")
+        sound = judged.where("depth IS NULL").selectExpr(*entity.columns)
+        causes = judged.where("depth >= 0").selectExpr(f"{entity.key} AS record_id", "depth", "cause", "via_column")
         survivors, rejected = together(
             spark,
-            lambda: lake.replace_table(f"consistent/{entity.name}", judged.where("depth IS NULL").selectExpr(*entity.columns)),
+            lambda: lake.replace_table(f"consistent/{entity.name}", sound),
             lambda: lake.replace_table(f"rejected/cascade/{entity.name}", causes),
         )
         surviving_ids = survivors.selectExpr(f"{entity.key} AS record_id")

@@ -35,10 +35,8 @@ def build_raw_zone(spark: SparkSession, landing_root: str, raw_root: str) -> Dat
     listing = zone.replace_table("landing_files.parquet", list_landing_zone(spark, landing_root))
     files = extract_files(listing.select("file_path"))
     # Sites may keep their folders at different depths below the root; each depth is one search pattern.
-    site_folders = [
-        landing_root.rstrip("/") + "/*" * row.depth
-        for row in files.selectExpr(f"{_depth_below(zone.storage.qualified(landing_root))} AS depth").distinct().collect()
-    ]
+    depths = files.selectExpr(_depth_below(zone.storage.qualified(landing_root))).distinct().collect()
+    site_folders = [landing_root.rstrip("/") + "/*" * depth for (depth,) in depths]
     zone.replace_table("extract_manifests.parquet", read_manifests(spark, site_folders))
     typed = for_each(spark, _PARQUET_ENTITIES, lambda entity: _store_parquet(zone, entity, site_folders))
     return _volumes(dict(zip([*_TEXT_ENTITIES, *_PARQUET_ENTITIES], [*_store_texts(listing, zone), *typed])))

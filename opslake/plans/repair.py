@@ -79,7 +79,7 @@ def fleet_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = lookup(stranded, summarize(fleet, ["airline_id"], fleet_size="count(*)"), "airline_id")
     substitutes = fleet.withColumnsRenamed({"aircraft_id": "substitute_id", "tail_number": "substitute_tail"})
     picked = lookup(derive(sized, position="pmod(flight_id, fleet_size) + 1"), substitutes, ["airline_id", "position"])
-    return picked.selectExpr(*flights.columns, "coalesce(fleet_size, 0) AS fleet_size", "substitute_id", "substitute_tail")
+    return picked.fillna(0, ["fleet_size"]).select(*flights.columns, "fleet_size", "substitute_id", "substitute_tail")
 
 
 def reconcile_flight_state(flights: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def reconcile_flight_state(flights: DataFrame) -> DataFrame:
     gate_delay = f"greatest(delay_minutes, {MINUTES_LOST_IN_FLIGHT}) - {MINUTES_LOST_IN_FLIGHT}"
     departure = f"coalesce(actual_departure_ts, {plus_minutes('scheduled_departure_ts', gate_delay)})"
     agreed = {
-        "status": f"CASE WHEN status IN ('cancelled', 'diverted') THEN status WHEN {IS_LATE} THEN 'delayed' ELSE 'arrived' END",
+        "status": f"if(status IN ('cancelled', 'diverted'), status, if({IS_LATE}, 'delayed', 'arrived'))",
         "delay_minutes": f"if({IS_OPERATED}, delay_minutes, 0)",
         "actual_departure_ts": f"if({IS_OPERATED}, {departure}, NULL)",
         "actual_arrival_ts": f"if({IS_OPERATED}, coalesce(actual_arrival_ts, scheduled_arrival_ts), NULL)",

@@ -5,6 +5,6 @@ SELECT file_path, record IS NULL AS malformed, read_whole(record ->> 'bagId') AS
     read_time(record ->> 'updatedAt') AS updated_at,
     nullif(array_to_string([
         name || '=' || coalesce(record ->> name, '') FOR name IN list_sort(json_keys(record))
-        IF NOT list_contains(string_split(wire_names || ' source_system ingestion_timestamp batch_id file_name', ' '), name)
+        IF name NOT IN string_split(wire_names || ' source_system ingestion_timestamp batch_id file_name', ' ')
     ], ';'), '') AS residual
 FROM landed_records WHERE entity = 'baggage'

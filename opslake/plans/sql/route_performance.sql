@@ -3,7 +3,8 @@ WITH flights AS (
     FROM flights_clean f JOIN aircraft_clean USING (aircraft_id) WHERE f.status != 'cancelled'
 )
 SELECT airline_id, route_id, flights, seats, seat_km, coalesce(travellers, 0) AS passengers,
-    coalesce(revenue, 0) AS revenue_usd, if(seat_km > 0, revenue_usd / seat_km, NULL) AS revenue_per_seat_km, avg_rating,
+    coalesce(revenue, 0) AS revenue_usd, if(seat_km > 0, revenue_usd / seat_km, NULL) AS revenue_per_seat_km,
+    avg_rating,
     (rank() OVER (PARTITION BY airline_id ORDER BY passengers DESC))::INTEGER AS passenger_rank
 FROM (
     SELECT airline_id, route_id, count(*) AS flights, sum(capacity)::BIGINT AS seats,

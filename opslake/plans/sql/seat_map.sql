@@ -5,5 +5,6 @@ FROM (
     FROM (
         SELECT flight_id, unnest(range(capacity)) AS seat_ordinal
         FROM flights_clean f JOIN aircraft_clean USING (aircraft_id) WHERE f.status != 'cancelled'))
-LEFT JOIN (SELECT * FROM bookings_clean WHERE booking_status NOT IN ('cancelled', 'refunded')) USING (flight_id, seat_number)
+LEFT JOIN (SELECT * FROM bookings_clean WHERE booking_status NOT IN ('cancelled', 'refunded'))
+    USING (flight_id, seat_number)
 GROUP BY ALL

@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from opslake.entities import Entity, System
 from opslake.functions.dates import ISO_TIMESTAMP
 from opslake.functions.sql import literal
+from opslake.functions.text_formats import json_number, plain_digits
 from opslake.operators.canonical import to_wire
 from opslake.operators.frames import derive
 from opslake.runtime import measured
@@ -23,6 +24,11 @@ RECORDS_PER_DOCUMENT = 5_000
 RECORDS_PER_TEXT_FILE = 100_000
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_TIMESTAMP, "timeZone": "UTC"}
+_ROW_FORMATS = {
+    "parquet": ("parquet", {}),
+    "csv": ("csv", {**LOSSLESS_CSV, "maxRecordsPerFile": RECORDS_PER_TEXT_FILE}),
+    "ndjson": ("json", {**_JSON_OPTIONS, "maxRecordsPerFile": RECORDS_PER_TEXT_FILE}),
+}
 
 
 @dataclass(frozen=True)
@@ -80,12 +86,11 @@ def write_extract(rows: DataFrame, entity: Entity, batch: Batch, root: str) -> i
         write_documents(pack_documents(records, entity, by, lineage).drop(*by), path)
         return row_count
 
+    if entity.wire_form != "parquet":
+        records = _with_numbers_as(plain_digits if entity.wire_form == "csv" else json_number, records)
     records, observation = measured(derive(records, **lineage), row_count="count(*)")
-    if entity.wire_form == "parquet":
-        overwriting(records).parquet(path)
-    else:
-        file_format, options = ("csv", LOSSLESS_CSV) if entity.wire_form == "csv" else ("json", _JSON_OPTIONS)
-        overwriting(records).options(maxRecordsPerFile=RECORDS_PER_TEXT_FILE, **options).save(path, file_format)
+    file_format, options = _ROW_FORMATS[entity.wire_form]
+    overwriting(records).options(**options).save(path, file_format)
     return observation.get["row_count"]
 
 
@@ -95,9 +100,13 @@ def pack_documents(records: DataFrame, entity: Entity, by: Sequence[str], lineag
     The caller keeps the groups small. ``lineage`` is SQL over the ``by`` columns; it goes into every record
     and into the header of an envelope.
     """
-    stamped = derive(records, **lineage)
+    stamped = derive(_with_numbers_as(json_number, records), **lineage)
     record = F.struct(*(column for column in stamped.columns if column not in by))
-    packed = stamped.groupBy(*by).agg(F.sort_array(F.collect_list(record)).alias("transactions"))
+    key = entity.fields[0].wire
+    packed = derive(
+        stamped.groupBy(*by).agg(F.collect_list(record).alias("unsorted")),
+        transactions=f"array_sort(unsorted, (a, b) -> int(a.{key} > b.{key}) - int(a.{key} < b.{key}))",
+    )
     content = "transactions"
     if entity.wire_form == "envelope":
         header = ", ".join(f"{value} AS {name}" for name, value in lineage.items())
@@ -109,3 +118,7 @@ def write_documents(documents: DataFrame, path: str, by: Sequence[str] = ()) ->
     """Write each ``document`` to a file of its own, replacing the partitions they fall into."""
     writer = overwriting(documents).options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic")
     writer.partitionBy(*by).text(path)
+
+
+def _with_numbers_as(notation: Callable[[str], str], records: DataFrame) -> DataFrame:
+    return derive(records, **{name: notation(f"`{name}`") for name, kind in records.dtypes if kind == "double"})

@@ -74,7 +74,8 @@ class ServingDatabase:
             return cls(spark, url)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to the JDBC URL of a database that all executors can reach")
-        log, folder = (path.removeprefix("file:") for path in (f"{shared_folder(spark)}/derby.log", lake.path("serving")))
+        log = f"{shared_folder(spark)}/derby.log".removeprefix("file:")
+        folder = lake.path("serving").removeprefix("file:")
         spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", log)
         return cls(spark, f"jdbc:derby:{folder};create=true")
 

@@ -38,15 +38,11 @@ def read_extract(spark: SparkSession, *paths: str) -> DataFrame:
 
     if entity.wire_form == "parquet":
         records = spark.read.schema(parquet_schema(entity)).parquet(*paths)
-    elif entity.wire_form == "envelope":
-        envelopes = spark.read.schema(envelope_schema(entity)).json(list(paths), multiLine=True, mode="FAILFAST")
-        records = envelopes.selectExpr("inline(transactions)")
-    else:
+    elif entity.wire_form == "csv":
         reader = spark.read.schema(_text_schema(entity.wire_names)).option("mode", "FAILFAST")
-        if entity.wire_form == "csv":
-            records = reader.csv(list(paths), header=True, enforceSchema=False, multiLine=True, escape='"')
-        else:
-            records = reader.json(list(paths), multiLine=entity.wire_form == "records")
+        records = reader.csv(list(paths), header=True, enforceSchema=False, multiLine=True, escape='"')
+    else:
+        records = _read_json(spark, entity, list(paths))
     return derive(records.selectExpr(*entity.wire_names), ingestion_timestamp=TIME.from_text("ingestion_timestamp"))
 
 
@@ -58,9 +54,27 @@ def parquet_schema(entity: Entity) -> str:
 
 def envelope_schema(entity: Entity) -> str:
     """An envelope document as DDL: its lineage header, ``record_count`` and the array of ``transactions``."""
-    transactions = f"transactions array<struct<{_text_schema(entity.wire_names)}>>"
+    transactions = f"transactions array<struct<{_json_schema(entity)}>>"
     return f"{_text_schema(list(WIRE_LINEAGE))}, record_count bigint, {transactions}"
 
 
+def _read_json(spark: SparkSession, entity: Entity, paths: list[str]) -> DataFrame:
+    is_envelope = entity.wire_form == "envelope"
+    reader = spark.read.schema(envelope_schema(entity) if is_envelope else _json_schema(entity))
+    records = reader.json(paths, multiLine=entity.wire_form != "ndjson", mode="FAILFAST")
+    if is_envelope:
+        records = records.selectExpr("inline(transactions)")
+    return records.selectExpr(*(f"string({name}) AS {name}" for name in entity.wire_names))
+
+
+def _json_schema(entity: Entity) -> str:
+    """Numbers are declared as variants, which take them bare or quoted.
+
+    A numeric type would refuse the quoted ones, and for a string Spark seeks in the file at every bare one.
+    """
+    numbers = {field.wire for field in entity.fields if field.reading.sql_type in ("bigint", "double")}
+    return ", ".join(f"{name} {'variant' if name in numbers else 'string'}" for name in entity.wire_names)
+
+
 def _text_schema(names: list[str]) -> str:
     return ", ".join(f"{name} string" for name in names)

@@ -58,7 +58,7 @@ class RawZone:
 
     def clean_tables(self, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:
         """The canonical columns of each entity's clean rows, materialized for jobs that read them many times."""
-        tables = for_each(self.spark, entities, lambda entity: materialize(self.clean(entity).selectExpr(*entity.columns)))
+        tables = for_each(self.spark, [self.clean(each).selectExpr(*each.columns) for each in entities], materialize)
         return dict(zip(entities, tables))
 
     def daily(self, entity: Entity) -> DataFrame:
@@ -77,10 +77,16 @@ class RawZone:
         """The id of every row under the given column name, repeats included."""
         return self.stored(entity).selectExpr(f"{entity.stored_key} AS {name}")
 
+    def deliveries(self, entities: Iterable[Entity]) -> DataFrame:
+        """The ``entity``, ``record_id`` and lineage of every row of several tables."""
+        return union_all(
+            self.stored(entity).selectExpr(f"'{entity.name}' AS entity", f"{entity.stored_key} AS record_id", *LINEAGE)
+            for entity in entities
+        )
+
     def extract_dates(self, entities: Iterable[Entity]) -> list[date]:
         """The days on which any of the entities has rows, ascending."""
-        days = union_all(self.stored(entity).select("extract_date") for entity in entities).distinct()
-        return sorted(row.extract_date for row in days.collect())
+        return sorted(day for (day,) in self.deliveries(entities).select("extract_date").distinct().collect())
 
     def landing_files(self) -> DataFrame:
         """The listing of the landing zone, with the text of files that are not yet in the raw tables."""

@@ -27,8 +27,10 @@ from opslake.sources.records import as_checked, file_records
 
 # These streams accept rows however late, so their state only grows. RocksDB keeps it off the heap.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -103,7 +105,10 @@ class DistinctVersions(Flow):
         # In a stream, current_timestamp() is the micro-batch's own time, and the same again on a replay.
         valid = derive(only_valid(to_canonical(stored, self.entity)), batch_time="current_timestamp()")
         return summarize(
-            valid, self.entity.columns, first_extract_date="min(extract_date)", is_new="min(batch_time) = max(batch_time)"
+            valid,
+            self.entity.columns,
+            first_extract_date="min(extract_date)",
+            is_new="min(batch_time) = max(batch_time)",
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -132,7 +137,9 @@ class CurrentRows(Flow):
         stored = self.current.read(valid.select(key)).select(key, *RECENCY)
         winners = against_stored(newest(valid, [key]), stored, key).where("is_newer")
         together(
-            self.lake.spark, lambda: self.rejected.write(batch_no, unreported), lambda: self.current.write(batch_no, winners)
+            self.lake.spark,
+            lambda: self.rejected.write(batch_no, unreported),
+            lambda: self.current.write(batch_no, winners),
         )
 
 

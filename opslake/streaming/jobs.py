@@ -59,7 +59,10 @@ def stream_daily_counts(
 
 
 def stream_late_rows(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, allowed_lateness: timedelta = timedelta(hours=24)
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    allowed_lateness: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Divert the bag events that arrive behind the watermark to a side table instead of losing them."""
     flow = LateRows(Lake.open(spark, output_root), BAGGAGE, allowed_lateness)

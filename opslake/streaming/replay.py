@@ -39,7 +39,9 @@ class Inbox:
                 self._lake.storage.move(self._lake.path(self._outbox, folder), self._lake.path(self._inbox, folder))
 
 
-def replay(flow: Flow, tables: Sequence[DataFrame], deliveries: int | None = None, arrival: str = "extract_date") -> None:
+def replay(
+    flow: Flow, tables: Sequence[DataFrame], deliveries: int | None = None, arrival: str = "extract_date"
+) -> None:
     """Stream the days of the tables that the flow has not had yet; ``arrival`` is SQL for a row's day.
 
     Each day is a delivery of its own, unless ``deliveries`` asks for fewer.

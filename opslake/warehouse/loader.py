@@ -122,11 +122,12 @@ class Increment:
         which the fact uses. Facts that were held for a missing parent are thus retried when it comes.
         """
         if self.since is None:
-            return self.clean(entity)
+            return self.clean(entity).selectExpr(*entity.columns)
         causes = {column: self._revised_ids(parent) for column, parent in parents.items()}
         revised = union_all(ids.toDF("id").selectExpr(f"'{column}' AS link", "id") for column, ids in causes.items())
-        links = per_cell(self.known(entity), [entity.key], [{"link": literal(column), "id": column} for column in causes])
-        ids = lookup(links, revised, ["link", "id"], "left_semi").select(entity.key).union(self.delivered(entity).select(entity.key))
+        links = per_cell(self.known(entity), [entity.key], [{"link": literal(link), "id": link} for link in causes])
+        children = lookup(links, revised, ["link", "id"], "left_semi")
+        ids = union_all(rows.select(entity.key) for rows in (children, self.delivered(entity)))
         return materialize(self.clean(entity, ids).selectExpr(*entity.columns))
 
     def merged(self, wanted: DataFrame, ids: DataFrame | None = None) -> DataFrame:

@@ -42,6 +42,8 @@ _POOLS: dict[str, list[Any]] = {
     "is_international": ["Y", "N", " y", "n\t"],
     "comments": [*_TEXTS, "two\nlines", "dos\r\nbreak", "lone\rreturn", " ", '"', "long, " * 3000],
 }
+_LATENESS = [-0.5, 0, 0.5, 90]
+_UNDECLARED = [("rush", True), ("handler", None), ("belt", 3.0), ("Via", [1, "a"])]
 _UNREADABLE = {
     "whole": ["19xx", "1.5", "+1", "1e3", "9223372036854775808"],
     "number": ["NaN", "1,5", ".5", "5.", "1e3", "Infinity"],
@@ -126,7 +128,7 @@ class _Maker:
 
     def listing(self) -> list[Row]:
         files = [
-            landed(entity, self.text(entity, number, site, batch), number, site, batch, self.dice.choice([-0.5, 0, 0.5, 90]))
+            landed(entity, self.text(entity, number, site, batch), number, site, batch, self.dice.choice(_LATENESS))
             for entity in ENTITIES
             for number in (7, 8, 10)
             for site in ("S0", "S1", "S2")
@@ -168,12 +170,12 @@ class _Maker:
         writer = csv.DictWriter(buffer, names, extrasaction="ignore", lineterminator=ending, quoting=quoting)
         writer.writeheader()
         writer.writerows(records)
-        return self.dice.choice(["", "﻿"]) + buffer.getvalue() + self.dice.choice(["", "", '1,"torn', "," * 20])
+        return self.dice.choice(["", "\ufeff"]) + buffer.getvalue() + self.dice.choice(["", "", '1,"torn', "," * 20])
 
     def json_text(self, entity: Entity, records: list[Row], header: Row) -> str:
         for record in records:
             if self.chance(0.3):
-                record.update(self.dice.sample([("rush", True), ("handler", None), ("belt", 3.0), ("Via", [1, "a"])], 2))
+                record.update(self.dice.sample(_UNDECLARED, 2))
             if self.chance(0.1):
                 del record[self.dice.choice(entity.wire_names)]
             if record.get("amount") == "100":
@@ -183,9 +185,11 @@ class _Maker:
             return self.dice.choice(["\n", "\r\n"]).join([*map(json.dumps, records), *junk])
         elements = [*records, *self.dice.choice([[], [], [None, 5, [{}]]])]
         count = self.dice.choice([len(records), len(records), len(records), str(len(records)), 99, None])
-        document = elements if entity.wire_form == "records" else header | {"record_count": count, "transactions": elements}
+        envelope = header | {"record_count": count, "transactions": elements}
+        document = elements if entity.wire_form == "records" else envelope
         misshapen = self.dice.choice([{"transactions": None}, {"error": "timeout"}, "text"])
-        return json.dumps(misshapen if self.chance(0.1) else document, indent=1) + self.dice.choice(["", "\n"] * 5 + ["]"])
+        tail = "]" if self.chance(0.1) else "\n"
+        return json.dumps(misshapen if self.chance(0.1) else document, indent=1) + tail
 
     def manifests(self, tables: dict[Entity, list[Row]]) -> list[Row]:
         manifests = []

@@ -80,8 +80,9 @@ def as_stored(field: Field, value: Any) -> Any:
 
 def landed(entity: Entity, text: str | None, on: int = 8, site: str = "S1", batch: str = "A", late: int = 0) -> Row:
     """A row of the landing zone's listing for a properly filed extract, ``late`` seconds after it was due."""
+    folder = f"{site.lower()}/{entity.system.code}/extract_date={day(on)}"
     return {
-        "file_path": f"{site.lower()}/{entity.system.code}/extract_date={day(on)}/{file_name(entity, day(on), site, batch)}",
+        "file_path": f"{folder}/{file_name(entity, day(on), site, batch)}",
         "landed_at": entity.system.due_on(day(on)) + timedelta(seconds=late),
         "size_bytes": len((text or "").encode()),
         "file_text": text,

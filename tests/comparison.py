@@ -27,7 +27,9 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=sort_key)
 
 
-def assert_rows(result: DataFrame, expected: DataFrame | pa.Table | Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    result: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     actual = rows_of(result)
     wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else in_order(expected)
     for got, want in zip(actual, wanted):

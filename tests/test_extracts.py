@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from opslake.entities import BAGGAGE, BOOKINGS, ENTITIES, FEEDBACK, FLIGHTS, PAYMENTS, ROUTES, Entity
+from opslake.functions.sql import literal
 from opslake.operators.canonical import ContractError, from_wire
 from opslake.plans import source_extracts
 from opslake.plans.landing import ingest_landing
@@ -18,8 +19,9 @@ from opslake.sinks import extracts
 from opslake.sinks.extracts import Batch, write_extract
 from opslake.sinks.lake import Lake
 from opslake.sources.extracts import read_extract
-from opslake.sources.landing import extract_files, list_landing_zone
+from opslake.sources.landing import extract_files, extract_texts, list_landing_zone
 from opslake.sources.raw import RawZone
+from opslake.sources.records import as_canonical, file_records
 from tests.builders import day, files_under, raw_row, write_raw_zone
 from tests.comparison import assert_rows
 
@@ -58,8 +60,23 @@ def test_every_wire_form_reads_back_without_loss(spark, landing, tables, entity)
     assert_rows(records.drop(*entity.columns).distinct(), [lineage])
 
 
+@pytest.mark.parametrize("entity, column", [(BOOKINGS, "fare_amount"), (BAGGAGE, "weight_kg"), (PAYMENTS, "amount")])
+def test_very_large_and_very_small_numbers_read_back(spark, tables, lake, entity, column):
+    numbers = [None, 0.0, 100.0, 1e7, 12345678.9, -0.00012345678901234567, 1.5e30, 1.7976931348623157e308, 5e-324]
+    listed = ", ".join(f"double({literal(None if number is None else repr(number))})" for number in numbers)
+    template = tables[entity].limit(1).drop(entity.key, column)
+    rows = template.selectExpr("*", f"posexplode(array({listed})) AS ({entity.key}, {column})")
+    write_extract(rows, entity, BATCH, lake.root)
+
+    strictly = from_wire(read_extract(spark, lake.path(BATCH.file_path(entity))), entity)
+    tolerantly = as_canonical(file_records(extract_texts(list_landing_zone(spark, lake.root))), entity, keep=[])
+    for records in (strictly, tolerantly):
+        assert_rows(records.select(entity.key, column), enumerate(numbers), tolerance=0)
+
+
 def test_other_programs_can_read_the_files(landing, tables):
-    assert re.fullmatch(r"mdm/extract_date=2026-08-23/PROD_MDM_ROUTES_20260823_[0-9A-F]{8}\.csv", BATCH.file_path(ROUTES))
+    conventional_path = r"mdm/extract_date=2026-08-23/PROD_MDM_ROUTES_20260823_[0-9A-F]{8}\.csv"
+    assert re.fullmatch(conventional_path, BATCH.file_path(ROUTES))
     routes = [record for text in texts(landing, ROUTES) for record in csv.DictReader(text.splitlines())]
     assert list(routes[0]) == ROUTES.wire_names and {route["INTL_FLAG"] for route in routes} == {"Y", "N"}
 

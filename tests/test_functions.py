@@ -31,22 +31,25 @@ def unreadable(*texts: str) -> dict:
 
 READINGS = {
     readings.TEXT: {" a ": " a ", " ": " "} | unreadable(),
-    readings.TRIM: {" \ta b\r\n": "a b", " a": " a"} | unreadable(" \t"),
+    readings.TRIM: {" \ta b\r\n": "a b", "\u00a0a": "\u00a0a"} | unreadable(" \t"),
     readings.LOWER: {" ÉTÉ ": " été "} | unreadable(),
     readings.UPPER: {"usd": "USD", "straße": "STRASSE"} | unreadable(),
     readings.PHONE: {"032-699 1023": "0326991023", "+1\t2": "+1\t2"} | unreadable("- -"),
     readings.NUMBER: {" -1.50\n": -1.5, "007": 7.0} | unreadable("1.", ".5", "+1", "1e3", "NaN", "1,5", "٣", "9" * 400),
-    readings.FARE: {"$12.30": 12.3, " $-5 ": -5.0, "7": 7.0} | unreadable("$$1", "-$1", "$ 1", "1,204.50", "1 "),
+    readings.FARE: {"$12.30": 12.3, " $-5 ": -5.0, "7": 7.0} | unreadable("$$1", "-$1", "$ 1", "1,204.50", "1\u2028"),
     readings.WHOLE: {"1958.00": 1958, " -3\t": -3, "9007199254740993": 2**53 + 1} | unreadable("1.5", str(2**63)),
     readings.FLAG: {" y ": True, "N": False} | unreadable("yes", "0", " "),
     readings.DAY: {"2000-02-29": date(2000, 2, 29), " 12/24/1999\r\n": date(1999, 12, 24)}
     | unreadable("2001-02-29", "24/12/1999", "1999-1-2", "1999", "0000-01-01", "1999-12-24 00:00:00"),
     readings.TIME: {
         "2026-08-23 01:02:03": moment("2026-08-23 01:02:03"),
+        "2026-09-27T03:00:00+00:00": moment("2026-09-27 03:00:00"),
+        "1500-03-01 00:00:01+00:00": moment("1500-03-01 00:00:01"),
         "\t2026-08-23T01:02:03.000004Z\r\n": moment("2026-08-23 01:02:03.000004"),
         "2026-08-23 01:02:03.5+05:30 ": moment("2026-08-22 19:32:03.5"),
     }
     | unreadable("2026-08-23", "2026-08-23 01:02", "2026-08-23 24:00:00", "2026-08-23 00:00:60")
+    | unreadable("2026-02-30 00:00:00+00:00", "2026-08-23 24:00:00+00:00", "2026-08-23 00:00:60+00:00")
     | unreadable("2026-02-30 00:00:00", "2026-08-23 01:02:03.1234567", "2026-08-23 01:02:03 UTC", "now"),
 }
 
@@ -103,7 +106,7 @@ def test_expected_ratings_round_exact_ties_to_even(spark):
 
 
 def test_geometry(spark):
-    along_equator = evaluate(spark, lambda lon: aviation.great_circle_km("0", "0", "0", lon), [0.0, 90.0, 180.0], "double")
+    along_equator = evaluate(spark, lambda lon: aviation.great_circle_km("0", "0", "0", lon), [0, 90, 180], "int")
     assert along_equator == pytest.approx([0, 10007.543, 20015.087], abs=1e-3)
     check(spark, aviation.block_minutes, {0.0: 45, 780.0: 90, 786.5: 90, 799.5: 92}, "double")
 

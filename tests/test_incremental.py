@@ -48,7 +48,8 @@ def test_the_watermark_moves_only_after_a_complete_load(spark, lake, tmp_path):
         raw_row(BOOKINGS, 2, on=2, updated_at=april),
         raw_row(BOOKINGS, 2, on=3, updated_at=march),
     ]
-    raw, loader = RawZone(spark, write_raw_zone(tmp_path / "raw", {BOOKINGS: bookings})), WatermarkLoader(lake, BOOKINGS)
+    raw = RawZone(spark, write_raw_zone(tmp_path / "raw", {BOOKINGS: bookings}))
+    loader = WatermarkLoader(lake, BOOKINGS)
     with crash_on(Progress, "record", lambda progress, date, **facts: date == day(2)):
         loader.catch_up(raw)
     assert loader.progress.last()["watermark_after"] == april.isoformat()
@@ -63,7 +64,12 @@ def test_the_watermark_moves_only_after_a_complete_load(spark, lake, tmp_path):
 
 
 def test_only_tracked_columns_open_versions_and_stale_rows_none(spark, tmp_path):
-    history = [(1, "01", "north", "gold"), (2, "05", "north", "silver"), (3, "03", "stale", "gold"), (4, "06", "south", "gold")]
+    history = [
+        (1, "01", "north", "gold"),
+        (2, "05", "north", "silver"),
+        (3, "03", "stale", "gold"),
+        (4, "06", "south", "gold"),
+    ]
     customers = [
         raw_row(CUSTOMERS, 1, on=on, updated_at=moment(f"2026-{month}-01"), nationality=nationality, loyalty_tier=tier)
         for on, month, nationality, tier in history

@@ -16,7 +16,7 @@ from tests.builders import day, files_under, raw_row, write_raw_zone
 from tests.comparison import assert_rows, rows_of
 
 # Made-up comments with everything that a careless CSV writer loses.
-HARD_TEXTS = [" outer ", '"', '""', "a\nb", "a\r\nb", "a\rb", "end\r", "\\", '\\"', "#", "﻿mark", "nul\0", "\\N", "😀"]
+HARD_TEXTS = [" a ", '"', '""', "a\nb", "a\r\nb", "a\rb", "a\r", "\\", '\\"', "#", "\N{BOM}a", "a\0", "\\N", "😀"]
 
 
 @pytest.mark.parametrize("output_format", ["parquet", "csv"])
@@ -61,7 +61,8 @@ def test_ingest_separates_rows_from_lineage_and_reruns_replace_only_their_days(s
         return rows_of(result.select("booking_id", "ingestion_date", "reject_reasons"))
 
     broken = raw_row(BOOKINGS, 2, on=2, fare_amount="NaN", cabin_class="hold")
-    assert ingest("first", [raw_row(BOOKINGS, 1), broken]) == [(1, day(1), None), (2, day(2), "cabin_class,fare_amount")]
+    first_run = ingest("first", [raw_row(BOOKINGS, 1), broken])
+    assert first_run == [(1, day(1), None), (2, day(2), "cabin_class,fare_amount")]
     first_day = files_under(lake.path("bookings", "ingestion_date=2026-08-23"))
     assert [pq.read_schema(path).names for path in first_day] == [BOOKINGS.columns]
 

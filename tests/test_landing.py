@@ -60,7 +60,7 @@ def test_reading_reports_cut_off_envelopes_but_tolerates_wrong_counts(spark, zon
 
 
 def test_csv_values_stay_as_they_were_sent(spark, tmp_path):
-    text = '﻿Phone,channel,LastName,CustomerID\r\n\r\n0012-3,web," O""Neil, Jr ",007\r\n1,2,3\r\n,,"",8'
+    text = '\ufeffPhone,channel,LastName,CustomerID\r\n\r\n0012-3,web," O""Neil, Jr ",007\r\n1,2,3\r\n,,"",8'
     rows = read_csv_extracts(spark, write_raw_zone(tmp_path, {}, [landed(CUSTOMERS, text)]))
     assert_rows(
         rows.select("malformed", "customer_id", "last_name", "phone", "email"),

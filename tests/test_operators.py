@@ -84,7 +84,7 @@ def test_only_oversized_groups_are_sliced_and_evenly(spark, tiny_slices):
 
 
 def test_positions_of_a_whole_table_follow_code_points(spark, either_way):
-    texts = [f"{letter}{number}" for letter in "aZé😀￿" for number in range(11)]
+    texts = [f"{letter}{number}" for letter in "aZé😀\uffff" for number in range(11)]
     numbered = with_position(spark.createDataFrame(zip(texts), "text string"), "n", [], ["text"])
     assert_rows(numbered, [(text, place) for place, text in enumerate(sorted(texts), start=1)])
 

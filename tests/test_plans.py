@@ -17,7 +17,8 @@ from tests.conftest import settings
 
 
 def plan_of(rows: DataFrame) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}):
+    untruncated = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}
+    with settings(rows.sparkSession, untruncated):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
@@ -32,7 +33,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, small_data):
 
 
 def test_each_timestamp_is_parsed_once(spark, small_data):
-    assert plan_of(RawZone(spark, small_data).clean(BOOKINGS)).count("as timestamp") == 3
+    assert plan_of(RawZone(spark, small_data).clean(BOOKINGS)).count("as timestamp)") == 3
 
 
 def test_each_document_is_parsed_once(spark, small_data):
@@ -61,7 +62,7 @@ def test_a_hot_key_is_split_when_parents_are_too_large_to_broadcast(spark):
         "spark.sql.shuffle.partitions": "32",
     }
     with settings(spark, scaled_down):
-        children = spark.range(0, 60_000, 1, 16).selectExpr("xxhash64(id) AS load", "if(id % 3 = 0, 1, id % 500) AS key")
+        children = spark.range(0, 60_000, 1, 16).selectExpr("xxhash64(id)", "if(id % 3 = 0, 1, id % 500) AS key")
         parents = newest(spark.range(1000).selectExpr("id % 500 AS key", "id AS version"), ["key"], ["version"])
         joined = lookup(children, parents, "key")
         assert len(joined.collect()) == 60_000

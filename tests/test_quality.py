@@ -4,7 +4,18 @@ from pathlib import Path
 
 import pytest
 
-from opslake.entities import AIRCRAFT, AIRLINES, AIRPORTS, BOOKINGS, BY_NAME, CUSTOMERS, ENTITIES, FLIGHTS, PAYMENTS, ROUTES
+from opslake.entities import (
+    AIRCRAFT,
+    AIRLINES,
+    AIRPORTS,
+    BOOKINGS,
+    BY_NAME,
+    CUSTOMERS,
+    ENTITIES,
+    FLIGHTS,
+    PAYMENTS,
+    ROUTES,
+)
 from opslake.plans.integrity import integrity_validation
 from opslake.plans.plausibility import fare_band_check, payment_reconciliation
 from opslake.plans.quarantine import duplicate_emails, quality_gate_audit, quarantine_bookings, quarantine_cascade
@@ -28,7 +39,8 @@ def test_the_gate_writes_curated_rejected_and_alerts_and_repeats_itself(spark, l
         raw_row(BOOKINGS, 1, on=2, fare_amount="$7"),
         raw_row(BOOKINGS, 1, on=3, fare_amount="N/A", cabin_class="Hold", customer_id=9999999),
     ]
-    data = write_raw_zone(tmp_path / "raw", {entity: [raw_row(entity, 1)] for entity in ENTITIES} | {BOOKINGS: bookings})
+    tables = {entity: [raw_row(entity, 1)] for entity in ENTITIES} | {BOOKINGS: bookings}
+    data = write_raw_zone(tmp_path / "raw", tables)
     first = rows_of(quality_gate_audit(spark, data, lake.root))
     assert [row[1:] for row in first if row[0] == "bookings"] == [
         (day(1), "duplicate", 2),
@@ -50,7 +62,8 @@ def test_the_gate_writes_curated_rejected_and_alerts_and_repeats_itself(spark, l
 def test_each_booking_delivery_is_either_accepted_or_rejected(spark, awkward_data, lake):
     rejected = quarantine_bookings(spark, awkward_data, lake.root).select("booking_id", "batch_id")
     accepted = spark.read.parquet(lake.path("accepted/bookings")).select("booking_id", "batch_id")
-    assert_rows(accepted.union(rejected), duck_rows(awkward_data, "SELECT DISTINCT booking_id, batch_id FROM pss_bookings"))
+    deliveries = duck_rows(awkward_data, "SELECT DISTINCT booking_id, batch_id FROM pss_bookings")
+    assert_rows(accepted.union(rejected), deliveries)
     totals = spark.read.parquet(lake.path("audit/booking_checks")).where("reason = 'any_reason'")
     assert_rows(totals.selectExpr("sum(passed)", "sum(rejected)"), [(accepted.count(), rejected.count())])
 

@@ -56,11 +56,17 @@ def test_upserts_ignore_the_order_of_deliveries_and_their_repeats(spark, awkward
     assert flow.current.changes(after=flow.current.loads()[-2]).isEmpty()
     current, rejected = (table.read().select("payment_id", "batch_id") for table in (flow.current, flow.rejected))
     assert_rows(current, duck_rows(awkward_data, "SELECT payment_id, batch_id FROM payments_clean"))
-    assert_rows(rejected, duck_rows(awkward_data, "SELECT DISTINCT payment_id, batch_id FROM payments_rows WHERE faults != ''"))
+    invalid = duck_rows(awkward_data, "SELECT DISTINCT payment_id, batch_id FROM payments_rows WHERE faults != ''")
+    assert_rows(rejected, invalid)
 
 
 def test_a_payment_that_lands_first_matches_within_the_wait_only(spark, tmp_path):
-    paid = {1: "1969-12-31 23:00", 2: "1969-12-31 23:00:00.000001", 3: "1970-01-01 00:30", 4: "1970-01-01 00:30:00.000001"}
+    paid = {
+        1: "1969-12-31 23:00",
+        2: "1969-12-31 23:00:00.000001",
+        3: "1970-01-01 00:30",
+        4: "1970-01-01 00:30:00.000001",
+    }
     tables = {
         PAYMENTS: [raw_row(PAYMENTS, number, payment_ts=moment(text)) for number, text in paid.items()],
         BOOKINGS: [raw_row(BOOKINGS, 1, on=5, booking_ts=moment(paid[1]))],

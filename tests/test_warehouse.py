@@ -54,7 +54,7 @@ def with_natural_keys(warehouse: Warehouse, table: StarTable) -> DataFrame:
     return rows
 
 
-@pytest.mark.parametrize("table", [table for table in STAR_SCHEMA if table is not DIM_DATE], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [each for each in STAR_SCHEMA if each is not DIM_DATE], ids=lambda table: table.name)
 def test_loading_day_by_day_equals_loading_at_once(day_by_day, at_once, table):
     assert_rows(with_natural_keys(day_by_day, table), with_natural_keys(at_once, table))
     if table in FACTS:
@@ -71,7 +71,8 @@ def test_the_calendar_only_grows_and_has_no_gaps(day_by_day, at_once):
 def test_no_surrogate_key_ever_changes_its_meaning(day_by_day):
     for dimension in DIMENSIONS:
         if dimension.surrogate:
-            pairs = set(rows_of(day_by_day.stored(dimension).all_versions().select(dimension.surrogate, *dimension.key)))
+            ever_stored = day_by_day.stored(dimension).all_versions()
+            pairs = set(rows_of(ever_stored.select(dimension.surrogate, *dimension.key)))
             assert sorted(pair[0] for pair in pairs) == list(range(1, len({pair[1:] for pair in pairs}) + 1))
 
 
@@ -154,7 +155,8 @@ def test_publications_bring_the_database_level_with_the_warehouse(spark, awkward
         assert (log[name].published_load, log[name].row_count) == ("2026-08-26", len(rows))
 
     again = warehouse_publish(spark, awkward_data, lake.root).where("NOT startswith(table_name, 'mart_')")
-    assert_rows(again.select("table_name", "staged_rows", "row_count"), [(t.name, 0, log[t.name].row_count) for t in STAR_SCHEMA])
+    unchanged = [(table.name, 0, log[table.name].row_count) for table in STAR_SCHEMA]
+    assert_rows(again.select("table_name", "staged_rows", "row_count"), unchanged)
 
 
 def test_a_promotion_is_all_or_nothing_and_ignores_rows_staged_twice(spark, lake):
