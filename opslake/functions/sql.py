@@ -33,6 +33,12 @@ def mapped(value: str, table: Mapping[Constant, Constant]) -> str:
     return f"CASE {value} {branches} END"
 
 
+def cell_array(cells: Iterable[Mapping[str, str]]) -> str:
+    """An array with one struct for each of ``cells``, which all map the same field names to SQL."""
+    structs = (", ".join(f"'{name}', {value}" for name, value in cell.items()) for cell in cells)
+    return f"array({', '.join(f'named_struct({struct})' for struct in structs)})"
+
+
 def labels(conditions: Mapping[str, str]) -> str:
     """An array with one place per condition, holding its label if it is true and null otherwise."""
     return f"array({_label_list(conditions)})"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opslake.functions.sql import labels
+from opslake.functions.sql import cell_array, labels
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -42,8 +42,7 @@ def per_true_condition(rows: DataFrame, label_column: str, conditions: Mapping[s
 
 def per_cell(rows: DataFrame, keep: Sequence[str], cells: Iterable[Mapping[str, str]]) -> DataFrame:
     """Unpivot: one row for each of ``cells``, which all map the same output names to SQL."""
-    structs = (", ".join(f"'{name}', {value}" for name, value in cell.items()) for cell in cells)
-    return rows.selectExpr(*keep, f"inline(array({', '.join(f'named_struct({struct})' for struct in structs)}))")
+    return rows.selectExpr(*keep, f"inline({cell_array(cells)})")
 
 
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:

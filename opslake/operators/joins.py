@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from opslake.operators.ordering import OrderedGroups
+from opslake.runtime import materialize
+
+# Up to this many history entries per key, comparing a row with all of them is cheaper than sorting the rows.
+SHORT_HISTORY = 16
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
-def lookup(rows: DataFrame, parents: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, parents: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join ``rows`` to ``parents``, which have one row per key.
 
     Spark broadcasts the parents if it measures them to be small, and otherwise splits the partitions of hot
@@ -43,25 +48,36 @@ def as_of_join(
 ) -> DataFrame:
     """Add to each row the ``values`` of its key's last history entry whose ``since`` is not after ``at``.
 
-    An entry whose ``since`` is null holds from the beginning of time. Among entries of the same moment the
-    greatest ``tiebreak``, a whole number, wins. Rows without an entry get nulls.
-
-    Both sides are merged into one timeline per key, so the work is their sum and never their product.
+    ``at`` must not be null; an entry whose ``since`` is null holds from the beginning of time. Among entries of
+    the same moment the greatest ``tiebreak``, a whole number, wins. Rows without an entry get nulls.
     """
-    entry_turn, row_turn = (1, 0) if strictly_before else (0, 1)
     entries = history.where(f"{on} IS NOT NULL").selectExpr(
-        on,
-        f"{since} AS _moment",
-        f"{entry_turn} AS _turn",
-        f"bigint({tiebreak}) AS _tiebreak",
-        f"struct({', '.join(values)}) AS _entry",
+        f"{on} AS _key", f"{since} AS _moment", f"bigint({tiebreak}) AS _tie", f"struct({', '.join(values)}) AS _entry"
     )
-    # The hash lets a crowd of rows with one key and one moment be cut into slices too.
-    probes = rows.selectExpr("*", f"{at} AS _moment", f"{row_turn} AS _turn", "xxhash64(*) AS _tiebreak")
-    timeline = probes.unionByName(entries, allowMissingColumns=True)
-    matched = (
-        OrderedGroups.of(timeline, [on], ["_moment", "_turn", "_tiebreak"])
-        .with_previous("_match", "_entry")
-        .where(f"_turn = {row_turn}")
+    entries = materialize(entries)
+    all_short = entries.groupBy("_key").count().where(f"count > {SHORT_HISTORY}").isEmpty()
+    match = _match_by_interval if all_short else _match_by_timeline
+    return match(rows, entries, on, at, strictly_before).selectExpr(*rows.columns, "_match.*")
+
+
+def _match_by_interval(rows: DataFrame, entries: DataFrame, on: str, at: str, strictly_before: bool) -> DataFrame:
+    """Compare each row with all entries of its key. The rows need be neither stored nor sorted for that."""
+    intervals = entries.selectExpr(
+        "_key",
+        "_moment",
+        "_entry AS _match",
+        "lead(struct(_moment)) OVER (PARTITION BY _key ORDER BY _moment, _tie) AS _next",
     )
-    return matched.rows().selectExpr(*rows.columns, "_match.*")
+    too_late = f"{'>=' if strictly_before else '>'} {at}"
+    covers = f"(_moment {too_late}) IS NOT TRUE AND (_next IS NULL OR _next._moment {too_late})"
+    return lookup(rows, intervals, F.expr(f"{on} = _key AND {covers}"))
+
+
+def _match_by_timeline(rows: DataFrame, entries: DataFrame, on: str, at: str, strictly_before: bool) -> DataFrame:
+    """Merge both sides into one timeline per key, so that the work is their sum and not their product."""
+    entry_turn, row_turn = (1, 0) if strictly_before else (0, 1)
+    # The hash lets a crowd of rows with one key and one moment be cut into slices too.
+    probes = rows.selectExpr("*", f"{on} AS _key", f"{at} AS _moment", f"{row_turn} AS _turn", "xxhash64(*) AS _tie")
+    timeline = probes.unionByName(entries.selectExpr("*", f"{entry_turn} AS _turn"), allowMissingColumns=True)
+    ordered = OrderedGroups.of(timeline, ["_key"], ["_moment", "_turn", "_tie"])
+    return ordered.with_previous("_match", "_entry").where(f"_turn = {row_turn}").rows()

@@ -35,7 +35,7 @@ def write_lake(
     files, row_counts = {}, {}
 
     def write(entity: Entity) -> None:
-        folder = lake.path(entity.name, f"ingestion_date={ingestion_date}")
+        folder = lake.path(entity.name, _partition(ingestion_date))
         rows, observation = measured(aligned[entity], row_count="count(*)")
         overwriting(rows).options(**LAKE_FORMATS[output_format]).save(folder, output_format)
         files[entity.name] = lake.storage.glob(f"{folder}/part-*")
@@ -57,7 +57,7 @@ def write_lake(
 def read_lake(lake: Lake, entity: Entity, ingestion_date: date, output_format: str = "parquet") -> DataFrame:
     """One date's partition under the entity's declared types, without listing any other."""
     reader = lake.spark.read.schema(entity.schema).options(mode="FAILFAST", **LAKE_FORMATS[output_format])
-    return reader.load(lake.path(entity.name, f"ingestion_date={ingestion_date}"), output_format)
+    return reader.load(lake.path(entity.name, _partition(ingestion_date)), output_format)
 
 
 def lake_build(
@@ -78,6 +78,10 @@ def lake_build(
     return union_all(for_each(spark, LAKE_FORMATS, build))
 
 
+def _partition(day: date) -> str:
+    return f"ingestion_date={day.isoformat()}"
+
+
 def _profile(rows: DataFrame, entity: Entity, output_format: str) -> DataFrame:
     return rows.selectExpr(
         f"'{entity.name}' AS entity",
@@ -108,7 +112,7 @@ def lake_partition_replace(spark: SparkSession, data_dir: str, output_root: str
     )
     pair = f"struct({', '.join(delivery)})"
     deliveries = materialize(summarize(bookings, site_day, earliest=f"min({pair})", latest=f"max({pair})"))
-    lake.replace_partitions(BOOKINGS.name, among(bookings, deliveries.selectExpr(*site_day, "earliest.*")))
+    lake.write_partitions(BOOKINGS.name, among(bookings, deliveries.selectExpr(*site_day, "earliest.*")))
 
     rerun_days = deliveries.where("earliest != latest").select("ingestion_date")
     replacements = among(deliveries, rerun_days).selectExpr(*site_day, "latest.*")
@@ -141,7 +145,7 @@ class Backfill:
         rows = self.raw.canonical(self.entity).where(f"extract_date = {literal(day)}")
         clean = newest_valid(rows, [self.entity.key]).selectExpr(*self.entity.columns)
         audit = rows.selectExpr("count(*) AS rows_read")
-        partition = f"ingestion_date={day}"
+        partition = _partition(day)
         together(
             self.lake.spark,
             lambda: overwriting(clean).parquet(self.lake.path(self.entity.name, partition)),
@@ -180,7 +184,7 @@ def backfill_restart(
 def register_table(lake: Lake, database: str, entity: Entity) -> str:
     """Make an entity's lake folder a catalog table, or pick up its new partitions. Returns the table's name."""
     table = f"{database}.{entity.name}"
-    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(lake.root)}")
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(lake.path('catalog'))}")
     lake.spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {table} ({entity.schema}, ingestion_date date)
         USING parquet PARTITIONED BY (ingestion_date) LOCATION {literal(lake.path(entity.name))}
@@ -205,7 +209,7 @@ def catalog_register(
         versions = materialize(versions)
         latest = literal(observation.get["latest"])
         for arrival in (f"ingestion_date < {latest}", f"ingestion_date = {latest}"):
-            lake.replace_partitions(entity.name, versions.where(arrival))
+            lake.write_partitions(entity.name, versions.where(arrival))
             name = register_table(lake, database, entity)
 
         table = spark.table(name)

@@ -10,6 +10,7 @@ from opslake.entities import (
     CUSTOMERS,
     ENTITIES,
     FLIGHTS,
+    LINEAGE,
     PAYMENTS,
     RECENCY,
     ROUTES,
@@ -17,10 +18,10 @@ from opslake.entities import (
     Field,
 )
 from opslake.functions.readings import DAY, LOWER, PHONE, TRIM, UPPER, is_blank
-from opslake.functions.sql import first_label, literal
+from opslake.functions.sql import cell_array, first_label, literal
 from opslake.operators.canonical import is_missing, is_out_of_domain, to_canonical
 from opslake.operators.dedup import newest, shared_values
-from opslake.operators.frames import derive, per_cell, per_true_condition, summarize, union_all, where_computed
+from opslake.operators.frames import derive, per_cell, per_true_condition, summarize, union_all
 from opslake.operators.joins import lookup, with_membership
 from opslake.runtime import materialize
 from opslake.sources.raw import RawZone
@@ -105,27 +106,29 @@ def repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cell of the current rows that is missing, unreadable or outside its domain."""
     raw = RawZone(spark, data_dir)
-    return union_all(_offending_cells(raw.stored(entity), entity) for entity in ENTITIES)
+    judged = union_all(_with_offending_cells(raw.stored(entity), entity) for entity in ENTITIES)
+    current = newest(judged, ["record_id", "entity"])
+    return current.selectExpr("entity", "record_id", "inline(cells)").where("problem IS NOT NULL")
 
 
-def _offending_cells(stored: DataFrame, entity: Entity) -> DataFrame:
-    # The stored rows are ranked first, so that only one form of each value is shuffled.
-    current = newest(stored, [entity.stored_key], [entity.field("updated_at").from_stored, *RECENCY[1:]])
-    sent = [f"string({field.stored}) AS sent_{field.name}" for field in entity.fields]
-    invalid = where_computed(to_canonical(current, entity, keep=sent), "NOT is_valid")
-    cells = [
-        {"column_name": literal(field.name), "problem": _problem(field), "raw_value": f"sent_{field.name}"}
-        for field in entity.fields
-    ]
-    record = [f"'{entity.name}' AS entity", f"{entity.key} AS record_id"]
-    return per_cell(invalid, record, cells).where("problem IS NOT NULL")
+def _with_offending_cells(stored: DataFrame, entity: Entity) -> DataFrame:
+    """Each row's id and recency. Only the few invalid rows take their ``cells`` along into the shuffle."""
+    sent = [f"{field.stored} AS sent_{field.name}" for field in entity.fields]
+    cells = cell_array(
+        {"column_name": literal(field.name), "problem": _problem(field), "raw_value": f"string(sent_{field.name})"}
+        for field in entity.fields[1:]
+    )
+    return to_canonical(stored, entity, keep=[*LINEAGE, *sent]).selectExpr(
+        f"'{entity.name}' AS entity", f"{entity.key} AS record_id", *RECENCY, f"if(is_valid, NULL, {cells}) AS cells"
+    )
 
 
 def _problem(field: Field) -> str:
     sent = f"sent_{field.name}"
+    is_empty = f"{is_blank(sent)} IS NOT FALSE" if field.reading.stored_type == "string" else f"{sent} IS NULL"
     return first_label(
         {
-            "missing": f"{is_missing(field)} AND ({sent} IS NULL OR {is_blank(sent)})",
+            "missing": f"{is_missing(field)} AND {is_empty}",
             "unreadable": is_missing(field),
             "out_of_domain": is_out_of_domain(field),
         }

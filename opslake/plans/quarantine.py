@@ -24,9 +24,8 @@ def quality_gate_audit(spark: SparkSession, data_dir: str, output_root: str | No
     first. Every entity and day with rejected rows also gets a JSON record in ``alerts/``.
     """
     raw, lake = RawZone(spark, data_dir), Lake.open(spark, output_root)
-    tallies = union_all(for_each(spark, ENTITIES, lambda entity: _pass_gate(raw, lake, entity)))
-    counts = summarize(tallies, ["entity", "extract_date", "outcome"], row_count="sum(row_count)")
-    audit = lake.replace_table("audit/quality_gate", counts.where("row_count > 0"))
+    judged, curated = zip(*for_each(spark, ENTITIES, lambda entity: _pass_gate(raw, lake, entity)))
+    audit = lake.replace_table("audit/quality_gate", _outcome_counts(union_all(judged), union_all(curated)))
 
     alerts = summarize(
         audit,
@@ -38,9 +37,9 @@ def quality_gate_audit(spark: SparkSession, data_dir: str, output_root: str | No
     return audit
 
 
-def _pass_gate(raw: RawZone, lake: Lake, entity: Entity) -> DataFrame:
-    """Write one entity's curated and rejected rows, and return its share of the audit counts."""
-    rows = _deliveries(raw, entity)
+def _pass_gate(raw: RawZone, lake: Lake, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    """Write one entity's curated and rejected rows. Returns the judged and the curated rows, for counting."""
+    rows = _with_sent_values(raw.stored(entity), entity)
     for field in entity.foreign_keys:
         rows = with_membership(rows, f"has_{field.name}", raw.ids(BY_NAME[field.parent], field.name))
     faults = {
@@ -61,21 +60,33 @@ def _pass_gate(raw: RawZone, lake: Lake, entity: Entity) -> DataFrame:
         lambda: lake.replace_table(f"curated/{entity.name}", accepted),
         lambda: _store_rejected(lake, f"rejected/quality_gate/{entity.name}", judged),
     )
-    # Every row that passed counts as superseded at first; each curated row then moves one over to accepted.
-    delivered = [
-        {"outcome": "'duplicate'", "row_count": "copies - 1"},
-        {"outcome": "coalesce(outcome, 'superseded')", "row_count": "1L"},
-    ]
-    promoted = [{"outcome": "'superseded'", "row_count": "-1L"}, {"outcome": "'accepted'", "row_count": "1L"}]
     day = [f"'{entity.name}' AS entity", "extract_date"]
-    return per_cell(judged, day, delivered).unionByName(per_cell(curated, day, promoted))
+    return judged.selectExpr(*day, "outcome", f"{entity.key} AS record_id", "batch_id"), curated.selectExpr(*day)
+
+
+def _outcome_counts(judged: DataFrame, curated: DataFrame) -> DataFrame:
+    """Copies beyond the first are duplicates, and deliveries that passed but were not curated are superseded."""
+    day = ["entity", "extract_date"]
+    tallies = summarize(judged, [*day, "outcome"], raw_rows="count(*)", sent="count(DISTINCT record_id, batch_id)")
+    counts = derive(
+        tallies.join(summarize(curated, day, curated="count(*)"), day, "left"),
+        accepted="if(outcome IS NULL, coalesce(curated, 0), 0)",
+    )
+    shares = [
+        {"outcome": "'duplicate'", "row_count": "raw_rows - sent"},
+        {"outcome": "coalesce(outcome, 'superseded')", "row_count": "sent - accepted"},
+        {"outcome": "'accepted'", "row_count": "accepted"},
+    ]
+    occurring = per_cell(counts, day, shares).where("row_count > 0")
+    return summarize(occurring, [*day, "outcome"], row_count="sum(row_count)")
 
 
 def quarantine_bookings(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Split the booking deliveries into accepted and rejected ones, and list every reason for a rejection."""
     raw, lake = RawZone(spark, data_dir), Lake.open(spark, output_root)
     flights = raw.current(FLIGHTS).selectExpr("flight_id", "scheduled_departure_ts", "true AS has_flight")
-    rows = with_membership(_deliveries(raw, BOOKINGS), "has_customer", raw.ids(CUSTOMERS, "customer_id"))
+    deliveries = _with_sent_values(raw.stored(BOOKINGS).distinct(), BOOKINGS)
+    rows = with_membership(deliveries, "has_customer", raw.ids(CUSTOMERS, "customer_id"))
     faults = {
         "invalid_value": "NOT is_valid",
         "orphan_passenger_id": "customer_id IS NOT NULL AND NOT has_customer",
@@ -103,11 +114,10 @@ def quarantine_bookings(spark: SparkSession, data_dir: str, output_root: str | N
     return rejected.selectExpr("booking_id", "batch_id", "extract_date", "reasons", "pnr", "fare_usd")
 
 
-def _deliveries(raw: RawZone, entity: Entity) -> DataFrame:
-    """One canonical row per id and batch, with the number of its ``copies`` and its values as ``sent``."""
-    stored = raw.stored(entity)
+def _with_sent_values(stored: DataFrame, entity: Entity) -> DataFrame:
+    """Canonical rows that also hold their values as ``sent``, for the quarantine."""
     sent = f"struct({', '.join(column for column in stored.columns if column not in LINEAGE)}) AS sent"
-    return to_canonical(summarize(stored, stored.columns, copies="count(*)"), entity, [*LINEAGE, "copies", sent])
+    return to_canonical(stored, entity, [*LINEAGE, sent])
 
 
 def _judged(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from opslake.operators.canonical import from_wire, require_columns, to_wire
 from opslake.operators.frames import derive, summarize, union_all
 from opslake.operators.ordering import with_position
 from opslake.runtime import for_each
-from opslake.sinks.extracts import RECORDS_PER_DOCUMENT, Batch, pack_documents, write_documents, write_extract
+from opslake.sinks.extracts import RECORDS_PER_DOCUMENT, Batch, pack_envelopes, write_documents, write_extract
 from opslake.sinks.lake import Lake
 from opslake.sources.extracts import envelope_schema, read_extract
 from opslake.sources.landing import SYSTEM_MANIFEST, due_at
@@ -196,8 +196,8 @@ def export_payment_envelopes(
         "batch_id": f"concat('RUN', {day}, '-', {token})",
         "file_name": f"concat('{prefix}_', {day}, '_', {token}, '.{PAYMENTS.extension}')",
     }
-    envelopes = pack_documents(to_wire(numbered, PAYMENTS), PAYMENTS, ["extract_date", "envelope_no"], lineage)
-    write_documents(envelopes.drop("envelope_no"), folder, by=["extract_date"])
+    envelopes = pack_envelopes(to_wire(numbered, PAYMENTS), PAYMENTS, ["extract_date", "envelope_no"], lineage)
+    write_documents(envelopes.drop("envelope_no"), PAYMENTS, folder, by=["extract_date"])
 
     reader = spark.read.schema(f"{envelope_schema(PAYMENTS)}, extract_date date")
     return reader.json(folder, multiLine=True, mode="FAILFAST").selectExpr(

@@ -83,7 +83,7 @@ def write_extract(rows: DataFrame, entity: Entity, batch: Batch, root: str) -> i
             documents = math.ceil(row_count / RECORDS_PER_DOCUMENT)
             records = derive(records, _document=f"pmod(xxhash64({entity.fields[0].wire}), {documents})")
             by = ["_document"]
-        write_documents(pack_documents(records, entity, by, lineage).drop(*by), path)
+        write_documents(pack_envelopes(records, entity, by, lineage).drop(*by), entity, path)
         return row_count
 
     if entity.wire_form != "parquet":
@@ -94,11 +94,11 @@ def write_extract(rows: DataFrame, entity: Entity, batch: Batch, root: str) -> i
     return observation.get["row_count"]
 
 
-def pack_documents(records: DataFrame, entity: Entity, by: Sequence[str], lineage: Mapping[str, str]) -> DataFrame:
-    """Pack each group of wire records, ordered by id, into a JSON ``document``: an array or an envelope.
+def pack_envelopes(records: DataFrame, entity: Entity, by: Sequence[str], lineage: Mapping[str, str]) -> DataFrame:
+    """Pack each group of wire records, ordered by id, into one row: a header and its ``transactions``.
 
     The caller keeps the groups small. ``lineage`` is SQL over the ``by`` columns; it goes into every record
-    and into the header of an envelope.
+    and into the header.
     """
     stamped = derive(_with_numbers_as(json_number, records), **lineage)
     record = F.struct(*(column for column in stamped.columns if column not in by))
@@ -107,17 +107,17 @@ def pack_documents(records: DataFrame, entity: Entity, by: Sequence[str], lineag
         stamped.groupBy(*by).agg(F.collect_list(record).alias("unsorted")),
         transactions=f"array_sort(unsorted, (a, b) -> int(a.{key} > b.{key}) - int(a.{key} < b.{key}))",
     )
-    content = "transactions"
-    if entity.wire_form == "envelope":
-        header = ", ".join(f"{value} AS {name}" for name, value in lineage.items())
-        content = f"struct({header}, array_size(transactions) AS record_count, transactions)"
-    return packed.select(*by, F.to_json(F.expr(content), _JSON_OPTIONS).alias("document"))
+    header = (f"{value} AS {name}" for name, value in lineage.items())
+    return packed.selectExpr(*by, *header, "array_size(transactions) AS record_count", "transactions")
 
 
-def write_documents(documents: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write each ``document`` to a file of its own, replacing the partitions they fall into."""
-    writer = overwriting(documents).options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic")
-    writer.partitionBy(*by).text(path)
+def write_documents(envelopes: DataFrame, entity: Entity, path: str, by: Sequence[str] = ()) -> None:
+    """Write each envelope, or its bare array, to a file of its own; replace the partitions they fall into."""
+    if entity.wire_form == "envelope":
+        writer = overwriting(envelopes).format("json").options(**_JSON_OPTIONS)
+    else:
+        writer = overwriting(envelopes.select(*by, F.to_json("transactions", _JSON_OPTIONS))).format("text")
+    writer.options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic").partitionBy(*by).save(path)
 
 
 def _with_numbers_as(notation: Callable[[str], str], records: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from opslake.runtime import new_folder
 from opslake.storage import Storage
 
 ROWS_PER_FILE = 5_000_000
+BY_DATE = ("ingestion_date",)
 
 # RFC 4180 text that keeps outer spaces, quotes, line breaks and microseconds.
 LOSSLESS_CSV = {
@@ -35,7 +36,7 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Lake:
-    """Parquet tables in folders below ``root``. Writing a table returns it as read back."""
+    """Parquet tables in folders below ``root``. The root itself is never replaced."""
 
     spark: SparkSession
     root: str
@@ -63,18 +64,18 @@ class Lake:
         return [path.rpartition("=")[2] for path in self.storage.glob(self.path(table, f"{column}=*"))]
 
     def replace_table(self, table: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content, and return it as read back."""
         overwriting(rows).option("partitionOverwriteMode", "static").partitionBy(*by).parquet(self.path(table))
         return self.read(table, rows.schema)
 
+    def write_partitions(self, table: str, rows: DataFrame, by: Sequence[str] = BY_DATE) -> None:
+        """Replace the partitions that ``rows`` fall into. The others are neither touched nor listed."""
+        overwriting(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(self.path(table))
+
     def replace_partitions(
-        self,
-        table: str,
-        rows: DataFrame,
-        by: Sequence[str] = ("ingestion_date",),
-        covering: DataFrame | None = None,
+        self, table: str, rows: DataFrame, by: Sequence[str] = BY_DATE, covering: DataFrame | None = None
     ) -> DataFrame:
-        """Replace the partitions that ``rows`` fall into and leave the files of all others untouched.
+        """Replace the partitions that ``rows`` fall into, and return the whole table as read back.
 
         The partitions named by the rows of ``covering`` are replaced even if they get no rows now. Without
         that, a rerun that fixes a day's last bad row would leave it in the quarantine.
@@ -84,7 +85,7 @@ class Lake:
                 folder = self.path(table, *(f"{column}={value}" for column, value in zip(by, values)))
                 if self.storage.exists(folder):
                     overwriting(rows.drop(*by).where("false")).parquet(folder)
-        overwriting(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(self.path(table))
+        self.write_partitions(table, rows, by)
         return self.read(table, rows.schema)
 
 

@@ -4,6 +4,7 @@ A run reads what has arrived and stops; its checkpoint tells the next run where
 written under its micro-batch number, so a batch that is replayed after a crash neither loses nor doubles rows.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -32,6 +33,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 class Flow(ABC):
@@ -47,7 +49,7 @@ class Flow(ABC):
         writer = writer.option("checkpointLocation", self.lake.path("checkpoint")).trigger(availableNow=True)
         # Nothing adapts the number of state partitions later, so it follows the cluster's size unless it is set.
         partitions = {"spark.sql.shuffle.partitions": str(self.lake.spark.sparkContext.defaultParallelism)}
-        with _defaults(self.lake.spark, {**_STATE_DEFAULTS, **partitions}):
+        with _starting, _defaults(self.lake.spark, {**_STATE_DEFAULTS, **partitions}):
             return writer.start()
 
     @abstractmethod
@@ -75,8 +77,8 @@ class FileIngest(Flow):
         invalid = records.where("reject_reasons IS NOT NULL").drop(*self.entity.columns)
         together(
             self.lake.spark,
-            lambda: self.lake.replace_partitions(self.entity.name, valid, by),
-            lambda: self.lake.replace_partitions("rejected", invalid, by),
+            lambda: self.lake.write_partitions(self.entity.name, valid, by),
+            lambda: self.lake.write_partitions("rejected", invalid, by),
         )
 
     def loaded(self) -> DataFrame:

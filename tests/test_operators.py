@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 
 from opslake.entities import ENTITIES, ROUTES, generations
+from opslake.operators import joins
 from opslake.operators.canonical import ContractError, align, from_wire, to_wire
 from opslake.operators.frames import where_or_all
 from opslake.operators.graph import connected_components, fewest_legs
@@ -90,7 +91,9 @@ def test_positions_of_a_whole_table_follow_code_points(spark, either_way):
 
 
 @pytest.mark.parametrize("strictly_before", [False, True])
-def test_as_of_join(spark, either_way, strictly_before):
+@pytest.mark.parametrize("short_history", [0, 1000], ids=["timeline", "intervals"])
+def test_as_of_join(spark, either_way, strictly_before, short_history, monkeypatch):
+    monkeypatch.setattr(joins, "SHORT_HISTORY", short_history)
     dice = random.Random(7)
     events = [(number, hot_key(dice), dice.choice([5, dice.randrange(30)])) for number in range(250)]
     history = [(number, hot_key(dice), dice.choice([None, *range(3, 30)])) for number in range(60)]
