@@ -120,6 +120,11 @@ class Entity:
         """The canonical columns as DDL."""
         return ", ".join(f"{field.name} {field.reading.sql_type}" for field in self.fields)
 
+    @property
+    def versioned_schema(self) -> str:
+        """The canonical columns and the lineage that is needed to tell the newer of two rows, as DDL."""
+        return f"{self.schema}, ingestion_timestamp timestamp, batch_id string"
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

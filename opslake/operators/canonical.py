@@ -46,6 +46,11 @@ def only_valid(canonical: DataFrame) -> DataFrame:
     return where_computed(canonical, "is_valid").drop("is_valid")
 
 
+def accepted_and_rejected(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows by their ``reject_reasons``, which only the rejected ones keep."""
+    return rows.where("reject_reasons IS NULL").drop("reject_reasons"), rows.where("reject_reasons IS NOT NULL")
+
+
 def rename_from_wire(records: DataFrame, entity: Entity) -> DataFrame:
     """Give an extract's columns their canonical names. Values, lineage and extras stay as they are."""
     return records.withColumnsRenamed({field.wire: field.name for field in entity.fields})

@@ -1,10 +1,12 @@
 """Graph algorithms as repeated joins. Every step is stored, so a lost executor costs one step at most."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 
-from opslake.operators.frames import derive, summarize, union_all
+from opslake.operators.frames import derive, summarize
 from opslake.operators.joins import lookup
-from opslake.runtime import measured, stage
+from opslake.runtime import measured, new_folder, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,16 +39,21 @@ def fewest_legs(legs: DataFrame) -> DataFrame:
     ``legs`` has the columns origin, destination and length, in this order. The search is breadth first from
     all origins at once; only the pairs found in the last step are extended.
     """
-    pair = ["origin", "destination"]
+    spark, pair = legs.sparkSession, ["origin", "destination"]
+    folder = new_folder(spark, "paths")
 
     def shortest(paths: DataFrame) -> DataFrame:
         return summarize(paths.where("origin != destination"), pair, length="min(length)")
 
-    direct = stage(shortest(legs.toDF(*pair, "length")))
-    onward = direct.toDF("destination", "next_stop", "leg_length")
-    levels = [direct]
-    while not levels[-1].isEmpty():
-        extended = levels[-1].join(onward, "destination")
+    found = stage(shortest(legs.toDF(*pair, "length")))
+    onward = found.toDF("destination", "next_stop", "leg_length")
+    schema = derive(found, legs="0").schema
+    for leg_count in itertools.count(1):
+        found, observation = measured(found, pairs="count(*)")
+        found.write.parquet(f"{folder}/legs={leg_count}")
+        reached = spark.read.schema(schema).parquet(folder)
+        if not observation.get["pairs"]:
+            return reached.select(*pair, "legs", "length")
+        extended = reached.where(f"legs = {leg_count}").join(onward, "destination")
         paths = extended.selectExpr("origin", "next_stop AS destination", "length + leg_length AS length")
-        levels.append(stage(shortest(paths).join(union_all(levels), pair, "left_anti")))
-    return union_all(level.selectExpr(*pair, f"{count} AS legs", "length") for count, level in enumerate(levels, 1))
+        found = shortest(paths).join(reached, pair, "left_anti")

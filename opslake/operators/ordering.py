@@ -18,10 +18,10 @@ from opslake.operators.frames import derive, summarize
 from opslake.runtime import materialize, materialize_counted
 
 ROWS_PER_SLICE_SETTING = "spark.opslake.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 200_000
+DEFAULT_ROWS_PER_SLICE = 100_000
 
 # Slices grow rather than multiply beyond this number, which bounds all that is collected or broadcast here.
-MAX_SLICES = 8192
+MAX_SLICES = 65_536
 # Group sizes are counted per hash bucket. An ordinary bucket holds far less than a slice.
 _BUCKETS = 8 * MAX_SLICES
 
@@ -53,7 +53,8 @@ class OrderedGroups:
             return groups
 
         is_crowded = one_of("_bucket", crowded)
-        slices = math.ceil(sum(crowded.values()) / slice_rows)
+        cores = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SLICES)
+        slices = max(math.ceil(sum(crowded.values()) / slice_rows), cores)
         ranged = rows.where(is_crowded).repartitionByRange(slices, *group, *order)
         # Range bounds differ from one evaluation to the next, so the slice numbers are stored before use.
         sliced = materialize(derive(ranged, _slice="spark_partition_id()")).repartitionById(slices, "_slice")

@@ -18,7 +18,6 @@ from opslake.sinks.progress import Progress
 from opslake.sinks.tables import AppendTable, UpsertTable
 from opslake.sources.raw import RawZone
 
-_DELIVERY_SCHEMA = "ingestion_timestamp timestamp, batch_id string"
 _WATERMARK_LOG_SCHEMA = """
     entity string, extract_date date, watermark_before timestamp, staged_rows bigint, skipped_rows bigint,
     missed_new_ids bigint, watermark_after timestamp
@@ -28,7 +27,7 @@ _WATERMARK_LOG_SCHEMA = """
 def upsert_flights(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Merge each day's flight changes into a stored table, never letting a stale row replace a newer one."""
     counters = "inserted_on date, updates_applied bigint, updates_ignored bigint"
-    schema = f"{FLIGHTS.schema}, {_DELIVERY_SCHEMA}, {counters}"
+    schema = f"{FLIGHTS.versioned_schema}, {counters}"
     table = UpsertTable(Lake.open(spark, output_root), "merged/flights", schema, [FLIGHTS.key])
     values = [*FLIGHTS.columns, "ingestion_timestamp", "batch_id"]
 
@@ -69,7 +68,7 @@ class WatermarkLoader:
     def __init__(self, lake: Lake, entity: Entity):
         self.entity = entity
         self.progress = Progress(lake, f"watermark_{entity.name}")
-        self.staged = AppendTable(lake, f"staged/{entity.name}", f"{entity.schema}, {_DELIVERY_SCHEMA}")
+        self.staged = AppendTable(lake, f"staged/{entity.name}", entity.versioned_schema)
         self.target = UpsertTable(lake, f"target/{entity.name}", entity.schema, [entity.key])
         self.missed = AppendTable(lake, f"missed/{entity.name}", f"{entity.key} bigint")
 
@@ -87,7 +86,7 @@ class WatermarkLoader:
             rows, delivered="count(*)", fresh=f"count_if({is_fresh})", newest="unix_micros(max(updated_at))"
         )
         # Every id met before was either staged or missed on its first day.
-        met = union_all(table.read(before=day).select(key) for table in (self.staged, self.missed))
+        met = union_all(table.read(before=day).select(key) for table in (self.staged, self.missed)).distinct()
         all_late = summarize(rows, [key], updated_at="max(updated_at)").where(f"NOT {is_fresh}")
         missed, losses = measured(all_late.join(met, key, "left_anti"), ids="count(*)")
         together(
@@ -192,7 +191,7 @@ def scd2_apply(
     """
     attributes = ", ".join(f"{column} {CUSTOMERS.field(column).reading.sql_type}" for column in tracked)
     schema = f"""customer_id bigint, version_no int, {attributes}, valid_from date, valid_to date,
-        updated_at timestamp, {_DELIVERY_SCHEMA}"""
+        updated_at timestamp, ingestion_timestamp timestamp, batch_id string"""
     table = UpsertTable(Lake.open(spark, output_root), "history/customers", schema, ["customer_id", "version_no"])
     for day, offers in split_by_day(RawZone(spark, data_dir).daily_clean(CUSTOMERS), table.last_load()).items():
         open_versions = table.read(offers.select("customer_id")).where("valid_to IS NULL")

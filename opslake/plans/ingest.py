@@ -17,7 +17,7 @@ from opslake.entities import (
     WIRE_LINEAGE,
     Entity,
 )
-from opslake.operators.canonical import reject_reasons
+from opslake.operators.canonical import accepted_and_rejected, reject_reasons
 from opslake.operators.frames import summarize, union_all
 from opslake.runtime import materialize, together
 from opslake.sinks.lake import Lake
@@ -41,8 +41,7 @@ def ingest_entity(spark: SparkSession, data_dir: str, entity: Entity, output_roo
             f"{reject_reasons(entity)} AS reject_reasons",
         )
     )
-    valid = rows.where("reject_reasons IS NULL").drop("reject_reasons")
-    invalid = rows.where("reject_reasons IS NOT NULL")
+    valid, invalid = accepted_and_rejected(rows)
     loaded, rejected, _audit = together(
         spark,
         lambda: lake.replace_partitions(entity.name, valid, covering=rows),

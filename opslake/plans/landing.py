@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opslake.entities import BAGGAGE, BY_NAME, CUSTOMERS, ENTITIES, FEEDBACK, PAYMENTS, Entity
 from opslake.functions.sql import literals
 from opslake.functions.text_formats import is_json_string
+from opslake.operators.canonical import accepted_and_rejected
 from opslake.operators.dedup import newest
 from opslake.operators.frames import derive, no_rows, per_cell, summarize, union_all, where_computed
 from opslake.operators.joins import among
@@ -207,11 +208,9 @@ def _load_records(lake: Lake, entity: Entity, records: DataFrame, files: DataFra
     """Write one entity's records to the lake and the quarantine; return what is to be counted in each."""
     own = f"entity = '{entity.name}'"
     usable = records.where(f"{own} AND record_no IS NOT NULL AND NOT {IS_REFUSED}")
-    checked = materialize(as_checked(usable, entity))
-    valid = checked.where("reject_reasons IS NULL")
+    valid, invalid = accepted_and_rejected(materialize(as_checked(usable, entity)))
     latest = newest(valid, ["ingestion_date", entity.key], ["updated_at", "file_path", "record_no"])
-    accepted = latest.selectExpr("ingestion_date", *entity.columns)
-    refused = checked.where("reject_reasons IS NOT NULL").drop(*entity.columns)
+    accepted, refused = latest.selectExpr("ingestion_date", *entity.columns), invalid.drop(*entity.columns)
     days = files.where(own).selectExpr("extract_date AS ingestion_date")
     loaded, quarantined = together(
         lake.spark,

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import ENTITIES, WIRE_LINEAGE, Entity, Field
 from opslake.functions.readings import TIME
-from opslake.operators.frames import derive, no_rows, summarize, union_all
-from opslake.runtime import for_each, materialize
+from opslake.operators.frames import derive, summarize, union_all
+from opslake.runtime import for_each, materialize, stage
 from opslake.sinks.lake import Lake
-from opslake.sources.extracts import parquet_schema
-from opslake.sources.landing import extract_files, extract_path, extract_texts, list_landing_zone, read_manifests
+from opslake.sources.foreign_parquet import parquet_records
+from opslake.sources.landing import extract_files, extract_texts, list_landing_zone, read_manifests, scan_files
 from opslake.sources.raw import RawZone, undeclared_fields
 from opslake.sources.records import field_text, file_records
 
+_FOLDER_DATE = r"try_cast(regexp_extract(file_path, r'/extract_date=(\d{4}-\d\d-\d\d)/', 1) AS date)"
 _TEXT_ENTITIES = [entity for entity in ENTITIES if entity.wire_form != "parquet"]
 _PARQUET_ENTITIES = [entity for entity in ENTITIES if entity.wire_form == "parquet"]
 
@@ -29,16 +30,18 @@ def landing_to_raw(spark: SparkSession, data_dir: str, output_root: str | None =
 def build_raw_zone(spark: SparkSession, landing_root: str, raw_root: str) -> DataFrame:
     """Build all raw tables, the listing and the manifests from a real landing folder; count each day's rows.
 
-    The extract dates found in the folder replace the same dates in the entity tables, and others stay.
+    The extract dates found in the folder replace the same dates in the tables, and all other dates stay.
     """
     zone = Lake.open(spark, raw_root)
-    listing = zone.replace_table("landing_files.parquet", list_landing_zone(spark, landing_root))
-    files = extract_files(listing.select("file_path"))
+    listing = stage(list_landing_zone(spark, landing_root))
+    zone.write_partitions("landing_files.parquet", derive(listing, folder_date=_FOLDER_DATE), by=["folder_date"])
+
     # Sites may keep their folders at different depths below the root; each depth is one search pattern.
-    depths = files.selectExpr(_depth_below(zone.storage.qualified(landing_root))).distinct().collect()
-    site_folders = [landing_root.rstrip("/") + "/*" * depth for (depth,) in depths]
-    zone.replace_table("extract_manifests.parquet", read_manifests(spark, site_folders))
-    typed = for_each(spark, _PARQUET_ENTITIES, lambda entity: _store_parquet(zone, entity, site_folders))
+    depths = extract_files(listing).selectExpr(_depth_below(zone.storage.qualified(landing_root))).distinct().collect()
+    manifests = read_manifests(spark, [landing_root.rstrip("/") + "/*" * depth for (depth,) in depths])
+    zone.write_partitions("extract_manifests.parquet", manifests, by=["extract_date"])
+
+    typed = for_each(spark, _PARQUET_ENTITIES, lambda entity: _store_parquet(zone, entity, landing_root))
     return _volumes(dict(zip([*_TEXT_ENTITIES, *_PARQUET_ENTITIES], [*_store_texts(listing, zone), *typed])))
 
 
@@ -66,18 +69,10 @@ def _store_texts(listing: DataFrame, zone: Lake) -> list[DataFrame]:
     return for_each(zone.spark, _TEXT_ENTITIES, store)
 
 
-def _store_parquet(zone: Lake, entity: Entity, site_folders: list[str]) -> DataFrame:
-    ending = f"{entity.system.code}/extract_date=*/*_{entity.token}_*.parquet"
-    patterns = [f"{folder}/{ending}" for folder in site_folders if zone.storage.matches(f"{folder}/{ending}")]
-    if patterns:
-        reader = zone.spark.read.schema(parquet_schema(entity)).option("recursiveFileLookup", True)
-        located = derive(reader.parquet(*patterns), file_path=extract_path("_metadata.file_path"))
-    else:
-        located = no_rows(zone.spark, f"{parquet_schema(entity)}, file_path string")
-    renamed = (f"{field.wire} AS {field.stored}" for field in entity.fields)
-    # Classifying a path yields a file_name of its own, which must not replace the one that was sent.
-    files = extract_files(derive(located, lineage=f"struct({', '.join(WIRE_LINEAGE)})"))
-    return _store(zone, entity, files.selectExpr(*renamed, "lineage.*", "extract_date"))
+def _store_parquet(zone: Lake, entity: Entity, landing_root: str) -> DataFrame:
+    files = extract_files(scan_files(zone.spark, landing_root, "*.parquet")).where(f"entity = '{entity.name}'")
+    stored_names = {field.wire: field.stored for field in entity.fields}
+    return _store(zone, entity, parquet_records(files, entity).withColumnsRenamed(stored_names))
 
 
 def _store(zone: Lake, entity: Entity, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Spark sessions for the command line and for tests. The jobs also run on any session they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,23 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("opslake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("opslake").config(map={**RECOMMENDED_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings, and put them back as they were afterwards."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from opslake.entities import ENTITIES, Entity
 from opslake.functions.dates import utc_moment
 from opslake.functions.readings import DAY
-from opslake.functions.sql import first_label, mapped
+from opslake.functions.sql import first_label, mapped, one_of
 from opslake.operators.frames import derive, no_rows, where_computed
-from opslake.sources.raw import LISTING_SCHEMA, MANIFEST_SCHEMA
+from opslake.sources.raw import MANIFEST_SCHEMA
 from opslake.storage import Storage
 
 # The naming convention: site, system, data set token, date, batch token and extension.
 NAME_PATTERN = r"[A-Z0-9]+_[A-Z]+_[A-Z]+_[0-9]{8}_[A-Z0-9]+\.(?:csv|json|jsonl|parquet)"
 SYSTEM_MANIFEST = "_extract_manifest.json"
 
+_TEXT_EXTENSIONS = ("csv", "json", "jsonl", "txt")
+
 
 @dataclass(frozen=True)
 class FileName:
@@ -70,29 +72,31 @@ def due_at(day: str, system_code: str) -> str:
     return utc_moment(day, mapped(system_code, seconds))
 
 
-def extract_path(path: str) -> str:
-    """SQL for the path of the extract that a file belongs to: its folder if it is a part file, else its own."""
-    return f"regexp_replace({path}, r'(/{NAME_PATTERN})/part-[^/]*$', '$1')"
-
-
-def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """List a real landing folder in the shape of the ``landing_files`` table.
+def scan_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
+    """The files below ``root`` whose names match a pattern. Their ``content`` is read only if it is used.
 
-    Texts are read only by queries that use ``file_text``. An extract that is a folder of part files gives
-    one row per part, each under the extract's own path. Spark's scan leaves out files of zero bytes.
+    An extract that is a folder of part files gives one row per part, each with the extract's own ``file_path``.
+    Spark's scan leaves out files of zero bytes.
     """
-    if not Storage(spark).exists(root):
-        return no_rows(spark, LISTING_SCHEMA)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listed = [
-        f"{extract_path('path')} AS file_path",
+    if Storage(spark).exists(root):
+        files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(root)
+    else:
+        files = no_rows(spark, "path string, modificationTime timestamp, length bigint, content binary")
+    return files.selectExpr(
+        f"regexp_replace(path, r'(/{NAME_PATTERN})/part-[^/]*$', '$1') AS file_path",
         "modificationTime AS landed_at",
         "length AS size_bytes",
-    ]
-    files = reader.load(root)
-    is_text = r"path RLIKE r'\.(csv|json|jsonl|txt)$'"
-    texts = files.where(is_text).selectExpr(*listed, "string(content) AS file_text")
-    return texts.unionByName(files.where(f"NOT {is_text}").selectExpr(*listed, "string(NULL) AS file_text"))
+        "substring_index(path, '.', -1) AS own_extension",
+        "content",
+    )
+
+
+def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
+    """List a real landing folder in the shape of the ``landing_files`` table."""
+    listed = ["file_path", "landed_at", "size_bytes"]
+    texts = scan_files(spark, root, f"*.{{{','.join(_TEXT_EXTENSIONS)}}}")
+    others = scan_files(spark, root).where(f"NOT {one_of('own_extension', _TEXT_EXTENSIONS)}")
+    return texts.selectExpr(*listed, "string(content) AS file_text").union(others.selectExpr(*listed, "string(NULL)"))
 
 
 def read_manifests(spark: SparkSession, site_folders: Iterable[str]) -> DataFrame:

@@ -90,7 +90,7 @@ class RawZone:
 
     def landing_files(self) -> DataFrame:
         """The listing of the landing zone, with the text of files that are not yet in the raw tables."""
-        return self._read("landing_files", LISTING_SCHEMA)
+        return self._read("landing_files", LISTING_SCHEMA).drop("folder_date")
 
     def manifests(self) -> DataFrame:
         """What each system of each site says it sent on a day."""

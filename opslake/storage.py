@@ -26,10 +26,6 @@ class Storage:
         system, location = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
-    def matches(self, pattern: str) -> bool:
-        system, location = self._resolve(pattern)
-        return bool(system.globStatus(location))
-
     def qualified(self, path: str) -> str:
         """``path`` as an absolute URI, the way Spark reports file paths."""
         system, location = self._resolve(path)

@@ -6,33 +6,29 @@ written under its micro-batch number, so a batch that is replayed after a crash
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from opslake.entities import BOOKINGS, LINEAGE, PAYMENTS, RECENCY, Entity
-from opslake.operators.canonical import only_valid, reject_reasons, to_canonical
+from opslake.operators.canonical import accepted_and_rejected, only_valid, reject_reasons, to_canonical
 from opslake.operators.dedup import newest, newest_valid
 from opslake.operators.frames import derive, summarize, union_all
 from opslake.operators.history import against_stored
 from opslake.operators.joins import lookup
-from opslake.runtime import materialize, together
+from opslake.runtime import materialize, runs_in_one_process, together
+from opslake.session import settings
 from opslake.sinks.lake import Lake
 from opslake.sinks.tables import AppendTable, UpsertTable
 from opslake.sources.landing import extract_texts
 from opslake.sources.raw import stored_schema
 from opslake.sources.records import as_checked, file_records
 
-# These streams accept rows however late, so their state only grows. RocksDB keeps it off the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _starting = threading.Lock()
 
 
@@ -47,11 +43,17 @@ class Flow(ABC):
     def start(self, *streams: DataFrame) -> StreamingQuery:
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.option("checkpointLocation", self.lake.path("checkpoint")).trigger(availableNow=True)
-        # Nothing adapts the number of state partitions later, so it follows the cluster's size unless it is set.
-        partitions = {"spark.sql.shuffle.partitions": str(self.lake.spark.sparkContext.defaultParallelism)}
-        with _starting, _defaults(self.lake.spark, {**_STATE_DEFAULTS, **partitions}):
+        # A query copies the session's settings as it starts.
+        with _starting, settings(self.lake.spark, self.query_settings()):
             return writer.start()
 
+    def query_settings(self) -> dict[str, str]:
+        """Each state partition is a store with files of its own, so one process keeps no more than it has cores."""
+        spark = self.lake.spark
+        if not runs_in_one_process(spark):
+            return {}
+        return {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))}
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the query."""
@@ -72,13 +74,12 @@ class FileIngest(Flow):
         return as_checked(file_records(extract_texts(listing, self.entity)), self.entity)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        records, by = materialize(derive(batch, micro_batch=str(batch_no))), ["ingestion_date", "micro_batch"]
-        valid = records.where("reject_reasons IS NULL").drop("reject_reasons", "record_text")
-        invalid = records.where("reject_reasons IS NOT NULL").drop(*self.entity.columns)
+        valid, invalid = accepted_and_rejected(materialize(derive(batch, micro_batch=str(batch_no))))
+        by = ["ingestion_date", "micro_batch"]
         together(
             self.lake.spark,
-            lambda: self.lake.write_partitions(self.entity.name, valid, by),
-            lambda: self.lake.write_partitions("rejected", invalid, by),
+            lambda: self.lake.write_partitions(self.entity.name, valid.drop("record_text"), by),
+            lambda: self.lake.write_partitions("rejected", invalid.drop(*self.entity.columns), by),
         )
 
     def loaded(self) -> DataFrame:
@@ -103,6 +104,10 @@ class DistinctVersions(Flow):
         self.entity = entity
         self.versions = AppendTable(self.lake, "versions", f"{entity.schema}, first_extract_date date")
 
+    def query_settings(self) -> dict[str, str]:
+        """The state holds every version ever seen, so it stays off the heap unless the session says otherwise."""
+        return {**super().query_settings(), _STATE_PROVIDER: self.lake.spark.conf.get(_STATE_PROVIDER, _ROCKSDB)}
+
     def transform(self, stored: DataFrame) -> DataFrame:
         # In a stream, current_timestamp() is the micro-batch's own time, and the same again on a replay.
         valid = derive(only_valid(to_canonical(stored, self.entity)), batch_time="current_timestamp()")
@@ -123,8 +128,7 @@ class CurrentRows(Flow):
     def __init__(self, lake: Lake, entity: Entity):
         super().__init__(lake, f"{entity.name}_current")
         self.entity = entity
-        schema = f"{entity.schema}, ingestion_timestamp timestamp, batch_id string"
-        self.current = UpsertTable(self.lake, "current", schema, [entity.key])
+        self.current = UpsertTable(self.lake, "current", entity.versioned_schema, [entity.key])
         self.rejected = AppendTable(self.lake, "rejected", f"{stored_schema(entity)}, reject_reasons string")
 
     def transform(self, stored: DataFrame) -> DataFrame:
@@ -261,16 +265,3 @@ class PaymentMatches(Flow):
 
 def _micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks. A query copies them as it starts."""
-    lacking = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in lacking:
-            spark.conf.unset(name)

@@ -26,7 +26,10 @@ from opslake.sinks.tables import UpsertTable
 
 @dataclass(frozen=True)
 class StarTable:
-    """A dimension or fact. ``build`` gives the rows that one load upserts by the natural ``key``."""
+    """A dimension or fact. ``build`` gives the rows that one load upserts by the natural ``key``.
+
+    A fact has a ``measure``, whose sum is its control total, and names the ``dimensions`` whose keys it carries.
+    """
 
     name: str
     schema: str
@@ -34,6 +37,7 @@ class StarTable:
     sources: tuple[Entity, ...]
     build: Callable[["Increment"], DataFrame]
     surrogate: str | None = None
+    measure: str | None = None
     dimensions: tuple["StarTable", ...] = ()
 
 
@@ -74,8 +78,8 @@ class Warehouse:
                 stored.rewrite(through, table.build(Increment(self, table, stored.last_load(), through)))
 
         tables = with_dimensions(tables)
-        for_each(self.lake.spark, [table for table in tables if not table.dimensions], load_table)
-        for_each(self.lake.spark, [table for table in tables if table.dimensions], load_table)
+        for_each(self.lake.spark, [table for table in tables if not table.measure], load_table)
+        for_each(self.lake.spark, [table for table in tables if table.measure], load_table)
 
 
 def with_dimensions(tables: Iterable[StarTable]) -> list[StarTable]:
@@ -144,4 +148,4 @@ class Increment:
             versions = derive(only_valid(touched), is_later=f"extract_date > DATE'{self.since}'")
             return revised_keys(versions, [id_column], parent.columns, RECENCY)
         versions = self.warehouse.stored(source).versions_since(self.since)
-        return revised_keys(versions, source.key, [*parent.columns, EXCLUDED], ["load"]).select(id_column)
+        return revised_keys(versions, source.key, [*parent.columns, EXCLUDED], ["load"]).select(id_column).distinct()

@@ -1,13 +1,12 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from opslake.operators.ordering import ROWS_PER_SLICE_SETTING
-from opslake.session import build_session
+from opslake.session import build_session, settings
 from opslake.sinks.lake import Lake
 from tests.awkward import write_awkward_tables
 from tests.builders import write_raw_zone
@@ -63,21 +62,6 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Treat any group of more than a few rows as too large for one task."""

@@ -5,9 +5,10 @@ import json
 import re
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
-from opslake.entities import BAGGAGE, BOOKINGS, ENTITIES, FEEDBACK, FLIGHTS, PAYMENTS, ROUTES, Entity
+from opslake.entities import BAGGAGE, BOOKINGS, ENTITIES, FEEDBACK, FLIGHTS, PAYMENTS, ROUTES, WIRE_LINEAGE, Entity
 from opslake.functions.sql import literal
 from opslake.operators.canonical import ContractError, from_wire
 from opslake.plans import source_extracts
@@ -22,7 +23,7 @@ from opslake.sources.extracts import read_extract
 from opslake.sources.landing import extract_files, extract_texts, list_landing_zone
 from opslake.sources.raw import RawZone
 from opslake.sources.records import as_canonical, file_records
-from tests.builders import day, files_under, raw_row, write_raw_zone
+from tests.builders import day, files_under, moment, raw_row, write_raw_zone
 from tests.comparison import assert_rows
 
 BATCH = Batch("PROD", day(1))
@@ -105,6 +106,21 @@ def test_a_real_landing_folder_becomes_the_same_raw_zone(spark, landing, tables,
     assert_rows(manifest_reconcile(spark, str(tmp_path)).groupBy("verdict").count(), [("match", 10)])
 
 
+def test_parquet_extracts_written_by_pandas_are_taken_in(spark, tmp_path):
+    flight = raw_row(FLIGHTS, 7, updated_at=moment("2026-01-02 03:04:05.000006"))
+    sent = {field.wire: flight[field.stored] for field in FLIGHTS.fields}
+    sent |= {name: str(flight[name]) for name in WIRE_LINEAGE} | {"GATE": "B7"}
+    folder = tmp_path / "landing" / "fos" / "extract_date=2026-08-23"
+    folder.mkdir(parents=True)
+    pd.DataFrame([sent]).astype({"UPDATED_TS": "datetime64[ns, UTC]"}).to_parquet(folder / flight["file_name"])
+    (folder / "S2_FOS_FLIGHTS_20260823_A.parquet").write_bytes(b"PAR1, cut off for this test")
+
+    build_raw_zone(spark, str(tmp_path / "landing"), str(tmp_path / "raw"))
+    assert_rows(RawZone(spark, str(tmp_path / "raw")).stored(FLIGHTS), [flight.values()])
+    untraceable = spark.read.parquet(str(tmp_path / "raw/rejected/untraceable/flights"))
+    assert_rows(untraceable.select("file_name"), [("S2_FOS_FLIGHTS_20260823_A.parquet",)])
+
+
 def test_all_parts_of_an_extract_are_ingested(spark, landing, tables, lake):
     listing = list_landing_zone(spark, landing.root)
     assert extract_files(listing).select("file_path").distinct().count() == 10

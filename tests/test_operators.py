@@ -129,6 +129,13 @@ def test_fewer_legs_beat_a_shorter_way(spark):
     assert_rows(fewest_legs(spark.createDataFrame(legs, "a int, b int, km double")), [*direct, (1, 4, 2, 41.0)])
 
 
+def test_a_ring_is_followed_all_the_way(spark):
+    size = 9
+    ring = spark.range(size).selectExpr("id", f"(id + 1) % {size}", "2.5D")
+    expected = [(start, (start + legs) % size, legs, 2.5 * legs) for start in range(size) for legs in range(1, size)]
+    assert_rows(fewest_legs(ring), expected)
+
+
 @pytest.mark.parametrize("share", [Fraction(0), Fraction(29, 100), Fraction(1)], ids=str)
 def test_samples_have_the_exact_size_despite_ties(spark, share):
     dice = random.Random(13)

@@ -12,8 +12,8 @@ from opslake.operators.joins import lookup
 from opslake.plans.changes import cdc_replay_as_of
 from opslake.plans.landing import envelope_check, latest_batch_files
 from opslake.runtime import shared_folder
+from opslake.session import settings
 from opslake.sources.raw import RawZone
-from tests.conftest import settings
 
 
 def plan_of(rows: DataFrame) -> str:
