@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.operators.ordering import OrderedGroups
-from opslake.runtime import materialize
+from opslake.runtime import materialize, measured
+
+MAX_BROADCAST_KEY_BYTES = 64 * 2**20
 
 # Up to this many history entries per key, comparing a row with all of them is cheaper than sorting the rows.
 SHORT_HISTORY = 16
@@ -25,8 +27,16 @@ def lookup(rows: DataFrame, parents: DataFrame, on: str | list[str] | Column, ho
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+    """The rows that agree with some row of ``keys`` in all its columns.
+
+    The keys are stored and measured first. If they are few, as one day's usually are, the rows are filtered
+    where they lie. Spark alone would learn that only after it had begun to shuffle all of them.
+    """
+    key_bytes = f"sum(octet_length(concat_ws('', {', '.join(f'string({name})' for name in keys.columns)})) + 32)"
+    distinct, size = measured(keys.distinct(), bytes=f"coalesce({key_bytes}, 0)")
+    distinct = materialize(distinct)
+    is_small = size.get["bytes"] <= MAX_BROADCAST_KEY_BYTES
+    return rows.join(F.broadcast(distinct) if is_small else distinct, keys.columns, "left_semi")
 
 
 def with_membership(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from opslake.functions.aviation import IS_RELEASED, MIN_ROUTE_KM, block_minutes
 from opslake.functions.codes import seat_label
 from opslake.operators.frames import derive, summarize, where_or_all
 from opslake.operators.graph import fewest_legs
-from opslake.operators.joins import among, lookup
+from opslake.operators.joins import lookup
 from opslake.plans.views import operated_flights, with_geometry
 from opslake.sources.raw import RawZone
 
@@ -61,7 +61,8 @@ def return_route_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, pair = RawZone(spark, data_dir), ["origin_airport_id", "dest_airport_id"]
     flown = raw.clean(ROUTES).select("airline_id", *pair).distinct()
     active = where_or_all(raw.clean(AIRLINES), "status = 'active'").select("airline_id")
-    returns = among(flown, active).toDF("airline_id", *reversed(pair)).join(flown, flown.columns, "left_anti")
+    ways_back = lookup(flown, active, "airline_id", "left_semi").toDF("airline_id", *reversed(pair))
+    returns = ways_back.join(flown, flown.columns, "left_anti")
     viable = with_geometry(returns, raw.clean(AIRPORTS)).where(f"great_circle_km >= {MIN_ROUTE_KM}")
     return lookup(viable, summarize(flown, pair, competitors="count(*)"), pair).selectExpr(
         *flown.columns,

@@ -129,7 +129,7 @@ class UpsertTable(LoadedTable):
 
     def _latest(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders)
-        if keys is not None:
+        if folders and keys is not None:
             rows = among(rows, keys)
         if len(folders) > 1:
             rows = newest(rows, self.key, ["load"])

@@ -16,7 +16,7 @@ from opslake.operators.canonical import accepted_and_rejected, only_valid, rejec
 from opslake.operators.dedup import newest, newest_valid
 from opslake.operators.frames import derive, summarize, union_all
 from opslake.operators.history import against_stored
-from opslake.operators.joins import lookup
+from opslake.operators.joins import among, lookup
 from opslake.runtime import materialize, runs_in_one_process, together
 from opslake.session import settings
 from opslake.sinks.lake import Lake
@@ -240,11 +240,11 @@ class PaymentMatches(Flow):
         return union_all(side.toDF(*self._EVENT, "seen_on") for side in sides)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        old = self.events.read(before=batch_no)
-        distinct = summarize(batch, self._EVENT, seen_on="min(seen_on)")
+        distinct = materialize(summarize(batch, self._EVENT, seen_on="min(seen_on)"))
+        old = materialize(among(self.events.read(before=batch_no), distinct.select("booking_id")))
         self.events.write(batch_no, distinct.join(old, self._EVENT, "left_anti"))
         new = self.events.read_last()
-        self.matches.write(batch_no, self._pairs(new, new.union(old)).union(self._pairs(old, new)))
+        self.matches.write(batch_no, self._pairs(new, new.unionByName(old)).union(self._pairs(old, new)))
 
     def _pairs(self, booking_events: DataFrame, payment_events: DataFrame) -> DataFrame:
         """Join on the booking and a time slot, so that a payment meets only versions that are close in time."""

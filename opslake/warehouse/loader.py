@@ -17,7 +17,7 @@ from opslake.operators.canonical import only_valid
 from opslake.operators.dedup import newest_valid
 from opslake.operators.frames import derive, per_cell, union_all
 from opslake.operators.history import revised_keys
-from opslake.operators.joins import among, lookup
+from opslake.operators.joins import among
 from opslake.operators.keys import EXCLUDED, assign_keys, dimension_changes
 from opslake.runtime import for_each, materialize
 from opslake.sinks.lake import Lake
@@ -130,8 +130,7 @@ class Increment:
         causes = {column: self._revised_ids(parent) for column, parent in parents.items()}
         revised = union_all(ids.toDF("id").selectExpr(f"'{column}' AS link", "id") for column, ids in causes.items())
         links = per_cell(self.known(entity), [entity.key], [{"link": literal(link), "id": link} for link in causes])
-        children = lookup(links, revised, ["link", "id"], "left_semi")
-        ids = union_all(rows.select(entity.key) for rows in (children, self.delivered(entity)))
+        ids = union_all(rows.select(entity.key) for rows in (among(links, revised), self.delivered(entity)))
         return materialize(self.clean(entity, ids).selectExpr(*entity.columns))
 
     def merged(self, wanted: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -148,4 +147,4 @@ class Increment:
             versions = derive(only_valid(touched), is_later=f"extract_date > DATE'{self.since}'")
             return revised_keys(versions, [id_column], parent.columns, RECENCY)
         versions = self.warehouse.stored(source).versions_since(self.since)
-        return revised_keys(versions, source.key, [*parent.columns, EXCLUDED], ["load"]).select(id_column).distinct()
+        return revised_keys(versions, source.key, [*parent.columns, EXCLUDED], ["load"]).select(id_column)

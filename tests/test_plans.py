@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from opslake.entities import BOOKINGS
+from opslake.operators import joins
 from opslake.operators.dedup import newest
-from opslake.operators.joins import lookup
 from opslake.plans.changes import cdc_replay_as_of
 from opslake.plans.landing import envelope_check, latest_batch_files
 from opslake.runtime import shared_folder
@@ -64,11 +64,20 @@ def test_a_hot_key_is_split_when_parents_are_too_large_to_broadcast(spark):
     with settings(spark, scaled_down):
         children = spark.range(0, 60_000, 1, 16).selectExpr("xxhash64(id)", "if(id % 3 = 0, 1, id % 500) AS key")
         parents = newest(spark.range(1000).selectExpr("id % 500 AS key", "id AS version"), ["key"], ["version"])
-        joined = lookup(children, parents, "key")
+        joined = joins.lookup(children, parents, "key")
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("limit, shuffles_rows", [(1000, False), (100, True)])
+def test_keys_are_broadcast_only_below_their_measured_limit(spark, monkeypatch, limit, shuffles_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        selected = joins.among(spark.range(1000), spark.range(5000).selectExpr("id % 10 AS id"))
+        assert ("SortMergeJoin" in plan_of(selected)) is shuffles_rows
+        assert selected.count() == 10
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
