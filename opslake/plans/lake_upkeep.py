@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import BOOKINGS, ENTITIES, PAYMENTS, Entity, generations
-from opslake.functions.sql import literal
+from opslake.functions.sql import literal, literals
 from opslake.operators.canonical import align
 from opslake.operators.dedup import newest_valid
 from opslake.operators.frames import summarize, union_all
@@ -97,7 +97,7 @@ def lake_partition_replace(spark: SparkSession, data_dir: str, output_root: str
     """Load each site's first booking delivery of a day, then replace the days that a site has rerun.
 
     A rerun stands in for the failed batch entirely, so bookings that only the failed batch had disappear.
-    Days without a rerun keep their files.
+    Days without a rerun keep their files, and a day in the lake never goes back to its first delivery.
     """
     lake = Lake.open(spark, output_root)
     site_day, delivery = ["ingestion_date", "site"], ["ingestion_timestamp", "batch_id"]
@@ -112,7 +112,9 @@ def lake_partition_replace(spark: SparkSession, data_dir: str, output_root: str
     )
     pair = f"struct({', '.join(delivery)})"
     deliveries = materialize(summarize(bookings, site_day, earliest=f"min({pair})", latest=f"max({pair})"))
-    lake.write_partitions(BOOKINGS.name, among(bookings, deliveries.selectExpr(*site_day, "earliest.*")))
+    loaded_days = literals(lake.partitions(BOOKINGS.name, "ingestion_date"))
+    new = deliveries.where(f"string(ingestion_date) NOT IN ({loaded_days})") if loaded_days else deliveries
+    lake.write_partitions(BOOKINGS.name, among(bookings, new.selectExpr(*site_day, "earliest.*")))
 
     rerun_days = deliveries.where("earliest != latest").select("ingestion_date")
     replacements = among(deliveries, rerun_days).selectExpr(*site_day, "latest.*")

@@ -10,7 +10,14 @@ import pytest
 from opslake.entities import AIRLINES, BOOKINGS, ENTITIES, FEEDBACK, PAYMENTS, ROUTES
 from opslake.operators.canonical import ContractError
 from opslake.plans.ingest import ingest_audit, ingest_bookings
-from opslake.plans.lake_upkeep import Backfill, catalog_register, read_lake, register_table, write_lake
+from opslake.plans.lake_upkeep import (
+    Backfill,
+    catalog_register,
+    lake_partition_replace,
+    read_lake,
+    register_table,
+    write_lake,
+)
 from opslake.sources.raw import RawZone
 from tests.builders import day, files_under, raw_row, write_raw_zone
 from tests.comparison import assert_rows, rows_of
@@ -72,6 +79,17 @@ def test_ingest_separates_rows_from_lineage_and_reruns_replace_only_their_days(s
     assert_rows(audit.select("batch_id", "lineage_ok"), [("RUN20260823-S1A", True), ("RUN20260824-S1B", True)])
 
 
+def test_a_rerun_replaces_its_site_and_leaves_other_days_untouched(spark, lake, tmp_path):
+    first = [raw_row(BOOKINGS, 1), raw_row(BOOKINGS, 2, on=2), raw_row(BOOKINGS, 3, on=2, site="S2")]
+    lake_partition_replace(spark, write_raw_zone(tmp_path / "first", {BOOKINGS: first}), lake.root)
+    first_day = files_under(lake.path("bookings", "ingestion_date=2026-08-23"))
+
+    rerun = write_raw_zone(tmp_path / "rerun", {BOOKINGS: [*first, raw_row(BOOKINGS, 4, on=2, batch="B")]})
+    for _run in range(2):
+        assert_rows(lake_partition_replace(spark, rerun, lake.root).select("booking_id"), [(1,), (3,), (4,)])
+    assert files_under(lake.path("bookings", "ingestion_date=2026-08-23")) == first_day
+
+
 def test_a_second_audit_adds_no_rows(spark, awkward_data, lake):
     first = rows_of(ingest_audit(spark, awkward_data, lake.root))
     assert_rows(ingest_audit(spark, awkward_data, lake.root), first)
