@@ -26,17 +26,21 @@ def lookup(rows: DataFrame, parents: DataFrame, on: str | list[str] | Column, ho
     return rows.join(parents.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
-def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store and measure one side of a join, and mark it for broadcast if it is small enough.
 
-    The keys are stored and measured first. If they are few, as one day's usually are, the rows are filtered
-    where they lie. Spark alone would learn that only after it had begun to shuffle all of them.
+    The other side is then joined where it lies. Spark alone would learn the size only after it had begun to
+    shuffle both. A side that is too large is joined by a shuffle, in which Spark can split hot keys.
     """
-    key_bytes = f"sum(octet_length(concat_ws('', {', '.join(f'string({name})' for name in keys.columns)})) + 32)"
-    distinct, size = measured(keys.distinct(), bytes=f"coalesce({key_bytes}, 0)")
-    distinct = materialize(distinct)
-    is_small = size.get["bytes"] <= MAX_BROADCAST_KEY_BYTES
-    return rows.join(F.broadcast(distinct) if is_small else distinct, keys.columns, "left_semi")
+    row_bytes = f"octet_length(string(struct({', '.join(rows.columns)}))) + {24 + 8 * len(rows.columns)}"
+    rows, size = measured(rows, bytes=f"coalesce(sum({row_bytes}), 0)")
+    rows = materialize(rows)
+    return F.broadcast(rows) if size.get["bytes"] <= MAX_BROADCAST_KEY_BYTES else rows
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns; without a shuffle if the keys are few."""
+    return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
 
 
 def with_membership(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:
