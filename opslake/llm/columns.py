@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # In lower-cased text: a run of letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 # A run of anything but ASCII white space.
-TOKEN = r"[^\x20\x09-\x0D]+"
+TOKEN = r"\S+"
 
 
 def text_or_empty() -> Column:
