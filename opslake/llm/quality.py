@@ -1,7 +1,7 @@
 """A text quality classifier: a support vector machine on naive Bayes features.
 
-The features are those of Wang and Manning, "Baselines and Bigrams" (2012). The solver is that of Hsieh et al.,
-"A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008).
+The features are those of Wang and Manning, "Baselines and Bigrams" (2012), over n-grams of tokens and of their shapes.
+The solver is that of Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008).
 """
 
 import warnings
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ _LOG_ODDS_PER_MARGIN = 3.0
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Per hashed unigram or bigram: the log ratio of its rates in good and in bad texts, and its weight."""
+    """Per hashed n-gram: the log ratio of its rates in good and in bad texts, and its weight."""
 
     ratios: np.ndarray
     weights: np.ndarray
@@ -90,15 +91,17 @@ def fit_quality_classifier(
     if not texts_per_class.all():
         nothing = np.zeros(FEATURES, np.float32)
         return QualityClassifier(nothing, nothing, float(np.sign(texts_per_class[1] - texts_per_class[0])))
-    rates = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-    ratios = (np.log(rates[1] / rates[0]) * counts.any(axis=0)).astype(np.float32)
+    totals = (counts + 1).sum(axis=1, keepdims=True)
 
     drawn = examples.where(F.col("turn") < sample_rows / texts_per_class.sum())
     features, signs = _fetch(drawn, sample_rows, sample_features)
-    values = [ratios[row] / (np.linalg.norm(ratios[row]) or 1) for row in features]
+    # An example's own n-grams are taken out of its ratios. They would give its label away, unlike a new text's.
+    values = [_log_ratios(counts[:, row] - [[sign < 0], [sign > 0]], totals) for row, sign in zip(features, signs)]
+    for row in values:
+        row /= np.linalg.norm(row) or 1
     costs = [cost * len(signs) / (2 * max(np.sum(signs == sign), 1)) for sign in (-1, 1)]
     weights, bias = fit_hinge(features, values, signs, np.where(signs < 0, *costs), FEATURES, seed)
-    return QualityClassifier(ratios, weights.astype(np.float32), bias)
+    return QualityClassifier(_log_ratios(counts, totals), weights.astype(np.float32), bias)
 
 
 def fit_hinge(
@@ -136,15 +139,36 @@ def _spaced_text() -> Column:
     return F.regexp_replace(valid_text(), r"\p{Punct}+", " $0 ")
 
 
+def _log_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """From the counts in bad and in good texts, with add-one smoothing; 0 for an n-gram that is in neither."""
+    in_bad, in_good = (counts + 1) / totals
+    return (np.log(in_good / in_bad) * counts.any(axis=0)).astype(np.float32)
+
+
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of row and hashed unigram or bigram, in order."""
+    """The distinct pairs of row and hashed n-gram, in order: of one or two tokens, and of two to four shapes."""
     tokens, rows = split_tokens(texts)
-    unigrams = hash_tokens(tokens)
-    is_pair = rows[:-1] == rows[1:]
-    bigrams = (scramble(unigrams[:-1]) + unigrams[1:])[is_pair]
-    features = (np.concatenate([unigrams, bigrams]) >> (64 - FEATURE_BITS)).astype(np.int64)
-    pairs = without_repeats(np.sort(np.concatenate([rows, rows[1:][is_pair]]) << FEATURE_BITS | features))
-    return pairs >> FEATURE_BITS, pairs & (FEATURES - 1)
+    words, pairs = hash_tokens(tokens), []
+    for items, lengths in ((words, (1, 2)), (_shapes(tokens, words, rows), (2, 3, 4))):
+        grams = np.full(len(items) + 1, lengths[0], np.uint64)
+        for length in range(1, lengths[-1] + 1):
+            grams = scramble(grams[:-1] + items[length - 1 :])
+            if length in lengths:
+                owners = rows[length - 1 :]
+                keys = owners << FEATURE_BITS | (grams >> (64 - FEATURE_BITS)).view(np.int64)
+                pairs.append(keys[owners == rows[: len(owners)]])
+    distinct = without_repeats(np.sort(np.concatenate(pairs)))
+    return distinct >> FEATURE_BITS, distinct & (FEATURES - 1)
+
+
+def _shapes(tokens: pa.Array, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A token repeats one of the last two, is in lower, title or upper case, is a number, or stands for itself."""
+    repeats = np.zeros(len(words), bool)
+    for distance in (1, 2):
+        repeats[distance:] |= (words[distance:] == words[:-distance]) & (rows[distance:] == rows[:-distance])
+    tests = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_digit)
+    kinds = [repeats, *(test(tokens).to_numpy(zero_copy_only=False) for test in tests)]
+    return np.select(kinds, np.arange(len(kinds), dtype=np.uint64), words)
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
