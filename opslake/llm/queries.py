@@ -7,6 +7,9 @@ from opslake.llm import licenses, mixing
 from opslake.llm.columns import in_fold, text_or_empty, token_count
 from opslake.llm.decontamination import benchmark_overlap
 from opslake.llm.language import fit_language_classifier
+from opslake.llm.language_model import fit_language_model
+from opslake.llm.minhash import MinHash
+from opslake.llm.near_duplicates import near_duplicate_components
 from opslake.llm.pii import find_personal_data
 from opslake.llm.quality import fit_quality_classifier
 from opslake.llm.sharding import assign_shards
@@ -125,3 +128,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = fit_quality_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     return classifier.predict(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document, under models that have not seen the seventh marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir), in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under links of 80% Jaccard similarity of word pairs, and whether it represents it."""
+    return near_duplicate_components(read_table(spark, data_dir), MinHash(shingle_words=2, min_percent=80)).drop("doc")
