@@ -6,11 +6,14 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import ENTITIES
+from opslake.plans.ingest import ingest_date
 from opslake.plans.integrity import integrity_validation
 from opslake.plans.lake_upkeep import LAKE_FORMATS, write_lake
+from opslake.plans.lake_validation import validate_lake
+from opslake.plans.landing import ingest_landing_folder
 from opslake.plans.raw_intake import build_raw_zone
 from opslake.plans.source_extracts import DEFAULT_SITE, MODES, resume_extracts, run_extracts
 from opslake.registry import all_jobs, writes_output
@@ -47,12 +50,33 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the raw tables from a folder of landed extracts."""
-    build_raw_zone(spark, options.landing, options.data).groupBy("entity").sum("row_count").show(len(ENTITIES))
+    volumes = build_raw_zone(spark, options.landing, options.data, options.dates)
+    volumes.groupBy("entity").sum("row_count").show(len(ENTITIES))
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest one extract date of the raw tables into a lake."""
+    ingest_date(RawZone(spark, options.data), Lake.open(spark, options.output), options.date).show(len(ENTITIES))
+
+
+def _ingest_folder(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest a folder of landed extracts straight into a lake."""
+    counts = ingest_landing_folder(options.landing, Lake.open(spark, options.output), options.dates)
+    counts.groupBy("entity").sum().show(len(ENTITIES))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check keys and invariants, and fail if any rule does."""
-    verdicts = sorted(integrity_validation(spark, options.data).collect())
+    _report_rules(integrity_validation(spark, options.data))
+
+
+def _validate_lake(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check one date of a written lake, and fail if any rule does."""
+    _report_rules(validate_lake(Lake.open(spark, options.lake), options.date, options.format))
+
+
+def _report_rules(rules: DataFrame) -> None:
+    verdicts = sorted(rules.collect())
     for rule in verdicts:
         print(f"{'ok' if rule.passed else 'FAILED':7}{rule.rule_name:36}{rule.violations} of {rule.checked} rows")
     if failed := sum(not rule.passed for rule in verdicts):
@@ -86,10 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs.")
 
-    def command(name: str, action: Callable) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, uses_raw_tables: bool = True) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
-        subparser.add_argument("--data", required=True, help="folder of the raw tables")
+        if uses_raw_tables:
+            subparser.add_argument("--data", required=True, help="folder of the raw tables")
         subparser.add_argument("--master", help="Spark master, unless spark-submit sets one")
         return subparser
 
@@ -97,13 +122,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("--output", help="folder for the job's tables and its whole result")
     run.add_argument("--show", type=int, default=20, help="rows to print")
-    command("intake", _intake).add_argument("--landing", required=True, help="root of the landing zone")
     command("validate", _validate)
 
-    lake = command("lake", _lake)
-    lake.add_argument("--output", required=True, help="root of the lake")
-    lake.add_argument("--date", required=True, type=date.fromisoformat, help="ingestion date")
-    lake.add_argument("--format", choices=LAKE_FORMATS, default="parquet")
+    intake, folder = command("intake", _intake), command("ingest-folder", _ingest_folder, uses_raw_tables=False)
+    for subparser in (intake, folder):
+        subparser.add_argument("--landing", required=True, help="root of the landing zone")
+        subparser.add_argument("--dates", nargs="+", type=date.fromisoformat, help="extract dates; by default all")
+
+    ingest, lake = command("ingest", _ingest), command("lake", _lake)
+    check = command("validate-lake", _validate_lake, uses_raw_tables=False)
+    check.add_argument("--lake", required=True, help="root of the lake")
+    for subparser in (folder, ingest, lake):
+        subparser.add_argument("--output", required=True, help="root of the lake")
+    for subparser in (ingest, lake, check):
+        subparser.add_argument("--date", required=True, type=date.fromisoformat, help="ingestion date")
+    for subparser in (lake, check):
+        subparser.add_argument("--format", choices=LAKE_FORMATS, default="parquet")
 
     extract, resume = command("extract", _extract), command("resume", _resume)
     extract.add_argument("--mode", choices=MODES, default="window")

@@ -23,6 +23,10 @@ def literals(values: Iterable[Constant]) -> str:
     return ", ".join(map(literal, values))
 
 
+def quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def one_of(value: str, allowed: Iterable[Constant]) -> str:
     return f"({value} IN ({literals(allowed)}))"
 

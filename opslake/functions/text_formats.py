@@ -4,6 +4,11 @@ from opslake.functions.readings import is_blank
 
 _BYTE_ORDER_MARK = "\ufeff"
 _END_MARK = "end of the JSON text"
+_MAX_VARIANT_BYTES = 128 * 2**20
+_STRICT_JSON = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'fault')"""
+_TOO_LARGE = "raise_error('a single JSON record is larger than Spark can hold')"
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -50,17 +55,39 @@ def json_value(text: str) -> str:
     """
     pair = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
     is_whole = f"try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}'"
-    return f"transform(array({pair}), pair -> if({is_whole}, variant_get(pair, '$[0]'), NULL))[0]"
+    otherwise = f"if(octet_length({text}) > {_MAX_VARIANT_BYTES}, {_TOO_LARGE}, NULL)"
+    return f"transform(array({pair}), pair -> if({is_whole}, variant_get(pair, '$[0]'), {otherwise}))[0]"
 
 
-def json_fields(value: str) -> str:
-    """The fields of a JSON object as a map of texts; null for any other value."""
-    return f"try_variant_get({value}, '$', 'map<string, string>')"
+def json_document(text: str, schema: str) -> str:
+    """``text`` as a value of the given type, or null unless all of it is one JSON value of that type.
+
+    Unlike a variant, the document may be of any size. A variant within it that is too large is an error.
+    """
 
+    def parse(fields: str) -> str:
+        framed = f"""concat('{{"values":[', {text}, '],"has_end":true}}')"""
+        return f"from_json({framed}, '{fields} has_end boolean, fault string', {_STRICT_JSON})"
 
-def json_objects(value: str, path: str) -> str:
-    """The objects in the JSON array at ``path``; null if there is no array."""
-    elements = f"try_variant_get({value}, '{path}', 'array<variant>')"
+    return f"""transform(array({parse(f"values array<{schema}>,")}), parsed -> CASE
+        WHEN parsed.has_end AND parsed.fault IS NULL AND size(parsed.values) = 1 THEN parsed.values[0]
+        WHEN octet_length({text}) > {_MAX_VARIANT_BYTES} AND {parse("")}.fault IS NULL THEN {_TOO_LARGE}
+    END)[0]"""
+
+
+def json_fields(value: str) -> str:
+    """The fields of a JSON object as a map of texts, with numbers spelled out; null for any other value."""
+    is_scientific = "schema_of_variant(field) = 'DOUBLE'"
+    text = f"if(contains(text, 'E') AND {is_scientific}, {plain_digits('double(field)')}, text)"
+    exact = f"""map_zip_with(
+        texts, variant_get({value}, '$', 'map<string, variant>'), (name, text, field) -> {text})"""
+    has_exponent = r"array_join(map_values(texts), ' ') RLIKE r'\.\d+E'"
+    texts = f"try_variant_get({value}, '$', 'map<string, string>')"
+    return f"transform(array({texts}), texts -> if({has_exponent}, {exact}, texts))[0]"
+
+
+def json_objects(elements: str) -> str:
+    """The objects in an array of variants."""
     return f"filter({elements}, element -> try_variant_get(element, '$', 'struct<any: variant>') IS NOT NULL)"
 
 

@@ -54,7 +54,9 @@ def write_shards(placed: DataFrame, path: str) -> None:
 def _row_key(docs: DataFrame) -> Column:
     """Equal only for rows that agree in every column."""
     cells = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns]
-    return F.struct("doc_id", F.xxhash64(*cells, *(cell.isNull() for cell in cells)).alias("content"))
+    content = F.xxhash64(*cells, *(cell.isNull() for cell in cells))
+    # This is the type that the key has once stored. With any other, the join would shuffle the texts a second time.
+    return F.struct("doc_id", content).cast("struct<doc_id: bigint, content: bigint>")
 
 
 def _places(counted: DataFrame, total: int, shards: int, seed: int) -> DataFrame:

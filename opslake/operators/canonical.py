@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from opslake.entities import LINEAGE, Entity, Field
 from opslake.functions.readings import FLAG
-from opslake.functions.sql import joined_labels, one_of
+from opslake.functions.sql import joined_labels, one_of, quoted
 from opslake.operators.frames import where_computed
 
 
@@ -62,14 +62,14 @@ def from_wire(records: DataFrame, entity: Entity) -> DataFrame:
     extras = _extra_columns(renamed, entity)
     types = dict(renamed.dtypes)
     values = [f"{field.reading.read(field.name, types[field.name])} AS {field.name}" for field in entity.fields]
-    return renamed.selectExpr(*values, *map(_quoted, extras))
+    return renamed.selectExpr(*values, *map(quoted, extras))
 
 
 def to_wire(rows: DataFrame, entity: Entity) -> DataFrame:
     """Canonical rows as their source system sends them: wire names in order, flags as Y or N, extras last."""
     extras = _extra_columns(rows, entity)
     values = [f"{_wire_value(field)} AS {field.wire}" for field in entity.fields]
-    return rows.selectExpr(*values, *map(_quoted, extras))
+    return rows.selectExpr(*values, *map(quoted, extras))
 
 
 def align(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -97,7 +97,3 @@ def _wire_value(field: Field) -> str:
     if field.reading is FLAG:
         return f"CASE {field.name} WHEN true THEN 'Y' WHEN false THEN 'N' END"
     return field.name
-
-
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"

@@ -1,13 +1,16 @@
 """Graph algorithms as repeated joins. Every step is stored, so a lost executor costs one step at most."""
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from opslake.operators.frames import derive, summarize
-from opslake.operators.joins import lookup
+from opslake.operators.joins import among, lookup
 from opslake.runtime import measured, new_folder, stage
 
+LEGS_PER_PART = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every linked ``node`` but the least of each component to that least node, its ``root``.
@@ -33,11 +36,12 @@ def _rewire(edges: DataFrame, via: str, node: str, root: str) -> tuple[DataFrame
     return stage(distinct.drop("moved")), observation.get["moved"]
 
 
-def fewest_legs(legs: DataFrame) -> DataFrame:
+def fewest_legs(legs: DataFrame, origins: Sequence[int] | None = None) -> DataFrame:
     """For each ``origin`` and each other ``destination`` it leads to: the fewest ``legs``, and their least ``length``.
 
-    ``legs`` has the columns origin, destination and length, in this order. The search is breadth first from
-    all origins at once; only the pairs found in the last step are extended.
+    ``legs`` has the columns origin, destination and length, in this order. The search is breadth first from the
+    given ``origins``, or from all at once. Only the pairs found in the last step are extended, and an origin that
+    found none drops out. The onward legs of a hub are dealt into parts, so that no task extends all paths through it.
     """
     spark, pair = legs.sparkSession, ["origin", "destination"]
     folder = new_folder(spark, "paths")
@@ -45,8 +49,12 @@ def fewest_legs(legs: DataFrame) -> DataFrame:
     def shortest(paths: DataFrame) -> DataFrame:
         return summarize(paths.where("origin != destination"), pair, length="min(length)")
 
-    found = stage(shortest(legs.toDF(*pair, "length")))
-    onward = found.toDF("destination", "next_stop", "leg_length")
+    direct = stage(shortest(legs.toDF(*pair, "length")))
+    onward = direct.toDF("destination", "next_stop", "leg_length")
+    stops = stage(summarize(onward, ["destination"], parts=f"int(ceil(count(*) / {LEGS_PER_PART}))"))
+    onward = stage(derive(onward.join(stops, "destination"), part="pmod(hash(next_stop), parts)").drop("parts"))
+
+    found = direct if origins is None else direct.where(direct.origin.isin(list(origins)))
     schema = derive(found, legs="0").schema
     for leg_count in itertools.count(1):
         found, observation = measured(found, pairs="count(*)")
@@ -54,6 +62,8 @@ def fewest_legs(legs: DataFrame) -> DataFrame:
         reached = spark.read.schema(schema).parquet(folder)
         if not observation.get["pairs"]:
             return reached.select(*pair, "legs", "length")
-        extended = reached.where(f"legs = {leg_count}").join(onward, "destination")
+        frontier = reached.where(f"legs = {leg_count}")
+        dealt = frontier.join(stops, "destination").selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        extended = dealt.join(onward, ["destination", "part"])
         paths = extended.selectExpr("origin", "next_stop AS destination", "length + leg_length AS length")
-        found = shortest(paths).join(reached, pair, "left_anti")
+        found = shortest(paths).join(among(reached, frontier.select("origin")), pair, "left_anti")

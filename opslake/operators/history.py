@@ -11,6 +11,8 @@ from opslake.operators.dedup import newest_valid
 from opslake.operators.frames import derive, per_cell, summarize
 from opslake.operators.ordering import OrderedGroups
 
+RETRACTED = "is_retracted"
+
 
 def against_stored(offers: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Add to each offer the ``stored`` row of its key as a struct, and whether the offer ``is_newer``.
@@ -23,10 +25,20 @@ def against_stored(offers: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def revised_keys(versions: DataFrame, key: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The keys for which the versions marked ``is_later`` change the ``values`` of the last version."""
+    """The keys for which the versions marked ``is_later`` change the ``values`` of the last version.
+
+    ``is_first`` tells that a key had no version before.
+    """
     last = f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))"
     states = summarize(versions, key, new=last, old=f"{last} FILTER (WHERE NOT is_later)")
-    return states.where("new IS DISTINCT FROM old").selectExpr(*key)
+    return states.where("new IS DISTINCT FROM old").selectExpr(*key, "old IS NULL AS is_first")
+
+
+def differences(new: DataFrame, old: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new and the changed rows, and the old ones whose key has gone, which are marked ``is_retracted``."""
+    paired = new.selectExpr(*key, "struct(*) AS new").join(old.selectExpr(*key, "struct(*) AS old"), list(key), "full")
+    differing = derive(paired.where("new IS DISTINCT FROM old"), row="coalesce(new, old)")
+    return differing.selectExpr("row.*", f"new IS NULL AS {RETRACTED}")
 
 
 def versions_in_source_time(rows: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

@@ -43,6 +43,11 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
 
 
+def not_yet_in(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is new. The history is first narrowed to these keys, so it is scanned but not shuffled."""
+    return rows.join(among(history.select(key), rows.select(key)), key, "left_anti")
+
+
 def with_membership(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:
     """Add a flag that tells whether a row agrees with some row of ``keys`` in all its columns."""
     marked = lookup(rows, keys.distinct().selectExpr("*", f"true AS {name}"), keys.columns)

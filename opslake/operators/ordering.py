@@ -40,8 +40,13 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
         """Materialize ``rows`` and slice the oversized groups. Without ``group``, all rows form one."""
-        bucket = f"pmod(hash({', '.join(group)}), {_BUCKETS})" if group else "0"
-        rows, total = materialize_counted(derive(rows, _bucket=bucket))
+        return cls.of_stored(*materialize_counted(rows), group, order)
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, total: int, group: Sequence[str], order: Sequence[str]) -> Self:
+        """The same for ``total`` rows that are cheap to read again."""
+        # Without a group the bucket is always 0. Spark would take a constant for a window over a whole table.
+        rows = derive(rows, _bucket=f"pmod(hash({', '.join(group or order)}), {_BUCKETS if group else 1})")
         groups = cls(tuple(group) or ("_bucket",), tuple(order), rows)
 
         configured = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
@@ -78,6 +83,16 @@ class OrderedGroups:
         """Add the nearest non-null ``value`` among the group's later rows."""
         return self._with_nearest(name, value, "min_by", "DESC")
 
+    def with_greatest_before(self, name: str, value: str) -> Self:
+        """Add the greatest ``value`` among the group's earlier rows."""
+        return self._with_window(
+            name,
+            within=lambda window: f"max({value}) OVER ({window} {_EARLIER})",
+            per_slice=f"max({value})",
+            across="max(_summary)",
+            combined=f"greatest({name}, _carry)",
+        )
+
     def where(self, condition: str) -> Self:
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, whole=self.whole.where(condition), sliced=sliced)

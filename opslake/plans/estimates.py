@@ -130,7 +130,11 @@ def delay_risk_model(spark: SparkSession, data_dir: str, scoring_start: date = S
     if labels.get["least"] == labels.get["greatest"]:
         scored = derive(scored, delay_probability=f"double({literal(labels.get['least'])})")
     else:
-        scored = _with_delay_probability(scored, _delay_classifier().fit(examples))
+        model = _delay_classifier().fit(examples)
+        regression = model.stages[-1]
+        if regression.summary.totalIterations >= regression.getMaxIter():
+            raise ArithmeticError(f"the delay model has not converged in {regression.getMaxIter()} iterations")
+        scored = _with_delay_probability(scored, model)
     return scored.select("flight_id", "was_delayed", "delay_probability")
 
 

@@ -10,7 +10,7 @@ from opslake.functions.sql import first_label, literal
 from opslake.operators.dedup import newest
 from opslake.operators.frames import derive, summarize, union_all
 from opslake.operators.history import against_stored, version_changes
-from opslake.operators.joins import lookup
+from opslake.operators.joins import lookup, not_yet_in
 from opslake.operators.keys import assign_keys
 from opslake.runtime import for_each, materialize, measured, together
 from opslake.sinks.lake import Lake, split_by_day
@@ -86,9 +86,9 @@ class WatermarkLoader:
             rows, delivered="count(*)", fresh=f"count_if({is_fresh})", newest="unix_micros(max(updated_at))"
         )
         # Every id met before was either staged or missed on its first day.
-        met = union_all(table.read(before=day).select(key) for table in (self.staged, self.missed)).distinct()
+        met = union_all(table.read(before=day).select(key) for table in (self.staged, self.missed))
         all_late = summarize(rows, [key], updated_at="max(updated_at)").where(f"NOT {is_fresh}")
-        missed, losses = measured(all_late.join(met, key, "left_anti"), ids="count(*)")
+        missed, losses = measured(not_yet_in(all_late, met, key), ids="count(*)")
         together(
             rows.sparkSession,
             lambda: self.staged.rewrite(day, counted.where(is_fresh)),
@@ -135,7 +135,7 @@ def late_parent_retry(spark: SparkSession, data_dir: str, output_root: str | Non
         candidates = pending.read_last()
         if day in offers:
             met = released.read(before=day).unionByName(candidates)
-            arrivals = offers[day].join(met, BOOKINGS.key, "left_anti")
+            arrivals = not_yet_in(offers[day], met, BOOKINGS.key)
             arrivals = arrivals.selectExpr(*BOOKINGS.columns, "extract_date AS arrived_on")
             candidates = candidates.unionByName(arrivals, allowMissingColumns=True)
         with_parents = lookup(lookup(candidates, customers, "customer_id"), flights, "flight_id")
@@ -172,10 +172,11 @@ def surrogate_keys(spark: SparkSession, data_dir: str, output_root: str | None =
     key_map = AppendTable(Lake.open(spark, output_root), "keys/bookings", schema)
     ids = RawZone(spark, data_dir).stored(BOOKINGS).select("booking_id", "extract_date").distinct()
     for day, delivered in split_by_day(ids, key_map.last_load()).items():
-        issued = key_map.read()
-        unknown = delivered.join(issued, "booking_id", "left_anti")
+        unknown = not_yet_in(delivered, key_map.read(), "booking_id")
         new = unknown.selectExpr("booking_id", "bigint(NULL) AS booking_sk", "extract_date AS assigned_on")
-        key_map.write(day, assign_keys(new, "booking_sk", ["booking_id"], issued))
+        keyed, last_key = assign_keys(new, "booking_sk", ["booking_id"], key_map.last_note().get("last_key", 0))
+        key_map.note(day, last_key=last_key)
+        key_map.write(day, keyed)
     return key_map.read()
 
 

@@ -1,5 +1,9 @@
 """From the raw tables to the lake: canonical columns, one row per id and day, bad rows set aside."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import (
@@ -16,14 +20,19 @@ from opslake.entities import (
     ROUTES,
     WIRE_LINEAGE,
     Entity,
+    generations,
 )
+from opslake.functions.sql import literal, literals
 from opslake.operators.canonical import accepted_and_rejected, reject_reasons
-from opslake.operators.frames import summarize, union_all
-from opslake.runtime import materialize, together
+from opslake.operators.frames import per_cell, summarize, union_all
+from opslake.operators.joins import among, lookup
+from opslake.runtime import for_each, materialize, together
 from opslake.sinks.lake import Lake
 from opslake.sources.landing import FileName
 from opslake.sources.raw import RawZone
 
+_DELIVERIES = "audit/deliveries"
+
 
 def ingest_entity(spark: SparkSession, data_dir: str, entity: Entity, output_root: str | None = None) -> DataFrame:
     """Load each id's newest row of each extract date into that date's lake partition.
@@ -32,23 +41,51 @@ def ingest_entity(spark: SparkSession, data_dir: str, entity: Entity, output_roo
     the names of the offending columns, and lineage to ``audit/deliveries/``. A rerun replaces the same
     partitions. Returns the lake and the rejected rows together, as read back.
     """
-    raw, lake = RawZone(spark, data_dir), Lake.open(spark, output_root)
-    rows = materialize(
-        raw.daily(entity).selectExpr(
-            entity.key,
-            "extract_date AS ingestion_date",
-            *entity.columns[1:],
-            f"{reject_reasons(entity)} AS reject_reasons",
-        )
+    return _ingest(RawZone(spark, data_dir), Lake.open(spark, output_root), entity)
+
+
+def ingest_dates(raw: RawZone, lake: Lake, days: Sequence[date] | None = None) -> dict[Entity, DataFrame]:
+    """Do that for all entities, parents first, but only for the given extract dates. No other date is touched."""
+    return {
+        entity: rows
+        for wave in generations()
+        for entity, rows in zip(wave, for_each(lake.spark, wave, lambda entity: _ingest(raw.on(days), lake, entity)))
+    }
+
+
+def ingest_date(raw: RawZone, lake: Lake, day: date | str) -> DataFrame:
+    """Ingest one extract date into a lake, and account for each entity's rows of that date.
+
+    ``new_ids`` counts the loaded ids that no earlier date has, and ``unresolved`` the loaded rows with a parent that
+    is not in the lake by that date. Running a date again replaces its output.
+    """
+    day = date.fromisoformat(str(day))
+    tables, is_today = ingest_dates(raw, lake, [day]), f"ingestion_date = {literal(day)}"
+    rows = union_all(
+        table.selectExpr(f"'{entity.name}' AS entity", f"{entity.key} AS id", "ingestion_date", "reject_reasons")
+        for entity, table in tables.items()
     )
-    valid, invalid = accepted_and_rejected(rows)
-    loaded, rejected, _audit = together(
-        spark,
-        lambda: lake.replace_partitions(entity.name, valid, covering=rows),
-        lambda: lake.replace_partitions(f"rejected/{entity.name}", invalid, covering=rows),
-        lambda: _store_deliveries(lake, _deliveries(raw, entity)),
+    loaded = rows.where("reject_reasons IS NULL")
+    audit = lake.read(_DELIVERIES, "entity string, extract_date date, row_count bigint")
+    counts = [
+        lake.spark.sql(f"SELECT explode(array({literals(entity.name for entity in ENTITIES)})) AS entity"),
+        summarize(audit.where(f"extract_date = {literal(day)}"), ["entity"], rows_read="sum(row_count)"),
+        summarize(rows.where(is_today), ["entity"], rejected="count(reject_reasons)"),
+        summarize(loaded, ["entity"], loaded=f"count_if({is_today})", lake_rows="count(*)"),
+        _new_and_unresolved(tables, loaded, day),
+    ]
+    totals = reduce(lambda left, right: left.join(right, "entity", "left"), counts).fillna(0)
+    return totals.selectExpr(
+        "entity",
+        f"{literal(day)} AS ingestion_date",
+        "rows_read",
+        "rows_read - rejected - loaded AS duplicates",
+        "rejected",
+        "loaded",
+        "new_ids",
+        "unresolved",
+        "lake_rows",
     )
-    return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
 def ingest_airlines(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -105,7 +142,46 @@ def ingest_audit(spark: SparkSession, data_dir: str, output_root: str | None = N
     """Store one audit row per delivered file, and tell whether its lineage fields agree with each other."""
     raw = RawZone(spark, data_dir)
     deliveries = union_all(_deliveries(raw, entity) for entity in ENTITIES)
-    return _store_deliveries(Lake.open(spark, output_root), deliveries)
+    return Lake.open(spark, output_root).replace_partitions(_DELIVERIES, deliveries, by=["entity", "extract_date"])
+
+
+def _ingest(raw: RawZone, lake: Lake, entity: Entity) -> DataFrame:
+    rows = materialize(
+        raw.daily(entity).selectExpr(
+            entity.key,
+            "extract_date AS ingestion_date",
+            *entity.columns[1:],
+            f"{reject_reasons(entity)} AS reject_reasons",
+        )
+    )
+    valid, invalid = accepted_and_rejected(rows)
+    loaded, rejected, _audit = together(
+        lake.spark,
+        lambda: lake.replace_partitions(entity.name, valid, covering=rows),
+        lambda: lake.replace_partitions(f"rejected/{entity.name}", invalid, covering=rows),
+        lambda: lake.write_partitions(_DELIVERIES, _deliveries(raw, entity), by=["entity", "extract_date"]),
+    )
+    return loaded.unionByName(rejected, allowMissingColumns=True)
+
+
+def _new_and_unresolved(tables: dict[Entity, DataFrame], loaded: DataFrame, day: date) -> DataFrame:
+    """Look up the day's own ids and its parents' ids together. The lake's ids are scanned once and not shuffled."""
+
+    def mentions(entity: Entity) -> DataFrame:
+        ids = [(entity.name, entity.key), *((field.parent, field.name) for field in entity.foreign_keys)]
+        cells = [{"of": literal(owner), "id": column, "is_own": str(column == entity.key)} for owner, column in ids]
+        today = tables[entity].where(f"ingestion_date = {literal(day)} AND reject_reasons IS NULL")
+        return per_cell(today, [f"'{entity.name}' AS entity", f"{entity.key} AS record_id"], cells)
+
+    mentioned = union_all(map(mentions, tables))
+    known = loaded.where(f"ingestion_date <= {literal(day)}").withColumnRenamed("entity", "of")
+    first_seen = summarize(among(known, mentioned.select("of", "id")), ["of", "id"], since="min(ingestion_date)")
+    return summarize(
+        lookup(mentioned, first_seen, ["of", "id"]),
+        ["entity"],
+        new_ids=f"count_if(is_own AND since = {literal(day)})",
+        unresolved="count(DISTINCT if(since IS NULL, record_id, NULL))",
+    )
 
 
 def _deliveries(raw: RawZone, entity: Entity) -> DataFrame:
@@ -127,7 +203,3 @@ def _deliveries(raw: RawZone, entity: Entity) -> DataFrame:
         AND {name.extract_date} = extract_date
         AND endswith(batch_id, concat({name.date_digits}, '-', {name.batch_token}))"""
     return files.selectExpr(f"'{entity.name}' AS entity", "*", f"({consistent}) IS TRUE AS lineage_ok")
-
-
-def _store_deliveries(lake: Lake, deliveries: DataFrame) -> DataFrame:
-    return lake.replace_partitions("audit/deliveries", deliveries, by=["entity", "extract_date"])

@@ -21,6 +21,17 @@ from opslake.sources.raw import RawZone
 
 LAKE_FORMATS = {"parquet": {}, "csv": LOSSLESS_CSV}
 
+_LAST_MANIFEST = "_batch_manifest.json"
+
+
+def require_format(output_format: str) -> None:
+    if output_format not in LAKE_FORMATS:
+        raise ValueError(f"unknown lake format {output_format!r}; choose from {', '.join(LAKE_FORMATS)}")
+
+
+def partition_path(lake: Lake, entity: Entity, ingestion_date: date) -> str:
+    return lake.path(entity.name, _partition(ingestion_date))
+
 
 def write_lake(
     lake: Lake, tables: Mapping[Entity, DataFrame], ingestion_date: date, output_format: str = "parquet"
@@ -29,13 +40,12 @@ def write_lake(
 
     An unknown format, or any table that breaks its column contract, is refused before anything is written.
     """
-    if output_format not in LAKE_FORMATS:
-        raise ValueError(f"unknown lake format {output_format!r}; choose from {', '.join(LAKE_FORMATS)}")
+    require_format(output_format)
     aligned = {entity: align(rows, entity) for entity, rows in tables.items()}
     files, row_counts = {}, {}
 
     def write(entity: Entity) -> None:
-        folder = lake.path(entity.name, _partition(ingestion_date))
+        folder = partition_path(lake, entity, ingestion_date)
         rows, observation = measured(aligned[entity], row_count="count(*)")
         overwriting(rows).options(**LAKE_FORMATS[output_format]).save(folder, output_format)
         files[entity.name] = lake.storage.glob(f"{folder}/part-*")
@@ -50,14 +60,24 @@ def write_lake(
         "files": files,
         "row_counts": row_counts,
     }
-    lake.storage.write_json(lake.path("_batch_manifest.json"), manifest)
+    for name in (_dated_manifest(ingestion_date), _LAST_MANIFEST):
+        lake.storage.write_json(lake.path(name), manifest)
     return manifest
 
 
+def read_manifest(lake: Lake, ingestion_date: date) -> dict[str, Any] | None:
+    """The manifest of a date's batch: the one at the lake's root while no other date has been written since."""
+    for name in (_LAST_MANIFEST, _dated_manifest(ingestion_date)):
+        manifest = lake.storage.read_json(lake.path(name))
+        if manifest and manifest["ingestion_date"] == ingestion_date.isoformat():
+            return manifest
+    return None
+
+
 def read_lake(lake: Lake, entity: Entity, ingestion_date: date, output_format: str = "parquet") -> DataFrame:
     """One date's partition under the entity's declared types, without listing any other."""
     reader = lake.spark.read.schema(entity.schema).options(mode="FAILFAST", **LAKE_FORMATS[output_format])
-    return reader.load(lake.path(entity.name, _partition(ingestion_date)), output_format)
+    return reader.load(partition_path(lake, entity, ingestion_date), output_format)
 
 
 def lake_build(
@@ -82,6 +102,10 @@ def _partition(day: date) -> str:
     return f"ingestion_date={day.isoformat()}"
 
 
+def _dated_manifest(day: date) -> str:
+    return f"_manifests/{day.isoformat()}.json"
+
+
 def _profile(rows: DataFrame, entity: Entity, output_format: str) -> DataFrame:
     return rows.selectExpr(
         f"'{entity.name}' AS entity",
@@ -97,7 +121,7 @@ def lake_partition_replace(spark: SparkSession, data_dir: str, output_root: str
     """Load each site's first booking delivery of a day, then replace the days that a site has rerun.
 
     A rerun stands in for the failed batch entirely, so bookings that only the failed batch had disappear.
-    Days without a rerun keep their files, and a day in the lake never goes back to its first delivery.
+    A day is replaced only while the lake lacks the last delivery of one of its sites, be it a rerun or a late site.
     """
     lake = Lake.open(spark, output_root)
     site_day, delivery = ["ingestion_date", "site"], ["ingestion_timestamp", "batch_id"]
@@ -116,8 +140,9 @@ def lake_partition_replace(spark: SparkSession, data_dir: str, output_root: str
     new = deliveries.where(f"string(ingestion_date) NOT IN ({loaded_days})") if loaded_days else deliveries
     lake.write_partitions(BOOKINGS.name, among(bookings, new.selectExpr(*site_day, "earliest.*")))
 
-    rerun_days = deliveries.where("earliest != latest").select("ingestion_date")
-    replacements = among(deliveries, rerun_days).selectExpr(*site_day, "latest.*")
+    wanted = deliveries.selectExpr(*site_day, "latest.*")
+    outdated = wanted.join(lake.read(BOOKINGS.name, wanted.schema).distinct(), wanted.columns, "left_anti")
+    replacements = among(wanted, outdated.select("ingestion_date"))
     final = lake.replace_partitions(BOOKINGS.name, among(bookings, replacements))
     return final.selectExpr(*site_day, "booking_id", "batch_id", "booking_status", "fare_amount")
 

@@ -1,18 +1,33 @@
 """Consuming a landing zone: which files are extracts, what they hold, and loading them into the lake."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import BAGGAGE, BY_NAME, CUSTOMERS, ENTITIES, FEEDBACK, PAYMENTS, Entity
-from opslake.functions.sql import literals
+from opslake.functions.sql import literals, one_of
 from opslake.functions.text_formats import is_json_string
-from opslake.operators.canonical import accepted_and_rejected
+from opslake.operators.canonical import accepted_and_rejected, from_wire, reject_reasons
 from opslake.operators.dedup import newest
-from opslake.operators.frames import derive, no_rows, per_cell, summarize, union_all, where_computed
-from opslake.operators.joins import among
+from opslake.operators.frames import derive, no_rows, per_cell, summarize, union_all
+from opslake.operators.joins import among, broadcast_if_small
 from opslake.operators.ordering import with_position
-from opslake.runtime import for_each, materialize, together
+from opslake.runtime import for_each, materialize, measured, stage, together
 from opslake.sinks.lake import Lake
-from opslake.sources.landing import classify_files, extract_files, extract_texts
+from opslake.sources.extracts import parquet_schema
+from opslake.sources.files import with_text
+from opslake.sources.foreign_parquet import parquet_records
+from opslake.sources.landing import (
+    classify_files,
+    extract_files,
+    extract_parts,
+    extract_texts,
+    misfiled,
+    of_days,
+    of_entity,
+    scan_landing_zone,
+)
 from opslake.sources.raw import RawZone
 from opslake.sources.records import (
     IS_REFUSED,
@@ -29,11 +44,14 @@ from opslake.sources.records import (
 # Files that agree in these columns are deliveries of the same extract; the last to land is the one to load.
 _EXTRACT = ["site", "entity", "extract_date"]
 _LANDING_ORDER = ["landed_at", "file_path"]
+# Of the verdicts on an extract's parts, the one that comes last here is that of the whole.
+_VERDICTS = ("empty", "ok", "count_mismatch", "unreadable")
+_OUTCOME_SCHEMA = "file_path string, landed_at timestamp, verdict string, record_no int, reject_reasons string"
 
 
 def discover_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog the extract files of the landing zone from their paths, numbered in path order."""
-    files = extract_files(RawZone(spark, data_dir).landing_files().select("file_path", "size_bytes"))
+    files = extract_files(RawZone(spark, data_dir).landing_files().drop("file_text", "landed_at"))
     return with_position(files, "file_no", [], ["file_path"]).selectExpr(
         "file_path",
         "file_no",
@@ -106,13 +124,17 @@ def envelope_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each settlement envelope's declared count and file name against its transactions."""
     envelopes = open_files(extract_texts(RawZone(spark, data_dir).landing_files(), PAYMENTS))
     is_foreign = "try_variant_get(payment, '$.file_name', 'string') IS DISTINCT FROM file_name"
-    return envelopes.selectExpr(
-        "file_path",
-        "verdict",
-        "if(objects IS NULL, NULL, declared_count) AS declared_count",
-        "bigint(array_size(objects)) AS actual_count",
-        f"bigint(array_size(filter(objects, payment -> {is_json_string('payment', '$.amount')}))) AS text_amounts",
-        f"bigint(array_size(filter(objects, payment -> {is_foreign}))) AS foreign_records",
+    counts = {
+        "declared_count": "declared_count",
+        "actual_count": "array_size(objects)",
+        "text_amounts": f"array_size(filter(objects, payment -> {is_json_string('payment', '$.amount')}))",
+        "foreign_records": f"array_size(filter(objects, payment -> {is_foreign}))",
+    }
+    return summarize(
+        derive(envelopes, **counts),
+        ["file_path"],
+        verdict=f"max_by(verdict, array_position(array({literals(_VERDICTS)}), verdict))",
+        **{name: f"if(any(verdict = 'unreadable'), NULL, sum({name}))" for name in counts},
     )
 
 
@@ -148,89 +170,120 @@ def landing_ingest(spark: SparkSession, data_dir: str, output_root: str | None =
     return ingest_landing(RawZone(spark, data_dir).landing_files(), Lake.open(spark, output_root))
 
 
-def ingest_landing(listing: DataFrame, lake: Lake) -> DataFrame:
-    """Load the last delivery of every text extract in a listing.
+def ingest_landing(listing: DataFrame, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+    """Load the last delivery of every text extract in a listing, of the given extract dates or of all.
 
-    An unreadable file, or an envelope with a wrong count, is refused whole. Malformed lines and invalid
-    records are quarantined. Of the valid records, each id's newest of the day is loaded. The lake gets
+    An unreadable extract, or an envelope with a wrong count, is refused whole, with all its parts. Malformed lines
+    and invalid records are quarantined. Of the valid records, each id's newest of the day is loaded. The lake gets
     ``<entity>/``, ``rejected/records/<entity>/``, ``rejected/refused_files/``, ``rejected/misfiled/`` and
-    ``audit/files/``; a rerun replaces the same partitions.
+    ``audit/files/``; a rerun replaces the same partitions. Returns the counts per entity and day.
     """
+    return _ingest(listing, extract_texts(of_days(listing, days)), lake, days)
+
+
+def ingest_landing_folder(landing_root: str, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+    """The same for a real folder, and so for Parquet extracts too. Only the files to be loaded are opened."""
+    scanned = scan_landing_zone(lake.spark, landing_root)
+    return _ingest(scanned, extract_parts(of_days(scanned, days)), lake, days)
+
+
+def _ingest(listing: DataFrame, parts: DataFrame, lake: Lake, days: Sequence[date] | None) -> DataFrame:
     spark, day = lake.spark, ["entity", "extract_date"]
-    records, _misfiled = together(spark, lambda: _stage_records(listing), lambda: _store_misfiled(listing, lake))
-    files = materialize(
-        summarize(
-            records,
-            [*_EXTRACT, "file_path", "batch_token"],
-            landed_at="max(landed_at)",
-            refusal=f"max(verdict) FILTER (WHERE {IS_REFUSED})",
-            records_read=f"count(record_no) FILTER (WHERE NOT {IS_REFUSED})",
-        )
-    )
-    entities = [BY_NAME[row.entity] for row in files.select("entity").distinct().collect()]
-    outcomes = for_each(spark, entities, lambda entity: _load_records(lake, entity, records, files))
-    loaded = union_all(
-        [no_rows(spark, "entity string, extract_date date, updated_at timestamp"), *(rows for rows, _ in outcomes)]
+    checked, _misfiled = together(spark, lambda: _check_last_deliveries(parts), lambda: _store_misfiled(listing, lake))
+    nothing = no_rows(spark, _OUTCOME_SCHEMA)
+    files = summarize(
+        union_all([nothing, *(rows.select(nothing.columns) for rows in checked.values())]),
+        ["file_path"],
+        landed_at="max(landed_at)",
+        refusal=f"max(verdict) FILTER (WHERE {IS_REFUSED})",
+        records_read="count(record_no)",
+        quarantined="count(record_no) FILTER (WHERE reject_reasons IS NOT NULL)",
     )
-    quarantined = union_all([no_rows(spark, "file_path string"), *(rows for _, rows in outcomes)])
+    files, observation = measured(files, spoiled="count_if(refusal IS NOT NULL AND records_read > 0)")
+    counts = [f"if(refusal IS NULL, {count}, 0) AS {count}" for count in ("records_read", "quarantined")]
+    lineage = [*_EXTRACT, "file_path", "batch_token", "landed_at"]
+    files = materialize(classify_files(files).selectExpr(*lineage, "refusal", *counts))
 
-    counted = files.join(summarize(quarantined, ["file_path"], quarantined="count(*)"), "file_path", "left")
     refused = files.where("refusal IS NOT NULL").selectExpr(*day, "file_path", "refusal AS reason")
-    audit, _refused = together(
+    if observation.get["spoiled"]:
+        paths = broadcast_if_small(refused.select("file_path"))
+        checked = {entity: rows.join(paths, "file_path", "left_anti") for entity, rows in checked.items()}
+    stored, audit, _refused = together(
         spark,
-        lambda: lake.replace_partitions("audit/files", counted.fillna(0), day),
+        lambda: for_each(spark, checked, lambda entity: _load_records(lake, entity, checked[entity], files)),
+        lambda: lake.replace_partitions("audit/files", files, day),
         lambda: lake.replace_partitions("rejected/refused_files", refused, day, covering=files),
     )
+    is_asked = "true" if days is None else one_of("extract_date", days or [None])
+    loaded = union_all([no_rows(spark, "entity string, extract_date date, updated_at timestamp"), *stored])
     read = summarize(
-        audit,
+        audit.where(is_asked),
         day,
         file_count="count(*)",
         refused_files="count(refusal)",
         records_read="sum(records_read)",
         quarantined="sum(quarantined)",
     )
-    in_lake = summarize(loaded, day, loaded="count(*)", max_updated_at="max(updated_at)")
+    in_lake = summarize(loaded.where(is_asked), day, loaded="count(*)", max_updated_at="max(updated_at)")
     totals = read.join(in_lake, day, "left").fillna(0)
     return totals.selectExpr(
         *read.columns, "records_read - quarantined - loaded AS duplicates", "loaded", "max_updated_at"
     )
 
 
-def _stage_records(listing: DataFrame) -> DataFrame:
-    """Parse the last delivery of each extract once, into a scratch table that is partitioned by entity."""
-    texts = extract_texts(listing)
-    winners = newest(texts, _EXTRACT, _LANDING_ORDER).select("file_path")
-    records = split_records(open_files(among(texts, winners)))
-    return Lake.open(listing.sparkSession).replace_table("records", records, by=["entity"])
+def _check_last_deliveries(parts: DataFrame) -> dict[Entity, DataFrame]:
+    """Parse the last delivery of each extract once, and store each entity's judged records."""
+    scratch = Lake.open(parts.sparkSession)
+    winners = newest(parts, _EXTRACT, _LANDING_ORDER).select("file_path")
+    chosen = scratch.replace_table("chosen", among(parts, winners), by=["entity"])
+    entities = [BY_NAME[name] for name in scratch.partitions("chosen", "entity")]
+    judged = for_each(scratch.spark, entities, lambda entity: stage(_checked(of_entity(chosen, entity), entity)))
+    return dict(zip(entities, judged))
+
+
+def _checked(files: DataFrame, entity: Entity) -> DataFrame:
+    """The rows of ``as_checked`` with their file's verdict, and one without a ``record_no`` if a file has no others."""
+    of_file = ["landed_at", "verdict"]
+    if "file_text" in files.columns:
+        return as_checked(split_records(open_files(files)), entity, of_file)
+    if entity.wire_form != "parquet":
+        return _checked(with_text(files), entity)
+    dated = files.selectExpr("path", "file_path", "landed_at", "extract_date AS ingestion_date")
+    records = from_wire(parquet_records(dated, parquet_schema(entity)).select("*", "record.*"), entity)
+    return derive(records, reject_reasons=reject_reasons(entity)).selectExpr(
+        "ingestion_date",
+        "file_path",
+        "record_no",
+        *of_file,
+        *entity.columns,
+        "reject_reasons",
+        "if(reject_reasons IS NULL, NULL, to_json(record)) AS record_text",
+    )
 
 
-def _load_records(lake: Lake, entity: Entity, records: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write one entity's records to the lake and the quarantine; return what is to be counted in each."""
-    own = f"entity = '{entity.name}'"
-    usable = records.where(f"{own} AND record_no IS NOT NULL AND NOT {IS_REFUSED}")
-    valid, invalid = accepted_and_rejected(materialize(as_checked(usable, entity)))
+def _load_records(lake: Lake, entity: Entity, checked: DataFrame, files: DataFrame) -> DataFrame:
+    """Write one entity's records to the lake and the quarantine; return what is to be counted in the lake."""
+    valid, invalid = accepted_and_rejected(checked.where("record_no IS NOT NULL").drop("landed_at", "verdict"))
     latest = newest(valid, ["ingestion_date", entity.key], ["updated_at", "file_path", "record_no"])
     accepted, refused = latest.selectExpr("ingestion_date", *entity.columns), invalid.drop(*entity.columns)
-    days = files.where(own).selectExpr("extract_date AS ingestion_date")
-    loaded, quarantined = together(
+    days = files.where(f"entity = '{entity.name}'").selectExpr("extract_date AS ingestion_date")
+    loaded, _quarantined = together(
         lake.spark,
         lambda: lake.replace_partitions(entity.name, accepted, covering=days),
         lambda: lake.replace_partitions(f"rejected/records/{entity.name}", refused, covering=days),
     )
-    return (
-        loaded.selectExpr(f"'{entity.name}' AS entity", "ingestion_date AS extract_date", "updated_at"),
-        quarantined.select("file_path"),
-    )
+    return loaded.selectExpr(f"'{entity.name}' AS entity", "ingestion_date AS extract_date", "updated_at")
 
 
 def _store_misfiled(listing: DataFrame, lake: Lake) -> DataFrame:
-    misfiled = where_computed(classify_files(listing), "reason IS NOT NULL")
-    return lake.replace_table("rejected/misfiled", misfiled.select("file_path", "reason", "landed_at", "size_bytes"))
+    files = misfiled(listing).select("file_path", "reason", "landed_at", "size_bytes")
+    return lake.replace_table("rejected/misfiled", files)
 
 
 def _readable_records(raw: RawZone, lake: Lake, entity: Entity) -> DataFrame:
     """The records of an entity's JSON documents. Unreadable ones are listed in ``rejected/unreadable/``."""
-    records = materialize(split_records(open_files(extract_texts(raw.landing_files(), entity))).drop("record_text"))
-    unreadable = records.where("verdict = 'unreadable'").selectExpr("file_path", "landed_at", "size_bytes")
+    records = split_records(open_files(extract_texts(raw.landing_files(), entity)))
+    records = materialize(records.drop("record_text", "json_record"))
+    unreadable = records.where("verdict = 'unreadable'").selectExpr("file_path", "part", "landed_at", "size_bytes")
     lake.replace_table(f"rejected/unreadable/{entity.name}", unreadable)
     return records.where("record_no IS NOT NULL")

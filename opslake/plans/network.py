@@ -1,5 +1,7 @@
 """Seats, loads and the route network."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import AIRCRAFT, AIRLINES, AIRPORTS, BOOKINGS, FLIGHTS, ROUTES
@@ -46,10 +48,13 @@ def seat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return seats.selectExpr(*ordinals.columns, "seat_number", "coalesce(claims, 0) AS claims", "earliest.booking_id")
 
 
-def route_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which airports the routes connect, in how few legs, and the shortest distance with that many."""
+def route_reachability(spark: SparkSession, data_dir: str, origins: Sequence[int] | None = None) -> DataFrame:
+    """Find which airports the routes connect, in how few legs, and the shortest distance with that many.
+
+    The result has a row per connected pair, so on a large network name the ``origins`` that matter.
+    """
     legs = RawZone(spark, data_dir).clean(ROUTES).select("origin_airport_id", "dest_airport_id", "distance_km")
-    return fewest_legs(legs).toDF("origin_airport_id", "dest_airport_id", "min_legs", "distance_km")
+    return fewest_legs(legs, origins).toDF("origin_airport_id", "dest_airport_id", "min_legs", "distance_km")
 
 
 def return_route_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,7 @@ def _judged(rows: DataFrame) -> DataFrame:
 
 def _store_rejected(lake: Lake, table: str, judged: DataFrame) -> DataFrame:
     rejected = judged.where("reasons IS NOT NULL").selectExpr("sent.*", *LINEAGE, "reasons")
-    return lake.replace_table(table, rejected, by=["extract_date"])
+    return lake.replace_table(table, rejected.distinct(), by=["extract_date"])
 
 
 def duplicate_emails(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

@@ -1,89 +1,114 @@
 """From the landing zone to the raw tables that all other jobs read.
 
-Values are not judged here: records are kept as they were sent, copies and reruns included. Malformed
-lines and unreadable files hold no records; the landing jobs report them.
+Values are not judged here: records are kept as they were sent, copies and reruns included. Malformed lines and
+unreadable files hold no records, and are listed in ``rejected/skipped/``.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from opslake.entities import ENTITIES, WIRE_LINEAGE, Entity, Field
+from opslake.entities import ENTITIES, FLIGHTS, WIRE_LINEAGE, Entity, Field
 from opslake.functions.readings import TIME
-from opslake.operators.frames import derive, summarize, union_all
-from opslake.runtime import for_each, materialize, stage
+from opslake.operators.frames import as_struct, derive, no_rows, summarize, union_all
+from opslake.runtime import for_each, materialize, stage, together
 from opslake.sinks.lake import Lake
+from opslake.sources.extracts import parquet_schema
 from opslake.sources.foreign_parquet import parquet_records
-from opslake.sources.landing import extract_files, extract_texts, list_landing_zone, read_manifests, scan_files
-from opslake.sources.raw import RawZone, undeclared_fields
-from opslake.sources.records import field_text, file_records
-
-_FOLDER_DATE = r"try_cast(regexp_extract(file_path, r'/extract_date=(\d{4}-\d\d-\d\d)/', 1) AS date)"
-_TEXT_ENTITIES = [entity for entity in ENTITIES if entity.wire_form != "parquet"]
-_PARQUET_ENTITIES = [entity for entity in ENTITIES if entity.wire_form == "parquet"]
+from opslake.sources.landing import (
+    FOLDER_DATE,
+    extract_parts,
+    extract_texts,
+    of_days,
+    of_entity,
+    read_manifests,
+    scan_landing_zone,
+    with_extract_texts,
+)
+from opslake.sources.raw import RESCHEDULES_TABLE, RawZone, stored_schema, undeclared_fields
+from opslake.sources.records import field_text, open_files, split_records
+
+_PLACE = ["extract_date", "file_path", "part", "record_no"]
 
 
 def landing_to_raw(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Turn the extracts that exist only as text into raw table partitions, and count each day's rows."""
-    tables = _store_texts(RawZone(spark, data_dir).landing_files(), Lake.open(spark, output_root))
-    return _volumes(dict(zip(_TEXT_ENTITIES, tables)))
+    """Turn the extracts that exist only as text into a complete raw zone, and count each day's rows."""
+    raw = RawZone(spark, data_dir)
+    return _fill(Lake.open(spark, output_root), raw.landing_files(), raw.manifests())
 
 
-def build_raw_zone(spark: SparkSession, landing_root: str, raw_root: str) -> DataFrame:
+def build_raw_zone(
+    spark: SparkSession, landing_root: str, raw_root: str, days: Sequence[date] | None = None
+) -> DataFrame:
     """Build all raw tables, the listing and the manifests from a real landing folder; count each day's rows.
 
-    The extract dates found in the folder replace the same dates in the tables, and all other dates stay.
+    The extract dates found in the folder, or only the given ``days``, replace the same dates in the tables, and all
+    other dates stay.
     """
-    zone = Lake.open(spark, raw_root)
-    listing = stage(list_landing_zone(spark, landing_root))
-    zone.write_partitions("landing_files.parquet", derive(listing, folder_date=_FOLDER_DATE), by=["folder_date"])
-
-    # Sites may keep their folders at different depths below the root; each depth is one search pattern.
-    depths = extract_files(listing).selectExpr(_depth_below(zone.storage.qualified(landing_root))).distinct().collect()
-    manifests = read_manifests(spark, [landing_root.rstrip("/") + "/*" * depth for (depth,) in depths])
-    zone.write_partitions("extract_manifests.parquet", manifests, by=["extract_date"])
-
-    typed = for_each(spark, _PARQUET_ENTITIES, lambda entity: _store_parquet(zone, entity, landing_root))
-    return _volumes(dict(zip([*_TEXT_ENTITIES, *_PARQUET_ENTITIES], [*_store_texts(listing, zone), *typed])))
+    scanned = of_days(scan_landing_zone(spark, landing_root), days)
+    listing, manifests = together(
+        spark, lambda: stage(with_extract_texts(scanned)), lambda: stage(read_manifests(scanned))
+    )
+    return _fill(Lake.open(spark, raw_root), listing, manifests, extract_parts(scanned))
 
 
-def _depth_below(root: str) -> str:
-    """SQL for the number of folders between ``root`` and an extract's system folder."""
-    return f"regexp_count(file_path, '/') - {root.rstrip('/').count('/') + 3}"
+def _fill(zone: Lake, listing: DataFrame, manifests: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Write every table, even if it gets no rows, so that any job can run on the zone."""
+    spark = zone.spark
+    texts = Lake.open(spark).replace_table("texts", extract_texts(listing), by=["entity"])
 
+    def store(entity: Entity) -> DataFrame:
+        if entity.wire_form == "parquet" and files is not None:
+            return _store(zone, entity, _parquet_rows(of_entity(files, entity), entity))
+        return _store(zone, entity, _text_rows(of_entity(texts, entity), entity))
+
+    is_readable = "extract_date IS NOT NULL"
+    dated_listing, no_reschedules = derive(listing, folder_date=FOLDER_DATE), no_rows(spark, stored_schema(FLIGHTS))
+    tables, *_others = together(
+        spark,
+        lambda: for_each(spark, ENTITIES, store),
+        lambda: zone.write_partitions("landing_files.parquet", dated_listing, by=["folder_date"]),
+        lambda: zone.write_partitions("extract_manifests.parquet", manifests.where(is_readable), by=["extract_date"]),
+        lambda: zone.replace_table("rejected/manifests", manifests.where(f"NOT {is_readable}").select("manifest_path")),
+        lambda: zone.write_partitions(f"{RESCHEDULES_TABLE}.parquet", no_reschedules, by=["extract_date"]),
+    )
+    return _volumes(dict(zip(ENTITIES, tables)))
 
-def _store_texts(listing: DataFrame, zone: Lake) -> list[DataFrame]:
-    parsed = file_records(extract_texts(listing)).selectExpr("extract_date", "field_names", "field_values", "entity")
-    records = Lake.open(zone.spark).replace_table("records", parsed, by=["entity"])
 
+def _text_rows(files: DataFrame, entity: Entity) -> DataFrame:
     def stored_value(field: Field) -> str:
         text = field_text(field.wire)
         return text if field.reading.stored_type == "string" else field.reading.from_text(text)
 
-    def store(entity: Entity) -> DataFrame:
-        rows = records.where(f"entity = '{entity.name}' AND field_values IS NOT NULL").selectExpr(
-            *(f"{stored_value(field)} AS {field.stored}" for field in (*entity.fields, *undeclared_fields(entity))),
-            *(f"{field_text(name)} AS {name}" for name in WIRE_LINEAGE),
-            "extract_date",
-        )
-        return _store(zone, entity, rows)
-
-    return for_each(zone.spark, _TEXT_ENTITIES, store)
+    return split_records(open_files(files)).selectExpr(
+        *(f"{stored_value(field)} AS {field.stored}" for field in (*entity.fields, *undeclared_fields(entity))),
+        *(f"{field_text(name)} AS {name}" for name in WIRE_LINEAGE),
+        *_PLACE,
+        "if(malformed, 'malformed', verdict) AS verdict",
+        "if(malformed, record_text, NULL) AS record_text",
+    )
 
 
-def _store_parquet(zone: Lake, entity: Entity, landing_root: str) -> DataFrame:
-    files = extract_files(scan_files(zone.spark, landing_root, "*.parquet")).where(f"entity = '{entity.name}'")
-    stored_names = {field.wire: field.stored for field in entity.fields}
-    return _store(zone, entity, parquet_records(files, entity).withColumnsRenamed(stored_names))
+def _parquet_rows(files: DataFrame, entity: Entity) -> DataFrame:
+    records = parquet_records(files.select("path", "extract_date", "file_path", "part"), parquet_schema(entity))
+    rows = records.selectExpr("record.*", *_PLACE, "verdict", "string(NULL) AS record_text")
+    return rows.withColumnsRenamed({field.wire: field.stored for field in entity.fields})
 
 
 def _store(zone: Lake, entity: Entity, rows: DataFrame) -> DataFrame:
     """Write the rows to the raw table, but set aside those without the id and lineage that all jobs rely on."""
     timed = materialize(derive(rows, ingestion_timestamp=TIME.from_text("ingestion_timestamp")))
     traceable = " AND ".join(f"{column} IS NOT NULL" for column in (entity.stored_key, *WIRE_LINEAGE))
-    targets = {f"{entity.table}.parquet": traceable, f"rejected/untraceable/{entity.name}": f"NOT ({traceable})"}
-    stored, _set_aside = for_each(
-        zone.spark,
-        targets,
-        lambda table: zone.replace_partitions(table, timed.where(targets[table]), ["extract_date"], covering=timed),
+    is_skipped = "verdict IN ('unreadable', 'malformed')"
+    records = timed.where(f"record_no IS NOT NULL AND NOT {is_skipped}").select(as_struct(stored_schema(entity)).names)
+    targets = {
+        f"{entity.table}.parquet": records.where(traceable),
+        f"rejected/untraceable/{entity.name}": records.where(f"NOT ({traceable})"),
+        f"rejected/skipped/{entity.name}": timed.where(is_skipped).select(*_PLACE, "verdict", "record_text"),
+    }
+    stored, *_set_aside = for_each(
+        zone.spark, targets, lambda table: zone.replace_partitions(table, targets[table], ["extract_date"], timed)
     )
     return stored
 

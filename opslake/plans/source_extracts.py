@@ -16,7 +16,7 @@ from opslake.operators.ordering import with_position
 from opslake.runtime import for_each
 from opslake.sinks.extracts import RECORDS_PER_DOCUMENT, Batch, pack_envelopes, write_documents, write_extract
 from opslake.sinks.lake import Lake
-from opslake.sources.extracts import envelope_schema, read_extract
+from opslake.sources.extracts import envelope_schema, read_declared
 from opslake.sources.landing import SYSTEM_MANIFEST, due_at
 from opslake.sources.raw import RawZone
 
@@ -250,4 +250,4 @@ def _land_batch(
 
 def _read_back(landing: Lake, entity: Entity, days: Sequence[date]) -> DataFrame:
     paths = [landing.path(Batch(DEFAULT_SITE, day).file_path(entity)) for day in days]
-    return from_wire(read_extract(landing.spark, *paths), entity)
+    return from_wire(read_declared(landing.spark, *paths), entity)

@@ -4,28 +4,28 @@ Executors write to staging tables side by side. One transaction then moves all s
 tables, so a dashboard sees either the previous warehouse or the new one.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslake.runtime import runs_in_one_process, shared_folder
+from opslake.operators.frames import derive
+from opslake.operators.history import RETRACTED
+from opslake.runtime import materialize, runs_in_one_process, shared_folder
 from opslake.sinks.lake import Lake
 
 URL_SETTING = "spark.opslake.serving.url"
-MAX_CONNECTIONS_PER_TABLE = 8
-
-RETRACTED = "is_retracted"
+CONNECTIONS_SETTING = "spark.opslake.serving.connectionsPerTable"
+DEFAULT_CONNECTIONS = 8
+# The longest text, in UTF-16 units, that every supported database takes in a column it can compare.
+MAX_TEXT_LENGTH = 32_672
 
 _LOG = "publish_log"
-_LOG_COLUMNS = {
-    "table_name": "VARCHAR(128) PRIMARY KEY",
-    "published_load": "VARCHAR(32)",
-    "staged_rows": "BIGINT",
-    "row_count": "BIGINT",
-}
+_LOG_COLUMNS = """
+    table_name VARCHAR(128), published_load VARCHAR(32), staged_rows BIGINT, added_rows BIGINT, removed_rows BIGINT,
+    PRIMARY KEY (table_name, published_load)"""
 _SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -33,27 +33,30 @@ _SQL_TYPES = {
     "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp": "TIMESTAMP",
-    "string": "VARCHAR(32672)",
+    "string": f"VARCHAR({MAX_TEXT_LENGTH})",
 }
 
 
 @dataclass(frozen=True)
 class Publication:
-    """Rows bound for a serving table, as of the warehouse load named ``load``.
+    """Changes bound for a serving table, as of the warehouse load named ``load``.
 
-    With a ``key`` they are changes: each replaces the row with its key, or only deletes that row if it is
-    marked ``is_retracted``. Without one they replace the whole table.
+    Each replaces the row with its ``key``, or only deletes that row if it is marked ``is_retracted``.
     """
 
     table: str
     rows: DataFrame
     load: str
-    key: str | None = None
+    key: Sequence[str]
 
     @property
     def staging_table(self) -> str:
         return f"staging_{self.table}"
 
+    @property
+    def quoted_key(self) -> str:
+        return ", ".join(f'"{column}"' for column in self.key)
+
     def column_types(self) -> dict[str, str]:
         return {f'"{name}"': _SQL_TYPES[kind] for name, kind in self.rows.dtypes if name != RETRACTED}
 
@@ -81,16 +84,19 @@ class ServingDatabase:
 
     def published_loads(self) -> dict[str, str]:
         """For each serving table, the warehouse load that it reflects."""
-        loads = {}
         with self._transaction() as connection:
-            if _has_table(connection, _LOG):
-                found = connection.createStatement().executeQuery(f"SELECT table_name, published_load FROM {_LOG}")
-                while found.next():
-                    loads[found.getString(1)] = found.getString(2)
-        return loads
+            query = f"SELECT table_name, MAX(published_load) FROM {_LOG} GROUP BY table_name"
+            return dict(_select(connection, query)) if _has_table(connection, _LOG) else {}
 
     def stage(self, publication: Publication) -> None:
-        writer = publication.rows.write.options(numPartitions=MAX_CONNECTIONS_PER_TABLE, batchsize=10_000)
+        """Fill the staging table. A text that the database would cut short is an error."""
+        texts = [name for name, kind in publication.rows.dtypes if kind == "string"]
+        # The rows are stored first, so that the few connections do not also limit the tasks that compute them.
+        rows = materialize(derive(publication.rows, **{name: _whole_text(publication.table, name) for name in texts}))
+        connections = self.spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))
+        writer = rows.write.options(numPartitions=connections, batchsize=10_000)
+        if text_keys := [f"{name} {_SQL_TYPES['string']}" for name in texts if name in publication.key]:
+            writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
         writer.jdbc(self.url, publication.staging_table, "overwrite", dict(self.properties))
 
     def promote(self, publications: Iterable[Publication]) -> None:
@@ -98,19 +104,24 @@ class ServingDatabase:
         with self._transaction() as connection:
             _create_if_absent(connection, _LOG, _LOG_COLUMNS)
             for publication in publications:
-                columns = publication.column_types()
-                if publication.key:
-                    columns[f'"{publication.key}"'] += " PRIMARY KEY"
-                _create_if_absent(connection, publication.table, columns)
-                for statement in _promotion(publication):
-                    connection.createStatement().executeUpdate(statement)
+                _promote(connection, publication)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
 
-    def read_log(self) -> DataFrame:
-        """One row per serving table: its load, the rows last staged for it and the rows it holds."""
-        return self.read(_LOG).toDF(*_LOG_COLUMNS)
+    def report(self, measures: Mapping[str, str | None]) -> DataFrame:
+        """For each named table, as the database counts it: its rows, its last log entry and the sum of its measure."""
+        rows = []
+        with self._transaction() as connection:
+            for table, measure in measures.items():
+                value = f'"{measure}"' if measure else "NULL"
+                totals = f"SELECT COUNT(*), SUM(CAST({value} AS DOUBLE PRECISION)) FROM {table}"
+                entries = f"SELECT added_rows, removed_rows, staged_rows FROM {_LOG} WHERE table_name = '{table}'"
+                ((row_count, total),) = _select(connection, totals)
+                (last_entry,) = _select(connection, f"{entries} ORDER BY published_load DESC FETCH FIRST ROW ONLY")
+                rows.append((table, row_count, *last_entry, (total or 0.0) if measure else None))
+        counts = "row_count long, added_rows long, removed_rows long, staged_rows long"
+        return self.spark.createDataFrame(rows, f"table_name string, {counts}, control_total double")
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -130,22 +141,37 @@ class ServingDatabase:
             connection.close()
 
 
-def _promotion(publication: Publication) -> list[str]:
+def _whole_text(table: str, column: str) -> str:
+    is_too_long = f"octet_length(encode({column}, 'UTF-16BE')) > {2 * MAX_TEXT_LENGTH}"
+    return f"if({is_too_long}, raise_error('a text in {table}.{column} is too long for the database'), {column})"
+
+
+def _promote(connection: Any, publication: Publication) -> None:
     table, staging, types = publication.table, publication.staging_table, publication.column_types()
-    delete = f"DELETE FROM {table}"
+    execute = connection.createStatement().executeLargeUpdate
+    definitions = ", ".join(f"{column} {kind}" for column, kind in types.items())
+    _create_if_absent(connection, table, f"{definitions}, PRIMARY KEY ({publication.quoted_key})")
+    execute(f"CREATE INDEX {staging}_key ON {staging} ({publication.quoted_key})")
+
+    same_key = " AND ".join(f'{staging}."{column}" = {table}."{column}"' for column in publication.key)
+    removed, replaced = (
+        execute(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key} AND {kind})")
+        for kind in (f'"{RETRACTED}"', f'NOT "{RETRACTED}"')
+    )
     # A task that is retried after its commit stages its rows twice, hence DISTINCT.
     values = ", ".join(f"CAST({column} AS {kind})" for column, kind in types.items())
-    insert = f"INSERT INTO {table} ({', '.join(types)}) SELECT DISTINCT {values} FROM {staging}"
-    if publication.key:
-        delete += f' WHERE "{publication.key}" IN (SELECT "{publication.key}" FROM {staging})'
-        insert += f' WHERE NOT "{RETRACTED}"'
-    counts = f"(SELECT COUNT(*) FROM {staging}), (SELECT COUNT(*) FROM {table})"
-    return [
-        delete,
-        insert,
-        f"DELETE FROM {_LOG} WHERE table_name = '{table}'",
-        f"INSERT INTO {_LOG} VALUES ('{table}', '{publication.load}', {counts})",
-    ]
+    upserts = f'SELECT DISTINCT {values} FROM {staging} WHERE NOT "{RETRACTED}"'
+    inserted = execute(f"INSERT INTO {table} ({', '.join(types)}) {upserts}")
+    counts = f"{inserted + removed}, {inserted - replaced}, {removed}"
+    execute(f"INSERT INTO {_LOG} VALUES ('{table}', '{publication.load}', {counts})")
+
+
+def _select(connection: Any, query: str) -> list[tuple]:
+    found, rows = connection.createStatement().executeQuery(query), []
+    width = found.getMetaData().getColumnCount()
+    while found.next():
+        rows.append(tuple(found.getObject(column + 1) for column in range(width)))
+    return rows
 
 
 def _has_table(connection: Any, table: str) -> bool:
@@ -158,7 +184,6 @@ def _has_table(connection: Any, table: str) -> bool:
         found.close()
 
 
-def _create_if_absent(connection: Any, table: str, columns: Mapping[str, str]) -> None:
+def _create_if_absent(connection: Any, table: str, definitions: str) -> None:
     if not _has_table(connection, table):
-        definitions = ", ".join(f"{column} {kind}" for column, kind in columns.items())
         connection.createStatement().executeUpdate(f"CREATE TABLE {table} ({definitions})")

@@ -6,17 +6,19 @@ that is repeated is skipped. Nothing stored earlier is rewritten. A table has on
 
 from collections.abc import Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from opslake.operators.dedup import newest
-from opslake.operators.frames import as_struct, no_rows
+from opslake.operators.frames import as_struct, no_rows, summarize
 from opslake.operators.joins import among
+from opslake.runtime import materialize, measured
 from opslake.sinks.lake import Lake, overwriting
 
-# A load is named after its extract date or its micro-batch number.
-Load = date | int
+# A load is named after its extract date or its micro-batch number, unless it comes with a name.
+Load = date | int | str
 
 LOADS_BETWEEN_SNAPSHOTS = 30
 
@@ -25,7 +27,7 @@ _SNAPSHOT = ".snapshot"
 
 def load_name(load: Load) -> str:
     """A name that sorts in the order of the loads."""
-    return load.isoformat() if isinstance(load, date) else f"{load:012d}"
+    return f"{load:012d}" if isinstance(load, int) else str(load)
 
 
 class LoadedTable:
@@ -56,6 +58,18 @@ class LoadedTable:
         """Store ``rows`` in place of any earlier attempt at this load, for jobs that keep their own progress."""
         self._write(load_name(load), rows)
 
+    def note(self, load: Load, **facts: Any) -> None:
+        """Keep some facts about a load that is about to be written. They count once the load does."""
+        self.lake.storage.write_json(self._note_path(load_name(load)), facts)
+
+    def last_note(self) -> dict[str, Any]:
+        """The facts kept about the last load; none before the first."""
+        last = self.last_load()
+        return self.lake.storage.read_json(self._note_path(last)) if last else {}
+
+    def _note_path(self, load: str) -> str:
+        return self.lake.path(self.name, "_notes", f"{load}.json")
+
     def _folders(self) -> list[str]:
         markers = self.lake.storage.glob(self.lake.path(self.name, "load=*", "_SUCCESS"))
         return sorted(marker.removesuffix("/_SUCCESS").rpartition("=")[2] for marker in markers)
@@ -85,6 +99,69 @@ class AppendTable(LoadedTable):
         return self._scan(self.loads()[-1:]).drop("load")
 
 
+class FirstOccurrences(AppendTable):
+    """A table that gets each row once. Its last column is the least date on which the row was delivered.
+
+    A late delivery may show that date to be earlier than the one stored. Such corrections are kept beside the
+    table and applied when it is read.
+    """
+
+    def __init__(self, lake: Lake, name: str, schema: StructType | str):
+        super().__init__(lake, name, schema)
+        self.corrections = AppendTable(lake, f"{name}_corrections", schema)
+
+    def rewrite(self, load: Load, rows: DataFrame) -> None:
+        """Append the rows marked ``is_new``, and take the others as corrections."""
+        counted, observation = measured(rows, corrections="count_if(NOT is_new)")
+        super().rewrite(load, counted.where("is_new"))
+        if observation.get["corrections"]:
+            self.corrections.rewrite(load, rows.where("NOT is_new"))
+
+    def read(self, before: Load | None = None) -> DataFrame:
+        rows, (*identity, first_date) = super().read(before), self.schema.names
+        if not self.corrections.loads():
+            return rows
+        return summarize(rows.union(self.corrections.read(before)), identity, **{first_date: f"min({first_date})"})
+
+
+class Ledger(AppendTable):
+    """Which load has taken in which deliveries. Its columns identify a delivery and include ``extract_date``.
+
+    Dates alone cannot tell what is new, because late sites and reruns add to dates that are already loaded.
+    """
+
+    def admit(self, deliveries: DataFrame) -> str | None:
+        """Open a load for the deliveries that none has taken yet, if there are any. Returns the last load's name."""
+        loads, names = self.loads(), self.schema.names
+        unseen = deliveries.select(names).distinct().join(self.read(), names, "left_anti")
+        unseen, observation = measured(unseen, last_day="max(extract_date)")
+        unseen = materialize(unseen)
+        if last_day := observation.get["last_day"]:
+            reached = max([last_day.isoformat(), *(load.partition("_")[0] for load in loads[-1:])])
+            self.rewrite(f"{reached}_{len(loads):06d}", unseen)
+        return self.last_load()
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """The rows of the admitted deliveries, each with its ``load``."""
+        return rows.join(self._scan(self.loads()), self.schema.names)
+
+
+class RestatedTable(LoadedTable):
+    """A small table of which every load holds all rows, so that reading it needs no shuffle."""
+
+    def read(self, keys: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
+        """The table as it stands, or as it stood after the load named ``as_of``; only the ``keys``, if given."""
+        rows = self._scan(self._last(as_of)).drop("load")
+        return rows if keys is None else among(rows, keys)
+
+    def versions_since(self, load: str) -> DataFrame:
+        """The rows as of ``load`` and the present ones, with their ``load`` and ``is_later``."""
+        return self._scan(sorted({*self._last(load), *self._last()})).selectExpr("*", f"load > '{load}' AS is_later")
+
+    def _last(self, as_of: str | None = None) -> list[str]:
+        return [name for name in self.loads() if as_of is None or name <= as_of][-1:]
+
+
 class UpsertTable(LoadedTable):
     """A table with one row per key. A load holds only the rows it inserts or replaces.
 

@@ -1,6 +1,7 @@
 """Reading extract files of any size with Spark's own readers and the entity's declared schema.
 
-These readers stop at the first record that does not fit. ``opslake.sources.records`` is the tolerant way in.
+This is the fast way to read back what ``write_extract`` has written. It stops at the first record that does not fit;
+for the files of other systems, use ``opslake.sources.as_emitted``.
 """
 
 import re
@@ -15,27 +16,26 @@ from opslake.sources.landing import NAME_PATTERN
 _BY_TOKEN_AND_EXTENSION = {(entity.token, entity.extension): entity for entity in ENTITIES}
 
 
-def entity_of(path: str) -> Entity:
-    """The entity that an extract holds, going by its file name."""
-    name = path.rstrip("/").rpartition("/")[2]
-    if re.fullmatch(NAME_PATTERN, name):
-        _site, _system, token, _date, _batch, extension = re.split("[_.]", name)
-        if entity := _BY_TOKEN_AND_EXTENSION.get((token, extension)):
-            return entity
-    raise ValueError(f"{name} is not the name of a known extract")
+def entity_of(*paths: str) -> Entity:
+    """The entity that some extracts hold, going by their file names."""
+    entities = set()
+    for name in (path.rstrip("/").rpartition("/")[2] for path in paths):
+        parts = re.split("[_.]", name)
+        if not re.fullmatch(NAME_PATTERN, name) or (parts[2], parts[-1]) not in _BY_TOKEN_AND_EXTENSION:
+            raise ValueError(f"{name} is not the name of a known extract")
+        entities.add(_BY_TOKEN_AND_EXTENSION[parts[2], parts[-1]])
+    if len(entities) != 1:
+        raise ValueError("give one or more extracts of a single entity")
+    return entities.pop()
 
 
-def read_extract(spark: SparkSession, *paths: str) -> DataFrame:
-    """The records of one entity's extracts under their wire names, with lineage.
+def read_declared(spark: SparkSession, *paths: str) -> DataFrame:
+    """The declared fields of one entity's extracts under their wire names, with lineage.
 
     Values of CSV and JSON extracts stay text, so leading zeros and quoted numbers survive until
     ``from_wire`` gives them their types.
     """
-    entities = set(map(entity_of, paths))
-    if len(entities) != 1:
-        raise ValueError("give one or more extracts of a single entity")
-    entity = entities.pop()
-
+    entity = entity_of(*paths)
     if entity.wire_form == "parquet":
         records = spark.read.schema(parquet_schema(entity)).parquet(*paths)
     elif entity.wire_form == "csv":

@@ -1,45 +1,97 @@
 """Reading Parquet extracts that other programs have written.
 
 Spark's own reader refuses two things that pandas writes all the time: timestamps in nanoseconds, and columns
-that have no type because all their values are null. Arrow decodes these files instead, inside the tasks.
+that have no type because all their values are null. Arrow decodes these files instead, batch by batch in the tasks.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
-from opslake.entities import Entity
-from opslake.operators.frames import as_struct
-from opslake.sources.extracts import parquet_schema
+from opslake.operators.frames import as_struct, summarize
+from opslake.sources.files import open_file, spread
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def parquet_records(files: DataFrame, entity: Entity) -> DataFrame:
-    """The records in the ``content`` of extract files, in their declared types, with the ``extract_date``.
+_UNDECODABLE = (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowTypeError)
 
-    Absent fields are null and undeclared ones are dropped. A file that cannot be decoded gives a single record
-    with nothing but its name and date, so that it is not lost without trace.
+
+def parquet_columns(files: DataFrame) -> DataFrame:
+    """The ``position``, ``name`` and Spark ``type`` of each column of each readable file's ``path``."""
+    return spread(files.select("path")).mapInArrow(_columns, "path string, position long, name string, type string")
+
+
+def emitted_schema(files: DataFrame) -> StructType:
+    """Every column that one of the files has, with a type that holds the values of all."""
+    columns = summarize(parquet_columns(files), ["name"], position="min(position)", types="collect_set(type)")
+    schema = StructType()
+    for column in sorted(columns.collect(), key=lambda column: (column.position, column.name)):
+        types = set(column.types) - {"void"}
+        common = types.pop() if len(types) == 1 else "double" if types == {"bigint", "double"} else "string"
+        schema.add(column.name, DataType.fromDDL(common))
+    return schema
+
+
+def parquet_records(files: DataFrame, schema: StructType | str) -> DataFrame:
+    """Add to each file's row a ``verdict`` and, in a row each, the ``record_no`` and ``record`` of its records.
+
+    A record has the fields of ``schema``; those that the file lacks are null. A file that is empty, or turns out to
+    be unreadable, gives one row that says so and has no record.
     """
-    schema = as_struct(f"{parquet_schema(entity)}, extract_date date")
-    declared = to_arrow_schema(schema)
-
-    def conformed(table: pa.Table, day: pa.Scalar) -> pa.Table:
-        columns = dict(zip(table.column_names, table.columns)) | {"extract_date": pa.repeat(day, len(table))}
-        return pa.table([typed(columns.get(field.name, pa.nulls(len(table))), field) for field in declared], declared)
-
-    def typed(column: pa.ChunkedArray, field: pa.Field) -> pa.ChunkedArray:
-        # Digits below the microsecond are the only loss that is allowed.
-        return column.cast(field.type, safe=not pa.types.is_timestamp(column.type))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, day, content in zip(*batch.columns):
-                try:
-                    records = conformed(pq.ParquetFile(content.as_buffer()).read(), day)
-                except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
-                    records = conformed(pa.table({"file_name": [name.as_py()]}), day)
-                yield from records.to_batches()
-
-    return files.select("file_name", "extract_date", "content").mapInArrow(decode, schema)
+    record_type = to_arrow_type(as_struct(schema))
+
+    def with_records(file: pa.RecordBatch, verdict: str, numbers: pa.Array, records: pa.Array) -> pa.RecordBatch:
+        repeated = [pa.repeat(value, len(records)) for value in (*(column[0] for column in file.columns), verdict)]
+        names = [*file.column_names, "verdict", "record_no", "record"]
+        return pa.record_batch([*repeated, numbers.cast(pa.int32()), records], names)
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            count, verdict = 0, "empty"
+            try:
+                for records in _records(file["path"][0].as_py(), record_type):
+                    yield with_records(file, "ok", pa.arange(count, count + len(records)), records)
+                    count, verdict = count + len(records), "ok"
+            except _UNDECODABLE:
+                verdict = "unreadable"
+            if verdict != "ok":
+                yield with_records(file, verdict, pa.nulls(1), pa.nulls(1, record_type))
+
+    result = StructType([*files.schema, *as_struct("verdict string, record_no int")]).add("record", as_struct(schema))
+    return spread(files).mapInArrow(decode, result)
+
+
+def _records(path: str, record_type: pa.StructType) -> Iterator[pa.Array]:
+    def typed(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
+        column = batch[field.name] if field.name in batch.column_names else pa.nulls(len(batch))
+        if pa.types.is_timestamp(column.type):
+            # Digits below the microsecond are the only loss that is allowed.
+            column = column.cast(pa.timestamp("us", "UTC"), safe=False)
+        return column.cast(field.type)
+
+    with open_file(path) as file:
+        for batch in pq.ParquetFile(file).iter_batches() if file.size() else ():
+            yield pa.StructArray.from_arrays([typed(batch, field) for field in record_type], type=record_type)
+
+
+def _columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with open_file(path) as file:
+            try:
+                schema = pq.read_schema(file)
+            except _UNDECODABLE:
+                continue
+        if described := [{"name": field.name, "type": _spark_type(field.type)} for field in schema]:
+            yield pa.RecordBatch.from_pylist([{"path": path, "position": n, **each} for n, each in enumerate(described)])
+
+
+def _spark_type(arrow_type: pa.DataType) -> str:
+    widest = {"bigint": pa.types.is_integer, "double": pa.types.is_floating, "timestamp": pa.types.is_timestamp}
+    names = [name for name, matches in widest.items() if matches(arrow_type)]
+    return names[0] if names else from_arrow_type(arrow_type).simpleString()

@@ -3,25 +3,29 @@
 An extract lies at ``<system code>/extract_date=<YYYY-MM-DD>/SITE_SYS_TOKEN_YYYYMMDD_BATCH.ext``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import ENTITIES, Entity
 from opslake.functions.dates import utc_moment
-from opslake.functions.readings import DAY
+from opslake.functions.readings import DAY, TIME
 from opslake.functions.sql import first_label, mapped, one_of
-from opslake.operators.frames import derive, no_rows, where_computed
-from opslake.sources.raw import MANIFEST_SCHEMA
-from opslake.storage import Storage
+from opslake.operators.frames import as_struct, derive, summarize, where_computed
+from opslake.runtime import stage
+from opslake.sources.files import list_files, with_text
+from opslake.sources.raw import LISTING_SCHEMA, MANIFEST_SCHEMA
 
 # The naming convention: site, system, data set token, date, batch token and extension.
 NAME_PATTERN = r"[A-Z0-9]+_[A-Z]+_[A-Z]+_[0-9]{8}_[A-Z0-9]+\.(?:csv|json|jsonl|parquet)"
 SYSTEM_MANIFEST = "_extract_manifest.json"
+FOLDER_DATE = r"try_cast(regexp_extract(file_path, r'extract_date=(\d{4}-\d\d-\d\d)/[^/]*$', 1) AS date)"
 
-_TEXT_EXTENSIONS = ("csv", "json", "jsonl", "txt")
+_MANIFEST_DOCUMENT = """
+    source_system string, source_system_code string, extract_date date, extract_mode string, batch_id string,
+    ingestion_timestamp string, files array<struct<entity string, format string, file_name string, row_count long>>"""
 
 
 @dataclass(frozen=True)
@@ -72,50 +76,37 @@ def due_at(day: str, system_code: str) -> str:
     return utc_moment(day, mapped(system_code, seconds))
 
 
-def scan_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
-    """The files below ``root`` whose names match a pattern. Their ``content`` is read only if it is used.
+def scan_landing_zone(spark: SparkSession, root: str) -> DataFrame:
+    """List a real landing folder as the ``landing_files`` table does, with each file's ``path`` instead of its text.
 
-    An extract that is a folder of part files gives one row per part, each with the extract's own ``file_path``.
-    Spark's scan leaves out files of zero bytes.
+    An extract that is a folder of part files is listed once without a path, and once more for each ``part``.
     """
-    if Storage(spark).exists(root):
-        files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(root)
-    else:
-        files = no_rows(spark, "path string, modificationTime timestamp, length bigint, content binary")
-    return files.selectExpr(
-        f"regexp_replace(path, r'(/{NAME_PATTERN})/part-[^/]*$', '$1') AS file_path",
-        "modificationTime AS landed_at",
-        "length AS size_bytes",
-        "substring_index(path, '.', -1) AS own_extension",
-        "content",
+    files = derive(
+        stage(list_files(spark, [root])), file_path=f"regexp_replace(path, r'(/{NAME_PATTERN})/part-[^/]*$', '$1')"
     )
-
-
-def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """List a real landing folder in the shape of the ``landing_files`` table."""
-    listed = ["file_path", "landed_at", "size_bytes"]
-    texts = scan_files(spark, root, f"*.{{{','.join(_TEXT_EXTENSIONS)}}}")
-    others = scan_files(spark, root).where(f"NOT {one_of('own_extension', _TEXT_EXTENSIONS)}")
-    return texts.selectExpr(*listed, "string(content) AS file_text").union(others.selectExpr(*listed, "string(NULL)"))
-
-
-def read_manifests(spark: SparkSession, site_folders: Iterable[str]) -> DataFrame:
-    """The system manifests below the given folders or patterns, in the shape of ``extract_manifests``.
-
-    Spark's readers skip names that begin with an underscore, so these small documents are fetched directly.
-    """
-    storage, rows = Storage(spark), []
-    for folder in site_folders:
-        for path in storage.glob(f"{folder}/*/extract_date=*/{SYSTEM_MANIFEST}"):
-            manifest = storage.read_json(path)
-            typed = {
-                "manifest_path": path,
-                "extract_date": date.fromisoformat(manifest["extract_date"]),
-                "ingestion_timestamp": datetime.fromisoformat(manifest["ingestion_timestamp"]),
-                "declared_files": [{**file, "file_format": file.get("format")} for file in manifest["files"]],
-            }
-            rows.append(manifest | typed)
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    files = derive(files, part="if(path = file_path, NULL, substring_index(path, '/', -1))")
+    parts = files.where("part IS NOT NULL")
+    wholes = summarize(parts, ["file_path"], landed_at="max(landed_at)", size_bytes="sum(size_bytes)")
+    return files.unionByName(wholes, allowMissingColumns=True)
+
+
+def with_extract_texts(scanned: DataFrame) -> DataFrame:
+    """Turn the result of ``scan_landing_zone`` into the ``landing_files`` table."""
+    is_text = f"path IS NOT NULL AND file_path RLIKE r'/{NAME_PATTERN}$' AND NOT endswith(file_path, '.parquet')"
+    listing = with_text(scanned.where(is_text)).unionByName(scanned.where(f"NOT ({is_text})"), allowMissingColumns=True)
+    return listing.select(as_struct(LISTING_SCHEMA).names)
+
+
+def read_manifests(scanned: DataFrame) -> DataFrame:
+    """The system manifests of a scanned landing zone as ``extract_manifests``; one that is unreadable has no date."""
+    texts = with_text(scanned.where(f"endswith(path, '/{SYSTEM_MANIFEST}')").select("path"))
+    manifests = derive(
+        derive(texts, manifest=f"from_json(file_text, '{_MANIFEST_DOCUMENT}')").select("path", "manifest.*"),
+        manifest_path="path",
+        ingestion_timestamp=TIME.from_text("ingestion_timestamp"),
+        declared_files="transform(files, f -> struct(f.entity, f.format AS file_format, f.file_name, f.row_count))",
+    )
+    return manifests.select(as_struct(MANIFEST_SCHEMA).names)
 
 
 def classify_files(listing: DataFrame) -> DataFrame:
@@ -148,14 +139,35 @@ def classify_files(listing: DataFrame) -> DataFrame:
 
 
 def extract_files(listing: DataFrame) -> DataFrame:
-    """The files whose name, format and folder follow the convention."""
-    return where_computed(classify_files(listing), "reason IS NULL").drop("reason")
+    """The extracts whose name, format and folder follow the convention, each once."""
+    return _conventional(listing.where("part IS NULL"))
+
+
+def misfiled(listing: DataFrame) -> DataFrame:
+    """The other files, each with its ``reason``."""
+    return where_computed(classify_files(listing.where("part IS NULL")), "reason IS NOT NULL")
+
+
+def extract_parts(scanned: DataFrame) -> DataFrame:
+    """The files, whole extracts or parts of one, that hold the records of a scanned landing zone."""
+    return _conventional(scanned.where("path IS NOT NULL"))
 
 
 def extract_texts(listing: DataFrame, entity: Entity | None = None) -> DataFrame:
-    """The extract files that come with their text, of one entity or of all."""
-    files = extract_files(listing.where("file_text IS NOT NULL"))
-    if entity is None:
-        return files
-    # As a constant, the wire form lets Spark drop the parsers of the other forms from the plan.
+    """The extracts, or parts of them, that come with their text; of one entity or of all."""
+    files = _conventional(listing.where("file_text IS NOT NULL"))
+    return files if entity is None else of_entity(files, entity)
+
+
+def of_entity(files: DataFrame, entity: Entity) -> DataFrame:
+    """One entity's files. As a constant, their wire form lets Spark drop the other parsers from the plan."""
     return derive(files.where(f"entity = '{entity.name}'"), wire_form=f"'{entity.wire_form}'")
+
+
+def of_days(listing: DataFrame, days: Sequence[date] | None) -> DataFrame:
+    """The files in the folders of the given extract dates; None is all files."""
+    return listing if days is None else listing.where(one_of(FOLDER_DATE, days or [None]))
+
+
+def _conventional(listing: DataFrame) -> DataFrame:
+    return where_computed(classify_files(listing), "reason IS NULL").drop("reason")

@@ -1,20 +1,24 @@
 """The raw zone: one Parquet table per entity with every row that was ever delivered, and its lineage."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslake.entities import BAGGAGE, LINEAGE, Entity, Field
+from opslake.entities import BAGGAGE, FLIGHTS, LINEAGE, RECENCY, Entity, Field
 from opslake.functions.readings import TEXT
-from opslake.operators.canonical import to_canonical
+from opslake.functions.sql import literal, one_of
+from opslake.operators.canonical import only_valid, to_canonical
 from opslake.operators.dedup import newest, newest_valid
-from opslake.operators.frames import union_all
+from opslake.operators.frames import derive, union_all
 from opslake.runtime import for_each, materialize
 from opslake.storage import Storage
 
-LISTING_SCHEMA = "file_path string, landed_at timestamp, size_bytes bigint, file_text string"
+RESCHEDULES_TABLE = "fos_reschedules"
+# An extract in several parts has one row without text, and one more row for each ``part``, with that part's text.
+LISTING_SCHEMA = "file_path string, landed_at timestamp, size_bytes bigint, file_text string, part string"
 MANIFEST_SCHEMA = """
     manifest_path string, source_system string, source_system_code string, extract_date date,
     extract_mode string, batch_id string, ingestion_timestamp timestamp,
@@ -33,16 +37,31 @@ def stored_schema(entity: Entity) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
 
 
+class CleanRows(Protocol):
+    """Anything that knows each id's newest valid row."""
+
+    def clean(self, entity: Entity) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class RawZone:
     """Views of the tables ``<root>/<table>.parquet``, each a file or a folder, read with declared schemas."""
 
     spark: SparkSession
     root: str
+    date_condition: str | None = None
+
+    def through(self, last_day: date | None) -> Self:
+        """The entity tables as they were after the given extract date; None is today."""
+        return self if last_day is None else replace(self, date_condition=f"extract_date <= {literal(last_day)}")
+
+    def on(self, days: Sequence[date] | None) -> Self:
+        """The entity tables narrowed to the given extract dates; None is all. The filter reaches the scan."""
+        return self if days is None else replace(self, date_condition=one_of("extract_date", days or [None]))
 
     def stored(self, entity: Entity) -> DataFrame:
         """The rows as delivered: source names, dirty values, copies and reruns."""
-        return self._read(entity.table, stored_schema(entity))
+        return self._read_dated(entity.table, entity)
 
     def canonical(self, entity: Entity) -> DataFrame:
         """Every row under canonical names and types, with lineage and ``is_valid``."""
@@ -56,6 +75,12 @@ class RawZone:
         """Each id's newest valid row: what reports can rely on."""
         return newest_valid(self.canonical(entity), [entity.key])
 
+    def clean_schedule(self) -> DataFrame:
+        """The clean flights when their reschedules count too. A reschedule wins a full tie."""
+        rescheduled = to_canonical(self._read_dated(RESCHEDULES_TABLE, FLIGHTS), FLIGHTS)
+        rows = derive(self.canonical(FLIGHTS), is_reschedule="false").union(derive(rescheduled, is_reschedule="true"))
+        return newest(only_valid(rows), [FLIGHTS.key], [*RECENCY, "is_reschedule"])
+
     def clean_tables(self, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:
         """The canonical columns of each entity's clean rows, materialized for jobs that read them many times."""
         tables = for_each(self.spark, [self.clean(each).selectExpr(*each.columns) for each in entities], materialize)
@@ -105,5 +130,9 @@ class RawZone:
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
+    def _read_dated(self, table: str, entity: Entity) -> DataFrame:
+        rows = self._read(table, stored_schema(entity))
+        return rows.where(self.date_condition) if self.date_condition else rows
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))

@@ -13,6 +13,7 @@ from opslake.functions.readings import WHOLE, is_blank
 from opslake.functions.sql import first_label, literal, literals
 from opslake.functions.text_formats import (
     csv_fields,
+    json_document,
     json_fields,
     json_objects,
     json_value,
@@ -24,6 +25,8 @@ from opslake.operators.frames import derive
 
 IS_REFUSED = "(verdict IN ('unreadable', 'count_mismatch'))"
 
+_ENVELOPE = "struct<batch_id: variant, record_count: variant, transactions: array<variant>>"
+
 
 def open_files(files: DataFrame) -> DataFrame:
     """Replace each extract's ``file_text`` by its parts, and judge the file as a whole.
@@ -31,23 +34,27 @@ def open_files(files: DataFrame) -> DataFrame:
     Adds ``lines`` and ``csv_header`` for the line formats; ``objects`` for the document formats;
     ``header_batch_id`` and ``declared_count`` for envelopes; and a ``verdict``: empty, unreadable,
     count_mismatch or ok.
+
+    JSON may repeat a key, and the last value counts. Spark accepts that only if the whole session is set to, so
+    this sets it.
     """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    enveloped = """if(wire_form = 'records', concat('{"transactions":', file_text, '}'), file_text)"""
     parsed = derive(
         files,
         all_lines=f"""CASE wire_form
             WHEN 'csv' THEN {text_lines(without_byte_order_mark("file_text"))}
             WHEN 'ndjson' THEN {text_lines("file_text")}
         END""",
-        document=f"if(wire_form IN ('records', 'envelope'), {json_value('file_text')}, NULL)",
+        document=f"if(wire_form IN ('records', 'envelope'), {json_document(enveloped, _ENVELOPE)}, NULL)",
     )
     opened = derive(
         parsed,
         csv_header=f"if(wire_form = 'csv', {csv_fields('get(all_lines, 0)')}, NULL)",
         lines="if(wire_form = 'csv', slice(all_lines, 2, array_size(all_lines)), all_lines)",
-        objects=f"""if(wire_form = 'envelope',
-            {json_objects("document", "$.transactions")}, {json_objects("document", "$")})""",
-        header_batch_id="nullif(try_variant_get(document, '$.batch_id', 'string'), '')",
-        declared_count=WHOLE.from_text("try_variant_get(document, '$.record_count', 'string')"),
+        objects=json_objects("document.transactions"),
+        header_batch_id="nullif(string(document.batch_id), '')",
+        declared_count=WHOLE.from_text("string(document.record_count)"),
     )
     verdicts = {
         "empty": is_blank("file_text"),
@@ -60,7 +67,7 @@ def open_files(files: DataFrame) -> DataFrame:
 def split_records(opened: DataFrame) -> DataFrame:
     """One row per record of the opened files, and one with a null ``record_no`` per file without records.
 
-    Adds ``record_no``, ``record_text``, ``malformed`` and the parallel arrays ``field_names`` and
+    Adds ``record_no``, ``record_text``, ``json_record``, ``malformed`` and the parallel arrays ``field_names`` and
     ``field_values``; the values of a malformed line are null.
     """
     items = """coalesce(
@@ -69,9 +76,9 @@ def split_records(opened: DataFrame) -> DataFrame:
     exploded = opened.selectExpr("* EXCEPT (lines, objects)", f"posexplode_outer({items}) AS (record_no, item)")
     json_record = f"if(wire_form = 'ndjson', {json_value('item.line')}, item.object)"
     parsed = derive(
-        exploded,
+        derive(exploded, json_record=json_record),
         csv_values=f"if(wire_form = 'csv', {csv_fields('item.line')}, NULL)",
-        json_values=f"if(wire_form = 'csv', NULL, {json_fields(json_record)})",
+        json_values=f"if(wire_form = 'csv', NULL, {json_fields('json_record')})",
     )
     fits_header = "array_size(csv_values) = array_size(csv_header)"
     records = derive(
@@ -89,10 +96,14 @@ def file_records(files: DataFrame) -> DataFrame:
     return split_records(open_files(files)).where("record_no IS NOT NULL")
 
 
+def field_value(wire_name: str) -> str:
+    """SQL for a record's field as text; null if it is absent."""
+    return f"get(field_values, int(array_position(field_names, {literal(wire_name)})) - 1)"
+
+
 def field_text(wire_name: str) -> str:
-    """SQL for a record's field as text; null if it is absent or empty."""
-    value = f"get(field_values, int(array_position(field_names, {literal(wire_name)})) - 1)"
-    return f"nullif({value}, '')"
+    """The same, but null if it is empty too."""
+    return f"nullif({field_value(wire_name)}, '')"
 
 
 def as_text_columns(records: DataFrame, entity: Entity, keep: Iterable[str]) -> DataFrame:
@@ -106,9 +117,9 @@ def as_canonical(records: DataFrame, entity: Entity, keep: Iterable[str]) -> Dat
     return derive(as_text_columns(records, entity, keep), **readings)
 
 
-def as_checked(records: DataFrame, entity: Entity) -> DataFrame:
+def as_checked(records: DataFrame, entity: Entity, keep: Iterable[str] = ()) -> DataFrame:
     """Canonical rows with their place in the file and their ``reject_reasons``; rejected ones keep their text."""
-    place = ["ingestion_date", "file_path", "record_no"]
+    place = ["ingestion_date", "file_path", "record_no", *keep]
     dated = records.withColumnRenamed("extract_date", "ingestion_date")
     rows = as_canonical(dated, entity, [*place, "record_text", "malformed"])
     judged = derive(rows, reject_reasons=f"if(malformed, 'malformed', {reject_reasons(entity)})")

@@ -75,7 +75,7 @@ customers_rows AS (
             source_system, ingestion_timestamp, batch_id, file_name, extract_date, sent
         FROM crm_customers sent)
 ),
-flights_rows AS (
+schedule_rows AS (
     SELECT *, concat_ws(',',
         if(flight_number IS NULL, 'flight_number', NULL), if(airline_id IS NULL, 'airline_id', NULL),
         if(aircraft_id IS NULL, 'aircraft_id', NULL), if(route_id IS NULL, 'route_id', NULL),
@@ -96,8 +96,15 @@ flights_rows AS (
             act_dep_utc AS actual_departure_ts, act_arr_utc AS actual_arrival_ts, read_lower(flt_status) AS status,
             delay_min AS delay_minutes, read_lower(cxl_reason) AS cancellation_reason,
             read_finite(dist_km) AS distance_km, created_ts AS created_at, updated_ts AS updated_at,
-            source_system, ingestion_timestamp, batch_id, file_name, extract_date, sent
-        FROM fos_flights sent)
+            source_system, ingestion_timestamp, batch_id, file_name, extract_date, sent, is_reschedule
+        FROM (
+            SELECT *, sent, false AS is_reschedule FROM fos_flights sent
+            UNION ALL SELECT *, sent, true FROM fos_reschedules sent))
+),
+flights_rows AS (SELECT * EXCLUDE (is_reschedule) FROM schedule_rows WHERE NOT is_reschedule),
+schedule_clean AS (
+    SELECT DISTINCT ON (flight_id) * FROM schedule_rows WHERE faults = ''
+    ORDER BY updated_at DESC, ingestion_timestamp DESC, batch_id DESC, is_reschedule DESC
 ),
 bookings_rows AS (
     SELECT *, concat_ws(',',

@@ -74,15 +74,16 @@ csv_lines AS (
 ),
 -- `record` is a JSON object whatever the format, and null for a malformed line.
 landed_records AS (
-    SELECT file_path, entity, extract_date, wire_names, record
+    SELECT file_path, entity, extract_date, wire_names, record_no, record
     FROM (
-        SELECT l.file_path, to_json(map(if(len(l.fields) = len(h.fields), h.fields, NULL), l.fields)) AS record
+        SELECT l.file_path, l.line_no AS record_no,
+            to_json(map(if(len(l.fields) = len(h.fields), h.fields, NULL), l.fields)) AS record
         FROM csv_lines l JOIN csv_lines h ON h.file_path = l.file_path AND h.line_no = 1 AND l.line_no > 1
         UNION ALL
-        SELECT file_path, json(if(json_valid(line) AND read_trim(line) LIKE '{%', line, NULL))
+        SELECT file_path, line_no, json(if(json_valid(line) AND read_trim(line) LIKE '{%', line, NULL))
         FROM text_lines WHERE file_format = 'jsonl'
         UNION ALL
-        SELECT file_path, unnest(objects) FROM opened_files)
+        SELECT file_path, generate_subscripts(objects, 1), unnest(objects) FROM opened_files)
     JOIN extract_files USING (file_path)
 ),
 judged_records AS (

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from opslake.entities import BOOKINGS, LINEAGE, PAYMENTS, RECENCY, Entity
+from opslake.functions.sql import literal
 from opslake.operators.canonical import accepted_and_rejected, only_valid, reject_reasons, to_canonical
 from opslake.operators.dedup import newest, newest_valid
 from opslake.operators.frames import derive, summarize, union_all
 from opslake.operators.history import against_stored
 from opslake.operators.joins import among, lookup
-from opslake.runtime import materialize, runs_in_one_process, together
+from opslake.runtime import materialize, measured, runs_in_one_process, together
 from opslake.session import settings
 from opslake.sinks.lake import Lake
-from opslake.sinks.tables import AppendTable, UpsertTable
+from opslake.sinks.tables import AppendTable, FirstOccurrences, UpsertTable
 from opslake.sources.landing import extract_texts
 from opslake.sources.raw import stored_schema
 from opslake.sources.records import as_checked, file_records
@@ -102,7 +103,7 @@ class DistinctVersions(Flow):
     def __init__(self, lake: Lake, entity: Entity):
         super().__init__(lake, f"{entity.name}_versions")
         self.entity = entity
-        self.versions = AppendTable(self.lake, "versions", f"{entity.schema}, first_extract_date date")
+        self.versions = FirstOccurrences(self.lake, "versions", f"{entity.schema}, first_extract_date date")
 
     def query_settings(self) -> dict[str, str]:
         """The state holds every version ever seen, so it stays off the heap unless the session says otherwise."""
@@ -116,10 +117,11 @@ class DistinctVersions(Flow):
             self.entity.columns,
             first_extract_date="min(extract_date)",
             is_new="min(batch_time) = max(batch_time)",
+            is_earliest="min(struct(extract_date, batch_time)).batch_time = max(batch_time)",
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.versions.rewrite(batch_no, batch.where("is_new"))
+        self.versions.rewrite(batch_no, batch.where("is_earliest"))
 
 
 class CurrentRows(Flow):
@@ -182,35 +184,46 @@ class LateRows(Flow):
 
     Spark's own watermark would discard them, so this one is kept in a table: each extract date's greatest
     ``updated_at``. A date's watermark is the greatest of the dates before it, less the allowed lateness.
+    A file that comes after later dates may raise their watermarks, so those dates are then judged again.
     """
 
     def __init__(self, lake: Lake, entity: Entity, allowed_lateness: timedelta):
         super().__init__(lake, f"{entity.name}_lateness")
         self.entity = entity
         self.allowed_lateness = allowed_lateness
-        schema = f"{entity.schema}, batch_id string, extract_date date, watermark_ts timestamp"
-        self.timely = AppendTable(self.lake, "timely", schema)
-        self.late = AppendTable(self.lake, "late", schema)
+        self._schema = f"{entity.schema}, batch_id string, extract_date date"
+        self.counted = AppendTable(self.lake, "counted", self._schema)
         self.high_marks = AppendTable(self.lake, "high_marks", "extract_date date, updated_at timestamp")
 
     def transform(self, stored: DataFrame) -> DataFrame:
         return to_canonical(stored, self.entity)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        rows = materialize(newest_valid(batch, [self.entity.key, "batch_id"]))
-        seen = rows.select("extract_date", "updated_at").union(self.high_marks.read_last())
+        arrivals, span = measured(newest_valid(batch, [self.entity.key, "batch_id"]), first_day="min(extract_date)")
+        self.counted.rewrite(batch_no, arrivals)
+        seen = self.counted.read_last().select("extract_date", "updated_at").union(self.high_marks.read_last())
         self.high_marks.write(batch_no, summarize(seen, ["extract_date"], updated_at="max(updated_at)"))
 
         earlier = "max(updated_at) OVER (ORDER BY extract_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         watermark = f"timestamp_micros(unix_micros({earlier}) - {_micros(self.allowed_lateness)})"
         watermarks = self.high_marks.read_last().selectExpr("extract_date", f"{watermark} AS watermark_ts")
-        judged = lookup(rows, watermarks, "extract_date")
+        is_affected = f"extract_date >= {literal(span.get['first_day'])}"
+        judged = lookup(self.counted.read().where(is_affected), watermarks, "extract_date")
+        is_late, by = "(updated_at < watermark_ts) IS TRUE", ["extract_date"]
+        days = watermarks.where(is_affected)
         together(
             self.lake.spark,
-            lambda: self.late.write(batch_no, judged.where("updated_at < watermark_ts")),
-            lambda: self.timely.write(batch_no, judged.where("(updated_at < watermark_ts) IS NOT TRUE")),
+            lambda: self.lake.write_partitions("late", judged.where(is_late), by),
+            # Watermarks only rise, so only a date's timely rows can dwindle to none.
+            lambda: self.lake.replace_partitions("timely", judged.where(f"NOT ({is_late})"), by, covering=days),
         )
 
+    def timely(self) -> DataFrame:
+        return self.lake.read("timely", f"{self._schema}, watermark_ts timestamp")
+
+    def late(self) -> DataFrame:
+        return self.lake.read("late", f"{self._schema}, watermark_ts timestamp")
+
 
 class PaymentMatches(Flow):
     """Matches the booking stream with the payment stream: a capture soon after its booking confirms it.
@@ -228,7 +241,7 @@ class PaymentMatches(Flow):
         event = "is_payment boolean, event_id bigint, booking_id bigint, event_ts timestamp, seen_on date"
         match = "booking_id bigint, payment_id bigint, booking_ts timestamp, payment_ts timestamp, matched_on date"
         self.events = AppendTable(self.lake, "events", event)
-        self.matches = AppendTable(self.lake, "matches", match)
+        self.matches = FirstOccurrences(self.lake, "matches", match)
 
     def transform(self, bookings: DataFrame, payments: DataFrame) -> DataFrame:
         booked = only_valid(to_canonical(bookings, BOOKINGS))
@@ -241,10 +254,21 @@ class PaymentMatches(Flow):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         distinct = materialize(summarize(batch, self._EVENT, seen_on="min(seen_on)"))
-        old = materialize(among(self.events.read(before=batch_no), distinct.select("booking_id")))
-        self.events.write(batch_no, distinct.join(old, self._EVENT, "left_anti"))
-        new = self.events.read_last()
-        self.matches.write(batch_no, self._pairs(new, new.unionByName(old)).union(self._pairs(old, new)))
+        stored = among(self.events.read(before=batch_no), distinct.select("booking_id"))
+        events = summarize(
+            derive(stored, stored_on="seen_on").unionByName(distinct, allowMissingColumns=True),
+            self._EVENT,
+            seen_on="min(seen_on)",
+            is_new="min(stored_on) IS NULL",
+            is_earliest="min(seen_on) IS DISTINCT FROM min(stored_on)",
+        )
+        events = materialize(events)
+        earliest, others = events.where("is_earliest"), events.where("NOT is_earliest")
+        together(
+            self.lake.spark,
+            lambda: self.events.write(batch_no, earliest),
+            lambda: self.matches.rewrite(batch_no, self._pairs(earliest, events).union(self._pairs(others, earliest))),
+        )
 
     def _pairs(self, booking_events: DataFrame, payment_events: DataFrame) -> DataFrame:
         """Join on the booking and a time slot, so that a payment meets only versions that are close in time."""
@@ -253,14 +277,18 @@ class PaymentMatches(Flow):
             "booking_id",
             f"explode(sequence({moment} DIV {wait}, ({moment} + {wait}) DIV {wait})) AS slot",
             "event_ts AS booking_ts",
-            "seen_on AS booked_on",
+            "struct(seen_on, is_new) AS booked",
         )
         payments = payment_events.where("is_payment").selectExpr(
-            "booking_id", f"{moment} DIV {wait} AS slot", "event_id AS payment_id", "event_ts AS payment_ts", "seen_on"
+            "booking_id",
+            f"{moment} DIV {wait} AS slot",
+            "event_id AS payment_id",
+            "event_ts AS payment_ts",
+            "struct(seen_on, is_new) AS paid",
         )
         near = bookings.join(payments, ["booking_id", "slot"])
         prompt = near.where(f"unix_micros(payment_ts) - unix_micros(booking_ts) BETWEEN 1 AND {wait}")
-        return derive(prompt, matched_on="greatest(booked_on, seen_on)")
+        return derive(prompt, matched_on="greatest(booked.seen_on, paid.seen_on)", is_new="booked.is_new OR paid.is_new")
 
 
 def _micros(duration: timedelta) -> int:

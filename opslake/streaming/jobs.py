@@ -21,7 +21,8 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Ingest the booking files as they land, each exactly once, and count what became of each file's records."""
     flow = FileIngest(Lake.open(spark, output_root), BOOKINGS)
-    replay(flow, [RawZone(spark, data_dir).landing_files()], deliveries, arrival=utc_date("landed_at"))
+    listing = RawZone(spark, data_dir).landing_files().where(f"contains(file_path, '_{BOOKINGS.token}_')")
+    replay(flow, [listing], deliveries, arrival=utc_date("landed_at"))
     records = flow.loaded().unionByName(flow.rejected(), allowMissingColumns=True)
     return summarize(
         records.withColumnRenamed("ingestion_date", "extract_date"),
@@ -67,7 +68,7 @@ def stream_late_rows(
     """Divert the bag events that arrive behind the watermark to a side table instead of losing them."""
     flow = LateRows(Lake.open(spark, output_root), BAGGAGE, allowed_lateness)
     replay(flow, [RawZone(spark, data_dir).stored(BAGGAGE)])
-    return flow.late.read().selectExpr("baggage_id", "batch_id", "extract_date", "updated_at", "watermark_ts")
+    return flow.late().selectExpr("baggage_id", "batch_id", "extract_date", "updated_at", "watermark_ts")
 
 
 def stream_booking_payment_match(

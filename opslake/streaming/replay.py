@@ -9,26 +9,37 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from opslake.operators.frames import derive
+from opslake.operators.joins import broadcast_if_small
 from opslake.runtime import for_each
 from opslake.sinks.lake import Lake
 from opslake.streaming.flows import Flow
 
+# Those of these columns that a table has tell its files apart.
+_FILE_IDENTITY = ("arrival_day", "file_path", "part", "extract_date", "batch_id", "file_name")
+
 
 class Inbox:
-    """A folder that a stream reads, and the days of a table that wait beside it to be moved in."""
+    """A folder that a stream reads, and the files of a table that wait beside it, by day, to be moved in.
+
+    The folder is its own record of what has been delivered. A file that is not in it waits, even if later days are.
+    """
 
     def __init__(self, lake: Lake, name: str, table: DataFrame, arrival: str):
         self._lake = lake
+        self._run = uuid.uuid4()
         self._inbox = f"inbox/{name}"
-        self._outbox = f"outbox/{name}-{uuid.uuid4().hex}"
-        self.stream = lake.spark.readStream.schema(table.schema).parquet(lake.path(self._inbox, "*"))
+        self._outbox = f"outbox/{name}-{self._run}"
+        self.stream = lake.spark.readStream.schema(table.schema).parquet(lake.path(self._inbox, "*", "*"))
 
         self.delivered = lake.partitions(self._inbox, "arrival_day")
         rows = derive(table, arrival_day=arrival)
         if self.delivered:
-            rows = rows.where(f"arrival_day > DATE'{self.delivered[-1]}'")
+            identity = [column for column in _FILE_IDENTITY if column in rows.columns]
+            seen = lake.read(self._inbox, rows.select(identity).schema).distinct().selectExpr("struct(*) AS seen")
+            rows = rows.join(broadcast_if_small(seen), F.struct(*identity) == F.col("seen"), "left_anti")
         lake.replace_table(self._outbox, rows, by=["arrival_day"])
         self.waiting = lake.partitions(self._outbox, "arrival_day")
 
@@ -36,13 +47,14 @@ class Inbox:
         for day in self.waiting:
             if day in days:
                 folder = f"arrival_day={day}"
-                self._lake.storage.move(self._lake.path(self._outbox, folder), self._lake.path(self._inbox, folder))
+                target = self._lake.path(self._inbox, folder, f"run={self._run}")
+                self._lake.storage.move(self._lake.path(self._outbox, folder), target)
 
 
 def replay(
     flow: Flow, tables: Sequence[DataFrame], deliveries: int | None = None, arrival: str = "extract_date"
 ) -> None:
-    """Stream the days of the tables that the flow has not had yet; ``arrival`` is SQL for a row's day.
+    """Stream the files of the tables that the flow has not had yet; ``arrival`` is SQL for a row's day.
 
     Each day is a delivery of its own, unless ``deliveries`` asks for fewer.
     """

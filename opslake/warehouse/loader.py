@@ -1,13 +1,13 @@
 """Loading star schema tables incrementally.
 
-Each table knows the extract date up to which it is loaded. A load covers all dates from there to a later one
-and writes only the rows that these dates affect. Loading day by day and loading everything at once therefore
-lead to the same rows.
+Every source row belongs to a load, and each table knows the last load that it has had. Bringing it up to a later one
+writes only what the rows in between affect. Loading step by step and loading everything at once therefore lead to the
+same rows.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
@@ -15,23 +15,36 @@ from opslake.entities import RECENCY, Entity
 from opslake.functions.sql import literal
 from opslake.operators.canonical import only_valid
 from opslake.operators.dedup import newest_valid
-from opslake.operators.frames import derive, per_cell, union_all
-from opslake.operators.history import revised_keys
+from opslake.operators.frames import as_struct, derive, per_cell, summarize, union_all
+from opslake.operators.history import differences, revised_keys
 from opslake.operators.joins import among
 from opslake.operators.keys import EXCLUDED, assign_keys, dimension_changes
-from opslake.runtime import for_each, materialize
+from opslake.runtime import for_each, materialize, measured
 from opslake.sinks.lake import Lake
-from opslake.sinks.tables import UpsertTable
+from opslake.sinks.tables import Load, RestatedTable, UpsertTable, load_name
+
+# On a held fact: each foreign key and its value, so that the fact can be found when one of these parents arrives.
+AWAITED = "awaited_parents"
+
+
+class Kind(Enum):
+    """How a table is kept. Loads write facts and type 2 dimensions as changes, and the small tables whole."""
+
+    TYPE_1 = auto()
+    TYPE_2 = auto()
+    FACT = auto()
+    DERIVED = auto()
 
 
 @dataclass(frozen=True)
 class StarTable:
-    """A dimension or fact. ``build`` gives the rows that one load upserts by the natural ``key``.
+    """A dimension, fact or mart with one row per ``key``. ``build`` gives the rows that one load writes.
 
-    A fact has a ``measure``, whose sum is its control total, and names the ``dimensions`` whose keys it carries.
+    The sum of its ``measure`` is its control total. It names the ``dimensions`` that must be loaded before it.
     """
 
     name: str
+    kind: Kind
     schema: str
     key: tuple[str, ...]
     sources: tuple[Entity, ...]
@@ -40,10 +53,22 @@ class StarTable:
     measure: str | None = None
     dimensions: tuple["StarTable", ...] = ()
 
+    @property
+    def is_upserted(self) -> bool:
+        return self.kind in (Kind.TYPE_2, Kind.FACT)
+
+    @property
+    def depth(self) -> int:
+        return max((dimension.depth + 1 for dimension in self.dimensions), default=0)
+
+    @property
+    def control_total(self) -> str:
+        return f"coalesce(sum(double({self.measure})), 0)" if self.measure else "double(NULL)"
+
 
 @dataclass(frozen=True)
 class Parent:
-    """What a fact takes from a dimension or from an entity's clean rows. The first column is the id."""
+    """What a table takes from a dimension or from an entity's clean rows. The first column is the id."""
 
     source: StarTable | Entity
     columns: Sequence[str]
@@ -51,60 +76,92 @@ class Parent:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The star schema in a lake. ``history`` gives an entity's canonical rows of all dates, with ``is_valid``."""
+    """The star schema in a lake. ``history`` gives an entity's canonical rows with ``is_valid`` and their ``load``."""
 
     lake: Lake
     history: Callable[[Entity], DataFrame]
 
-    def stored(self, table: StarTable) -> UpsertTable:
-        return UpsertTable(self.lake, f"warehouse/{table.name}", f"{table.schema}, {EXCLUDED} string", table.key)
+    def stored(self, table: StarTable) -> UpsertTable | RestatedTable:
+        """The table's loads, with the columns that only later loads need."""
+        if table.is_upserted:
+            awaited = f", {AWAITED} array<struct<link: string, id: bigint>>" if table.kind is Kind.FACT else ""
+            schema = f"{table.schema}, {EXCLUDED} string{awaited}"
+            return UpsertTable(self.lake, f"warehouse/{table.name}", schema, table.key)
+        source = f", source struct<{_source_schema(table.sources[0])}>" if table.kind is Kind.TYPE_1 else ""
+        return RestatedTable(self.lake, f"warehouse/versions/{table.name}", table.schema + source)
 
     def read(self, table: StarTable, keys: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
         """The table's live rows."""
-        return self.stored(table).read(keys, as_of).where(f"{EXCLUDED} IS NULL").drop(EXCLUDED)
+        rows = self.stored(table).read(keys, as_of)
+        return (rows.where(f"{EXCLUDED} IS NULL") if table.is_upserted else rows).select(as_struct(table.schema).names)
 
     def held(self, table: StarTable) -> DataFrame:
         """The facts that wait for a parent, with their ``reject_reasons``."""
         stored, is_held = self.stored(table), f"{EXCLUDED} IS NOT NULL"
-        once_held = stored.all_versions().where(is_held).select(*table.key)
-        return stored.read(once_held).where(is_held).withColumnRenamed(EXCLUDED, "reject_reasons")
+        once_held = stored.all_versions().where(is_held).select(*table.key) if len(stored.loads()) > 1 else None
+        return stored.read(once_held).where(is_held).withColumnRenamed(EXCLUDED, "reject_reasons").drop(AWAITED)
 
-    def load(self, tables: Iterable[StarTable], through: date) -> None:
-        """Bring the tables, and before them their dimensions, up to the given extract date."""
+    def changes(self, table: StarTable, after: str | None, key: Sequence[str]) -> DataFrame:
+        """The ``differences`` by ``key`` between the live rows and those after an earlier load, or after none."""
+        ids = self.stored(table).changes(after).select(table.key[0]) if after and table.is_upserted else None
+        return differences(self.read(table, ids), self.read(table, ids, as_of=after or ""), key)
+
+    def load(self, tables: Iterable[StarTable], load: Load) -> None:
+        """Bring the tables, and before them their dimensions, up to the given load."""
 
         def load_table(table: StarTable) -> None:
             stored = self.stored(table)
-            if not stored.has_reached(through):
-                stored.rewrite(through, table.build(Increment(self, table, stored.last_load(), through)))
+            if not stored.has_reached(load):
+                stored.rewrite(load, table.build(Increment(self, table, stored.last_load(), load_name(load))))
 
         tables = with_dimensions(tables)
-        for_each(self.lake.spark, [table for table in tables if not table.measure], load_table)
-        for_each(self.lake.spark, [table for table in tables if table.measure], load_table)
+        for depth in sorted({table.depth for table in tables}):
+            for_each(self.lake.spark, [table for table in tables if table.depth == depth], load_table)
+
+    def expose(self, tables: Iterable[StarTable]) -> None:
+        """Write what needs no reader of loads: small tables in ``warehouse/``, and held facts in ``rejected/``."""
+
+        def expose_table(table: StarTable) -> None:
+            if table.kind is Kind.FACT:
+                self.lake.replace_table(f"rejected/{table.name}", self.held(table))
+            elif not table.is_upserted:
+                self.lake.replace_table(f"warehouse/{table.name}", self.read(table))
+
+        for_each(self.lake.spark, with_dimensions(tables), expose_table)
 
 
 def with_dimensions(tables: Iterable[StarTable]) -> list[StarTable]:
     """The tables and all dimensions that they depend on, each once."""
-    return list(dict.fromkeys(needed for table in tables for needed in (*table.dimensions, table)))
+    return list(dict.fromkeys(needed for table in tables for needed in (*with_dimensions(table.dimensions), table)))
+
+
+def sources_of(tables: Iterable[StarTable]) -> list[Entity]:
+    return list(dict.fromkeys(entity for table in with_dimensions(tables) for entity in table.sources))
+
+
+def _source_schema(entity: Entity) -> str:
+    """All that a type 1 dimension has to remember of an id's rows in order to merge further ones."""
+    return f"{entity.versioned_schema}, first_seen date, last_seen date"
 
 
 @dataclass(frozen=True)
 class Increment:
-    """One load of one table: the extract dates after ``since`` (None at first) and up to ``through``."""
+    """One step of one table: the loads after ``since`` (None at first) and up to ``through``."""
 
     warehouse: Warehouse
     table: StarTable
     since: str | None
-    through: date
+    through: str
 
     def known(self, entity: Entity, ids: DataFrame | None = None) -> DataFrame:
-        """The rows extracted so far, of the given ids or of all."""
-        rows = self.warehouse.history(entity).where(f"extract_date <= {literal(self.through)}")
+        """The rows taken in so far, of the given ids or of all."""
+        rows = self.warehouse.history(entity).where(f"load <= '{self.through}'")
         return rows if ids is None else among(rows, ids)
 
     def delivered(self, entity: Entity) -> DataFrame:
-        """The rows that are new to this load."""
+        """The rows that are new to the table."""
         rows = self.known(entity)
-        return rows if self.since is None else rows.where(f"extract_date > DATE'{self.since}'")
+        return rows if self.since is None else rows.where(f"load > '{self.since}'")
 
     def clean(self, entity: Entity, ids: DataFrame | None = None) -> DataFrame:
         return newest_valid(self.known(entity, ids), [entity.key])
@@ -117,34 +174,69 @@ class Increment:
         """A parent's columns as they are after this load."""
         if isinstance(parent.source, Entity):
             return self.clean(parent.source, ids).selectExpr(*parent.columns)
-        return self.warehouse.read(parent.source, ids, self.through.isoformat()).selectExpr(*parent.columns)
+        return self.warehouse.read(parent.source, ids, self.through).selectExpr(*parent.columns)
 
     def affected(self, entity: Entity, **parents: Parent) -> DataFrame:
         """The clean rows whose fact has to be written, given the parent behind each foreign key.
 
-        These are the rows delivered now, and those with a parent that has arrived or changed in a column
-        which the fact uses. Facts that were held for a missing parent are thus retried when it comes.
+        These are the rows delivered now, the held ones whose parent has arrived, and those with a parent that has
+        changed in a column which the fact uses. Only the last kind needs a search through the earlier rows.
         """
         if self.since is None:
             return self.clean(entity).selectExpr(*entity.columns)
-        causes = {column: self._revised_ids(parent) for column, parent in parents.items()}
-        revised = union_all(ids.toDF("id").selectExpr(f"'{column}' AS link", "id") for column, ids in causes.items())
-        links = per_cell(self.known(entity), [entity.key], [{"link": literal(link), "id": link} for link in causes])
-        ids = union_all(rows.select(entity.key) for rows in (among(links, revised), self.delivered(entity)))
+        revised = union_all(derive(self._revised(parent), link=literal(link)) for link, parent in parents.items())
+        revised, observation = measured(revised, changed_links="collect_set(if(is_first, NULL, link))", ids="count(*)")
+        revised = materialize(revised.select("link", "id"))
+
+        ids = self.delivered(entity).select(entity.key)
+        if observation.get["ids"]:
+            held = self.warehouse.stored(self.table).all_versions().where(f"{EXCLUDED} IS NOT NULL")
+            links = held.selectExpr(entity.key, f"inline({AWAITED})")
+            if changed := sorted(observation.get["changed_links"]):
+                links = links.union(self.earlier_links(entity, changed))
+            ids = ids.union(among(links, revised).select(entity.key))
         return materialize(self.clean(entity, ids).selectExpr(*entity.columns))
 
-    def merged(self, wanted: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-        """The keyed changes that make the dimension, or its part with the given ids, equal to ``wanted``."""
-        stored, key, surrogate = self.warehouse.stored(self.table), self.table.key, self.table.surrogate
-        changes = dimension_changes(wanted, stored.read(ids), key, surrogate)
-        return assign_keys(changes, surrogate, key, stored.all_versions())
+    def earlier_links(self, entity: Entity, links: Sequence[str]) -> DataFrame:
+        """The ``id`` that every row so far has in each ``link``."""
+        return per_cell(self.known(entity), [entity.key], [{"link": literal(link), "id": link} for link in links])
+
+    def overwritten(self, entity: Entity) -> DataFrame:
+        """A type 1 dimension's clean rows, with their keys and the days on which they were first and last seen."""
+        surrogate, columns = self.table.surrogate, as_struct(entity.versioned_schema).names
+        stored = self.warehouse.stored(self.table).read().select(surrogate, "source.*")
+        sent = derive(only_valid(self.delivered(entity)), first_seen="extract_date", last_seen="extract_date")
+        merged = summarize(
+            stored.unionByName(sent, allowMissingColumns=True),
+            [entity.key],
+            newest=f"max_by(struct({', '.join(columns)}), struct({', '.join(RECENCY)}))",
+            first_seen="min(first_seen)",
+            last_seen="max(last_seen)",
+            **{surrogate: f"max({surrogate})"},
+        ).select("newest.*", "first_seen", "last_seen", surrogate)
+        return self._keyed(derive(merged, source=f"struct({', '.join(columns)}, first_seen, last_seen)"))
 
-    def _revised_ids(self, parent: Parent) -> DataFrame:
-        """The ids of a parent whose used columns are not what they were before this load."""
+    def merged(self, wanted: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+        """The keyed changes that make a type 2 dimension, or its part with the given ids, equal to ``wanted``."""
+        stored = self.warehouse.stored(self.table).read(ids)
+        return self._keyed(dimension_changes(wanted, stored, self.table.key, self.table.surrogate))
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        stored = self.warehouse.stored(self.table)
+        keyed, last_key = assign_keys(rows, self.table.surrogate, self.table.key, stored.last_note().get("last_key", 0))
+        stored.note(self.through, last_key=last_key)
+        return keyed
+
+    def _revised(self, parent: Parent) -> DataFrame:
+        """Each ``id`` of a parent whose used columns are not what they were, and whether it ``is_first`` seen now."""
         source, id_column = parent.source, parent.columns[0]
         if isinstance(source, Entity):
             touched = self.known(source, self.delivered(source).select(id_column))
-            versions = derive(only_valid(touched), is_later=f"extract_date > DATE'{self.since}'")
-            return revised_keys(versions, [id_column], parent.columns, RECENCY)
+            versions = derive(only_valid(touched), is_later=f"load > '{self.since}'")
+            return revised_keys(versions, [id_column], parent.columns, RECENCY).toDF("id", "is_first")
         versions = self.warehouse.stored(source).versions_since(self.since)
-        return revised_keys(versions, source.key, [*parent.columns, EXCLUDED], ["load"]).select(id_column)
+        if source.kind is Kind.TYPE_1:
+            return revised_keys(versions, source.key, parent.columns, ["load"]).toDF("id", "is_first")
+        # A further version of a known id also changes the end of an old version or its number.
+        revised = revised_keys(versions, source.key, [*parent.columns, "valid_to", EXCLUDED], ["load"])
+        return revised.selectExpr(f"{id_column} AS id", "is_first")

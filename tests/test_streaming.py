@@ -40,10 +40,10 @@ def test_first_dates_are_right_when_a_backlog_arrives_at_once(spark, awkward_dat
 def test_each_bag_event_is_timely_or_late_also_in_a_backlog(spark, awkward_data, lake):
     flow = flows.LateRows(lake, BAGGAGE, timedelta(hours=24))
     replay(flow, [RawZone(spark, awkward_data).stored(BAGGAGE)], deliveries=1)
-    late = flow.late.read().select("baggage_id", "batch_id", "extract_date", "updated_at", "watermark_ts")
+    late = flow.late().select("baggage_id", "batch_id", "extract_date", "updated_at", "watermark_ts")
     assert_matches_statement(late, jobs.stream_late_rows, awkward_data)
     assert_rows(
-        flow.timely.read().union(flow.late.read()).select("baggage_id", "batch_id"),
+        flow.timely().union(flow.late()).select("baggage_id", "batch_id"),
         duck_rows(awkward_data, "SELECT DISTINCT baggage_id, batch_id FROM baggage_rows WHERE faults = ''"),
     )
 
