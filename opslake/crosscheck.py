@@ -40,7 +40,7 @@ _MACRO_CALL = re.compile(rf"\b({'|'.join(_MACROS)})\(([^()]+)\)")
 
 def statement_for(job: Callable) -> str | None:
     """A self-contained statement of the job's result, or None if SQL cannot state it."""
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(inspect.unwrap(job))).parent / "sql" / f"{job.__name__}.sql"
     return with_views(path.read_text(encoding="utf-8")) if path.exists() else None
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from opslake.operators.frames import derive, summarize
 from opslake.operators.joins import among, lookup
-from opslake.runtime import measured, new_folder, stage
+from opslake.runtime import measured, scratch_folder, stage
 
 LEGS_PER_PART = 16
 
@@ -21,19 +21,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("a", "b").where("a != b")
     edges = stage(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
-    while True:
-        edges, shortened = _rewire(edges, "root", node="node", root="coalesce(least_neighbour, root)")
-        edges, merged = _rewire(edges, "node", node="if(root = least_neighbour, node, root)", root="least_neighbour")
-        if not shortened and not merged:
-            return edges
+    while not _are_stars(edges):
+        edges = _rewire(edges, "root", node="node", root="coalesce(least_neighbour, root)")
+        edges = _rewire(edges, "node", node="if(root = least_neighbour, node, root)", root="least_neighbour")
+    return edges
 
 
-def _rewire(edges: DataFrame, via: str, node: str, root: str) -> tuple[DataFrame, int]:
-    """Redraw each edge, given the ``least_neighbour`` below its end ``via``. Also counts the edges that moved."""
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a root is on no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
+    return summarize(ends, ["id"], is_tangled="any(points) AND count(*) > 1").where("is_tangled").isEmpty()
+
+
+def _rewire(edges: DataFrame, via: str, node: str, root: str) -> DataFrame:
+    """Redraw each edge, given the ``least_neighbour`` below its end ``via``."""
     neighbours = summarize(edges, ["node"], least_neighbour="min(root)").toDF(via, "least_neighbour")
-    redrawn = derive(lookup(edges, neighbours, via), node=node, root=root, moved=f"{root} != root")
-    distinct, observation = measured(summarize(redrawn, ["node", "root"], moved="any(moved)"), moved="count_if(moved)")
-    return stage(distinct.drop("moved")), observation.get["moved"]
+    return stage(lookup(edges, neighbours, via).selectExpr(f"{node} AS node", f"{root} AS root").distinct())
 
 
 def fewest_legs(legs: DataFrame, origins: Sequence[int] | None = None) -> DataFrame:
@@ -44,7 +47,7 @@ def fewest_legs(legs: DataFrame, origins: Sequence[int] | None = None) -> DataFr
     found none drops out. The onward legs of a hub are dealt into parts, so that no task extends all paths through it.
     """
     spark, pair = legs.sparkSession, ["origin", "destination"]
-    folder = new_folder(spark, "paths")
+    folder = scratch_folder(spark, "paths")
 
     def shortest(paths: DataFrame) -> DataFrame:
         return summarize(paths.where("origin != destination"), pair, length="min(length)")

@@ -12,7 +12,7 @@ from opslake.operators.frames import derive, summarize, union_all
 from opslake.operators.history import against_stored, version_changes
 from opslake.operators.joins import lookup, not_yet_in
 from opslake.operators.keys import assign_keys
-from opslake.runtime import for_each, materialize, measured, together
+from opslake.runtime import for_each, materialize, measured, scratch_scope, together
 from opslake.sinks.lake import Lake, split_by_day
 from opslake.sinks.progress import Progress
 from opslake.sinks.tables import AppendTable, UpsertTable
@@ -24,6 +24,7 @@ _WATERMARK_LOG_SCHEMA = """
 """
 
 
+@scratch_scope()
 def upsert_flights(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Merge each day's flight changes into a stored table, never letting a stale row replace a newer one."""
     counters = "inserted_on date, updates_applied bigint, updates_ignored bigint"
@@ -72,6 +73,7 @@ class WatermarkLoader:
         self.target = UpsertTable(lake, f"target/{entity.name}", entity.schema, [entity.key])
         self.missed = AppendTable(lake, f"missed/{entity.name}", f"{entity.key} bigint")
 
+    @scratch_scope()
     def catch_up(self, raw: RawZone) -> DataFrame:
         """Load the dates after the last finished one, and return the log of all loads."""
         due = split_by_day(raw.valid_versions(self.entity), self.progress.last().get("extract_date"))
@@ -109,6 +111,7 @@ class WatermarkLoader:
         )
 
 
+@scratch_scope()
 def late_parent_retry(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Hold the bookings that land before their customer or flight, and release them when both are known.
 
@@ -166,6 +169,7 @@ def _try_release(candidates: DataFrame, day: date) -> DataFrame:
     )
 
 
+@scratch_scope()
 def surrogate_keys(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Extend a stored map of gap-free booking keys date by date; an issued key never changes."""
     schema = "booking_id bigint, booking_sk bigint, assigned_on date"
@@ -180,6 +184,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str, output_root: str | None =
     return key_map.read()
 
 
+@scratch_scope()
 def scd2_apply(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ from opslake.operators.dedup import newest
 from opslake.operators.frames import derive, no_rows, per_cell, summarize, union_all
 from opslake.operators.joins import among, broadcast_if_small
 from opslake.operators.ordering import with_position
-from opslake.runtime import for_each, materialize, measured, stage, together
+from opslake.runtime import for_each, materialize, measured, scratch_scope, stage, together
 from opslake.sinks.lake import Lake
 from opslake.sources.extracts import parquet_schema
 from opslake.sources.files import with_text
@@ -181,12 +181,14 @@ def ingest_landing(listing: DataFrame, lake: Lake, days: Sequence[date] | None =
     return _ingest(listing, extract_texts(of_days(listing, days)), lake, days)
 
 
+@scratch_scope()
 def ingest_landing_folder(landing_root: str, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
     """The same for a real folder, and so for Parquet extracts too. Only the files to be loaded are opened."""
     scanned = scan_landing_zone(lake.spark, landing_root)
     return _ingest(scanned, extract_parts(of_days(scanned, days)), lake, days)
 
 
+@scratch_scope()
 def _ingest(listing: DataFrame, parts: DataFrame, lake: Lake, days: Sequence[date] | None) -> DataFrame:
     spark, day = lake.spark, ["entity", "extract_date"]
     checked, _misfiled = together(spark, lambda: _check_last_deliveries(parts), lambda: _store_misfiled(listing, lake))
@@ -233,7 +235,7 @@ def _ingest(listing: DataFrame, parts: DataFrame, lake: Lake, days: Sequence[dat
 
 def _check_last_deliveries(parts: DataFrame) -> dict[Entity, DataFrame]:
     """Parse the last delivery of each extract once, and store each entity's judged records."""
-    scratch = Lake.open(parts.sparkSession)
+    scratch = Lake.scratch(parts.sparkSession)
     winners = newest(parts, _EXTRACT, _LANDING_ORDER).select("file_path")
     chosen = scratch.replace_table("chosen", among(parts, winners), by=["entity"])
     entities = [BY_NAME[name] for name in scratch.partitions("chosen", "entity")]

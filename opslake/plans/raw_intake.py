@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opslake.entities import ENTITIES, FLIGHTS, WIRE_LINEAGE, Entity, Field
 from opslake.functions.readings import TIME
 from opslake.operators.frames import as_struct, derive, no_rows, summarize, union_all
-from opslake.runtime import for_each, materialize, stage, together
+from opslake.runtime import for_each, materialize, scratch_scope, stage, together
 from opslake.sinks.lake import Lake
 from opslake.sources.extracts import parquet_schema
 from opslake.sources.foreign_parquet import parquet_records
@@ -32,12 +32,14 @@ from opslake.sources.records import field_text, open_files, split_records
 _PLACE = ["extract_date", "file_path", "part", "record_no"]
 
 
+@scratch_scope()
 def landing_to_raw(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Turn the extracts that exist only as text into a complete raw zone, and count each day's rows."""
     raw = RawZone(spark, data_dir)
     return _fill(Lake.open(spark, output_root), raw.landing_files(), raw.manifests())
 
 
+@scratch_scope()
 def build_raw_zone(
     spark: SparkSession, landing_root: str, raw_root: str, days: Sequence[date] | None = None
 ) -> DataFrame:
@@ -56,7 +58,7 @@ def build_raw_zone(
 def _fill(zone: Lake, listing: DataFrame, manifests: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Write every table, even if it gets no rows, so that any job can run on the zone."""
     spark = zone.spark
-    texts = Lake.open(spark).replace_table("texts", extract_texts(listing), by=["entity"])
+    texts = Lake.scratch(spark).replace_table("texts", extract_texts(listing), by=["entity"])
 
     def store(entity: Entity) -> DataFrame:
         if entity.wire_form == "parquet" and files is not None:

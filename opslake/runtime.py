@@ -4,14 +4,20 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.storage import Storage
+
+Arguments = ParamSpec("Arguments")
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -19,6 +25,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 10
 
 _checkpoint_setup = threading.Lock()
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -45,6 +52,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/opslake/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts only as long as the innermost ``scratch_scope``, if there is one."""
+    folder = new_folder(spark, label)
+    if cleanup := _cleanup.get():
+        cleanup.callback(Storage(spark).remove, folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders and staged tables made within. No result may still read them."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -56,11 +79,23 @@ def stage(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan. In a loop of joins, that is squared at every step.
     """
-    folder = new_folder(rows.sparkSession, "stage")
+    folder = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def keeps_only_result(compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function stage its result and then remove all that it staged on the way there."""
+
+    @wraps(compute)
+    def tidily(*arguments: Arguments.args, **keywords: Arguments.kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(stage, compute(*arguments, **keywords))
+
+    return tidily
+
+
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that the next action on the returned rows computes on the way."""
     observation = Observation()
@@ -80,7 +115,7 @@ def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item]
     Results keep the order of the items. A failure is raised after the other actions have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from opslake.functions.dates import ISO_TIMESTAMP
 from opslake.operators.frames import as_struct, no_rows
-from opslake.runtime import new_folder
+from opslake.runtime import new_folder, scratch_folder
 from opslake.storage import Storage
 
 ROWS_PER_FILE = 5_000_000
@@ -46,6 +46,11 @@ class Lake:
         """The lake at ``root``, or a new one in the cluster's shared folder."""
         return cls(spark, str(root).rstrip("/") if root else new_folder(spark, "lake"))
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """A new lake for intermediate tables, which goes with the enclosing ``scratch_scope``."""
+        return cls(spark, scratch_folder(spark, "scratch"))
+
     @property
     def storage(self) -> Storage:
         return Storage(self.spark)
@@ -94,7 +99,7 @@ def split_by_day(rows: DataFrame, after: str | None = None) -> dict[date, DataFr
 
     Returns the days later than ``after``, an ISO date, in ascending order.
     """
-    scratch = Lake.open(rows.sparkSession)
+    scratch = Lake.scratch(rows.sparkSession)
     due = rows.where(f"extract_date > DATE'{after}'") if after else rows
     staged = scratch.replace_table("days", due, by=["extract_date"])
     days = scratch.partitions("days", "extract_date")

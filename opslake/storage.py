@@ -38,6 +38,11 @@ class Storage:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"cannot move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder, if it exists. This is for scratch folders that the run itself has made, and no others."""
+        system, location = self._resolve(folder)
+        system.delete(location, True)
+
     def read_json(self, path: str) -> Any:
         """The document at ``path``, or None if there is none."""
         system, location = self._resolve(path)
