@@ -1,5 +1,6 @@
-"""b-bit MinHash of word shingles, after Li and König, "b-Bit Minwise Hashing" (2010). This is what tasks compute."""
+"""b-bit MinHash of word shingles, after Li and König, "b-Bit Minwise Hashing" (2010)."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ SKETCH_TYPE = "n_shingles long, digest binary, bands array<long>, signature arra
 _MAX_MISS_RATE = 1e-5
 # A pair is dismissed unseen only if its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 5.5
+# Intersections are counted by matrix products over this many shingles at a time.
+_STRIP = 2**15
 
 
 @dataclass(frozen=True)
@@ -43,11 +46,6 @@ class MinHash:
 
         return max((length for length in range(1, 33) if miss_rate(length) <= _MAX_MISS_RATE), default=1)
 
-    def shingles(self, texts: pa.Array) -> pa.Array:
-        """Each text's set, as sorted 64-bit hashes."""
-        sets = self._sets(texts)
-        return lists(np.concatenate(sets).view(np.int64), [len(members) for members in sets])
-
     def sketches(self, texts: pa.Array) -> pa.Array:
         """Each text's set size, a 128-bit digest of the set, its band keys and its packed signature."""
         sets = self._sets(texts)
@@ -57,36 +55,53 @@ class MinHash:
         length = self.band_length
         band_count = self.permutations // length
         bands = minima[:, : band_count * length].reshape(len(texts), band_count, length).sum(axis=2)
-        low_bits = (minima & (2**self.bits - 1)).reshape(len(texts), -1, 64 // self.bits)
-        packed = (low_bits << np.arange(0, 64, self.bits, dtype=np.uint64)).sum(axis=2)
+        planes = minima.astype(np.uint8)[:, None] >> np.arange(self.bits, dtype=np.uint8)[:, None] & 1
         return structs(
             n_shingles=sizes,
             digest=pa.array([xxhash.xxh3_128_digest(members) for members in sets]),
             bands=lists(bands.ravel().view(np.int64), [band_count] * len(texts)),
-            signature=lists(packed.ravel().view(np.int64), [packed.shape[1]] * len(texts)),
+            signature=lists(np.packbits(planes).view(np.int64), [self.bits * self.permutations // 64] * len(texts)),
         )
 
-    def estimate(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Jaccard similarity from packed signatures, corrected for the minima whose low bits agree by chance."""
-        differences = (signature ^ others).view(np.uint64)
-        for shift in (1, 2, 4)[: self.bits.bit_length() - 1]:
-            differences = differences | differences >> shift
-        lowest_bits = np.uint64((2**64 - 1) // (2**self.bits - 1))
-        agreement = 1 - np.bitwise_count(differences & lowest_bits).sum(axis=-1) / self.permutations
-        chance = 2.0**-self.bits
-        return (agreement - chance) / (1 - chance)
-
-    def may_link(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Whether the estimates leave any real chance that the sets reach the threshold."""
+    def estimate(self, one: str, other: str) -> str:
+        """SQL for the Jaccard similarity of two signatures, corrected for the minima whose low bits agree by chance.
+
+        A signature holds the lowest bit of all minima, then the next bit of all, and so on.
+        """
+        words = self.permutations // 64
+        differences = (
+            " | ".join(f"({one}[{place}] ^ {other}[{place}])" for place in range(word, words * self.bits, words))
+            for word in range(words)
+        )
+        differing = " + ".join(f"bit_count({difference})" for difference in differences)
+        return f"(1 - ({differing}) / {self.permutations * (1 - 2.0**-self.bits)}D)"
+
+    def may_link(self, one: str, other: str) -> str:
+        """SQL for whether two signatures leave any real chance that their sets reach the threshold."""
         threshold, chance = self.min_percent / 100, 2.0**-self.bits
         agreement = chance + (1 - chance) * threshold
-        standard_error = np.sqrt(agreement * (1 - agreement) / self.permutations) / (1 - chance)
-        return self.estimate(signature, others) >= threshold - _STANDARD_ERRORS * standard_error
-
-    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """The exact test, on two full sets."""
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * shared >= self.min_percent * (len(one) + len(other) - shared)
+        standard_error = math.sqrt(agreement * (1 - agreement) / self.permutations) / (1 - chance)
+        return f"{self.estimate(one, other)} >= {threshold - _STANDARD_ERRORS * standard_error}D"
+
+    def links(self, texts: pa.Array) -> np.ndarray:
+        """The exact test on full sets: a square matrix that tells which of a few texts reach the threshold."""
+        rows, shingles = self.shingles(texts)
+        sizes = np.bincount(rows, minlength=len(texts))
+        _, columns, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        is_common = holders > 1
+        rows, columns = rows[is_common[columns]], np.cumsum(is_common)[columns[is_common[columns]]] - 1
+        shared = np.zeros((len(texts), len(texts)))
+        for start in range(0, is_common.sum(), _STRIP):
+            in_strip = (columns >= start) & (columns < start + _STRIP)
+            presence = np.zeros((len(texts), min(_STRIP, is_common.sum() - start)), np.float32)
+            presence[rows[in_strip], columns[in_strip] - start] = 1
+            shared += presence @ presence.T
+        return 100 * shared >= self.min_percent * np.maximum(sizes[:, None] + sizes - shared, 1)
+
+    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sets of all texts, as pairs of a row and a shingle's 64-bit hash."""
+        sets = self._sets(texts)
+        return np.repeat(np.arange(len(sets)), [len(members) for members in sets]), np.concatenate(sets).view(np.int64)
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         tokens, rows = split_tokens(pc.ascii_lower(texts))

@@ -3,8 +3,9 @@
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
 2. Nodes with a common band are candidates. Each band bucket elects its most central node as pivot, and buckets with
    the same pivot merge into one neighbourhood, so a crowd of near copies is examined once, not once per band.
-3. Neighbourhoods are cut into blocks of bounded size, each with the pivot. A task compares the candidates in a block
-   by their b-bit signatures, confirms on the full sets, and returns only enough links to connect what it found.
+3. Neighbourhoods are cut into blocks of bounded size, each with the pivot. The b-bit signatures dismiss the nodes
+   that resemble no other in their block. Only the texts of the rest are moved, to a task that confirms on the full
+   sets and returns just enough links to connect what it found.
 4. Where the blocks of a neighbourhood end up in several components, pairs of blocks are compared as well, but only
    nodes of different components, and only those that have enough shingles in common with some other component.
 
@@ -22,13 +23,16 @@ from opslake.llm.minhash import SKETCH_TYPE, MinHash
 from opslake.operators.frames import derive, summarize
 from opslake.operators.graph import connected_components
 from opslake.operators.joins import broadcast_if_small, lookup
-from opslake.runtime import stage
+from opslake.runtime import keeps_only_result, stage
 
 # A block holds about this many nodes, and fewer if they are long.
 BLOCK_NODES = 128
-_BLOCK_SHINGLES = 1_000_000
+_BLOCK_BYTES = 2**22
 
+_MEMBER = ["pivot", "node", "n_shingles", "n_bytes", "signature"]
 
+
+@keeps_only_result
 def near_duplicate_components(
     docs: DataFrame, scheme: MinHash = MinHash(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
@@ -40,18 +44,17 @@ def near_duplicate_components(
     far less often.
     """
     sketch = map_texts(in_chunks(scheme.sketches, max_bytes=2**19), SKETCH_TYPE)
-    sketches = stage(docs.select(document_key().alias("doc"), sketch.alias("sketch")).select("doc", "sketch.*"))
+    sketched = docs.select(document_key().alias("doc"), F.octet_length("text").alias("n_bytes"), sketch.alias("sketch"))
+    sketches = stage(sketched.select("doc", "n_bytes", "sketch.*"))
     nodes = summarize(
         sketches.where("n_shingles > 0"),
         ["digest"],
         least="min(struct(doc.doc_id IS NULL AS unnamed, doc))",
+        n_bytes="max(n_bytes)",
         **{name: f"first({name})" for name in ("n_shingles", "bands", "signature")},
     )
     nodes = stage(derive(nodes, node="monotonically_increasing_id()"))
-
-    neighbours = stage(_neighbourhoods(nodes))
-    details = stage(_with_full_sets(docs, nodes.join(neighbours, "node", "left_semi"), scheme))
-    roots = _connect(neighbours, details, scheme, block_nodes)
+    roots = _connect(docs, nodes, scheme, block_nodes)
 
     placed = _with_component(nodes.select("node", "digest", "least"), roots)
     keepers = lookup(placed, summarize(placed, ["component"], keeper="min(least).doc"), "component")
@@ -71,47 +74,46 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     return single.union(docs.join(exceptions.where(kept), is_listed).dropDuplicates([key]).drop(key, kept))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """``pivot``, ``node`` and ``n_shingles``. Any two nodes with a common band have a common pivot."""
-    entries = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    sizes = summarize(entries, ["bucket"], size="count(*)").where("size > 1")
-    # The original of many edited copies agrees with most of them in every band.
-    shared = stage(derive(entries.join(broadcast_if_small(sizes), "bucket"), reach="sum(size) OVER (PARTITION BY node)"))
-    pivots = summarize(shared, ["bucket"], pivot="max(struct(reach, node)).node")
-    return lookup(shared, pivots, "bucket").select("pivot", "node", "n_shingles").distinct()
-
-
-def _with_full_sets(docs: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
-    """Add the nodes' ``shingles``. Reading these few texts again is cheaper than storing the sets of all."""
-    wanted = broadcast_if_small(nodes.select("least.doc", "node"))
-    texts = docs.select(document_key().alias("doc"), "text").join(wanted, "doc")
-    sketched = texts.join(nodes.select("node", "n_shingles", "bands", "signature"), "node")
-    return sketched.withColumn("shingles", map_texts(in_chunks(scheme.shingles), "array<long>")).drop("doc", "text")
-
-
-def _connect(neighbours: DataFrame, details: DataFrame, scheme: MinHash, block_nodes: int) -> DataFrame:
+def _connect(docs: DataFrame, nodes: DataFrame, scheme: MinHash, block_nodes: int) -> DataFrame:
     """The ``root`` of every linked ``node`` that is not a root itself."""
-    dealt = stage(_deal(neighbours, ["pivot"], block_nodes))
+    dealt = stage(_deal(stage(_neighbourhoods(nodes)), ["pivot"], block_nodes))
     own_blocks = "if(node = pivot, sequence(0, blocks - 1), array(block))"
-    tiles = dealt.selectExpr("pivot", "node", "node AS component", f"explode({own_blocks}) AS tile", "true AS asks")
-    roots = connected_components(_compare(tiles, details, scheme))
+    tiles = dealt.selectExpr("*", "node AS component", f"explode({own_blocks}) AS tile", "true AS asks")
+    likely, crowded = stage(_screen(tiles, scheme)), dealt.where("blocks > 1")
+    texts = stage(_texts(docs, nodes.join(likely.select("node").union(crowded.select("node")), "node", "left_semi")))
+    roots = connected_components(_confirm(likely, texts, scheme))
 
-    crowded = dealt.where("blocks > 1").select(neighbours.columns)
     if crowded.isEmpty():
         return roots
     unsettled = _unsettled(_with_component(crowded, roots))
     if unsettled.isEmpty():
         return roots
-    unsettled = _unsettled(unsettled.join(_able_to_bridge(unsettled, details, scheme), "node", "left_semi"))
+    unsettled = _unsettled(_able_to_bridge(unsettled, texts, scheme))
     if unsettled.isEmpty():
         return roots
-    bridges = stage(_compare(_pair_blocks(unsettled, block_nodes), details, scheme))
+    bridges = stage(_confirm(_screen(_pair_blocks(unsettled, block_nodes), scheme), texts, scheme))
     return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
 
 
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """The members of each ``pivot``. Any two nodes with a common band have a common pivot."""
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    sizes = broadcast_if_small(summarize(entries, ["bucket"], size="count(*)").where("size > 1"))
+    # The original of many edited copies agrees with most of them in every band.
+    shared = stage(derive(entries.join(sizes, "bucket"), reach="sum(size) OVER (PARTITION BY node)"))
+    pivots = summarize(shared, ["bucket"], pivot="max(struct(reach, node)).node")
+    return lookup(shared, pivots, "bucket").select("pivot", "node").distinct().join(nodes, "node").select(_MEMBER)
+
+
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One ``text`` of each ``node``. Reading these few again is cheaper than storing the sets of all."""
+    wanted = broadcast_if_small(nodes.select("least.doc", "node"))
+    return docs.select(document_key().alias("doc"), "text").join(wanted, "doc").drop("doc").dropDuplicates(["node"])
+
+
 def _deal(members: DataFrame, group: list[str], block_nodes: int) -> DataFrame:
     """Add the number of ``blocks`` that each group needs, and each member's ``block``."""
-    needed = f"int(least(count(*), ceil(greatest(count(*) / {block_nodes}, sum(n_shingles) / {_BLOCK_SHINGLES}))))"
+    needed = f"int(least(count(*), ceil(greatest(count(*) / {block_nodes}, sum(n_bytes) / {_BLOCK_BYTES}))))"
     return derive(lookup(members, summarize(members, group, blocks=needed), group), block="pmod(hash(node), blocks)")
 
 
@@ -124,19 +126,32 @@ def _unsettled(members: DataFrame) -> DataFrame:
     sizes = summarize(members, ["pivot", "component"], size="count(*)")
     split = summarize(sizes, ["pivot"], parts="count(*)", largest="max(struct(size, component)).component")
     judged = lookup(members, split.where("parts > 1"), "pivot", "inner")
-    return stage(judged.selectExpr("pivot", "node", "n_shingles", "component", "component != largest AS asks"))
+    return stage(judged.selectExpr(*_MEMBER, "block", "component", "component != largest AS asks"))
 
 
-def _able_to_bridge(members: DataFrame, details: DataFrame, scheme: MinHash) -> DataFrame:
-    """The nodes that share enough shingles with other components to be linked with one.
+def _able_to_bridge(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members that share enough shingles with other components to be linked with one.
 
-    This rules out, in linear time, the crowds that have no more in common than some boilerplate.
+    This rules out, in linear time, the crowds that have no more in common than some boilerplate. Each block lists its
+    shingles once before they are shuffled, so what all of a crowd has costs one row per block, not one per member.
     """
-    sets = details.join(members.select("node", "component").distinct(), "node")
-    occurrences = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
-    spread = summarize(occurrences, ["shingle"], is_shared="min(component) != max(component)").where("is_shared")
-    counted = summarize(lookup(occurrences, spread, "shingle", "left_semi"), ["node", "n_shingles"], shared="count(*)")
-    return counted.where(f"100 * shared >= {scheme.min_percent} * n_shingles")
+
+    def distinct_shingles(block: pa.Table) -> pa.Table:
+        rows, shingles = scheme.shingles(block["text"].combine_chunks())
+        occurrences = block.select(["node", "component"]).take(rows).append_column("shingle", pa.array(shingles))
+        summaries = [("component", "min"), ("component", "max"), ("node", "list")]
+        return occurrences.group_by("shingle", use_threads=False).aggregate(summaries)
+
+    homes = broadcast_if_small(summarize(members, ["node", "component"], home="min(xxhash64(pivot, block))"))
+    columns = "shingle long, component_min long, component_max long, node_list array<long>"
+    listed = texts.join(homes, "node").groupBy("home").applyInArrow(distinct_shingles, columns)
+    listed = stage(derive(listed, node_list="if(component_min = component_max, node_list, NULL)"))
+
+    shared = summarize(listed, ["shingle"], is_shared="min(component_min) != max(component_max)").where("is_shared")
+    own = lookup(listed.where("node_list IS NOT NULL"), shared, "shingle", "left_anti")
+    counted = stage(summarize(own.selectExpr("explode(node_list) AS node"), ["node"], n_own="count(*)"))
+    has_enough = f"100 * (n_shingles - coalesce(n_own, 0)) >= {scheme.min_percent} * n_shingles"
+    return lookup(members, counted, "node").where(has_enough)
 
 
 def _pair_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
@@ -145,27 +160,27 @@ def _pair_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
     counts = summarize(dealt, ["pivot"], asking="max(if(asks, blocks, 0))", others="max(if(asks, 0, blocks))")
     numbered = derive(lookup(dealt, counts, "pivot"), block="if(asks, block, asking + block)")
     paired = numbered.selectExpr("*", "explode(sequence(0, asking + if(asks, others, 0) - 1)) AS partner")
-    tile = "array(least(block, partner), greatest(block, partner))"
-    return paired.selectExpr("pivot", "node", "component", f"{tile} AS tile", "block <= partner AS asks")
+    return derive(paired, tile="array(least(block, partner), greatest(block, partner))", asks="block <= partner")
+
+
+def _screen(tiles: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members whose signature resembles that of another component in their tile, if one of the two ``asks``."""
+    grouped = summarize(tiles, ["pivot", "tile"], members="collect_list(struct(node, component, asks, signature))")
+    is_open = "(one.asks OR other.asks) AND one.component != other.component"
+    has_partner = f"exists(members, other -> {is_open} AND {scheme.may_link('one.signature', 'other.signature')})"
+    likely = grouped.selectExpr("pivot", "tile", f"inline(filter(members, one -> {has_partner}))")
+    return likely.select("pivot", "tile", "node", "component")
 
 
-def _compare(tiles: DataFrame, details: DataFrame, scheme: MinHash) -> DataFrame:
-    """Links between components: within each tile, each member that ``asks`` is compared with its candidates."""
+def _confirm(tiles: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """Links from each component in a tile to the least one that it reaches there, judged by the full sets."""
 
     def spanning_links(tile: pa.Table) -> pa.Table:
-        bands, signatures = (
-            tile[name].combine_chunks().flatten().to_numpy().reshape(len(tile), -1) for name in ("bands", "signature")
-        )
-        sets = [members.values.to_numpy() for members in tile["shingles"]]
-        before = tile["component"].to_numpy()
-        after, is_waiting = before.copy(), np.ones(len(tile), bool)
-        for one in np.flatnonzero(tile["asks"].to_numpy()):
-            is_waiting[one] = False
-            candidates = np.flatnonzero(is_waiting & (after != after[one]) & (bands == bands[one]).any(axis=1))
-            for other in candidates[scheme.may_link(signatures[one], signatures[candidates])]:
-                if after[one] != after[other] and scheme.links(sets[one], sets[other]):
-                    after[after == max(after[one], after[other])] = min(after[one], after[other])
+        before = after = tile["component"].to_numpy()
+        is_linked = scheme.links(tile["text"].combine_chunks()) | (before == before[:, None])
+        while ((least := np.where(is_linked, after, after[:, None]).min(axis=1)) < after).any():
+            after = least
         return pa.table({"node": before[before != after], "root": after[before != after]})
 
-    loaded = lookup(tiles, details.drop("n_shingles"), "node", "inner")
+    loaded = texts.join(broadcast_if_small(tiles), "node")
     return loaded.groupBy("pivot", "tile").applyInArrow(spanning_links, "node long, root long")

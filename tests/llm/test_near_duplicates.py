@@ -10,7 +10,8 @@ import pytest
 from opslake.llm.minhash import MinHash
 from opslake.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from opslake.llm.queries import near_duplicate_report
-from tests.comparison import assert_matches_statement, assert_rows
+from opslake.operators.frames import summarize
+from tests.comparison import assert_matches_statement, assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, frame, odd_frame, prose, tokens_of
 
 
@@ -32,16 +33,30 @@ def by_all_pairs(texts: list[str], width: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
-def test_the_estimate_is_unbiased_and_lets_pairs_at_the_threshold_through(bits):
-    scheme = MinHash(shingle_words=1, bits=bits)
-    for shift, similarity in [(5, 0.8), (15, 0.5), (45, 0.0)]:
-        texts = [numbered(start, start + 45, f"p{pair}w") for pair in range(200) for start in (0, shift)]
-        sketches = scheme.sketches(pa.array(texts))
-        signatures, bands = (np.array(sketches.field(name).to_pylist()) for name in ("signature", "bands"))
-        assert signatures.shape[1] == 256 * bits // 64
-        assert scheme.estimate(signatures[0::2], signatures[1::2]).mean() == pytest.approx(similarity, abs=0.015)
-        passes = scheme.may_link(signatures[0::2], signatures[1::2]) & (bands[0::2] == bands[1::2]).any(axis=1)
-        assert passes.all() if similarity == 0.8 else passes.mean() < 0.2
+def test_the_estimate_is_unbiased_and_lets_pairs_at_the_threshold_through(spark, bits):
+    scheme, similarities = MinHash(shingle_words=1, bits=bits), {5: 0.8, 15: 0.5, 45: 0.0}
+    shifts = list(similarities) * 200
+
+    def sketches(starts: list[int]) -> pa.Array:
+        return scheme.sketches(pa.array([numbered(start, start + 45, f"p{n}w") for n, start in enumerate(starts)]))
+
+    pairs = spark.createDataFrame(pa.table({"shift": shifts, "a": sketches([0] * len(shifts)), "b": sketches(shifts)}))
+    judged = summarize(
+        pairs,
+        ["shift"],
+        words="max(size(a.signature))",
+        estimate=f"avg({scheme.estimate('a.signature', 'b.signature')})",
+        passing=f"avg(int({scheme.may_link('a.signature', 'b.signature')} AND arrays_overlap(a.bands, b.bands)))",
+    )
+    for shift, words, estimate, passing in rows_of(judged):
+        assert words == 256 * bits // 64 and estimate == pytest.approx(similarities[shift], abs=0.015)
+        assert passing == 1 if similarities[shift] == 0.8 else passing < 0.2
+
+
+def test_long_sets_are_linked_exactly_from_the_threshold_on():
+    texts = [numbered(0, 90_000), numbered(10_000, 100_000), numbered(10_001, 100_001), "", ""]
+    one, other = np.nonzero(np.triu(MinHash(shingle_words=1).links(pa.array(texts)), 1))
+    assert list(zip(one, other)) == [(0, 1), (1, 2)]
 
 
 @pytest.mark.parametrize("width, block_nodes", [(2, 128), (5, 5)])
