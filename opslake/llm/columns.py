@@ -17,7 +17,11 @@ def text_or_empty() -> Column:
 
 def words() -> Column:
     """The words of ``text`` without punctuation, with A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    text = text_or_empty()
+    # lower is many times faster than translate, but would change letters beyond ASCII too.
+    is_ascii = F.length(text) == F.octet_length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def token_count() -> Column:
