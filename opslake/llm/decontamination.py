@@ -7,9 +7,10 @@ from opslake.llm.columns import document_key, unused_name, words
 from opslake.llm.positional_index import PositionalIndex
 from opslake.operators.frames import derive, summarize
 from opslake.operators.joins import broadcast_if_small
-from opslake.runtime import stage
+from opslake.runtime import keeps_only_result, stage
 
 
+@keeps_only_result
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, slack: int = 0
 ) -> DataFrame:

@@ -42,6 +42,8 @@ _LANES, _STEPS = 512, 24
 # Small batches get fewer lanes, so that they still give this many updates.
 _MIN_WINDOWS = 100
 _CHUNK = {"max_bytes": 2**22, "max_rows": 2**16}
+_SCORE_PARTS = """
+    n_tokens long, n_rare long, of_symbols double, named_logs double, rare_logs double, unlisted array<string>"""
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,7 @@ class LanguageModel:
         are too rare for the lexicon are shuffled to meet their counts, so no frequent word can crowd a task.
         """
         lexicon, network, parameters = self.lexicon, self.network, self.parameters
-        fields = "n_tokens long, n_rare long, of_symbols double, named_logs double, rare_logs double"
-        parts = map_texts(lambda texts: _score(lexicon, network, parameters, texts), f"{fields}, unlisted array<string>")
+        parts = map_texts(lambda texts: _score(lexicon, network, parameters, texts), _SCORE_PARTS)
         parts = docs.select("doc_id", parts.alias("parts")).select("doc_id", "parts.*")
         parts = stage(derive(parts, row_number="monotonically_increasing_id()"))
 

@@ -96,10 +96,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTIC
     )
     # Prefix filter: a block that has none of these rarest words cannot reach the needed number.
     prefixes = patterns.selectExpr("*", "explode(slice(wanted, 1, size(wanted) - needed + 1)) AS prefix_word")
+    block = f"slice(words, block_start + 1, {2 * stride}) AS block"
     probes = (
         docs.select(document_key().alias("doc"), words().alias("words"))
         .selectExpr("*", f"explode(sequence(0, greatest(size(words) - 1, 0), {stride})) AS block_start")
-        .selectExpr("doc", "size(words) AS n_words", "block_start", f"slice(words, block_start + 1, {2 * stride}) AS block")
+        .selectExpr("doc", "size(words) AS n_words", "block_start", block)
         .withColumn("present", F.array_intersect(rarest_first, "block"))
         .selectExpr("*", "posexplode_outer(present) AS (word_rank, word)")
     )

@@ -154,8 +154,8 @@ class Scanner:
         for last, (length, numbers) in self._automaton.iter(text):
             anchor = last + 1 - length
             for number in numbers:
-                recognizer = self._recognizers[number]
-                if anchor >= consumed[number] and (bounds := recognizer.parse(text, anchor, last + 1, consumed[number])):
+                recognizer, reached = self._recognizers[number], consumed[number]
+                if anchor >= reached and (bounds := recognizer.parse(text, anchor, last + 1, reached)):
                     start, consumed[number] = bounds
                     if recognizer.is_valid(text[start : consumed[number]]):
                         found.append((start, number, consumed[number]))

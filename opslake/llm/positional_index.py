@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from opslake.llm.columns import document_key, words
 from opslake.operators.frames import derive, summarize
 from opslake.operators.joins import among, broadcast_if_small, lookup
-from opslake.runtime import new_folder, stage
+from opslake.runtime import scratch_folder, stage
 
 # No word is empty, so the empty term can mark where each document ends.
 END_OF_DOCUMENT = ""
@@ -29,7 +29,7 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, vocabulary: DataFrame | None = None) -> Self:
-        """Index all documents at ``path``, by default in the shared folder.
+        """Index all documents at ``path``, by default in a scratch folder.
 
         If the searches are known beforehand, give their terms as ``vocabulary`` and no other lists are stored.
         """
@@ -39,7 +39,7 @@ class PositionalIndex:
         postings = keyed.select("doc", F.posexplode(terms).alias("position", "term"))
         if vocabulary is not None:
             postings = among(postings, vocabulary.toDF("term").union(spark.range(1).select(F.lit(END_OF_DOCUMENT))))
-        path = path or new_folder(spark, "postings")
+        path = path or scratch_folder(spark, "postings")
         postings.sortWithinPartitions(F.xxhash64("term")).write.parquet(path)
         return cls.open(spark, path)
 
@@ -72,7 +72,7 @@ class PositionalIndex:
         return counted.where("terms_found = length").drop("terms_found")
 
     def _slots(self, phrases: DataFrame, slack: int) -> DataFrame:
-        """Each term of each phrase, with its ``rarity`` rank there and every ``distance`` it may have from the start."""
+        """Each term of each phrase, with its ``rarity`` rank there and every allowed ``distance`` from the start."""
         terms = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
         asked = terms.select("term").where(F.col("term") != END_OF_DOCUMENT)
         frequencies = summarize(among(self.postings, asked), ["term"], frequency="count(*)")

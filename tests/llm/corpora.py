@@ -14,7 +14,11 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.str
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 
-SYLLABLES = {"aa": "ka lo mi ta ne su ra po".split(), "bb": "sch ür ung ei ver äu cht pf".split(), "cc": list("дамирост")}
+SYLLABLES = {
+    "aa": "ka lo mi ta ne su ra po".split(),
+    "bb": "sch ür ung ei ver äu cht pf".split(),
+    "cc": list("дамирост"),
+}
 
 # Names that the operators use for their own work or results, and one that needs quoting.
 CLASHING_COLUMNS = "doc row_key copy rate kept score result verdict term position label count shard pii a.b".split()

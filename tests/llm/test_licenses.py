@@ -16,7 +16,8 @@ def all_matches(words: list[str]) -> set[tuple]:
     for template, phrase in PHRASES.items():
         for start in range(0, len(words), 1 if template.verbatim else STRIDE):
             shared = len(set(phrase) & set(words[start : start + 2 * STRIDE]))
-            if words[start : start + len(phrase)] == phrase if template.verbatim else 5 * shared >= 4 * len(set(phrase)):
+            stands_here = words[start : start + len(phrase)] == phrase
+            if stands_here if template.verbatim else 5 * shared >= 4 * len(set(phrase)):
                 matches.add((start, template.label, shared / len(set(phrase)), template.verbatim))
     return matches
 

@@ -31,11 +31,12 @@ def is_valid(kind: str, value: str) -> bool:
 
 def by_patterns(text: str) -> list[tuple]:
     found = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def test_anchors_find_exactly_what_the_patterns_find():
-    pieces = [*"..@@+- ()aZé😀٣1", "0", "25", "256", "0007", "1.2.", "a@b.c", "4111 1111 1111 1111", "+1 555", "010-0199"]
+    pieces = [*"..@@+- ()aZé😀٣10", "25", "256", "0007", "1.2.", "a@b.c", "4111 1111 1111 1111", "+1 555", "010-0199"]
     dice, scanner, kinds = random.Random(0), Scanner(), set()
     for _ in range(5000):
         text = "".join(dice.choices(pieces, k=dice.randrange(25)))
