@@ -13,7 +13,7 @@ from opslake.llm.mixing import mix
 from opslake.llm.near_duplicates import drop_near_duplicates
 from opslake.llm.queries import SHARDS, read_table, standard_mixture
 from opslake.llm.sharding import assign_shards
-from opslake.runtime import stage
+from opslake.runtime import keeps_only_result, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,14 @@ STAGES = [
 ]
 
 
+@keeps_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read back."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read back.
+
+    Only the last of them is kept.
+    """
+    *earlier, last = (apply for _, apply in STAGES)
     docs = read_table(spark, sf_dir)
-    for _, apply in STAGES:
+    for apply in earlier:
         docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
