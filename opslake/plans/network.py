@@ -13,6 +13,9 @@ from opslake.operators.joins import lookup
 from opslake.plans.views import operated_flights, with_geometry
 from opslake.sources.raw import RawZone
 
+# Seats are listed this many at a time, so that even an absurd capacity builds no huge array.
+_SECTION_SEATS = 10_000
+
 
 def load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each flight's load factor, and flag the flights booked beyond their aircraft's capacity."""
@@ -37,7 +40,9 @@ def seat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, seat = RawZone(spark, data_dir), ["flight_id", "seat_number"]
     aircraft = raw.clean(AIRCRAFT).where("capacity > 0").select("aircraft_id", "capacity")
     flights = lookup(operated_flights(raw, "aircraft_id"), aircraft, "aircraft_id", "inner")
-    ordinals = flights.selectExpr("flight_id", "explode(sequence(0L, capacity - 1)) AS seat_ordinal")
+    sections = flights.selectExpr("*", f"explode(sequence(0L, capacity - 1, {_SECTION_SEATS})) AS first_seat")
+    section = f"sequence(first_seat, least(first_seat + {_SECTION_SEATS}, capacity) - 1)"
+    ordinals = sections.selectExpr("flight_id", f"explode({section}) AS seat_ordinal")
     claims = summarize(
         raw.clean(BOOKINGS).where(f"NOT {IS_RELEASED}"),
         seat,

@@ -44,9 +44,10 @@ def aircraft_rotation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
         .with_previous("previous", "arrival")
         .with_greatest_before("latest", "arrival")
     )
+    is_elsewhere = "origin_airport_id != previous.dest_airport_id"
     checks = [
         {"conflict": "'overlap'", "other": "latest", "applies": "departure_ts < latest.moment"},
-        {"conflict": "'wrong_airport'", "other": "previous", "applies": "origin_airport_id != previous.dest_airport_id"},
+        {"conflict": "'wrong_airport'", "other": "previous", "applies": is_elsewhere},
     ]
     conflicts = per_cell(rotations.rows(), legs.columns, checks).where("applies")
     return conflicts.selectExpr(

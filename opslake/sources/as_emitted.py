@@ -118,6 +118,7 @@ def _parquet_fields(files: DataFrame, entity: Entity) -> DataFrame:
         return {"field_name": literal(name)} | empty | filled
 
     key = entity.fields[0].wire
-    id_text = {None: "string(NULL)", "double": plain_digits(f"record.{key}")}.get(types.get(key), f"string(record.{key})")
+    sent_id = f"record.{key}" if key in types else "NULL"
+    id_text = plain_digits(sent_id) if types.get(key) == "double" else f"string({sent_id})"
     records = derive(parquet_records(files, schema), record_id=WHOLE.from_text(id_text))
     return per_cell(records, ["entity", "extract_date", "record_id"], map(cell, types))

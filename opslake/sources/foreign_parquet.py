@@ -87,8 +87,9 @@ def _columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 schema = pq.read_schema(file)
             except _UNDECODABLE:
                 continue
-        if described := [{"name": field.name, "type": _spark_type(field.type)} for field in schema]:
-            yield pa.RecordBatch.from_pylist([{"path": path, "position": n, **each} for n, each in enumerate(described)])
+        if names := schema.names:
+            columns = [[path] * len(names), range(len(names)), names, map(_spark_type, schema.types)]
+            yield pa.record_batch(list(map(pa.array, columns)), ["path", "position", "name", "type"])
 
 
 def _spark_type(arrow_type: pa.DataType) -> str:

@@ -288,7 +288,8 @@ class PaymentMatches(Flow):
         )
         near = bookings.join(payments, ["booking_id", "slot"])
         prompt = near.where(f"unix_micros(payment_ts) - unix_micros(booking_ts) BETWEEN 1 AND {wait}")
-        return derive(prompt, matched_on="greatest(booked.seen_on, paid.seen_on)", is_new="booked.is_new OR paid.is_new")
+        matched_on = "greatest(booked.seen_on, paid.seen_on)"
+        return derive(prompt, matched_on=matched_on, is_new="booked.is_new OR paid.is_new")
 
 
 def _micros(duration: timedelta) -> int:
