@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
 
-from opslake.entities import BAGGAGE, ENTITIES, Entity, Field
+from opslake.entities import BAGGAGE, ENTITIES, FLIGHTS, Entity, Field
 from tests.builders import Row, as_stored, day, landed, lineage, moment, write_raw_zone
 
 # Day 3 has no extracts at all.
@@ -57,7 +57,7 @@ _UNREADABLE = {
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     maker = _Maker(random.Random(seed))
     tables = {entity: maker.table(entity) for entity in ENTITIES}
-    return write_raw_zone(folder, tables, maker.listing(), maker.manifests(tables))
+    return write_raw_zone(folder, tables, maker.listing(), maker.manifests(tables), maker.table(FLIGHTS)[::4])
 
 
 class _Maker:

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from opslake.entities import ENTITIES, LINEAGE, Entity, Field
-from opslake.sources.raw import undeclared_fields
+from opslake.entities import ENTITIES, FLIGHTS, LINEAGE, Entity, Field
+from opslake.sources.raw import RESCHEDULES_TABLE, undeclared_fields
 
 Row = dict[str, Any]
 
@@ -90,15 +90,21 @@ def landed(entity: Entity, text: str | None, on: int = 8, site: str = "S1", batc
 
 
 def write_raw_zone(
-    folder: Path, tables: Mapping[Entity, Iterable[Row]], listing: Iterable[Row] = (), manifests: Iterable[Row] = ()
+    folder: Path,
+    tables: Mapping[Entity, Iterable[Row]],
+    listing: Iterable[Row] = (),
+    manifests: Iterable[Row] = (),
+    reschedules: Iterable[Row] = (),
 ) -> str:
-    """Write all twelve tables; those that are not given are empty."""
+    """Write all thirteen tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for entity in ENTITIES:
         fields = (*entity.fields, *undeclared_fields(entity))
         types = {field.stored: field.reading.stored_type for field in fields} | LINEAGE
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()})
         pq.write_table(pa.Table.from_pylist(list(tables.get(entity, ())), schema), folder / f"{entity.table}.parquet")
+        if entity is FLIGHTS:
+            pq.write_table(pa.Table.from_pylist(list(reschedules), schema), folder / f"{RESCHEDULES_TABLE}.parquet")
     pq.write_table(pa.Table.from_pylist(list(listing), _LISTING), folder / "landing_files.parquet")
     pq.write_table(pa.Table.from_pylist(list(manifests), _MANIFESTS), folder / "extract_manifests.parquet")
     return str(folder)
@@ -113,6 +119,15 @@ def as_it_was(data_dir: str, last_day: date, folder: Path) -> str:
     return str(folder)
 
 
+def before_late_deliveries(data_dir: str, folder: Path) -> str:
+    """A copy of the entity tables and the listing without site S1 and without any batch B."""
+    late = {entity.table: ("batch_id", "(S1.|B)$") for entity in ENTITIES}
+    for name, (column, pattern) in (late | {"landing_files": ("file_path", r"^s1/|B\.")}).items():
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        pq.write_table(table.filter(~pc.match_substring_regex(pc.field(column), pattern)), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def files_under(folder: str) -> dict[str, int]:
     """The data files below a folder and when each was written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

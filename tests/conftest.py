@@ -9,7 +9,7 @@ from opslake.operators.ordering import ROWS_PER_SLICE_SETTING
 from opslake.session import build_session, settings
 from opslake.sinks.lake import Lake
 from tests.awkward import write_awkward_tables
-from tests.builders import write_raw_zone
+from tests.builders import before_late_deliveries, write_raw_zone
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,6 +54,12 @@ def awkward_data(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def incomplete_data(awkward_data, tmp_path_factory) -> str:
+    """All dates of the awkward tables, while one site and the first reruns have yet to deliver."""
+    return before_late_deliveries(awkward_data, tmp_path_factory.mktemp("incomplete"))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_raw_zone(tmp_path_factory.mktemp("empty"), {})

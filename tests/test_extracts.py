@@ -3,6 +3,7 @@
 import csv
 import json
 import re
+import shutil
 from pathlib import Path
 
 import pandas as pd
@@ -12,15 +13,17 @@ from opslake.entities import BAGGAGE, BOOKINGS, ENTITIES, FEEDBACK, FLIGHTS, PAY
 from opslake.functions.sql import literal
 from opslake.operators.canonical import ContractError, from_wire
 from opslake.plans import source_extracts
-from opslake.plans.landing import ingest_landing
+from opslake.plans.landing import ingest_landing_folder
 from opslake.plans.monitoring import manifest_reconcile
 from opslake.plans.raw_intake import build_raw_zone
 from opslake.plans.source_extracts import export_payment_envelopes, last_extract_date, resume_extracts, run_extracts
+from opslake.runtime import for_each
 from opslake.sinks import extracts
 from opslake.sinks.extracts import Batch, write_extract
 from opslake.sinks.lake import Lake
-from opslake.sources.extracts import read_extract
-from opslake.sources.landing import extract_files, extract_texts, list_landing_zone
+from opslake.sources.as_emitted import read_extract
+from opslake.sources.extracts import read_declared
+from opslake.sources.landing import extract_files, extract_texts, scan_landing_zone, with_extract_texts
 from opslake.sources.raw import RawZone
 from opslake.sources.records import as_canonical, file_records
 from tests.builders import day, files_under, moment, raw_row, write_raw_zone
@@ -55,7 +58,7 @@ def document(landing: Lake, *parts: str) -> dict:
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=repr)
 def test_every_wire_form_reads_back_without_loss(spark, landing, tables, entity):
-    records = from_wire(read_extract(spark, landing.path(BATCH.file_path(entity))), entity)
+    records = from_wire(read_declared(spark, landing.path(BATCH.file_path(entity))), entity)
     assert_rows(records.select(*entity.columns), tables[entity], tolerance=0)
     lineage = (entity.system.name, entity.system.due_on(day(1)), BATCH.batch_id, BATCH.file_name(entity))
     assert_rows(records.drop(*entity.columns).distinct(), [lineage])
@@ -69,12 +72,23 @@ def test_very_large_and_very_small_numbers_read_back(spark, tables, lake, entity
     rows = template.selectExpr("*", f"posexplode(array({listed})) AS ({entity.key}, {column})")
     write_extract(rows, entity, BATCH, lake.root)
 
-    strictly = from_wire(read_extract(spark, lake.path(BATCH.file_path(entity))), entity)
-    tolerantly = as_canonical(file_records(extract_texts(list_landing_zone(spark, lake.root))), entity, keep=[])
+    strictly = from_wire(read_declared(spark, lake.path(BATCH.file_path(entity))), entity)
+    listing = with_extract_texts(scan_landing_zone(spark, lake.root))
+    tolerantly = as_canonical(file_records(extract_texts(listing)), entity, keep=[])
     for records in (strictly, tolerantly):
         assert_rows(records.select(entity.key, column), enumerate(numbers), tolerance=0)
 
 
+def test_undeclared_fields_are_kept_in_every_wire_form(spark, tables, lake):
+    def write_and_compare(entity: Entity) -> None:
+        rows = tables[entity].selectExpr("*", "'007' AS stationCode")
+        write_extract(rows, entity, BATCH, lake.root)
+        records = from_wire(read_extract(spark, lake.path(BATCH.file_path(entity))), entity)
+        assert_rows(records.select(rows.columns), rows, tolerance=0)
+
+    for_each(spark, [ROUTES, FLIGHTS, BAGGAGE, FEEDBACK, PAYMENTS], write_and_compare)
+
+
 def test_other_programs_can_read_the_files(landing, tables):
     conventional_path = r"mdm/extract_date=2026-08-23/PROD_MDM_ROUTES_20260823_[0-9A-F]{8}\.csv"
     assert re.fullmatch(conventional_path, BATCH.file_path(ROUTES))
@@ -117,19 +131,47 @@ def test_parquet_extracts_written_by_pandas_are_taken_in(spark, tmp_path):
 
     build_raw_zone(spark, str(tmp_path / "landing"), str(tmp_path / "raw"))
     assert_rows(RawZone(spark, str(tmp_path / "raw")).stored(FLIGHTS), [flight.values()])
-    untraceable = spark.read.parquet(str(tmp_path / "raw/rejected/untraceable/flights"))
-    assert_rows(untraceable.select("file_name"), [("S2_FOS_FLIGHTS_20260823_A.parquet",)])
+    (skipped,) = spark.read.parquet(str(tmp_path / "raw/rejected/skipped/flights")).collect()
+    assert skipped.verdict == "unreadable" and skipped.file_path.endswith("S2_FOS_FLIGHTS_20260823_A.parquet")
+    as_sent = read_extract(spark, str(folder / flight["file_name"]))
+    assert_rows(as_sent.select("UPDATED_TS", "CXL_REASON", "GATE"), [(flight["updated_ts"], None, "B7")])
+
+
+def test_a_folder_reaches_the_lake_and_an_extract_with_one_bad_part_is_refused_whole(landing, tables, lake, tmp_path):
+    root = shutil.copytree(landing.root, tmp_path / "landing" / "prod")
+    parts = sorted((root / BATCH.file_path(PAYMENTS)).glob("part-*"))
+    parts[1].write_text('{"transactions": ["cut off for this test')
+    another_day = root / Batch("PROD", day(2)).file_path(BAGGAGE)
+    another_day.parent.mkdir()
+    another_day.touch()
+
+    counts = ingest_landing_folder(str(root.parent), lake, [day(1)])
+    expected = [(each.name, 1, 0, 0, tables[each].count()) for each in ENTITIES if each is not PAYMENTS]
+    assert_rows(
+        counts.select("entity", "file_count", "refused_files", "quarantined", "loaded"),
+        [*expected, ("payments", 1, 1, 0, 0)],
+    )
+
+
+def test_an_extract_in_several_parts_is_listed_once(spark, landing):
+    assert extract_files(scan_landing_zone(spark, landing.root)).count() == 10
 
 
-def test_all_parts_of_an_extract_are_ingested(spark, landing, tables, lake):
-    listing = list_landing_zone(spark, landing.root)
-    assert extract_files(listing).select("file_path").distinct().count() == 10
-    loaded = ingest_landing(listing, lake).select("entity", "file_count", "quarantined", "loaded")
-    assert_rows(loaded, [(each.name, 1, 0, tables[each].count()) for each in ENTITIES if each.wire_form != "parquet"])
+def test_an_extract_of_zero_bytes_is_listed_and_empty_and_one_of_another_shape_is_refused(spark, tmp_path):
+    empty, misshapen = (tmp_path / BATCH.file_path(entity) for entity in (BAGGAGE, PAYMENTS))
+    for path, text in {empty: "", misshapen: "[1]"}.items():
+        path.parent.mkdir(parents=True)
+        path.write_text(text)
+    listed = extract_files(scan_landing_zone(spark, str(tmp_path)))
+    assert_rows(listed.select("entity", "size_bytes"), [("baggage", 0), ("payments", 3)])
+    records = read_extract(spark, str(empty))
+    assert records.columns == BAGGAGE.wire_names and records.isEmpty()
+    with pytest.raises(ValueError, match="shape"):
+        read_extract(spark, str(misshapen))
 
 
 def test_an_absent_landing_folder_is_empty(spark, tmp_path):
-    assert extract_files(list_landing_zone(spark, str(tmp_path / "nowhere"))).isEmpty()
+    assert scan_landing_zone(spark, str(tmp_path / "nowhere")).isEmpty()
 
 
 def test_empty_extracts_keep_their_shape(tables, lake):

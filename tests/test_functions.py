@@ -35,7 +35,8 @@ READINGS = {
     readings.LOWER: {" ÉTÉ ": " été "} | unreadable(),
     readings.UPPER: {"usd": "USD", "straße": "STRASSE"} | unreadable(),
     readings.PHONE: {"032-699 1023": "0326991023", "+1\t2": "+1\t2"} | unreadable("- -"),
-    readings.NUMBER: {" -1.50\n": -1.5, "007": 7.0} | unreadable("1.", ".5", "+1", "1e3", "NaN", "1,5", "٣", "9" * 400),
+    readings.NUMBER: {" -1.50\n": -1.5, "007": 7.0}
+    | unreadable("1.", ".5", "+1", "1e3", "NaN", "1,5", "٣", "9" * 400),
     readings.FARE: {"$12.30": 12.3, " $-5 ": -5.0, "7": 7.0} | unreadable("$$1", "-$1", "$ 1", "1,204.50", "1\u2028"),
     readings.WHOLE: {"1958.00": 1958, " -3\t": -3, "9007199254740993": 2**53 + 1} | unreadable("1.5", str(2**63)),
     readings.FLAG: {" y ": True, "N": False} | unreadable("yes", "0", " "),
@@ -131,6 +132,14 @@ def test_csv_lines_with_an_open_quote_have_no_fields(spark):
     check(spark, text_formats.csv_fields, {'1,"torn': None, '"a""': None, ",": ["", ""]})
 
 
+def test_a_document_may_be_larger_than_any_variant(spark):
+    def elements_read(count: str) -> str:
+        text = f"""concat('[', repeat(concat('"', repeat('x', {2**20}), '",'), {count} - 1), '0]')"""
+        return f"array_size({text_formats.json_document(text, 'array<variant>')})"
+
+    check(spark, elements_read, {131: 131}, "int")
+
+
 def test_json_must_be_exactly_one_value(spark):
     texts = ['{"a": [1]}', " 5 ", '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1', "{'a': 1}", ""]
     parsed = evaluate(spark, lambda text: f"to_json({text_formats.json_value(text)})", texts)

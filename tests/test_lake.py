@@ -7,9 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from opslake.entities import AIRLINES, BOOKINGS, ENTITIES, FEEDBACK, PAYMENTS, ROUTES
+from opslake.entities import AIRLINES, BOOKINGS, CUSTOMERS, ENTITIES, FEEDBACK, FLIGHTS, PAYMENTS, ROUTES
 from opslake.operators.canonical import ContractError
-from opslake.plans.ingest import ingest_audit, ingest_bookings
+from opslake.plans.ingest import ingest_audit, ingest_bookings, ingest_date
 from opslake.plans.lake_upkeep import (
     Backfill,
     catalog_register,
@@ -18,8 +18,9 @@ from opslake.plans.lake_upkeep import (
     register_table,
     write_lake,
 )
+from opslake.plans.lake_validation import validate_lake
 from opslake.sources.raw import RawZone
-from tests.builders import day, files_under, raw_row, write_raw_zone
+from tests.builders import day, files_under, moment, raw_row, write_raw_zone
 from tests.comparison import assert_rows, rows_of
 
 # Made-up comments with everything that a careless CSV writer loses.
@@ -79,17 +80,67 @@ def test_ingest_separates_rows_from_lineage_and_reruns_replace_only_their_days(s
     assert_rows(audit.select("batch_id", "lineage_ok"), [("RUN20260823-S1A", True), ("RUN20260824-S1B", True)])
 
 
-def test_a_rerun_replaces_its_site_and_leaves_other_days_untouched(spark, lake, tmp_path):
+def test_reruns_and_late_sites_replace_their_days_and_leave_the_others_untouched(spark, lake, tmp_path):
     first = [raw_row(BOOKINGS, 1), raw_row(BOOKINGS, 2, on=2), raw_row(BOOKINGS, 3, on=2, site="S2")]
+    first.append(raw_row(BOOKINGS, 5, on=3))
     lake_partition_replace(spark, write_raw_zone(tmp_path / "first", {BOOKINGS: first}), lake.root)
     first_day = files_under(lake.path("bookings", "ingestion_date=2026-08-23"))
 
-    rerun = write_raw_zone(tmp_path / "rerun", {BOOKINGS: [*first, raw_row(BOOKINGS, 4, on=2, batch="B")]})
+    later = [raw_row(BOOKINGS, 4, on=2, batch="B"), raw_row(BOOKINGS, 6, on=3, site="S2")]
+    rerun = write_raw_zone(tmp_path / "rerun", {BOOKINGS: first + later})
     for _run in range(2):
-        assert_rows(lake_partition_replace(spark, rerun, lake.root).select("booking_id"), [(1,), (3,), (4,)])
+        assert_rows(lake_partition_replace(spark, rerun, lake.root).select("booking_id"), zip([1, 3, 4, 5, 6]))
     assert files_under(lake.path("bookings", "ingestion_date=2026-08-23")) == first_day
 
 
+def test_one_date_is_ingested_without_touching_the_others(spark, lake, tmp_path):
+    bookings = [
+        raw_row(BOOKINGS, 1),
+        *[raw_row(BOOKINGS, 1, on=2)] * 2,
+        raw_row(BOOKINGS, 2, on=2, customer_id=2),
+        raw_row(BOOKINGS, 3, on=2, fare_amount=None),
+        raw_row(BOOKINGS, 4, on=3),
+    ]
+    customers = [raw_row(CUSTOMERS, 1, on=2), raw_row(CUSTOMERS, 2, on=3)]
+    tables = {BOOKINGS: bookings, CUSTOMERS: customers, FLIGHTS: [raw_row(FLIGHTS, 1, on=2)]}
+    raw = RawZone(spark, write_raw_zone(tmp_path / "raw", tables))
+    with pytest.raises(ValueError):
+        ingest_date(raw, lake, "2026-02-30")
+    ingest_bookings(spark, write_raw_zone(tmp_path / "earlier", {BOOKINGS: bookings[:1]}), lake.root)
+    first_day = files_under(lake.root)
+
+    counts = {row[0]: row[2:] for row in rows_of(ingest_date(raw, lake, day(2)))}
+    assert len(counts) == 10 and counts["bookings"] == (4, 1, 1, 2, 1, 1, 3) and counts["payments"] == (0,) * 7
+    assert first_day.items() <= files_under(lake.root).items()
+
+
+@pytest.mark.parametrize("output_format", ["parquet", "csv"])
+def test_a_written_lake_is_judged_by_its_files(spark, lake, tmp_path, output_format):
+    tables = {entity: [raw_row(entity, 1)] for entity in ENTITIES} | {
+        FLIGHTS: [raw_row(FLIGHTS, 1, status="cancelled")],
+        BOOKINGS: [raw_row(BOOKINGS, 1, customer_id=2), raw_row(BOOKINGS, 2, created_at=moment("2026-01-02"))],
+    }
+    clean = RawZone(spark, write_raw_zone(tmp_path / "raw", tables)).clean_tables(ENTITIES)
+    with pytest.raises(FileNotFoundError, match="customer_feedback, the batch manifest"):
+        validate_lake(lake, day(1), output_format)
+    write_lake(lake, clean, day(1), output_format)
+    stray = clean[PAYMENTS].select(PAYMENTS.columns[::-1]).write.options(header=True)
+    stray.save(lake.path("payments", "ingestion_date=2026-08-23"), output_format, "append")
+    before = files_under(lake.root)
+
+    verdicts = {name: tuple(verdict) for name, *verdict in rows_of(validate_lake(lake, day(1), output_format))}
+    expected = {
+        "columns:payments": (2, 2, False),
+        "columns:bookings": (2, 0, True),
+        "manifest:payments": (2, 1, False),
+        "watermark:bookings": (2, 1, False),
+        "watermark:flights": (1, 0, True),
+        **dict.fromkeys(["cancelled_without_reason", "over_capacity", "feedback_without_booking"], (1, 1, False)),
+    }
+    assert len(verdicts) == 59 and {name: verdicts[name] for name in expected} == expected
+    assert files_under(lake.root) == before
+
+
 def test_a_second_audit_adds_no_rows(spark, awkward_data, lake):
     first = rows_of(ingest_audit(spark, awkward_data, lake.root))
     assert_rows(ingest_audit(spark, awkward_data, lake.root), first)

@@ -6,6 +6,8 @@ import pytest
 
 from opslake.entities import BAGGAGE, BOOKINGS, CUSTOMERS, PAYMENTS
 from opslake.plans.landing import landing_ingest, read_csv_extracts, read_envelope_extracts, read_ndjson_extracts
+from opslake.plans.marts import mart_booking
+from opslake.plans.raw_intake import landing_to_raw
 from tests.builders import day, landed, moment, write_raw_zone
 from tests.comparison import assert_rows, rows_of
 
@@ -59,6 +61,27 @@ def test_reading_reports_cut_off_envelopes_but_tolerates_wrong_counts(spark, zon
     assert_rows(reported.select("file_path"), [(landed(PAYMENTS, "")["file_path"],)])
 
 
+def test_the_raw_zone_made_from_texts_is_complete_and_lists_what_it_skipped(spark, zone, lake):
+    assert_rows(landing_to_raw(spark, zone, lake.root), [])
+    assert_rows(mart_booking(spark, lake.root), [])
+    untraceable = spark.read.parquet(lake.path("rejected/untraceable/bookings"))
+    assert_rows(untraceable.select("booking_id"), zip([None, 1, 1, 2, 99]))
+    for entity, skipped in {BOOKINGS: ("malformed", '3,"torn'), PAYMENTS: ("unreadable", None)}.items():
+        listed = spark.read.parquet(lake.path("rejected/skipped", entity.name))
+        assert_rows(listed.select("verdict", "record_text"), [skipped])
+
+
+def test_the_last_of_a_repeated_key_counts_and_exponents_of_any_size_are_numbers(spark, tmp_path):
+    payments = '{"paymentId": 9, "paymentId": 1, "amount": 1e3}, {"paymentId": 2, "amount": 1.5e7}'
+    files = [
+        landed(PAYMENTS, f'{{"record_count": 2, "transactions": [{payments}]}}'),
+        landed(BAGGAGE, '{"bagId": 9, "bagId": 1, "weightKg": 2.5E-5}'),
+    ]
+    data = write_raw_zone(tmp_path, {}, files)
+    assert_rows(read_envelope_extracts(spark, data).select("payment_id", "amount"), [(1, 1e3), (2, 1.5e7)])
+    assert_rows(read_ndjson_extracts(spark, data).select("baggage_id", "weight_kg"), [(1, 2.5e-5)])
+
+
 def test_csv_values_stay_as_they_were_sent(spark, tmp_path):
     text = '\ufeffPhone,channel,LastName,CustomerID\r\n\r\n0012-3,web," O""Neil, Jr ",007\r\n1,2,3\r\n,,"",8'
     rows = read_csv_extracts(spark, write_raw_zone(tmp_path, {}, [landed(CUSTOMERS, text)]))

@@ -136,6 +136,12 @@ def test_a_ring_is_followed_all_the_way(spark):
     assert_rows(fewest_legs(ring), expected)
 
 
+def test_a_search_from_some_origins_passes_through_every_part_of_a_hub(spark):
+    spokes = range(1, 50)
+    legs = spark.createDataFrame([leg for end in spokes for leg in ((0, end, 1.0), (end, 0, 2.0))])
+    assert_rows(fewest_legs(legs, origins=[1]), [(1, 0, 1, 2.0), *((1, end, 2, 3.0) for end in spokes[1:])])
+
+
 @pytest.mark.parametrize("share", [Fraction(0), Fraction(29, 100), Fraction(1)], ids=str)
 def test_samples_have_the_exact_size_despite_ties(spark, share):
     dice = random.Random(13)

@@ -11,9 +11,11 @@ from opslake.operators import joins
 from opslake.operators.dedup import newest
 from opslake.plans.changes import cdc_replay_as_of
 from opslake.plans.landing import envelope_check, latest_batch_files
-from opslake.runtime import shared_folder
+from opslake.runtime import for_each, keeps_only_result, scratch_scope, shared_folder, stage
 from opslake.session import settings
+from opslake.sinks.lake import Lake
 from opslake.sources.raw import RawZone
+from tests.builders import day, files_under
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -37,7 +39,7 @@ def test_each_timestamp_is_parsed_once(spark, small_data):
 
 
 def test_each_document_is_parsed_once(spark, small_data):
-    assert plan_of(envelope_check(spark, small_data)).count("parseJson") == 1
+    assert plan_of(envelope_check(spark, small_data)).count("from_json(StructField(values") == 1
 
 
 def test_current_rows_read_only_the_columns_in_use(spark, small_data):
@@ -46,13 +48,25 @@ def test_current_rows_read_only_the_columns_in_use(spark, small_data):
 
 
 def test_listing_jobs_leave_the_file_texts_unread(spark, small_data):
-    assert columns_read(latest_batch_files(spark, small_data)) == {"file_path", "landed_at", "size_bytes"}
+    assert columns_read(latest_batch_files(spark, small_data)) == {"file_path", "landed_at", "size_bytes", "part"}
 
 
 def test_the_as_of_date_reaches_the_scan(spark, small_data):
     assert "LessThanOrEqual(extract_date,2026-08-25)" in plan_of(cdc_replay_as_of(spark, small_data))
 
 
+def test_the_date_to_ingest_reaches_the_scan(spark, small_data):
+    assert "EqualTo(extract_date,2026-08-24)" in plan_of(RawZone(spark, small_data).on([day(2)]).daily(BOOKINGS))
+
+
+def test_stored_history_is_narrowed_before_any_shuffle(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new = joins.not_yet_in(spark.range(998, 1002), stage(spark.range(1000)), "id")
+        above_the_scan = plan_of(new).partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+        assert re.search("BroadcastHashJoin .* LeftSemi", above_the_scan)
+        assert sorted(new.collect()) == [(1000,), (1001,)]
+
+
 def test_a_hot_key_is_split_when_parents_are_too_large_to_broadcast(spark):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -78,6 +92,23 @@ def test_keys_are_broadcast_only_below_their_measured_limit(spark, monkeypatch,
         assert selected.count() == 10
 
 
+def test_scratch_tables_go_with_their_scope_but_results_and_outputs_stay(spark):
+    @keeps_only_result
+    def doubled() -> DataFrame:
+        one, other = for_each(spark, [spark.range(3)] * 2, stage)
+        return one.union(other)
+
+    def new_files() -> set[str]:
+        return {f"file://{path}" for path in files_under(shared_folder(spark)).keys() - before}
+
+    before = files_under(shared_folder(spark)).keys()
+    with scratch_scope():
+        result = doubled()
+        assert new_files() == set(result.inputFiles())
+        output = Lake.open(spark).replace_table("output", result)
+    assert new_files() == set(output.inputFiles()) and output.count() == 6
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

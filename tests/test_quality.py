@@ -37,7 +37,7 @@ def test_the_gate_writes_curated_rejected_and_alerts_and_repeats_itself(spark, l
     bookings = [
         *[raw_row(BOOKINGS, 1)] * 3,
         raw_row(BOOKINGS, 1, on=2, fare_amount="$7"),
-        raw_row(BOOKINGS, 1, on=3, fare_amount="N/A", cabin_class="Hold", customer_id=9999999),
+        *[raw_row(BOOKINGS, 1, on=3, fare_amount="N/A", cabin_class="Hold", customer_id=9999999)] * 2,
     ]
     tables = {entity: [raw_row(entity, 1)] for entity in ENTITIES} | {BOOKINGS: bookings}
     data = write_raw_zone(tmp_path / "raw", tables)
@@ -46,6 +46,7 @@ def test_the_gate_writes_curated_rejected_and_alerts_and_repeats_itself(spark, l
         (day(1), "duplicate", 2),
         (day(1), "superseded", 1),
         (day(2), "accepted", 1),
+        (day(3), "duplicate", 1),
         (day(3), "incomplete", 1),
     ]
     assert_rows(quality_gate_audit(spark, data, lake.root), first)

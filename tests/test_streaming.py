@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from opslake.entities import BAGGAGE, BOOKINGS, PAYMENTS
+from opslake.runtime import for_each
 from opslake.sources.raw import RawZone
 from opslake.streaming import flows, jobs
 from opslake.streaming.replay import replay
@@ -29,6 +30,16 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, awkwar
     assert_matches_statement(job(spark, awkward_data, lake.root), job, awkward_data)
 
 
+def test_late_sites_and_reruns_of_streamed_dates_give_the_result_of_a_fresh_run(
+    spark, incomplete_data, awkward_data, lake
+):
+    def continue_and_compare(job) -> None:
+        job(spark, incomplete_data, lake.root)
+        assert_matches_statement(job(spark, awkward_data, lake.root), job, awkward_data)
+
+    for_each(spark, FLOWS, continue_and_compare)
+
+
 def test_first_dates_are_right_when_a_backlog_arrives_at_once(spark, awkward_data, lake):
     flow = flows.DistinctVersions(lake, BOOKINGS)
     settings_before = spark.conf.getAll

@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame
 
 from opslake.entities import AIRCRAFT, AIRLINES, BOOKINGS, CUSTOMERS, FLIGHTS, PAYMENTS
 from opslake.sinks.lake import Lake
-from opslake.sinks.serving import Publication, ServingDatabase
+from opslake.sinks.serving import MAX_TEXT_LENGTH, Publication, ServingDatabase
 from opslake.sinks.tables import UpsertTable
 from opslake.sources.raw import RawZone
-from opslake.warehouse.dimensions import DIM_CUSTOMER, DIM_DATE, DIMENSIONS
+from opslake.warehouse.dimensions import DIM_AIRLINE, DIM_CUSTOMER, DIM_DATE, KEYED_DIMENSIONS
 from opslake.warehouse.facts import FACTS
 from opslake.warehouse.jobs import (
+    PUBLISHED,
     STAR_SCHEMA,
     dim_aircraft,
+    dim_date,
     fact_booking,
     fact_revenue,
     refresh,
     warehouse_load,
     warehouse_publish,
 )
-from opslake.warehouse.loader import StarTable, Warehouse
+from opslake.warehouse.loader import Increment, StarTable, Warehouse
 from tests.builders import as_it_was, day, files_under, moment, raw_row, write_raw_zone
 from tests.comparison import assert_rows, duck_rows, rows_of
 from tests.crashes import crash_on
@@ -42,12 +44,20 @@ def at_once(spark, awkward_data, tmp_path_factory) -> Warehouse:
     return refresh(RawZone(spark, awkward_data), Lake(spark, str(tmp_path_factory.mktemp("once"))), STAR_SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def continued(spark, incomplete_data, awkward_data, tmp_path_factory) -> Warehouse:
+    """A warehouse that got a late site and reruns after it had loaded their dates."""
+    lake = Lake(spark, str(tmp_path_factory.mktemp("continued")))
+    refresh(RawZone(spark, incomplete_data), lake, STAR_SCHEMA)
+    return refresh(RawZone(spark, awkward_data), lake, STAR_SCHEMA)
+
+
 def with_natural_keys(warehouse: Warehouse, table: StarTable) -> DataFrame:
     """The table with each surrogate key replaced by the natural key that it stands for."""
     rows = warehouse.read(table)
     for column in rows.columns:
-        for dimension in DIMENSIONS:
-            if dimension.surrogate and column.endswith(dimension.surrogate):
+        for dimension in KEYED_DIMENSIONS:
+            if column.endswith(dimension.surrogate):
                 natural = f"concat_ws('|', {', '.join(dimension.key)}) AS {column}_natural"
                 keys = warehouse.read(dimension).selectExpr(f"{dimension.surrogate} AS {column}", natural)
                 rows = rows.join(keys, column, "left").drop(column)
@@ -62,18 +72,34 @@ def test_loading_day_by_day_equals_loading_at_once(day_by_day, at_once, table):
         assert_rows(day_by_day.held(table).select(reasons), at_once.held(table).select(reasons))
 
 
+@pytest.mark.parametrize("table", STAR_SCHEMA, ids=lambda table: table.name)
+def test_late_sites_and_reruns_of_loaded_dates_give_the_rows_of_a_fresh_run(continued, at_once, table):
+    assert_rows(with_natural_keys(continued, table), with_natural_keys(at_once, table))
+
+
+def test_any_reader_finds_one_row_per_id_in_a_type_1_dimension(spark, day_by_day):
+    assert_rows(spark.read.parquet(day_by_day.lake.path("warehouse/dim_airline")), day_by_day.read(DIM_AIRLINE))
+
+
+def test_a_refreshed_calendar_forgets_the_dates_of_superseded_rows(spark, lake, tmp_path):
+    payments = [raw_row(PAYMENTS, 1, on=on, payment_ts=moment(f"2026-0{on}-01")) for on in (1, 2)]
+    dim_date(spark, write_raw_zone(tmp_path / "earlier", {PAYMENTS: payments[:1]}), lake.root)
+    calendar = dim_date(spark, write_raw_zone(tmp_path / "raw", {PAYMENTS: payments}), lake.root)
+    assert_rows(calendar.select("date_key"), [(20260201,)])
+
+
 def test_the_calendar_only_grows_and_has_no_gaps(day_by_day, at_once):
     calendar = rows_of(day_by_day.read(DIM_DATE))
     assert set(rows_of(at_once.read(DIM_DATE))) <= set(calendar)
     assert (calendar[-1][1] - calendar[0][1]).days + 1 == len(calendar)
 
 
-def test_no_surrogate_key_ever_changes_its_meaning(day_by_day):
-    for dimension in DIMENSIONS:
-        if dimension.surrogate:
-            ever_stored = day_by_day.stored(dimension).all_versions()
-            pairs = set(rows_of(ever_stored.select(dimension.surrogate, *dimension.key)))
-            assert sorted(pair[0] for pair in pairs) == list(range(1, len({pair[1:] for pair in pairs}) + 1))
+@pytest.mark.parametrize("dimension", KEYED_DIMENSIONS, ids=lambda table: table.name)
+def test_no_surrogate_key_ever_changes_its_meaning(day_by_day, continued, dimension):
+    for stored in (day_by_day.stored(dimension), continued.stored(dimension)):
+        states = (stored.read(as_of=load).select(dimension.surrogate, *dimension.key) for load in stored.loads())
+        pairs = {pair for state in states for pair in rows_of(state)}
+        assert sorted(pair[0] for pair in pairs) == list(range(1, len({pair[1:] for pair in pairs}) + 1))
 
 
 def test_finished_dates_are_not_loaded_again_and_invalid_rows_are_kept(spark, awkward_data, day_by_day):
@@ -119,7 +145,7 @@ def test_a_backdated_change_moves_old_bookings_to_the_right_version(spark, lake,
     assert_rows(versions.select("version_no", "customer_sk"), [(1, 1), (2, 4), (3, 3)])
 
 
-def test_facts_follow_their_parents_and_unaffected_ones_are_not_rewritten(spark, lake, tmp_path):
+def test_facts_follow_their_parents_and_others_are_neither_searched_nor_rewritten(spark, lake, tmp_path, monkeypatch):
     tables = {
         BOOKINGS: [raw_row(BOOKINGS, 1), raw_row(BOOKINGS, 1, on=2, seat_number="9F"), raw_row(BOOKINGS, 2, on=2)],
         PAYMENTS: [
@@ -132,31 +158,26 @@ def test_facts_follow_their_parents_and_unaffected_ones_are_not_rewritten(spark,
     data = write_raw_zone(tmp_path / "raw", tables)
     earlier = as_it_was(data, day(1), tmp_path / "earlier")
     assert_rows(fact_revenue(spark, earlier, lake.root).select("payment_id"), [(1,), (3,)])
+    monkeypatch.delattr(Increment, "earlier_links")
     assert_rows(fact_revenue(spark, data, lake.root).select("payment_id"), [(1,), (2,)])
 
     held = spark.read.parquet(lake.path("rejected/fact_revenue"))
     assert_rows(held.select("payment_id", "reject_reasons"), [(3, "unresolved_booking_id")])
-    second_load = spark.read.parquet(lake.path("warehouse/fact_revenue/load=2026-08-24"))
+    second_load = spark.read.parquet(lake.path("warehouse/fact_revenue/load=2026-08-24_*"))
     assert_rows(second_load.select("payment_id"), [(2,), (3,)])
 
 
-def test_publications_bring_the_database_level_with_the_warehouse(spark, awkward_data, lake, tmp_path):
-    warehouse_publish(spark, as_it_was(awkward_data, day(1), tmp_path / "earlier"), lake.root)
-    log = {row.table_name: row for row in warehouse_publish(spark, awkward_data, lake.root).collect()}
-
+def test_publications_bring_the_database_level_with_the_warehouse(spark, awkward_data, lake):
+    report = {row.table_name: row for row in warehouse_publish(spark, awkward_data, lake.root).collect()}
     database, warehouse = ServingDatabase.for_lake(lake), Warehouse(lake, RawZone(spark, awkward_data).canonical)
-    expected = {table.name: warehouse.read(table) for table in STAR_SCHEMA}
-    for mart in ("delay", "cancellation", "booking", "revenue"):
-        expected[f"mart_{mart}"] = spark.read.parquet(lake.path("marts", mart))
-    assert set(log) == set(expected)
-    for name, table in expected.items():
-        rows = rows_of(table)
-        assert_rows(database.read(name), rows)
-        assert (log[name].published_load, log[name].row_count) == ("2026-08-26", len(rows))
-
-    again = warehouse_publish(spark, awkward_data, lake.root).where("NOT startswith(table_name, 'mart_')")
-    unchanged = [(table.name, 0, log[table.name].row_count) for table in STAR_SCHEMA]
-    assert_rows(again.select("table_name", "staged_rows", "row_count"), unchanged)
+    first_load, _ = warehouse.stored(DIM_DATE).loads()
+    assert len(report) == 13
+    for table in PUBLISHED:
+        rows, counts = rows_of(warehouse.read(table)), report[table.name]
+        assert_rows(database.read(table.name), rows)
+        at_first = warehouse.read(table, as_of=first_load).count()
+        assert len(rows) == counts.row_count == at_first + counts.added_rows - counts.removed_rows
+    assert_rows(warehouse_publish(spark, awkward_data, lake.root, first_through=None), report.values())
 
 
 def test_a_promotion_is_all_or_nothing_and_ignores_rows_staged_twice(spark, lake):
@@ -169,13 +190,15 @@ def test_a_promotion_is_all_or_nothing_and_ignores_rows_staged_twice(spark, lake
         database.promote(publications)
 
     database = ServingDatabase.for_lake(lake)
-    first = Publication("people", changes((1, "a", False), (1, "a", False), (2, None, False)), "1", key="id")
+    first = Publication("people", changes((1, "a", False), (1, "a", False), (2, None, False)), "1", key=["id"])
     second = replace(first, rows=changes((1, "b", False), (2, None, True)), load="2")
     publish(first)
     with pytest.raises(Exception, match="duplicate key"):
-        publish(second, Publication("clashing", changes((1, "x", False), (1, "y", False)), "2", key="id"))
+        publish(second, Publication("clashing", changes((1, "x", False), (1, "y", False)), "2", key=["id"]))
     assert_rows(database.read("people"), [(1, "a"), (2, None)])
     assert database.published_loads() == {"people": "1"}
 
     publish(second)
     assert_rows(database.read("people"), [(1, "b")])
+    with pytest.raises(Exception, match="too long"):
+        publish(replace(first, rows=changes((1, "x" * (MAX_TEXT_LENGTH + 1), False)), load="3"))
