@@ -165,6 +165,8 @@ def _pair_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
 
 def _screen(tiles: DataFrame, scheme: MinHash) -> DataFrame:
     """The members whose signature resembles that of another component in their tile, if one of the two ``asks``."""
+    # After a join on the pivot, Spark would group a whole neighbourhood's tiles in the task where they happen to lie.
+    tiles = tiles.repartition("pivot", "tile")
     grouped = summarize(tiles, ["pivot", "tile"], members="collect_list(struct(node, component, asks, signature))")
     is_open = "(one.asks OR other.asks) AND one.component != other.component"
     has_partner = f"exists(members, other -> {is_open} AND {scheme.may_link('one.signature', 'other.signature')})"
