@@ -21,8 +21,8 @@ _PLACE = ["phrase_id", "doc", "start"]
 class PositionalIndex:
     """Stored postings: a ``term``, the key of a ``doc`` and a ``position`` in it, counted in words from 0.
 
-    The index is partitioned by document. Each file holds the lists of one input split, term after term, so
-    building it needs no shuffle and a frequent term is spread over all files.
+    The index is partitioned by document. Each file holds the lists of one input split, so building it needs no
+    shuffle and a frequent term is spread over all files.
     """
 
     postings: DataFrame
@@ -31,16 +31,19 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str | None = None, vocabulary: DataFrame | None = None) -> Self:
         """Index all documents at ``path``, by default in a scratch folder.
 
-        If the searches are known beforehand, give their terms as ``vocabulary`` and no other lists are stored.
+        If the searches are known beforehand, give their terms as ``vocabulary`` and no other lists are stored. All
+        of these will be read, so only the files of a full index are sorted by term, for readers to skip the rest.
         """
         spark = docs.sparkSession
         keyed = docs.select(document_key().alias("doc"), "text")
         terms = F.array_append(words(), END_OF_DOCUMENT)
         postings = keyed.select("doc", F.posexplode(terms).alias("position", "term"))
-        if vocabulary is not None:
+        if vocabulary is None:
+            postings = postings.sortWithinPartitions("term")
+        else:
             postings = among(postings, vocabulary.toDF("term").union(spark.range(1).select(F.lit(END_OF_DOCUMENT))))
         path = path or scratch_folder(spark, "postings")
-        postings.sortWithinPartitions(F.xxhash64("term")).write.parquet(path)
+        postings.write.parquet(path)
         return cls.open(spark, path)
 
     @classmethod
