@@ -41,6 +41,8 @@ _ROUNDS = ((0.1, 0.02), (1.0, 0.01))
 _LANES, _STEPS = 512, 24
 # Small batches get fewer lanes, so that they still give this many updates.
 _MIN_WINDOWS = 100
+# Counts have 63 bits, so their histogram has at most 63 times this many bands.
+_BANDS_PER_DOUBLING = 1024
 _CHUNK = {"max_bytes": 2**22, "max_rows": 2**16}
 _SCORE_PARTS = """
     n_tokens long, n_rare long, of_symbols double, named_logs double, rare_logs double, unlisted array<string>"""
@@ -141,8 +143,7 @@ def fit_language_model(
     counts, sizes = stage(counts), (docs.count(), totals.get["tokens"], totals.get["distinct_tokens"])
 
     # Overlong tokens stay in the table, so that the lexicon is bounded in bytes as well.
-    top = counts.where("octet_length(token) <= 64").orderBy(F.desc("count"), "token").limit(listed_tokens)
-    top = stage(top).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    top = most_frequent(counts.where("octet_length(token) <= 64"), listed_tokens)
     lexicon = Lexicon(top["token"].combine_chunks(), top["count"].to_numpy(), min(named_tokens, len(top)))
 
     symbol_counts = _symbol_counts(lexicon, *sizes)
@@ -155,6 +156,24 @@ def fit_language_model(
     return LanguageModel(counts, *sizes, lexicon, network, parameters)
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The first ``limit`` rows of ``token`` and ``count``, by falling count. A hash of the token breaks ties.
+
+    A plain top-k would send ``limit`` rows of every partition to one task. So a histogram first finds the band in
+    which the list ends, and only the rows from that band up are sorted. The hash spreads the many tokens that share
+    a low count over many bands.
+    """
+    ranked = counts.select("token", "count", (F.col("count") + uniform(0, "token")).alias("priority"))
+    ranked = derive(ranked, band=f"floor({_BANDS_PER_DOUBLING} * log2(priority))")
+    lowest_band, reached = 0, 0
+    for lowest_band, tokens in sorted(summarize(ranked, ["band"], tokens="count(*)").collect(), reverse=True):
+        reached += tokens
+        if reached >= limit:
+            break
+    top = ranked.where(F.col("band") >= lowest_band).orderBy(F.desc("priority"), "token").limit(limit)
+    return stage(top).toArrow().sort_by([("priority", "descending"), ("token", "ascending")]).select(["token", "count"])
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pieces = (batch["text"][chunk] for chunk in chunks(batch["text"], **_CHUNK))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from opslake.llm.gru import END, PADDING, Network
-from opslake.llm.language_model import fit_language_model
+from opslake.llm.language_model import fit_language_model, most_frequent
 from opslake.llm.queries import likelihood_report
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, frame, odd_frame, prose, read_rows, tokens_of
@@ -58,6 +58,15 @@ def test_the_model_beats_exact_unigram_counts_on_held_out_texts(spark, medium_da
     assert (unseen.score - unseen.base_score) / unseen.n_tokens > 0.1
 
 
+def test_the_most_frequent_tokens_are_exact_however_ties_and_partitions_fall(spark):
+    counts = spark.range(3000).selectExpr("string(id) AS token", "greatest(500 DIV (id + 1), 1) AS count")
+    everything = most_frequent(counts, 10**6)
+    assert_rows(everything, counts)
+    assert everything["count"].to_pylist() == [max(500 // rank, 1) for rank in range(1, 3001)]
+    for limit in (1, 200, 1500):
+        assert most_frequent(counts.repartition(5), limit).equals(everything.slice(0, limit))
+
+
 def test_word_order_is_learned(spark):
     verse = "one two three four five six seven eight "
     model = fit_language_model(frame(spark, [(number, verse * 20) for number in range(300)]))
