@@ -1,14 +1,18 @@
 """Joins from child rows to their parents, safe when one parent has a large share of the children."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.operators.ordering import OrderedGroups
-from opslake.runtime import materialize, measured
+from opslake.runtime import materialize, materialize_counted, measured
 
 MAX_BROADCAST_KEY_BYTES = 64 * 2**20
+# No less than a bigint takes in a broadcast hash table.
+_ID_BYTES = 56
 
 # Up to this many history entries per key, comparing a row with all of them is cheaper than sorting the rows.
 SHORT_HISTORY = 16
@@ -38,9 +42,35 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size.get["bytes"] <= MAX_BROADCAST_KEY_BYTES else rows
 
 
-def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class KeySet:
+    """Stored keys, marked for broadcast if they are known to be few. One set can narrow any number of tables."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Self:
+        """Keys of any type, however often they repeat."""
+        return cls(broadcast_if_small(keys.distinct()))
+
+    @classmethod
+    def of_ids(cls, ids: DataFrame) -> Self:
+        """A bigint column. It is shuffled to drop its repeats only if it is too long to broadcast as it is."""
+        return cls.of_stored_ids(*materialize_counted(ids))
+
+    @classmethod
+    def of_stored_ids(cls, ids: DataFrame, count: int) -> Self:
+        """The same for ``count`` ids that are cheap to read again. Their number tells their size without a job."""
+        return cls(F.broadcast(ids)) if count * _ID_BYTES <= MAX_BROADCAST_KEY_BYTES else cls.of(ids)
+
+
+Keys = DataFrame | KeySet
+
+
+def among(rows: DataFrame, keys: Keys) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns; without a shuffle if the keys are few."""
-    return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+    stored = keys if isinstance(keys, KeySet) else KeySet.of(keys)
+    return rows.join(stored.rows, stored.rows.columns, "left_semi")
 
 
 def not_yet_in(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from opslake.operators.dedup import newest
 from opslake.operators.frames import as_struct, no_rows, summarize
-from opslake.operators.joins import among
+from opslake.operators.joins import Keys, among
 from opslake.runtime import materialize, measured
 from opslake.sinks.lake import Lake, overwriting
 
@@ -149,7 +149,7 @@ class Ledger(AppendTable):
 class RestatedTable(LoadedTable):
     """A small table of which every load holds all rows, so that reading it needs no shuffle."""
 
-    def read(self, keys: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
+    def read(self, keys: Keys | None = None, as_of: str | None = None) -> DataFrame:
         """The table as it stands, or as it stood after the load named ``as_of``; only the ``keys``, if given."""
         rows = self._scan(self._last(as_of)).drop("load")
         return rows if keys is None else among(rows, keys)
@@ -179,7 +179,7 @@ class UpsertTable(LoadedTable):
             self._write(earlier[-1] + _SNAPSHOT, self._latest(earlier))
         super().rewrite(load, rows)
 
-    def read(self, keys: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
+    def read(self, keys: Keys | None = None, as_of: str | None = None) -> DataFrame:
         """The table as it stands, or as it stood after the load named ``as_of``.
 
         ``keys``, some or all of the key columns, narrow it before its versions are ranked.
@@ -204,7 +204,7 @@ class UpsertTable(LoadedTable):
         start = max((place for place, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)), default=0)
         return folders[start:]
 
-    def _latest(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _latest(self, folders: Sequence[str], keys: Keys | None = None) -> DataFrame:
         rows = self._scan(folders)
         if folders and keys is not None:
             rows = among(rows, keys)

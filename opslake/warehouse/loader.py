@@ -17,9 +17,9 @@ from opslake.operators.canonical import only_valid
 from opslake.operators.dedup import newest_valid
 from opslake.operators.frames import as_struct, derive, per_cell, summarize, union_all
 from opslake.operators.history import differences, revised_keys
-from opslake.operators.joins import among
+from opslake.operators.joins import Keys, KeySet, among, broadcast_if_small
 from opslake.operators.keys import EXCLUDED, assign_keys, dimension_changes
-from opslake.runtime import for_each, materialize, measured
+from opslake.runtime import for_each, materialize_counted, measured
 from opslake.sinks.lake import Lake
 from opslake.sinks.tables import Load, RestatedTable, UpsertTable, load_name
 
@@ -74,6 +74,18 @@ class Parent:
     columns: Sequence[str]
 
 
+@dataclass(frozen=True)
+class Affected:
+    """The clean rows whose facts a load writes. They are stored and have a ``count``, except in a first load."""
+
+    rows: DataFrame
+    count: int | None = None
+
+    def ids(self, link: str) -> KeySet | None:
+        """The ids in a foreign key, to narrow its parent by. A first load reads every parent anyway."""
+        return None if self.count is None else KeySet.of_stored_ids(self.rows.select(link), self.count)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The star schema in a lake. ``history`` gives an entity's canonical rows with ``is_valid`` and their ``load``."""
@@ -90,7 +102,7 @@ class Warehouse:
         source = f", source struct<{_source_schema(table.sources[0])}>" if table.kind is Kind.TYPE_1 else ""
         return RestatedTable(self.lake, f"warehouse/versions/{table.name}", table.schema + source)
 
-    def read(self, table: StarTable, keys: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
+    def read(self, table: StarTable, keys: Keys | None = None, as_of: str | None = None) -> DataFrame:
         """The table's live rows."""
         rows = self.stored(table).read(keys, as_of)
         return (rows.where(f"{EXCLUDED} IS NULL") if table.is_upserted else rows).select(as_struct(table.schema).names)
@@ -153,7 +165,7 @@ class Increment:
     since: str | None
     through: str
 
-    def known(self, entity: Entity, ids: DataFrame | None = None) -> DataFrame:
+    def known(self, entity: Entity, ids: KeySet | None = None) -> DataFrame:
         """The rows taken in so far, of the given ids or of all."""
         rows = self.warehouse.history(entity).where(f"load <= '{self.through}'")
         return rows if ids is None else among(rows, ids)
@@ -163,30 +175,30 @@ class Increment:
         rows = self.known(entity)
         return rows if self.since is None else rows.where(f"load > '{self.since}'")
 
-    def clean(self, entity: Entity, ids: DataFrame | None = None) -> DataFrame:
+    def clean(self, entity: Entity, ids: KeySet | None = None) -> DataFrame:
         return newest_valid(self.known(entity, ids), [entity.key])
 
-    def narrowed_to(self, rows: DataFrame, column: str) -> DataFrame | None:
-        """The ids in a column, to narrow a read by. A first load reads everything anyway."""
-        return None if self.since is None else rows.select(column)
+    def delivered_ids(self, entity: Entity) -> KeySet | None:
+        """The ids of the new rows, to narrow reads by. A first load reads everything anyway."""
+        return None if self.since is None else KeySet.of_ids(self.delivered(entity).select(entity.key))
 
-    def parent(self, parent: Parent, ids: DataFrame | None = None) -> DataFrame:
+    def parent(self, parent: Parent, ids: KeySet | None = None) -> DataFrame:
         """A parent's columns as they are after this load."""
         if isinstance(parent.source, Entity):
             return self.clean(parent.source, ids).selectExpr(*parent.columns)
         return self.warehouse.read(parent.source, ids, self.through).selectExpr(*parent.columns)
 
-    def affected(self, entity: Entity, **parents: Parent) -> DataFrame:
+    def affected(self, entity: Entity, **parents: Parent) -> Affected:
         """The clean rows whose fact has to be written, given the parent behind each foreign key.
 
         These are the rows delivered now, the held ones whose parent has arrived, and those with a parent that has
         changed in a column which the fact uses. Only the last kind needs a search through the earlier rows.
         """
         if self.since is None:
-            return self.clean(entity).selectExpr(*entity.columns)
+            return Affected(self.clean(entity).selectExpr(*entity.columns))
         revised = union_all(derive(self._revised(parent), link=literal(link)) for link, parent in parents.items())
         revised, observation = measured(revised, changed_links="collect_set(if(is_first, NULL, link))", ids="count(*)")
-        revised = materialize(revised.select("link", "id"))
+        revised_parents = KeySet(broadcast_if_small(revised.select("link", "id")))
 
         ids = self.delivered(entity).select(entity.key)
         if observation.get["ids"]:
@@ -194,8 +206,8 @@ class Increment:
             links = held.selectExpr(entity.key, f"inline({AWAITED})")
             if changed := sorted(observation.get["changed_links"]):
                 links = links.union(self.earlier_links(entity, changed))
-            ids = ids.union(among(links, revised).select(entity.key))
-        return materialize(self.clean(entity, ids).selectExpr(*entity.columns))
+            ids = ids.union(among(links, revised_parents).select(entity.key))
+        return Affected(*materialize_counted(self.clean(entity, KeySet.of_ids(ids)).selectExpr(*entity.columns)))
 
     def earlier_links(self, entity: Entity, links: Sequence[str]) -> DataFrame:
         """The ``id`` that every row so far has in each ``link``."""
@@ -216,7 +228,7 @@ class Increment:
         ).select("newest.*", "first_seen", "last_seen", surrogate)
         return self._keyed(derive(merged, source=f"struct({', '.join(columns)}, first_seen, last_seen)"))
 
-    def merged(self, wanted: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    def merged(self, wanted: DataFrame, ids: KeySet | None = None) -> DataFrame:
         """The keyed changes that make a type 2 dimension, or its part with the given ids, equal to ``wanted``."""
         stored = self.warehouse.stored(self.table).read(ids)
         return self._keyed(dimension_changes(wanted, stored, self.table.key, self.table.surrogate))
@@ -231,12 +243,13 @@ class Increment:
         """Each ``id`` of a parent whose used columns are not what they were, and whether it ``is_first`` seen now."""
         source, id_column = parent.source, parent.columns[0]
         if isinstance(source, Entity):
-            touched = self.known(source, self.delivered(source).select(id_column))
+            touched = self.known(source, self.delivered_ids(source))
             versions = derive(only_valid(touched), is_later=f"load > '{self.since}'")
             return revised_keys(versions, [id_column], parent.columns, RECENCY).toDF("id", "is_first")
         versions = self.warehouse.stored(source).versions_since(self.since)
         if source.kind is Kind.TYPE_1:
             return revised_keys(versions, source.key, parent.columns, ["load"]).toDF("id", "is_first")
+        touched = among(versions, KeySet.of_ids(versions.where("is_later").select(id_column)))
         # A further version of a known id also changes the end of an old version or its number.
-        revised = revised_keys(versions, source.key, [*parent.columns, "valid_to", EXCLUDED], ["load"])
-        return revised.selectExpr(f"{id_column} AS id", "is_first")
+        revised = revised_keys(touched, source.key, [*parent.columns, "valid_to", EXCLUDED], ["load"])
+        return summarize(revised, [id_column], is_first="every(is_first)").toDF("id", "is_first")

@@ -92,6 +92,17 @@ def test_keys_are_broadcast_only_below_their_measured_limit(spark, monkeypatch,
         assert selected.count() == 10
 
 
+@pytest.mark.parametrize("limit, shuffles_rows", [(10**6, False), (1000, False), (100, True)])
+def test_ids_too_many_to_broadcast_lose_their_repeats_and_are_measured(spark, monkeypatch, limit, shuffles_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ids = joins.KeySet.of_ids(spark.range(5000).selectExpr("nullif(id % 10, 0) AS id"))
+        assert ids.rows.count() == (5000 if limit == 10**6 else 10)
+        selected = joins.among(spark.range(1000), ids)
+        assert ("SortMergeJoin" in plan_of(selected)) is shuffles_rows
+        assert selected.count() == 9
+
+
 def test_scratch_tables_go_with_their_scope_but_results_and_outputs_stay(spark):
     @keeps_only_result
     def doubled() -> DataFrame:
