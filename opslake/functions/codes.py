@@ -29,6 +29,12 @@ def seat_label(ordinal: str) -> str:
     return f"concat({ordinal} DIV {abreast} + 1, substr('{SEAT_LETTERS}', int(pmod({ordinal}, {abreast})) + 1, 1))"
 
 
+def seat_ordinal(label: str) -> str:
+    """The position of the seat with exactly this label; null for text that ``seat_label`` never gives."""
+    row = f"try_cast(regexp_extract({label}, r'^([1-9][0-9]{{0,17}})[{SEAT_LETTERS}]\\z') AS bigint)"
+    return f"(({row} - 1) * {len(SEAT_LETTERS)} + instr('{SEAT_LETTERS}', right({label}, 1)) - 1)"
+
+
 def stable_draw(seed: int, population: str, member: str) -> str:
     """A number below 2^32 that depends only on its arguments: the low little-endian word of their SHA-256."""
     digest = f"sha2(concat({literal(f'{seed}|{population}|')}, {member}), 256)"

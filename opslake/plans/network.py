@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.entities import AIRCRAFT, AIRLINES, AIRPORTS, BOOKINGS, FLIGHTS, ROUTES
 from opslake.functions.aviation import IS_RELEASED, MIN_ROUTE_KM, block_minutes
-from opslake.functions.codes import seat_label
+from opslake.functions.codes import seat_label, seat_ordinal
 from opslake.operators.frames import derive, summarize, where_or_all
 from opslake.operators.graph import fewest_legs
 from opslake.operators.joins import lookup
@@ -36,21 +36,30 @@ def load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seat_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand every operated flight into its seats, with the claims on each and the booking that came first."""
-    raw, seat = RawZone(spark, data_dir), ["flight_id", "seat_number"]
+    """Expand every operated flight into its seats, with the claims on each and the booking that came first.
+
+    The claims are joined to whole sections of a cabin, so the seats themselves are never shuffled.
+    """
+    raw = RawZone(spark, data_dir)
     aircraft = raw.clean(AIRCRAFT).where("capacity > 0").select("aircraft_id", "capacity")
     flights = lookup(operated_flights(raw, "aircraft_id"), aircraft, "aircraft_id", "inner")
     sections = flights.selectExpr("*", f"explode(sequence(0L, capacity - 1, {_SECTION_SEATS})) AS first_seat")
-    section = f"sequence(first_seat, least(first_seat + {_SECTION_SEATS}, capacity) - 1)"
-    ordinals = sections.selectExpr("flight_id", f"explode({section}) AS seat_ordinal")
-    claims = summarize(
-        raw.clean(BOOKINGS).where(f"NOT {IS_RELEASED}"),
-        seat,
-        claims="count(*)",
-        earliest="min(struct(booking_ts, booking_id))",
+    claimed = sections.join(_taken_seats(raw.clean(BOOKINGS)), ["flight_id", "first_seat"], "left")
+
+    # A stretch is some free seats and the taken one after them. The last stretch of a section has no taken seat.
+    stretches = derive(
+        claimed.selectExpr("*", "posexplode(concat(coalesce(taken, array()), array(NULL))) AS (place, seat)"),
+        start="coalesce(get(taken, place - 1).ordinal + 1, first_seat)",
+        end=f"least(seat.ordinal, first_seat + {_SECTION_SEATS} - 1, capacity - 1)",
+    )
+    seats = stretches.where("start <= end").selectExpr("*", "explode(sequence(start, end)) AS seat_ordinal")
+    return seats.selectExpr(
+        "flight_id",
+        "seat_ordinal",
+        f"{seat_label('seat_ordinal')} AS seat_number",
+        "if(seat_ordinal = seat.ordinal, seat.claims, 0) AS claims",
+        "if(seat_ordinal = seat.ordinal, seat.booking_id, NULL) AS booking_id",
     )
-    seats = derive(ordinals, seat_number=seat_label("seat_ordinal")).join(claims, seat, "left")
-    return seats.selectExpr(*ordinals.columns, "seat_number", "coalesce(claims, 0) AS claims", "earliest.booking_id")
 
 
 def route_reachability(spark: SparkSession, data_dir: str, origins: Sequence[int] | None = None) -> DataFrame:
@@ -81,3 +90,16 @@ def return_route_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         "crosses_border AS is_international",
         "coalesce(competitors, 0) AS competitors",
     )
+
+
+def _taken_seats(bookings: DataFrame) -> DataFrame:
+    """Per flight and section, the ``taken`` seats in order. A seat is listed once, however many bookings claim it."""
+    held = derive(bookings.where(f"NOT {IS_RELEASED}"), ordinal=seat_ordinal("seat_number"))
+    seats = summarize(
+        held, ["flight_id", "ordinal"], claims="count(*)", booking_id="min(struct(booking_ts, booking_id)).booking_id"
+    )
+    return summarize(
+        derive(seats, first_seat=f"ordinal - ordinal % {_SECTION_SEATS}"),
+        ["flight_id", "first_seat"],
+        taken="sort_array(collect_list(struct(ordinal, claims, booking_id)))",
+    )

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from opslake.entities import AIRCRAFT, AIRLINES, AIRPORTS, BAGGAGE, BOOKINGS, FEEDBACK, FLIGHTS, PAYMENTS, ROUTES
 from opslake.plans import marts, network
 from opslake.plans.customers import nps_by_delay
@@ -149,6 +151,21 @@ def test_a_seat_sold_twice_at_once_goes_to_the_least_booking(spark, tmp_path):
     assert_rows(seats, [(1, 0, "1A", 2, 4), *free, (1, 6, "2A", 1, 6)])
 
 
+@pytest.mark.parametrize("section_seats", [1, 3, 100])
+def test_only_exact_labels_claim_a_seat_in_any_section(spark, tmp_path, monkeypatch, section_seats):
+    monkeypatch.setattr(network, "_SECTION_SEATS", section_seats)
+    labels = ["1C", "1D", "2B", "2C", "01A", "1a", "1G", "0F", " 1B", "1E\n", "A", f"{10**30}A"]
+    tables = {
+        AIRCRAFT: [raw_row(AIRCRAFT, 1, capacity=8)],
+        FLIGHTS: [raw_row(FLIGHTS, 1), raw_row(FLIGHTS, 2)],
+        BOOKINGS: [raw_row(BOOKINGS, number, seat_number=label) for number, label in enumerate(labels, start=1)],
+    }
+    holders = {(1, 2): 1, (1, 3): 2, (1, 7): 3}
+    all_seats = [(flight, ordinal) for flight in (1, 2) for ordinal in range(8)]
+    seats = network.seat_map(spark, write_raw_zone(tmp_path, tables)).drop("seat_number")
+    assert_rows(seats, [(*seat, int(seat in holders), holders.get(seat)) for seat in all_seats])
+
+
 def test_a_full_flight_is_not_over_capacity(spark, tmp_path):
     tables = {
         AIRCRAFT: [raw_row(AIRCRAFT, 1, capacity=2), raw_row(AIRCRAFT, 2, capacity=0)],
