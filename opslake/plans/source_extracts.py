@@ -104,8 +104,9 @@ def source_extract_full(
     spark: SparkSession, data_dir: str, output_root: str | None = None, extract_date: date = GO_LIVE
 ) -> DataFrame:
     """Make the initial extract of every clean row of every system, and list the records that read back."""
-    landing = Lake.open(spark, output_root)
-    run_extracts(landing, RawZone(spark, data_dir).clean_tables(ENTITIES), "full", [extract_date])
+    raw, landing = RawZone(spark, data_dir), Lake.open(spark, output_root)
+    tables = {entity: raw.clean(entity).selectExpr(*entity.columns) for entity in ENTITIES}
+    run_extracts(landing, tables, "full", [extract_date])
     return union_all(
         _read_back(landing, entity, [extract_date]).selectExpr(
             f"'{entity.name}' AS entity",

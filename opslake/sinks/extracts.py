@@ -15,7 +15,7 @@ from opslake.functions.sql import literal
 from opslake.functions.text_formats import json_number, plain_digits
 from opslake.operators.canonical import to_wire
 from opslake.operators.frames import derive
-from opslake.runtime import measured
+from opslake.runtime import materialize_counted, measured
 from opslake.sinks.lake import LOSSLESS_CSV, overwriting
 
 # A JSON document is built and read by one task, so an array or envelope extract is cut into many of this size.
@@ -77,7 +77,7 @@ def write_extract(rows: DataFrame, entity: Entity, batch: Batch, root: str) -> i
     records = to_wire(rows, entity)
 
     if entity.wire_form in ("records", "envelope"):
-        row_count = rows.count()
+        records, row_count = materialize_counted(records)
         by = []
         if row_count > RECORDS_PER_DOCUMENT:
             documents = math.ceil(row_count / RECORDS_PER_DOCUMENT)
