@@ -2,9 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from opslake.functions.dates import utc_date, utc_hour
 from opslake.functions.sql import literal
 from opslake.operators.frames import derive, summarize
 from opslake.operators.joins import lookup
+from opslake.operators.logistic import fit_logistic
 from opslake.plans.views import bookings_on_flights, flown_bookings, operated_flights, rated_flights
 from opslake.runtime import materialize, measured
 from opslake.sources.raw import RawZone
@@ -130,36 +128,6 @@ def delay_risk_model(spark: SparkSession, data_dir: str, scoring_start: date = S
     if labels.get["least"] == labels.get["greatest"]:
         scored = derive(scored, delay_probability=f"double({literal(labels.get['least'])})")
     else:
-        model = _delay_classifier().fit(examples)
-        regression = model.stages[-1]
-        if regression.summary.totalIterations >= regression.getMaxIter():
-            raise ArithmeticError(f"the delay model has not converged in {regression.getMaxIter()} iterations")
-        scored = _with_delay_probability(scored, model)
+        model = fit_logistic(examples, ["time_of_day"], _RISK_IDS, WEIGHT_PENALTY)
+        scored = model.with_probability(scored, "delay_probability")
     return scored.select("flight_id", "was_delayed", "delay_probability")
-
-
-def _delay_classifier() -> Pipeline:
-    indexes, indicators = [f"{column}_index" for column in _RISK_IDS], [f"{column}_flags" for column in _RISK_IDS]
-    return Pipeline(
-        stages=[
-            # The spare index that "keep" adds is the one the encoder drops, so every seen id has an indicator.
-            StringIndexer(inputCols=_RISK_IDS, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True),
-            VectorAssembler(inputCols=["time_of_day", *indicators], outputCol="features"),
-            # Spark halves its regularisation parameter.
-            LogisticRegression(
-                weightCol="weight", regParam=2 * WEIGHT_PENALTY, standardization=False, maxIter=500, tol=1e-12
-            ),
-        ]
-    )
-
-
-def _with_delay_probability(flights: DataFrame, model: PipelineModel) -> DataFrame:
-    """Score by joining each id to its weight, which needs no feature vectors. An unseen id weighs nothing."""
-    indexer, *_encoders, regression = model.stages
-    weights = iter(regression.coefficients.toArray().tolist())
-    scored = derive(flights, log_odds=f"{regression.intercept!r}D + {next(weights)!r}D * time_of_day")
-    for column, ids in zip(_RISK_IDS, indexer.labelsArray):
-        table = flights.sparkSession.createDataFrame(zip(map(int, ids), weights), f"{column} bigint, weight double")
-        scored = derive(lookup(scored, table, column), log_odds="log_odds + coalesce(weight, 0)").drop("weight")
-    return derive(scored, delay_probability="1 / (1 + exp(-log_odds))")

@@ -3,6 +3,8 @@
 from bisect import bisect_left, bisect_right
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from opslake.entities import FLIGHTS
@@ -71,6 +73,36 @@ def test_the_delay_model_reaches_the_optimum(spark, data):
     assert_rows(delay_risk_model(spark, data), newton_probabilities(data), tolerance=1e-6)
 
 
+def test_the_delay_model_reaches_the_optimum_with_many_rare_ids(spark, tmp_path):
+    random, size = np.random.default_rng(1), 300_000
+    earlier = np.column_stack([random.zipf(1.6, size), random.zipf(1.6, size), random.integers(24, size=size)])
+    late = random.random(size) < 0.1 + 0.1 * (earlier[:, 0] % 3) + earlier[:, 2] / 100
+    # One later flight of each kind shows what the model makes of the earlier ones.
+    later, kinds = np.unique(earlier, axis=0, return_inverse=True)
+    airlines, origins, hours = np.vstack([earlier, later]).T
+    days = np.repeat(np.array(["2026-06-01", "2026-07-01"], "datetime64[us]"), [size, len(later)])
+    values = {
+        "flight_id": np.arange(len(days)),
+        "carrier_id": airlines,
+        "orig_airport_id": origins,
+        "skd_dep_utc": days + hours * np.timedelta64(1, "h"),
+        "delay_min": np.pad(20 * late, (0, len(later))),
+    }
+    data = write_raw_zone(tmp_path, {FLIGHTS: [raw_row(FLIGHTS, 1)]})
+    path = f"{data}/{FLIGHTS.table}.parquet"
+    alike = pq.read_table(path).take(np.zeros(len(days), int))
+    pq.write_table(pa.table({name: values.get(name, alike[name]) for name in alike.column_names}, alike.schema), path)
+
+    chances = delay_risk_model(spark, data).toArrow().sort_by("flight_id")["delay_probability"].to_numpy()[kinds]
+    # At the optimum the errors cancel, and each weight is the sum of its feature's errors over twice the penalty.
+    pulls, time_of_day = (late - chances) / size / 0.01, (earlier[:, 2] - 12) / 6
+    intercepts = np.log(chances / (1 - chances)) - (pulls @ time_of_day) * time_of_day
+    for ids in earlier.T[:2]:
+        places = np.unique(ids, return_inverse=True)[1]
+        intercepts -= np.bincount(places, pulls)[places]
+    assert abs(pulls.sum()) < 1e-6 and np.ptp(intercepts) < 1e-6
+
+
 @pytest.mark.parametrize(("delays", "expected"), [([], None), ([0, 14], 0.0), ([15], 1.0), ([0, 0, 0, 20], 0.25)])
 def test_the_delay_model_with_little_to_learn_from(spark, tmp_path, delays, expected):
     earlier = [raw_row(FLIGHTS, number, delay_minutes=delay) for number, delay in enumerate(delays)]
