@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from opslake.entities import BOOKINGS
 from opslake.operators import joins
-from opslake.operators.dedup import newest
+from opslake.operators.dedup import newest, repeated_and_single
 from opslake.plans.changes import cdc_replay_as_of
 from opslake.plans.landing import envelope_check, latest_batch_files
 from opslake.runtime import for_each, keeps_only_result, scratch_scope, shared_folder, stage
@@ -103,6 +103,26 @@ def test_ids_too_many_to_broadcast_lose_their_repeats_and_are_measured(spark, mo
         assert selected.count() == 9
 
 
+def test_ids_too_many_to_broadcast_still_narrow_the_rows_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 100)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ids = joins.KeySet.of_ids(spark.range(100).selectExpr("id % 50 AS id"))
+        selected = joins.among(stage(spark.range(1000)), ids)
+        above_the_scan = plan_of(selected).partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+        assert "BroadcastHashJoin" in above_the_scan
+        assert sorted(row.id for row in selected.collect()) == list(range(50))
+
+
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_no_repeated_id_is_taken_for_a_single_one_however_full_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(-100, 100).union(spark.range(-10, 10))
+    repeated, single = ([row.id for row in part.collect()] for part in repeated_and_single(rows, "id"))
+    assert sorted(repeated + single) == sorted([*range(-100, 100), *range(-10, 10)])
+    assert single and set(single).isdisjoint(range(-10, 10))
+
+
 def test_scratch_tables_go_with_their_scope_but_results_and_outputs_stay(spark):
     @keeps_only_result
     def doubled() -> DataFrame:

@@ -145,6 +145,27 @@ def test_a_backdated_change_moves_old_bookings_to_the_right_version(spark, lake,
     assert_rows(versions.select("version_no", "customer_sk"), [(1, 1), (2, 4), (3, 3)])
 
 
+def test_a_new_customer_version_rewrites_only_the_bookings_made_since(spark, lake, tmp_path):
+    def tier(customer: int, on: int, month: int, name: str) -> dict:
+        return raw_row(CUSTOMERS, customer, on=on, updated_at=moment(f"2026-0{month}-01"), loyalty_tier=name)
+
+    tables = {
+        CUSTOMERS: [tier(1, 1, 3, "silver"), tier(1, 2, 6, "gold"), tier(2, 1, 3, "silver"), tier(2, 2, 2, "gold")],
+        BOOKINGS: [
+            raw_row(BOOKINGS, 10 * customer + month, customer_id=customer, booking_ts=moment(f"2026-0{month}-01"))
+            for customer in (1, 2)
+            for month in (1, 4, 6)
+        ],
+        FLIGHTS: [raw_row(FLIGHTS, 1)],
+    }
+    data = write_raw_zone(tmp_path / "raw", tables)
+    fact_booking(spark, as_it_was(data, day(1), tmp_path / "earlier"), lake.root)
+    facts = fact_booking(spark, data, lake.root).select("booking_id", "customer_version")
+    assert_rows(facts, [(11, 1), (14, 1), (16, 2), (21, 1), (24, 2), (26, 2)])
+    second_load = spark.read.parquet(lake.path("warehouse/fact_booking/load=2026-08-24_*"))
+    assert_rows(second_load.select("booking_id"), [(16,), (21,), (24,), (26,)])
+
+
 def test_facts_follow_their_parents_and_others_are_neither_searched_nor_rewritten(spark, lake, tmp_path, monkeypatch):
     tables = {
         BOOKINGS: [raw_row(BOOKINGS, 1), raw_row(BOOKINGS, 1, on=2, seat_number="9F"), raw_row(BOOKINGS, 2, on=2)],
