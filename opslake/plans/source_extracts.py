@@ -105,7 +105,7 @@ def source_extract_full(
 ) -> DataFrame:
     """Make the initial extract of every clean row of every system, and list the records that read back."""
     raw, landing = RawZone(spark, data_dir), Lake.open(spark, output_root)
-    tables = {entity: raw.clean(entity).selectExpr(*entity.columns) for entity in ENTITIES}
+    tables = dict(zip(ENTITIES, for_each(spark, ENTITIES, raw.clean_table)))
     run_extracts(landing, tables, "full", [extract_date])
     return union_all(
         _read_back(landing, entity, [extract_date]).selectExpr(

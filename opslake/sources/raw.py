@@ -11,7 +11,7 @@ from opslake.entities import BAGGAGE, FLIGHTS, LINEAGE, RECENCY, Entity, Field
 from opslake.functions.readings import TEXT
 from opslake.functions.sql import literal, one_of
 from opslake.operators.canonical import only_valid, to_canonical
-from opslake.operators.dedup import newest, newest_valid
+from opslake.operators.dedup import newest, newest_valid, repeated_and_single
 from opslake.operators.frames import derive, union_all
 from opslake.runtime import for_each, materialize
 from opslake.storage import Storage
@@ -81,9 +81,17 @@ class RawZone:
         rows = derive(self.canonical(FLIGHTS), is_reschedule="false").union(derive(rescheduled, is_reschedule="true"))
         return newest(only_valid(rows), [FLIGHTS.key], [*RECENCY, "is_reschedule"])
 
+    def clean_table(self, entity: Entity) -> DataFrame:
+        """All canonical columns of the clean rows. A record that a change feed sent only once is not shuffled."""
+        if entity.system.sends_snapshots:
+            return self.clean(entity).selectExpr(*entity.columns)
+        parts = repeated_and_single(self.stored(entity), entity.stored_key)
+        repeated, single = (to_canonical(rows, entity) for rows in parts)
+        return only_valid(single).union(newest_valid(repeated, [entity.key])).selectExpr(*entity.columns)
+
     def clean_tables(self, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:
         """The canonical columns of each entity's clean rows, materialized for jobs that read them many times."""
-        tables = for_each(self.spark, [self.clean(each).selectExpr(*each.columns) for each in entities], materialize)
+        tables = for_each(self.spark, entities, lambda entity: materialize(self.clean_table(entity)))
         return dict(zip(entities, tables))
 
     def daily(self, entity: Entity) -> DataFrame:
