@@ -1,21 +1,24 @@
 """Writing canonical rows as extracts of their source system."""
 
 import hashlib
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from opslake.entities import Entity, System
 from opslake.functions.dates import ISO_TIMESTAMP
-from opslake.functions.sql import literal
+from opslake.functions.sql import literal, quoted
 from opslake.functions.text_formats import json_number, plain_digits
 from opslake.operators.canonical import to_wire
 from opslake.operators.frames import derive
-from opslake.runtime import materialize_counted, measured
+from opslake.runtime import measured
 from opslake.sinks.lake import LOSSLESS_CSV, overwriting
 
 # A JSON document is built and read by one task, so an array or envelope extract is cut into many of this size.
@@ -77,14 +80,11 @@ def write_extract(rows: DataFrame, entity: Entity, batch: Batch, root: str) -> i
     records = to_wire(rows, entity)
 
     if entity.wire_form in ("records", "envelope"):
-        records, row_count = materialize_counted(records)
-        by = []
-        if row_count > RECORDS_PER_DOCUMENT:
-            documents = math.ceil(row_count / RECORDS_PER_DOCUMENT)
-            records = derive(records, _document=f"pmod(xxhash64({entity.fields[0].wire}), {documents})")
-            by = ["_document"]
-        write_documents(pack_envelopes(records, entity, by, lineage).drop(*by), entity, path)
-        return row_count
+        counted, observation = measured(records, row_count="count(*)")
+        write_documents(pack_in_place(counted, entity, lineage), entity, path)
+        if not observation.get["row_count"]:
+            write_documents(pack_envelopes(records.where("false"), entity, [], lineage), entity, path)
+        return observation.get["row_count"]
 
     if entity.wire_form != "parquet":
         records = _with_numbers_as(plain_digits if entity.wire_form == "csv" else json_number, records)
@@ -111,6 +111,19 @@ def pack_envelopes(records: DataFrame, entity: Entity, by: Sequence[str], lineag
     return packed.selectExpr(*by, *header, "array_size(transactions) AS record_count", "transactions")
 
 
+def pack_in_place(records: DataFrame, entity: Entity, lineage: Mapping[str, str]) -> DataFrame:
+    """Like ``pack_envelopes``, but each task cuts its own records into documents, so that none is shuffled."""
+    numbers = {name for name, kind in records.dtypes if kind == "double"}
+    values = {name: f"record.{quoted(name)}" for name in records.columns}
+    values |= {name: json_number(values[name]) for name in numbers} | dict(lineage)
+    stamped = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
+    return _in_runs(records, entity.fields[0].wire, RECORDS_PER_DOCUMENT).selectExpr(
+        *(f"{value} AS {name}" for name, value in lineage.items()),
+        "array_size(records) AS record_count",
+        f"transform(records, record -> named_struct({stamped})) AS transactions",
+    )
+
+
 def write_documents(envelopes: DataFrame, entity: Entity, path: str, by: Sequence[str] = ()) -> None:
     """Write each envelope, or its bare array, to a file of its own; replace the partitions they fall into."""
     if entity.wire_form == "envelope":
@@ -120,5 +133,28 @@ def write_documents(envelopes: DataFrame, entity: Entity, path: str, by: Sequenc
     writer.options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic").partitionBy(*by).save(path)
 
 
+def _in_runs(records: DataFrame, key: str, size: int) -> DataFrame:
+    """Each task's rows as arrays of up to ``size`` ``records``, each ordered by ``key``."""
+    no_records = to_arrow_schema(records.schema).empty_table()
+
+    def packed(run: pa.Table) -> pa.RecordBatch:
+        columns = [column.combine_chunks() for column in run.sort_by(key).columns]
+        items = pa.StructArray.from_arrays(columns, fields=list(run.schema))
+        return pa.record_batch({"records": pa.ListArray.from_arrays([0, len(items)], items)})
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = no_records
+        for batch in batches:
+            rest = pa.Table.from_batches([*rest.to_batches(), batch] if len(rest) else [batch])
+            while len(rest) > size:
+                yield packed(rest[:size])
+                rest = rest[size:]
+        # Spark's first task writes a file even without rows, and every file must hold a document.
+        if len(rest) or TaskContext.get().partitionId() == 0:
+            yield packed(rest)
+
+    return records.mapInArrow(runs, StructType().add("records", ArrayType(records.schema)))
+
+
 def _with_numbers_as(notation: Callable[[str], str], records: DataFrame) -> DataFrame:
     return derive(records, **{name: notation(f"`{name}`") for name, kind in records.dtypes if kind == "double"})

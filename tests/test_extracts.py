@@ -18,6 +18,7 @@ from opslake.plans.monitoring import manifest_reconcile
 from opslake.plans.raw_intake import build_raw_zone
 from opslake.plans.source_extracts import export_payment_envelopes, last_extract_date, resume_extracts, run_extracts
 from opslake.runtime import for_each
+from opslake.session import settings
 from opslake.sinks import extracts
 from opslake.sinks.extracts import Batch, write_extract
 from opslake.sinks.lake import Lake
@@ -174,6 +175,16 @@ def test_an_absent_landing_folder_is_empty(spark, tmp_path):
     assert scan_landing_zone(spark, str(tmp_path / "nowhere")).isEmpty()
 
 
+def test_documents_are_cut_where_their_records_lie(spark, tables, lake, monkeypatch):
+    monkeypatch.setattr(extracts, "RECORDS_PER_DOCUMENT", 4)
+    template = tables[PAYMENTS].drop(PAYMENTS.key).limit(1).hint("broadcast")
+    ids = spark.range(0, 18, 1, 3).where("id >= 6").selectExpr(f"18 - id AS {PAYMENTS.key}")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert write_extract(ids.join(template), PAYMENTS, BATCH, lake.root) == 12
+    sent = [[record["paymentId"] for record in json.loads(text)["transactions"]] for text in texts(lake, PAYMENTS)]
+    assert sorted(sent) == [[], [1, 2], [3, 4, 5, 6], [7, 8], [9, 10, 11, 12]]
+
+
 def test_empty_extracts_keep_their_shape(tables, lake):
     for entity in (BOOKINGS, FEEDBACK, PAYMENTS):
         assert write_extract(tables[entity].where("false"), entity, BATCH, lake.root) == 0
