@@ -27,7 +27,7 @@ from opslake.functions.sql import literal, literals, mapped
 from opslake.operators.dedup import shared_values
 from opslake.operators.frames import derive, per_cell, per_true_condition, summarize, union_all
 from opslake.operators.joins import lookup
-from opslake.runtime import for_each, materialize
+from opslake.runtime import for_each, materialize, stage_in_small_tasks
 from opslake.sources.raw import RawZone
 
 Tables = Mapping[Entity, DataFrame]
@@ -78,7 +78,8 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         column_name=mapped("entity", {entity.name: entity.key for entity in ENTITIES}),
         value_text="string(record_id)",
     )
-    return shared.unionByName(repeated.withColumnRenamed("record_id", "first_id"))
+    violations = shared.unionByName(repeated.withColumnRenamed("record_id", "first_id"))
+    return stage_in_small_tasks(violations, raw.deliveries(ENTITIES).count())
 
 
 def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,7 @@ def validate(tables: Tables) -> DataFrame:
         raise ValueError(f"data sets absent: {', '.join(absent)}")
 
     shared = _shared_keys((tables[entity], entity, [column]) for entity, column in BUSINESS_KEYS.items())
+    shared = stage_in_small_tasks(shared, union_all(tables[entity].select() for entity in BUSINESS_KEYS).count())
     subjects = {ROUTES: tables[ROUTES], FLIGHTS: _flights_in_context(tables), BOOKINGS: _with_departure(tables)}
     offences = [
         shared.selectExpr("concat('unique:', entity, '.', column_name) AS rule_name", "row_count AS violations"),

@@ -1,5 +1,6 @@
 """Shared scratch space, reliable checkpoints and side-by-side submission of independent Spark actions."""
 
+import math
 import re
 import tempfile
 import threading
@@ -15,6 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.session import settings
 from opslake.storage import Storage
 
 Arguments = ParamSpec("Arguments")
@@ -23,8 +25,13 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 10
+SMALL_TASK_ROWS = 500_000
+SMALL_TASK_BYTES = 8 * 2**20
+
+_FIRST_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _checkpoint_setup = threading.Lock()
+_task_sizing = threading.Lock()
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -84,6 +91,23 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stage_in_small_tasks(rows: DataFrame, input_rows: int) -> DataFrame:
+    """``stage`` a grouping of ``input_rows`` rows by a nearly unique key, in tasks that do not grow with the input.
+
+    Such a task holds an entry for every row. Spark would size it by compressed shuffle bytes, which for short keys
+    are a small fraction of that, and would never use more tasks than the session has shuffle partitions.
+    """
+    spark = rows.sparkSession
+    with _task_sizing:
+        configured = spark.conf.get(_FIRST_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
+        sizes = {
+            _FIRST_PARTITIONS_SETTING: str(max(int(configured), math.ceil(input_rows / SMALL_TASK_ROWS))),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SMALL_TASK_BYTES),
+        }
+        with settings(spark, sizes):
+            return stage(rows)
+
+
 def keeps_only_result(compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Make a function stage its result and then remove all that it staged on the way there."""
 
