@@ -223,3 +223,15 @@ def test_a_promotion_is_all_or_nothing_and_ignores_rows_staged_twice(spark, lake
     assert_rows(database.read("people"), [(1, "b")])
     with pytest.raises(Exception, match="too long"):
         publish(replace(first, rows=changes((1, "x" * (MAX_TEXT_LENGTH + 1), False)), load="3"))
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_the_embedded_database_lies_in_the_lake_however_its_root_is_spelled(spark, tmp_path, scheme):
+    root = tmp_path / "the lake"
+    database = ServingDatabase.for_lake(Lake(spark, f"{scheme}{root}"))
+    rows = spark.createDataFrame([(1, "a", False)], "id bigint, name string, is_retracted boolean")
+    publication = Publication("people", rows, "1", key=["id"])
+    database.stage(publication)
+    database.promote([publication])
+    assert_rows(database.read("people"), [(1, "a")])
+    assert (root / "serving").is_dir()
